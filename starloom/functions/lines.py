@@ -81,7 +81,9 @@ def parse(lines: DataFrame, layout: Layout, text: Column | None = None) -> DataF
     ``text`` is what to parse, by default ``line`` less one trailing CR. Empty fields are null.
     """
     text = without_cr(F.col("line")) if text is None else text
-    split = lines.withColumn("text", text).withColumn("fields", _fields(layout.quoting))
+    # A generator is a barrier: the optimizer would otherwise redo the split for every use of it.
+    once = F.inline(F.array(F.struct("text", _fields(layout.quoting).alias("fields"))))
+    split = lines.withColumn("text", text).select(*lines.columns, once)
     raw = {name: F.get("fields", place) for place, name in enumerate(layout.fields)}
     if layout.quoting:
         raw = {name: _unquote(field) for name, field in raw.items()}
@@ -109,10 +111,12 @@ def parse(lines: DataFrame, layout: Layout, text: Column | None = None) -> DataF
 
 
 def _fields(quoting: bool) -> Column:
+    at_commas = F.split("text", ",")
     if not quoting:
-        return F.split("text", ",")
+        return at_commas
     fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(F.col("text").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    is_record = F.col("text").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(F.col("text").rlike(r'\A[^"\r\n]*+\z'), at_commas).when(is_record, fields)
 
 
 def _unquote(field: Column) -> Column:

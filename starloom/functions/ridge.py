@@ -2,68 +2,73 @@
 
 Each id gets the vector ``x`` that minimises ``sum((rating - x.v)^2) + reg * n * |x|^2`` over its
 ``n`` ratings (Zhou et al., 2008). Vectors are shaped ``(ids, trials, rank)``, so one call serves
-every regularisation value that is being tried at a rank.
+every penalty that is being tried at a rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from starloom.functions.arrays import runs, slices
 
-CHUNK_VALUES = 1 << 18
+CHUNK_VALUES = 1 << 17
 PADDING_GROWTH = 1.25
 
 
-def solve_equations(
-    gram: np.ndarray, moment: np.ndarray, n_ratings: np.ndarray, regs: np.ndarray
-) -> np.ndarray:
-    """Solve ``(gram + reg * n_ratings * I) x = moment``, overwriting ``gram``."""
-    diagonal = np.einsum("...ii->...i", gram)
-    diagonal += (n_ratings[:, None] * regs)[..., None]
-    return np.linalg.solve(gram, moment[..., None])[..., 0]
+class Pairs(NamedTuple):
+    """Weighted pairs sorted by ``owner``. ``partner`` is a row of the other side's vectors."""
 
+    owner: np.ndarray
+    partner: np.ndarray
+    n: np.ndarray
+    rating: np.ndarray
 
-def solve_ratings(
-    owner: np.ndarray,
-    partner: np.ndarray,
-    n: np.ndarray,
-    total: np.ndarray,
-    vectors: np.ndarray,
-    regs: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield owners and their vectors, from rated pairs sorted by owner.
 
-    A pair has ``n`` ratings that add up to ``total``; ``partner`` is its row of ``vectors``.
-    """
-    for owners, design, target, n_ratings in _designs(owner, partner, n, total, vectors):
-        transposed = design.swapaxes(-1, -2)
+class Solved(NamedTuple):
+    """Vectors, and by how much each lowers the squared error against predicting zero."""
+
+    vectors: np.ndarray
+    explained: np.ndarray
+
+
+def solve_equations(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray) -> Solved:
+    """Solve ``(gram + penalty * I) x = moment``, overwriting ``gram``."""
+    diagonal = np.einsum("...ii->...i", gram)
+    diagonal += penalty[..., None]
+    x = np.linalg.solve(gram, moment[..., None])[..., 0]
+    return Solved(x, _dot(x, moment) + penalty * _dot(x, x))
+
+
+def solve_pairs(pairs: Pairs, vectors: np.ndarray, regs: np.ndarray) -> Iterator[tuple[np.ndarray, Solved]]:
+    """Yield owners with their solutions against their partners' ``vectors``."""
+    for owners, design, target, n_ratings in _designs(pairs, vectors):
+        transposed, penalty = design.swapaxes(-1, -2), n_ratings[:, None] * regs
         if design.shape[-2] < design.shape[-1]:
             # With fewer pairs than dimensions the dual system is the smaller one.
-            weights = solve_equations(design @ transposed, target, n_ratings, regs)
-            yield owners, (transposed @ weights[..., None])[..., 0]
+            weights = solve_equations(design @ transposed, target, penalty).vectors
+            explained = _dot(target, target) - penalty**2 * _dot(weights, weights)
+            yield owners, Solved((transposed @ weights[..., None])[..., 0], explained)
         else:
             moment = (transposed @ target[..., None])[..., 0]
-            yield owners, solve_equations(transposed @ design, moment, n_ratings, regs)
+            yield owners, solve_equations(transposed @ design, moment, penalty)
 
 
-def partial_equations(
-    owner: np.ndarray, partner: np.ndarray, n: np.ndarray, total: np.ndarray, vectors: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def partial_equations(pairs: Pairs, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield owners and their packed normal equations, which add up across tasks."""
-    for owners, design, target, n_ratings in _designs(owner, partner, n, total, vectors):
+    for owners, design, target, n_ratings in _designs(pairs, vectors):
         transposed = design.swapaxes(-1, -2)
         parts = (n_ratings, transposed @ target[..., None], transposed @ design)
         yield owners, np.hstack([part.reshape(len(owners), -1) for part in parts])
 
 
-def solve_packed(equations: np.ndarray, rank: int, regs: np.ndarray) -> np.ndarray:
+def solve_packed(equations: np.ndarray, rank: int, regs: np.ndarray) -> Solved:
     """Solve summed rows of :func:`partial_equations`."""
     n_ratings, moment, gram = np.split(equations, [1, 1 + len(regs) * rank], axis=1)
     shape = (len(equations), len(regs), rank)
-    return solve_equations(gram.reshape(*shape, rank), moment.reshape(shape), n_ratings[:, 0], regs)
+    return solve_equations(gram.reshape(*shape, rank), moment.reshape(shape), n_ratings * regs)
 
 
 def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
@@ -85,11 +90,13 @@ def _scramble(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> np.uint64(31))
 
 
-def _designs(
-    owner: np.ndarray, partner: np.ndarray, n: np.ndarray, total: np.ndarray, vectors: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...k,...k->...", left, right)
+
+
+def _designs(pairs: Pairs, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Stack the weighted regressions of owners with similar pair counts, padded with zeros."""
-    starts, counts = runs(owner)
+    starts, counts = runs(pairs.owner)
     size_class = np.ceil(np.log(counts) / np.log(PADDING_GROWTH))
     for size in np.unique(size_class):
         members = np.flatnonzero(size_class == size)
@@ -98,8 +105,10 @@ def _designs(
             first, count = starts[members[part], None], counts[members[part], None]
             present = offsets < count
             pair = first + offsets * present
-            weight = n[pair] * present
+            weight = pairs.n[pair] * present
             root = np.sqrt(weight, dtype=np.float64)
-            design = vectors.take(partner[pair], axis=0) * root[..., None, None]
-            target = root * total[pair] / n[pair]
-            yield owner[first[:, 0]], design.swapaxes(1, 2), target[:, None], weight.sum(axis=1)
+            design = vectors.take(pairs.partner[pair], axis=0)
+            reweighted = np.nonzero(weight != 1)
+            design[reweighted] *= root[reweighted][:, None, None]
+            target = root * pairs.rating[pair]
+            yield pairs.owner[first[:, 0]], design.swapaxes(1, 2), target[:, None], weight.sum(axis=1)

@@ -51,11 +51,11 @@ def solve(equations: DataFrame, rank: int, reg_param: float = DEFAULT_REG_PARAM)
     upper = np.triu_indices(rank)
 
     def solve_batch(sums: pa.Array) -> pa.Array:
-        rows = arrays.flat(sums).reshape(-1, 1, 1 + rank + len(upper[0]))
-        gram = np.empty((len(rows), 1, rank, rank))
+        rows = arrays.flat(sums).reshape(-1, 1 + rank + len(upper[0]))
+        gram = np.empty((len(rows), rank, rank))
         gram[..., upper[0], upper[1]] = gram[..., upper[1], upper[0]] = rows[..., 1 + rank :]
-        moment, n_ratings = rows[..., 1 : 1 + rank], rows[:, 0, 0]
-        return arrays.as_lists(ridge.solve_equations(gram, moment, n_ratings, np.array([reg_param])))
+        moment, n_ratings = rows[..., 1 : 1 + rank], rows[..., 0]
+        return arrays.as_lists(ridge.solve_equations(gram, moment, reg_param * n_ratings).vectors)
 
     features = F.arrow_udf(solve_batch, "array<double>")(F.expr(f"array({', '.join(names)})"))
     return equations.withColumn("features", features).drop(*names[1:])

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import arrays
 from starloom.functions.ratings import PAIR
 from starloom.runtime import Scratch, materialize
 
+BATCHES_PER_CONTRACTION = 200
+
 
 def core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame:
     """The largest set of distinct pairs in which all users and movies have the given degrees.
@@ -35,44 +43,52 @@ def components(ratings: DataFrame) -> DataFrame:
     """``kind, id, component, n_users, n_movies`` for every user and movie of ``ratings``.
 
     A component is named after its lowest user. Each user first merges into one of their movies,
-    which leaves a far smaller graph of movies alone.
+    which leaves a far smaller graph of movies alone. Its nodes are the movies' hashes, which are
+    as unique as the ids but in no order that a path could follow.
     """
-    anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    links = materialize(
-        ratings.join(anchors, "user_id").select("anchor", "movie_id").distinct().toDF("a", "b")
-    )
-    users = anchors.select(F.lit("user").alias("kind"), "user_id", "anchor")
-    movies = links.select("b").distinct().select(F.lit("movie"), "b", "b")
-    nodes = materialize(
-        _relabel(users.union(movies).toDF("kind", "id", "label"), "label", _contract(links))
-    )
+    anchors = materialize(ratings.groupBy("user_id").agg(F.min(F.xxhash64("movie_id")).alias("node")))
+    links = materialize(ratings.join(anchors, "user_id").select("node", "movie_id").distinct())
+    leaders = _contract(links.select(F.col("node").alias("a"), F.xxhash64("movie_id").alias("b")))
+    users = anchors.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "node")
+    movies = links.select(F.lit("movie"), "movie_id", F.xxhash64("movie_id")).distinct()
+    nodes = materialize(_relabel(users.union(movies), "node", leaders))
     is_user = F.col("kind") == "user"
-    sizes = nodes.groupBy("label").agg(
+    sizes = nodes.groupBy("node").agg(
         F.min(F.when(is_user, F.col("id"))).alias("component"),
         F.count_if(is_user).alias("n_users"),
         F.count_if(~is_user).alias("n_movies"),
     )
-    return nodes.join(sizes, "label").drop("label")
+    return nodes.join(sizes, "node").drop("node")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """``node, leader``, where connected nodes of the edges ``a, b`` share their leader.
 
-    Every node merges into the neighbour with the lowest hash, and the merged graph is contracted
-    in turn. Hashing makes even a long path shrink by a constant share each time.
+    Each batch of edges is reduced to stars around its lowest nodes. A node then merges into the
+    lowest centre it has, and the centres that this links are contracted in turn. Even a long path
+    shrinks by a constant share each time.
     """
-    both_ways = edges.union(edges.select("b", "a"))
-    closest = both_ways.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b"))
-    leader = F.when(F.xxhash64("b") < F.xxhash64("a"), F.col("b")).otherwise(F.col("a"))
-    leaders = materialize(closest.select(F.col("a").alias("node"), leader.alias("leader")))
-    merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")
-    merged = materialize(merged.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
-    if merged.isEmpty():
-        return leaders
-    return _relabel(leaders, "leader", _contract(merged))
+    stars = materialize(edges.mapInArrow(_to_stars, "node long, centre long"))
+    leaders = stars.groupBy("node").agg(F.min("centre").alias("leader"))
+    linked = _relabel(stars.join(leaders, "node"), "centre", leaders).where("centre != leader")
+    linked = materialize(linked.selectExpr("centre AS a", "leader AS b").distinct())
+    return leaders if linked.isEmpty() else _relabel(leaders, "leader", _contract(linked))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("relabelled"))
     joined = rows.join(renamed, column, "left")
     return joined.withColumn(column, F.coalesce("relabelled", column)).select(*rows.columns)
+
+
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while group := list(islice(batches, BATCHES_PER_CONTRACTION)):
+        ends = np.hstack([[arrays.numbers(batch["a"]), arrays.numbers(batch["b"])] for batch in group])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        centre = np.arange(len(nodes))
+        while (apart := centre[ends[0]] != centre[ends[1]]).any():
+            ends = centre[ends[:, apart]]
+            np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+            while (centre[centre] != centre).any():
+                centre = centre[centre]
+        yield pa.record_batch({"node": nodes, "centre": nodes[centre]})

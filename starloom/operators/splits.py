@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import PAIR, hash_bucket, whole_division
+from starloom.operators.pairs import weighted_pairs
 from starloom.operators.ranking import keep_top
+from starloom.runtime import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -55,6 +57,20 @@ def split_ratings(
     return rows.unionByName(added.withColumn("split", F.lit(TRAIN)))
 
 
+def split_pairs(
+    ratings: DataFrame,
+    profiles: DataFrame | None = None,
+    weights: Mapping[str, float] = THREE_WAY,
+    seed: int = 0,
+) -> DataFrame:
+    """The same split as :func:`split_ratings`, as a stored table of weighted pairs."""
+    rows = ratings.select(*PAIR, "rating", F.lit("ratings").alias("source"))
+    if profiles is not None:
+        rows = rows.union(profiles.select(*PAIR, "rating", F.lit("profiles")))
+    split = F.when(F.col("source") == "ratings", split_of(weights, seed)).otherwise(TRAIN)
+    return materialize(weighted_pairs(rows, "source").withColumn("split", split))
+
+
 def part(split_rows: DataFrame, *names: str) -> DataFrame:
     return split_rows.where(F.col("split").isin(*names))
 

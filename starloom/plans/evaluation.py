@@ -55,16 +55,20 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     them out. The two can disagree on whether the model helps at all.
     """
     rows = splits.split_ratings(read_rated(spark, data_dir))
-    baseline = F.lit(baseline_report(rows).first().baseline_rmse).cast("double")
-    scored = FactorModel.load(spark, data_dir).predict(splits.part(rows, splits.TEST), keep_unknown=True)
-    return scored.agg(
+    model = FactorModel.load(spark, data_dir)
+    errors = model.predict(splits.part(rows, splits.TEST), keep_unknown=True).agg(
         F.count("*").alias("n_rows"),
         F.count("prediction").alias("n_scored"),
         rmse(error()).alias("rmse_scored"),
         rmse_all_rows(error()).alias("rmse_all_rows"),
-        baseline.alias("baseline_rmse"),
-        improvement_pct(baseline, rmse_all_rows(error())).alias("improvement_pct"),
-        improvement_pct(baseline, rmse(error())).alias("improvement_scored_pct"),
+    )
+    both = errors.unionByName(baseline_report(rows).select("baseline_rmse"), allowMissingColumns=True)
+    baseline = F.col("baseline_rmse")
+    return both.agg(*(F.max(column).alias(column) for column in both.columns)).withColumns(
+        {
+            "improvement_pct": improvement_pct(baseline, F.col("rmse_all_rows")),
+            "improvement_scored_pct": improvement_pct(baseline, F.col("rmse_scored")),
+        }
     )
 
 

@@ -11,6 +11,7 @@ from starloom.functions.ratings import PAIR
 from starloom.operators import graph, splits
 from starloom.operators.current import current_ratings
 from starloom.operators.dense_ids import dense_ids
+from starloom.operators.pairs import mean_rating, n_rows
 from starloom.runtime import materialize, output_folder
 from starloom.sources.store import Store
 from starloom.sources.tables import read_rated, read_table
@@ -46,21 +47,18 @@ def split_leave_last_out(spark: SparkSession, data_dir: str, output: str | None
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each split, and how many of its rows have a user or movie that never trains."""
-    rows = splits.split_ratings(read_rated(spark, data_dir), read_rated(spark, data_dir, "profiles"))
-    pairs = materialize(
-        rows.groupBy(*PAIR, "split").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
+    pairs = splits.split_pairs(read_rated(spark, data_dir), read_rated(spark, data_dir, "profiles"))
     train = splits.part(pairs, splits.TRAIN)
     for key in PAIR:
         trained = train.select(key, F.lit(True).alias(f"trained_{key}")).distinct()
         pairs = pairs.join(trained, key, "left")
     unscorable = F.isnull("trained_user_id") | F.isnull("trained_movie_id")
     return pairs.groupBy("split").agg(
-        F.sum("n").alias("n_rows"),
+        n_rows().alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
-        (F.sum("total") / F.sum("n")).alias("mean_rating"),
-        F.sum(F.when(unscorable, F.col("n")).otherwise(0)).alias("n_unscorable"),
+        mean_rating().alias("mean_rating"),
+        n_rows(unscorable).alias("n_unscorable"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.ratings import PAIR, has_time, on_scale, whole_division
 from starloom.operators import graph
+from starloom.operators.pairs import n_rows, weighted_pairs
 from starloom.runtime import materialize
 from starloom.sources.tables import read_rated, read_table
 
@@ -19,11 +20,10 @@ LOCKSTEP_MIN_ACCOUNTS = 3
 CIRCLE_MAX_SHARE_OF_LARGEST = 0.1
 
 
-def summarise(ratings: DataFrame) -> DataFrame:
-    """One row with the exact numbers of rows, users, movies and pairs, and the density."""
-    pairs = ratings.groupBy(*PAIR).count()
+def summarise(pairs: DataFrame) -> DataFrame:
+    """The exact numbers of rows, users, movies and pairs among weighted pairs, and the density."""
     counts = pairs.agg(
-        F.zeroifnull(F.sum("count")).alias("n_ratings"),
+        n_rows().alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
         F.count("*").alias("n_pairs"),
@@ -34,7 +34,7 @@ def summarise(ratings: DataFrame) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the export's ratings, users and movies, whatever the stars, and how sparse it is."""
-    return summarise(read_table(spark, data_dir, "ratings"))
+    return summarise(weighted_pairs(read_table(spark, data_dir, "ratings")))
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

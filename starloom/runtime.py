@@ -55,7 +55,7 @@ class Scratch:
 
     def write(self, frame: DataFrame) -> DataFrame:
         path = f"{shared_folder(self._spark)}/starloom-scratch/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        frame.write.option("parquet.enable.dictionary", False).parquet(path)
         Files(self._spark, path).remove_on_exit(path)
         self.clear()
         self._path = path
@@ -83,6 +83,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     """A sibling session without adaptive execution, for long chains of pinned shuffles.
 
     There is nothing to adapt in such a chain, and planning it anew after each stage is slow.
+    Its shuffle files are released as soon as a query ends, instead of at some later GC.
     """
     session = spark.newSession()
     inherited = session.conf.getAll
@@ -90,6 +91,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
         if inherited.get(key) != value:
             session.conf.set(key, value)
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return session
 
 

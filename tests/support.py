@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections import defaultdict
+from contextlib import contextmanager
 from hashlib import md5
 from pathlib import Path
 
@@ -24,6 +25,15 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_setting(spark, key, value):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def write_table(path, table, rows):
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])

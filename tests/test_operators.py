@@ -10,7 +10,7 @@ from starloom.operators.ranking import with_preceding
 from starloom.plans import ingest
 from starloom.plans.preparation import dense_core, rating_graph_components, split_three_way
 from starloom.sources.store import Store
-from tests.support import assert_matches_sql, assert_same_rows, bucket, rated, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, bucket, rated, rows_of, session_setting
 
 
 def components_by_search(pairs):
@@ -40,12 +40,8 @@ def test_running_totals_carry_across_ranges(spark):
     rng = random.Random(1)
     rows = [("hot" if step % 3 else f"key {step % 7}", step, rng.randint(-9, 9)) for step in range(200)]
     frame = spark.createDataFrame(rows, "key string, step int, value int")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        totals = {"sums": {"sum": "value"}, "maxima": {"max": "value"}}
-        found = rows_of(with_preceding(frame, ["step"], ["key"], **totals))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = rows_of(with_preceding(frame, ["step"], ["key"], {"sum": "value"}, {"max": "value"}))
     earlier = [[v for k, s, v in rows if k == key and s < step] for key, step, _ in rows]
     assert_same_rows(found, [(*row, sum(e), max(e, default=None)) for row, e in zip(rows, earlier)])
 
@@ -55,10 +51,12 @@ def test_components_of_the_tables(spark, odd, odd_dir):
     assert_same_rows(rows_of(rating_graph_components(spark, odd_dir)), components_by_search(pairs))
 
 
-def test_components_follow_long_paths_and_keep_kinds_apart(spark):
+def test_components_follow_long_paths_and_keep_kinds_apart(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BATCHES_PER_CONTRACTION", 1)
     pairs = [(step // 2, (step + 1) // 2) for step in range(400)] + [(900, 901), (901, 900), (901, 902)]
     frame = spark.createDataFrame(pairs, "user_id long, movie_id long")
-    assert_same_rows(rows_of(graph.components(frame)), components_by_search(pairs))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
+        assert_same_rows(rows_of(graph.components(frame)), components_by_search(pairs))
 
 
 def test_core_of_the_tables(spark, odd, odd_dir):
@@ -84,6 +82,7 @@ def test_co_ratings_add_up_across_shards_and_chunks(spark, odd_dir, monkeypatch,
     monkeypatch.setattr(co_ratings, "RATINGS_PER_TILE", 200)
     monkeypatch.setattr(co_ratings, "MOVIES_PER_BLOCK", 12)
     monkeypatch.setattr(co_ratings, "PRODUCTS_PER_CHUNK", 50)
+    monkeypatch.setattr(co_ratings, "NEIGHBOURS_PER_MERGE", 3_000)
     assert_matches_sql(all_jobs()[job](spark, odd_dir), odd_dir, job)
 
 

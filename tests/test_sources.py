@@ -11,7 +11,7 @@ from starloom.plans.ingest import ingest_catalogue, ingest_profiles, ingest_rati
 from starloom.sources import archives
 from starloom.sources.delivered import load_ratings, read_lines
 from starloom.sources.store import Store
-from tests.support import assert_same_rows, rows_of, write_tables, zip_of
+from tests.support import assert_same_rows, rows_of, session_setting, write_tables, zip_of
 
 HEADER = "userId,movieId,rating,timestamp"
 EXPORT = zip_of(
@@ -41,11 +41,8 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     lines = [f"line {number}" for number in range(1, 3000)]
     source = write_files(tmp_path / "in", b="\n".join(lines), a="only\r\n\n")
     (tmp_path / "in" / "c.csv.gz").write_bytes(gzip.compress(b"packed\n"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
         found = rows_of(read_lines(spark, source).drop("file"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(1, 1, "only\r"), (1, 2, ""), (3, 1, "packed")]
     assert_same_rows(found, expected + [(2, number, line) for number, line in enumerate(lines, 1)])
 

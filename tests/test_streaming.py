@@ -137,7 +137,7 @@ def test_refresh_improves_held_out_error_and_coverage(spark, medium_dir, tmp_pat
     assert np.isfinite([row.features for row in vectors]).all()
 
     saved = FactorModel.load(spark, data_dir)
-    test = splits.part(splits.split_ratings(read_rated(spark, medium_dir)), splits.TEST)
+    test = splits.part(splits.split_pairs(read_rated(spark, medium_dir)), splits.TEST)
     before = holdout.score(saved, test)
     after = holdout.score(serving.refreshed_model(saved, Store(spark, output)), test)
     assert after.rmse < 0.9 * before.rmse and after.n_scored > 1.1 * before.n_scored
