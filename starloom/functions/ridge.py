@@ -34,26 +34,32 @@ class Solved(NamedTuple):
     explained: np.ndarray
 
 
-def solve_equations(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray) -> Solved:
-    """Solve ``(gram + penalty * I) x = moment``, overwriting ``gram``."""
+def solve_equations(
+    gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, background: np.ndarray | None = None
+) -> Solved:
+    """Solve ``(gram + background + penalty * I) x = moment``, overwriting ``gram``."""
+    if background is not None:
+        gram += background
     diagonal = np.einsum("...ii->...i", gram)
     diagonal += penalty[..., None]
     x = np.linalg.solve(gram, moment[..., None])[..., 0]
     return Solved(x, _dot(x, moment) + penalty * _dot(x, x))
 
 
-def solve_pairs(pairs: Pairs, vectors: np.ndarray, regs: np.ndarray) -> Iterator[tuple[np.ndarray, Solved]]:
+def solve_pairs(
+    pairs: Pairs, vectors: np.ndarray, regs: np.ndarray, background: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, Solved]]:
     """Yield owners with their solutions against their partners' ``vectors``."""
     for owners, design, target, n_ratings in _designs(pairs, vectors):
         transposed, penalty = design.swapaxes(-1, -2), n_ratings[:, None] * regs
-        if design.shape[-2] < design.shape[-1]:
+        if background is None and design.shape[-2] < design.shape[-1]:
             # With fewer pairs than dimensions the dual system is the smaller one.
             weights = solve_equations(design @ transposed, target, penalty).vectors
             explained = _dot(target, target) - penalty**2 * _dot(weights, weights)
             yield owners, Solved((transposed @ weights[..., None])[..., 0], explained)
         else:
             moment = (transposed @ target[..., None])[..., 0]
-            yield owners, solve_equations(transposed @ design, moment, penalty)
+            yield owners, solve_equations(transposed @ design, moment, penalty, background)
 
 
 def partial_equations(pairs: Pairs, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,11 +70,11 @@ def partial_equations(pairs: Pairs, vectors: np.ndarray) -> Iterator[tuple[np.nd
         yield owners, np.hstack([part.reshape(len(owners), -1) for part in parts])
 
 
-def solve_packed(equations: np.ndarray, rank: int, regs: np.ndarray) -> Solved:
+def solve_packed(equations: np.ndarray, rank: int, regs: np.ndarray, background: np.ndarray | None) -> Solved:
     """Solve summed rows of :func:`partial_equations`."""
     n_ratings, moment, gram = np.split(equations, [1, 1 + len(regs) * rank], axis=1)
     shape = (len(equations), len(regs), rank)
-    return solve_equations(gram.reshape(*shape, rank), moment.reshape(shape), n_ratings * regs)
+    return solve_equations(gram.reshape(*shape, rank), moment.reshape(shape), n_ratings * regs, background)
 
 
 def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:

@@ -8,11 +8,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.ratings import KINDS
 from starloom.operators.model import FactorModel
 from starloom.operators.ranking import with_index
 from starloom.runtime import concurrently, materialize, shared_folder, shuffle_partitions
 
-KINDS = ("user", "movie")
 MAX_DENSE_ID = 2**31 - 1
 
 

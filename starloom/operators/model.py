@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.ratings import KINDS, PAIR
 from starloom.functions.vectors import dot
 from starloom.sources.files import Files
 from starloom.sources.store import Store
@@ -16,6 +17,7 @@ from starloom.sources.tables import read_table, table_path
 
 USER_TABLE = "user_factors"
 MOVIE_TABLE = "movie_factors"
+DEFAULT_RANK = 8
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,19 @@ class FactorModel:
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """Read a folder written by :meth:`save`, or one with the two tables as plain Parquet."""
         store = Store(spark, str(path))
-        if store.version:
+        if USER_TABLE in store:
             return cls.from_store(store)
         users, movies = (read_table(spark, path, table) for table in (USER_TABLE, MOVIE_TABLE))
-        return cls(users, movies, vector_length(movies) or vector_length(users) or 1)
+        return cls(users, movies, rank_of(movies))
+
+    @classmethod
+    def from_vectors(cls, vectors: DataFrame, rank: int) -> FactorModel:
+        """The inverse of :meth:`vectors`."""
+        users, movies = (
+            vectors.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), "features")
+            for kind in KINDS
+        )
+        return cls(users, movies, rank)
 
     @classmethod
     def from_store(cls, store: Store) -> FactorModel:
@@ -72,32 +83,39 @@ class FactorModel:
     ) -> DataFrame:
         """Add the unclipped prediction to each row with a ``user_id`` and a ``movie_id``.
 
-        Rows whose user or movie has no vector vanish, or get null with ``keep_unknown``.
+        Rows whose user or movie has no vector vanish, or get null with ``keep_unknown``. Further
+        columns of the two tables come along. Nothing here needs the joins' partitioning, which
+        leaves adaptive execution free to split a hot user or movie.
         """
         how = "left" if keep_unknown else "inner"
-        movies = self.movies.select("movie_id", F.col("features").alias("movie_features"))
-        users = self.users.select("user_id", F.col("features").alias("user_features"))
-        prediction = dot("user_features", "movie_features", self.rank)
-        return (
-            pairs.join(users, "user_id", how)
-            .join(movies, "movie_id", how)
-            .select(*pairs.columns, prediction.alias(column))
-        )
-
-    def listable(self, catalogue: DataFrame) -> DataFrame:
-        """The vectors of the movies that are in ``catalogue`` and can thus be recommended."""
-        return self.movies.join(catalogue.select("movie_id"), "movie_id", "left_semi")
+        users = self.users.withColumnRenamed("features", "user_features")
+        movies = self.movies.withColumnRenamed("features", "movie_features")
+        extras = [*self.users.drop(*PAIR, "features").columns, *self.movies.drop(*PAIR, "features").columns]
+        prediction = dot("user_features", "movie_features", self.rank).alias(column)
+        joined = pairs.join(users, "user_id", how).join(movies, "movie_id", how)
+        return joined.select(*pairs.columns, *extras, prediction)
 
     def vectors(self) -> DataFrame:
         """Both sides as one table of ``kind, id, features``."""
         users, movies = (
             side.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), "features")
-            for kind, side in (("user", self.users), ("movie", self.movies))
+            for kind, side in zip(KINDS, (self.users, self.movies))
         )
-        return users.unionByName(movies)
+        return users.union(movies)
+
+
+def read_factors(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One side of the model at ``path``, for jobs that have no use for the other."""
+    store = Store(spark, str(path))
+    return store.read(table) if table in store else read_table(spark, path, table)
+
+
+def listable(movies: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The vectors of the movies that are in ``catalogue`` and can thus be recommended."""
+    return movies.join(catalogue.select("movie_id"), "movie_id", "left_semi")
 
 
-def vector_length(factors: DataFrame) -> int | None:
-    """The length of the vectors in ``features``, None if there are no rows."""
+def rank_of(factors: DataFrame) -> int:
+    """The length of the vectors in ``features``. Without any rows every length fits."""
     row = factors.select(F.size("features")).head()
-    return row[0] if row else None
+    return row[0] if row else DEFAULT_RANK

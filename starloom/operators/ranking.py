@@ -33,27 +33,29 @@ def with_preceding(
     its own, and only one total per range passes through a window over the whole group.
     """
     sums, maxima = sums or {}, maxima or {}
-    specs = {name: (F.sum, column) for name, column in sums.items()}
-    specs |= {name: (F.max, column) for name, column in maxima.items()}
+    specs = {name: ("sum", column) for name, column in sums.items()}
+    specs |= {name: ("max", column) for name, column in maxima.items()}
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
     )
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_ranges = earlier.partitionBy(*by).orderBy("range")
+    earlier_ranges, earlier_rows = _earlier(by, ["range"]), _earlier([*by, "range"], order)
     carried = (
         ranged.groupBy(*by, "range")
-        .agg(*(total(column).alias(name) for name, (total, column) in specs.items()))
-        .withColumns({name: total(name).over(earlier_ranges) for name, (total, _) in specs.items()})
+        .agg(*(F.expr(f"{total}({column}) AS {name}") for name, (total, column) in specs.items()))
+        .selectExpr(*by, "range", *(f"{total}({n}) {earlier_ranges} AS {n}" for n, (total, _) in specs.items()))
     )
-    earlier_rows = earlier.partitionBy(*by, "range").orderBy(*order)
-    within = {name: total(column).over(earlier_rows) for name, (total, column) in specs.items()}
-    return ranged.join(carried, [*by, "range"]).select(
+    return ranged.join(carried, [*by, "range"]).selectExpr(
         *rows.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(within[name])).alias(name) for name in sums),
-        *(F.greatest(name, within[name]).alias(name) for name in maxima),
+        *(f"zeroifnull({name}) + zeroifnull(sum({of}) {earlier_rows}) AS {name}" for name, of in sums.items()),
+        *(f"greatest({name}, max({of}) {earlier_rows}) AS {name}" for name, of in maxima.items()),
     )
 
 
 def with_index(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 0, without gaps, in the given unique order."""
     return with_preceding(rows.withColumn("one", F.lit(1)), order, by, {name: "one"}).drop("one")
+
+
+def _earlier(by: Sequence[str], order: Sequence[str]) -> str:
+    groups = f"PARTITION BY {', '.join(by)}" if by else ""
+    return f"OVER ({groups} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.errors import constant_rmse, error, improvement_pct, rmse, rmse_all_rows
-from starloom.functions.ratings import MAX_STARS, MIN_STARS, PAIR, liked, on_scale, utc_month
+from starloom.functions.ratings import KINDS, MAX_STARS, MIN_STARS, PAIR, liked, on_scale, utc_month
 from starloom.functions.text import genre_names
 from starloom.operators import splits
 from starloom.operators.matching import best_matches
-from starloom.operators.model import FactorModel
+from starloom.operators.model import FactorModel, listable
 from starloom.plans.recommend import unseen_lists
 from starloom.runtime import materialize, output_folder
 from starloom.sources.store import Store
@@ -74,12 +74,15 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error by how many ratings the user and the movie have, with totals."""
-    ratings, scored = read_rated(spark, data_dir), _scored(spark, data_dir)
-    for kind in ("user", "movie"):
-        bands = ratings.groupBy(f"{kind}_id").agg(_band(F.count("*")).alias(f"{kind}_band"))
-        scored = scored.join(bands, f"{kind}_id")
+    ratings, model = read_rated(spark, data_dir), FactorModel.load(spark, data_dir)
+    users, movies = (
+        side.join(ratings.groupBy(key).agg(_band(F.count("*")).alias(f"{kind}_band")), key)
+        for kind, key, side in zip(KINDS, PAIR, (model.users, model.movies))
+    )
     cells = (
-        scored.withColumn("error", error())
+        FactorModel(users, movies, model.rank)
+        .predict(ratings)
+        .withColumn("error", error())
         .groupBy("user_band", "movie_band")
         .agg(
             F.count("*").alias("n"),
@@ -162,7 +165,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] =
     judged = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")).join(model.users, "user_id")
     lists = best_matches(
         judged.select("user_id", "features"),
-        model.listable(read_table(spark, data_dir, "movies")),
+        listable(model.movies, read_table(spark, data_dir, "movies")),
         max(cutoffs),
         exclude=pairs.where("NOT held_out").select(*PAIR),
     )

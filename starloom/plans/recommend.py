@@ -12,7 +12,7 @@ from starloom.functions.text import genre_names, numbered_title
 from starloom.functions.vectors import TIE_DECIMALS, dot, tie_key, unit_vector
 from starloom.operators.fold_in import fold_in
 from starloom.operators.matching import best_matches
-from starloom.operators.model import FactorModel
+from starloom.operators.model import MOVIE_TABLE, USER_TABLE, FactorModel, listable, rank_of, read_factors
 from starloom.plans.statistics import damped_means
 from starloom.runtime import materialize, output_folder
 from starloom.sources.delivered import identified, load_catalogue, load_profiles
@@ -38,7 +38,7 @@ def store_lists(store: Store, lists: DataFrame, **other_tables: DataFrame) -> Da
 def unseen_lists(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     """Every known user's ``k`` best catalogue movies among those in none of their rows."""
     model = FactorModel.load(spark, data_dir)
-    movies = model.listable(read_table(spark, data_dir, "movies"))
+    movies = listable(model.movies, read_table(spark, data_dir, "movies"))
     return best_matches(model.users, movies, k, exclude=read_seen(spark, data_dir))
 
 
@@ -62,12 +62,12 @@ def serve_profiles(
 
     The model is only read. Users who get no list are stored as ``unserved``, with the reason.
     """
-    model = FactorModel.load(spark, model_path)
+    movies = read_factors(spark, model_path, MOVIE_TABLE)
     catalogue = load_catalogue(spark, catalogue_path)
     profiles = load_profiles(spark, profiles_path)
     seen = identified(profiles).select(*PAIR)
-    users = materialize(fold_in(profiles.good, model.movies, "user_id", model.rank).drop("n_ratings"))
-    lists = best_matches(users, model.listable(catalogue), k, exclude=seen, decimals=TIE_DECIMALS)
+    users = materialize(fold_in(profiles.good, movies, "user_id", rank_of(movies)).drop("n_ratings"))
+    lists = best_matches(users, listable(movies, catalogue), k, exclude=seen, decimals=TIE_DECIMALS)
     lists = materialize(with_titles(lists, catalogue))
 
     reason = F.when(F.isnull("features"), "no valid rating of a known movie").otherwise("no unseen movie")
@@ -95,7 +95,7 @@ def recommend_profile_lists(spark: SparkSession, data_dir: str, k: int = 50) ->
     model = FactorModel.load(spark, data_dir)
     catalogue, profiles = (read_table(spark, data_dir, table) for table in ("movies", "profiles"))
     requests = profiles.select("batch_id", "user_id").distinct().join(model.users, "user_id")
-    lists = best_matches(requests, model.listable(catalogue), k, profiles.select("batch_id", "movie_id"))
+    lists = best_matches(requests, listable(model.movies, catalogue), k, profiles.select("batch_id", "movie_id"))
     return lists.join(catalogue, "movie_id").select(
         "batch_id", "user_id", "position", "movie_id", "score", numbered_title().alias("line")
     )
@@ -108,8 +108,8 @@ def recommend_cold_users(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """
     catalogue = read_table(spark, data_dir, "movies")
     chart = damped_means(read_table(spark, data_dir, "ratings")).join(catalogue, "movie_id", "left_semi")
-    known = read_table(spark, data_dir, "user_factors").select("user_id")
-    seen = read_seen(spark, data_dir).join(known, "user_id", "left_anti")
+    known = read_factors(spark, data_dir, USER_TABLE).select("user_id")
+    seen = materialize(read_seen(spark, data_dir).distinct().join(known, "user_id", "left_anti"))
     lists = best_matches(
         seen.select("user_id").distinct().withColumn("features", F.array(F.lit(1.0))),
         chart.select("movie_id", F.array("score").alias("features")),
@@ -150,8 +150,7 @@ def recommend_diverse(
         skip = (F.size(kept) >= k) | F.exists(movie["genres"], is_full)
         return F.when(skip, kept).otherwise(F.array_append(kept, movie))
 
-    nothing = F.array_append(F.slice("pool", 1, 0), None)
-    kept = F.aggregate("pool", F.slice(nothing, 1, 0), take)
+    kept = F.aggregate("pool", F.slice("pool", 1, 0), take)
     return pools.select("user_id", F.posexplode(kept)).select(
         "user_id", (F.col("pos") + 1).alias("position"), "col.movie_id", "col.base_position", "col.score"
     )
@@ -160,7 +159,7 @@ def recommend_diverse(
 def audience_for_movies(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """For every catalogue movie, the users who have not seen it and would rate it highest."""
     model = FactorModel.load(spark, data_dir)
-    movies = model.listable(read_table(spark, data_dir, "movies"))
+    movies = listable(model.movies, read_table(spark, data_dir, "movies"))
     return best_matches(movies, model.users, k, read_seen(spark, data_dir), item_key="user_id")
 
 
@@ -170,7 +169,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = 10) ->
     Every liked movie meets only that user's ``k`` recommendations.
     """
     model = FactorModel.load(spark, data_dir)
-    directions = model.listable(read_table(spark, data_dir, "movies")).select(
+    directions = listable(model.movies, read_table(spark, data_dir, "movies")).select(
         "movie_id", unit_vector("features", model.rank).alias("direction")
     )
     ratings, profiles = (read_table(spark, data_dir, table) for table in ("ratings", "profiles"))
@@ -209,11 +208,11 @@ def approx_recommend_all(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     ones, and a user who has seen too much of the shortlist gets the exact list.
     """
     model = FactorModel.load(spark, data_dir)
-    movies = model.listable(read_table(spark, data_dir, "movies"))
+    movies = listable(model.movies, read_table(spark, data_dir, "movies"))
     seen = read_seen(spark, data_dir)
 
     def lists_for(users: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
-        own_rows = seen.join(users.select("user_id"), "user_id", "left_semi")
+        own_rows = seen.distinct().join(users.select("user_id"), "user_id", "left_semi")
         return best_matches(users, candidates, length, exclude=own_rows)
 
     probes = model.users.orderBy(F.xxhash64("user_id")).limit(SHORTLIST_PROBES)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ R = TypeVar("R")
 
 MAX_CONCURRENT_JOBS = 5
 
+_scope: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -52,6 +56,8 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._path: str | None = None
+        if (scope := _scope.get()) is not None:
+            scope.append(self)
 
     def write(self, frame: DataFrame) -> DataFrame:
         path = f"{shared_folder(self._spark)}/starloom-scratch/{uuid.uuid4().hex}"
@@ -67,6 +73,19 @@ class Scratch:
             self._path = None
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within the block at its end, as an endless job must."""
+    made: list[Scratch] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for scratch in made:
+            scratch.clear()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for use by several later steps."""
     return Scratch(frame.sparkSession).write(frame)

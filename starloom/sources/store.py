@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.runtime import concurrently
@@ -36,6 +37,15 @@ class MergedTable:
     name: str
     merge: Callable[[DataFrame], DataFrame]
 
+    @classmethod
+    def summed(cls, name: str, *keys: str) -> MergedTable:
+        """A table whose columns other than ``keys`` add up."""
+
+        def add(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+
+        return cls(name, add)
+
     def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with a row of ``matching`` in its columns."""
         rows = store.read(self.name)

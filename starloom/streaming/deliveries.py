@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.lines import RATINGS
 from starloom.functions.ratings import SECONDS_PER_DAY, has_time, utc_month
 from starloom.operators.ranking import with_preceding
-from starloom.runtime import Scratch, output_folder
+from starloom.runtime import materialize, output_folder
 from starloom.sources.delivered import Checked, check_lines
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import table_path
@@ -19,12 +19,8 @@ def _first_deliveries(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*RATINGS.fields).agg(F.min("first_file_id").alias("first_file_id"))
 
 
-def _add_months(months: DataFrame) -> DataFrame:
-    return months.groupBy("month").agg(*(F.sum(n).alias(n) for n in ("n_on_time", "n_late", "total")))
-
-
 DISTINCT_RATINGS = MergedTable("ratings", _first_deliveries)
-MONTHS = MergedTable("months", _add_months)
+MONTHS = MergedTable.summed("months", "month")
 
 
 def load_arriving_ratings(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -55,11 +51,11 @@ def total_arriving_months(
     files. Spark's own watermark moves per batch and drops silently; this one moves per file, so
     batching changes nothing, and keeps the lines in ``late_ratings``.
     """
-    store, scratch = Store(spark, output), Scratch(spark)
+    store = Store(spark, output)
 
     def apply(batch: DataFrame) -> Update:
         update = Update()
-        checked = Checked(scratch.write(check_lines(numbered(batch, store, update), RATINGS).rows))
+        checked = Checked(materialize(check_lines(numbered(batch, store, update), RATINGS).rows))
         require_order(checked.rows, "file_id", store, update)
         lines = checked.good.where(has_time())
         newest = F.lit(store.notes.get("newest_rated_at")).cast("bigint")

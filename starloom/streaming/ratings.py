@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ratings import PAIR, SECONDS_PER_DAY, has_time, liked, on_scale, whole_division
 from starloom.operators.current import CURRENT_RATINGS, current_ratings
 from starloom.operators.ranking import keep_top
-from starloom.runtime import Scratch, output_folder
+from starloom.runtime import materialize, output_folder
 from starloom.sources.store import MergedTable, Store
 from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, run
 
@@ -18,11 +18,6 @@ CHART_LENGTH = 10
 DAYS_PER_WEEK = 7
 
 
-def _add_votes(votes: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_users", "total", "n_liked"))
-    return votes.groupBy("movie_id").agg(*sums)
-
-
 def fuse_sessions(spans: DataFrame) -> DataFrame:
     """Fuse each user's spans of activity that overlap or lie within the session gap.
 
@@ -49,9 +44,8 @@ def fuse_sessions(spans: DataFrame) -> DataFrame:
 
 SESSIONS = MergedTable("sessions", fuse_sessions)
 ACTIVE_WEEKS = MergedTable("active_weeks", lambda weeks: weeks.distinct())
-PERIOD_USERS = MergedTable(
-    "period_users", lambda rows: rows.groupBy("period", "movie_id").agg(F.sum("n_users").alias("n_users"))
-)
+PERIOD_USERS = MergedTable.summed("period_users", "period", "movie_id")
+MOVIE_VOTES = MergedTable.summed("movie_votes", "movie_id")
 
 
 def stream_latest_ratings(
@@ -69,7 +63,6 @@ def stream_movie_stats(
 ) -> DataFrame:
     """Keep ``movie_stats``, a live star average in which a new rating withdraws the user's old one."""
     store = Store(spark, output_folder(spark, output, "movie-stats"))
-    offers, changes, totals = Scratch(spark), Scratch(spark), Scratch(spark)
 
     def votes(ratings: DataFrame, sign: int) -> DataFrame:
         n_liked = sign * liked().cast("bigint")
@@ -77,21 +70,20 @@ def stream_movie_stats(
         return ratings.select("movie_id", *columns).toDF("movie_id", "n_users", "total", "n_liked")
 
     def apply(batch: DataFrame) -> Update:
-        newer = offers.write(current_ratings(batch))
+        newer = materialize(current_ratings(batch))
         moved = votes(newer, +1)
         if store.version:
             stored = CURRENT_RATINGS.read(store, matching=newer.select(*PAIR))
             stored = stored.select(*PAIR, F.struct("rated_at", "rating").alias("old"))
             wins = F.isnull("old") | (F.struct("rated_at", "rating") > F.col("old"))
-            newer = changes.write(newer.join(stored, PAIR, "left").where(wins))
+            newer = materialize(newer.join(stored, PAIR, "left").where(wins))
             withdrawn = newer.where(F.isnotnull("old")).select("movie_id", "old.rating")
-            moved = votes(newer, +1).union(votes(withdrawn, -1)).union(store.read("movie_votes"))
-        tally = totals.write(_add_votes(moved))
+            moved = votes(newer, +1).union(votes(withdrawn, -1)).union(MOVIE_VOTES.read(store))
+        tally = materialize(MOVIE_VOTES.merge(moved))
         mean = (F.col("total") / F.col("n_users")).alias("mean_rating")
-        return Update(
-            replace={"movie_votes": tally, "movie_stats": tally.select("movie_id", "n_users", mean, "n_liked")},
-            merge={CURRENT_RATINGS: newer.drop("old")},
-        )
+        stats = tally.select("movie_id", "n_users", mean, "n_liked")
+        tables = {MOVIE_VOTES.name: tally, "movie_stats": stats}
+        return Update(replace=tables, merge={CURRENT_RATINGS: newer.drop("old")})
 
     run(read_table_stream(spark, data_dir, "ratings", pace), store, apply, pace)
     return store.read("movie_stats")
@@ -120,19 +112,18 @@ def stream_trending_movies(
     A batch adds only the users who are new to a movie's period, and recharts only those periods.
     """
     store = Store(spark, output_folder(spark, output, "trending"))
-    arrivals, increments = Scratch(spark), Scratch(spark)
 
     def periods(weeks: DataFrame) -> DataFrame:
         first = F.col("week") - (CHART_WEEKS - 1)
         return weeks.select(*PAIR, F.explode(F.sequence(first, "week")).alias("period"))
 
     def apply(batch: DataFrame) -> Update:
-        weeks = arrivals.write(batch.distinct())
+        weeks = materialize(batch.distinct())
         entrants = periods(weeks).distinct()
         if store.version:
             known = ACTIVE_WEEKS.read(store, matching=weeks.select(*PAIR))
             entrants = entrants.join(periods(known), [*PAIR, "period"], "left_anti")
-        added = increments.write(entrants.groupBy("period", "movie_id").agg(F.count("*").alias("n_users")))
+        added = materialize(entrants.groupBy("period", "movie_id").agg(F.count("*").alias("n_users")))
         counts, touched = added, added.select("period").distinct()
         if store.version:
             counts = PERIOD_USERS.merge(PERIOD_USERS.read(store, matching=touched).union(added))

@@ -3,6 +3,9 @@
 A job folds each micro-batch into a :class:`Store` with one commit that also records the batch
 number. Spark replays a batch that was cut short; if its commit had gone through, the replay is
 skipped. The Spark checkpoint lies inside the store, so the two cannot get separated.
+
+State lives in the store's tables rather than in Spark's state store: no job may drop a row for
+being late, so no watermark could ever evict anything, and tables can be read by other jobs.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from starloom.runtime import scratch_scope
 from starloom.sources.delivered import located_lines, number_lines
 from starloom.sources.files import Files
 from starloom.sources.store import MergedTable, Store
@@ -81,29 +86,20 @@ def require_order(batch: DataFrame, key: str, store: Store, update: Update) -> N
     update.notes[note] = last
 
 
-def run(
-    stream: DataFrame,
-    store: Store,
-    apply: Callable[[DataFrame], Update],
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
+def run(stream: DataFrame, store: Store, apply: Callable[[DataFrame], Update], pace: Pace) -> None:
     """Commit ``apply(batch)`` for every micro-batch, until the stream ends or is stopped."""
 
     def on_batch(batch: DataFrame, batch_number: int) -> None:
         if batch_number <= store.notes.get("micro_batch", -1):
-            if output_mode != "append":
-                # An aggregation saves its state only when its rows are read.
-                batch.write.format("noop").mode("append").save()
             return
-        update = apply(batch)
-        notes = {**update.notes, "micro_batch": batch_number}
-        store.commit(update.replace, update.append, update.merge, notes)
+        with scratch_scope():
+            update = apply(batch)
+            notes = {**update.notes, "micro_batch": batch_number}
+            store.commit(update.replace, update.append, update.merge, notes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -114,7 +110,7 @@ def run(
         query.stop()
 
 
-def _reader(spark: SparkSession, pace: Pace):
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
 

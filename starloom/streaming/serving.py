@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.errors import error, rmse
-from starloom.functions.ratings import PAIR, has_time, on_scale, utc_day
+from starloom.functions.errors import error
+from starloom.functions.ratings import KINDS, PAIR, block_of, has_time, on_scale, utc_day
 from starloom.functions.vectors import TIE_DECIMALS
 from starloom.operators.fold_in import equation_columns, normal_equations, solve, with_prior
 from starloom.operators.matching import best_matches
-from starloom.operators.model import FactorModel
+from starloom.operators.model import MOVIE_TABLE, FactorModel, listable, rank_of, read_factors
 from starloom.operators.ranking import with_preceding
-from starloom.runtime import Scratch, output_folder
+from starloom.runtime import materialize, output_folder, shuffle_partitions
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, require_order, run
@@ -20,13 +20,6 @@ from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream,
 SAVED_VECTOR_WEIGHT = 2.0
 
 
-def _summed(name: str, key: str) -> MergedTable:
-    def add(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(F.sum(c).alias(c) for c in rows.columns if c != key))
-
-    return MergedTable(name, add)
-
-
 def _latest(name: str, key: str) -> MergedTable:
     """An id's number of ratings only grows, so it tells which of its vectors is the newest."""
 
@@ -37,9 +30,12 @@ def _latest(name: str, key: str) -> MergedTable:
     return MergedTable(name, newest)
 
 
-EQUATIONS = {key: _summed(f"{key.removesuffix('_id')}_equations", key) for key in PAIR}
-VECTORS = {key: _latest(f"{key.removesuffix('_id')}_vectors", key) for key in PAIR}
+EQUATIONS = {key: MergedTable.summed(f"{kind}_equations", key) for kind, key in zip(KINDS, PAIR)}
+VECTORS = {key: _latest(f"{kind}_vectors", key) for kind, key in zip(KINDS, PAIR)}
 FIRST_SEEN = MergedTable("first_seen", lambda rows: rows.groupBy(*PAIR).agg(F.min("since").alias("since")))
+ERROR_SUMS = MergedTable.summed("error_sums", "day")
+
+REQUEST = ["batch_id", "user_id"]
 
 
 def stream_model_error(
@@ -47,18 +43,25 @@ def stream_model_error(
 ) -> DataFrame:
     """Score arriving ratings with the saved model and keep its ``daily_error``.
 
-    The state is one row per day, so no watermark is needed and no row is too late.
+    Scoring happens within the batch, where Spark can split a hot user's share of the join.
     """
     store = Store(spark, output_folder(spark, output, "model-error"))
-    ratings = read_table_stream(spark, data_dir, "ratings", pace).where(on_scale() & has_time())
-    scored = FactorModel.load(spark, data_dir).predict(ratings, keep_unknown=True)
-    days = scored.groupBy(utc_day().alias("day")).agg(
-        F.count("*").alias("n_rows"),
-        F.count("prediction").alias("n_scored"),
-        rmse(error()).alias("rmse"),
-        F.avg(error()).alias("mean_error"),
-    )
-    run(days, store, lambda table: Update(replace={"daily_error": table}), pace, "complete")
+    model = FactorModel.load(spark, data_dir)
+
+    def apply(batch: DataFrame) -> Update:
+        sums = model.predict(batch, keep_unknown=True).groupBy(utc_day().alias("day")).agg(
+            F.count("*").alias("n_rows"),
+            F.count("prediction").alias("n_scored"),
+            F.sum(error() * error()).alias("squared"),
+            F.sum(error()).alias("signed"),
+        )
+        sums = materialize(ERROR_SUMS.merge(sums.union(ERROR_SUMS.read(store))) if store.version else sums)
+        rmse = F.sqrt(F.try_divide("squared", "n_scored")).alias("rmse")
+        mean_error = F.try_divide("signed", "n_scored").alias("mean_error")
+        days = sums.select("day", "n_rows", "n_scored", rmse, mean_error)
+        return Update(replace={ERROR_SUMS.name: sums, "daily_error": days})
+
+    run(read_table_stream(spark, data_dir, "ratings", pace).where(on_scale() & has_time()), store, apply, pace)
     return store.read("daily_error")
 
 
@@ -71,32 +74,26 @@ def stream_profile_recommendations(
     is the same whether its batch came alone or together with later ones.
     """
     store = Store(spark, output_folder(spark, output, "profile-lists"))
-    model = FactorModel.load(spark, data_dir)
-    movies = model.listable(read_table(spark, data_dir, "movies"))
-    sums, request = equation_columns(model.rank), ["batch_id", "user_id"]
-    arrivals, additions, vectors = Scratch(spark), Scratch(spark), Scratch(spark)
+    movies = read_factors(spark, data_dir, MOVIE_TABLE)
+    candidates, rank = listable(movies, read_table(spark, data_dir, "movies")), rank_of(movies)
+    equations = EQUATIONS["user_id"]
 
     def apply(batch: DataFrame) -> Update:
-        update, rows = Update(), arrivals.write(batch)
+        update, rows = Update(), materialize(batch)
         require_order(rows, "batch_id", store, update)
-        requests = rows.select(*request).distinct()
-        added = normal_equations(rows.where(on_scale()), model.movies, request, model.rank)
-        added = additions.write(requests.join(added, request, "left").fillna(0))
-        seen = rows.groupBy(*PAIR).agg(F.min("batch_id").alias("since"))
-        update.merge = {EQUATIONS["user_id"]: EQUATIONS["user_id"].merge(added.drop("batch_id")), FIRST_SEEN: seen}
-
-        steps = added
-        if store.version:
+        requests = rows.select(*REQUEST).distinct()
+        steps = normal_equations(rows.where(on_scale()), movies, REQUEST, rank)
+        steps = materialize(requests.join(steps, REQUEST, "left").fillna(0))
+        seen = FIRST_SEEN.merge(rows.withColumnRenamed("batch_id", "since"))
+        update.merge = {equations: equations.merge(steps.drop("batch_id")), FIRST_SEEN: seen}
+        if "last_batch_id" in store.notes:
             # What is stored acts as one more batch of each user, before all the new ones.
-            users = requests.select("user_id")
-            earlier = EQUATIONS["user_id"].read(store, users).withColumn("batch_id", F.lit(store.notes["last_batch_id"]))
-            steps, seen = added.unionByName(earlier), seen.union(FIRST_SEEN.read(store, users))
-        running = with_preceding(steps, ["batch_id"], ["user_id"], {f"earlier_{c}": c for c in sums})
-        so_far = running.selectExpr(*request, *(f"{c} + earlier_{c} AS {c}" for c in sums))
-        so_far = so_far.join(requests, request, "left_semi").where("n_ratings > 0")
-        asking = vectors.write(solve(so_far, model.rank).select(*request, "features"))
-        excluded = requests.join(seen, "user_id").where("since <= batch_id").select(*request, "movie_id")
-        update.append["recommendations"] = best_matches(asking, movies, k, excluded, decimals=TIE_DECIMALS)
+            users, before = requests.select("user_id"), F.lit(store.notes["last_batch_id"])
+            steps = steps.unionByName(equations.read(store, users).withColumn("batch_id", before))
+            seen = seen.union(FIRST_SEEN.read(store, users))
+        asking = _vectors_so_far(steps, rank).join(requests, REQUEST, "left_semi")
+        excluded = _seen_so_far(requests, seen)
+        update.append["recommendations"] = best_matches(asking, candidates, k, excluded, decimals=TIE_DECIMALS)
         return update
 
     run(read_table_stream(spark, data_dir, "profiles", pace), store, apply, pace)
@@ -126,19 +123,17 @@ def stream_model_refresh(
     store = Store(spark, output_folder(spark, output, "live-model"))
     saved = FactorModel.load(spark, data_dir)
     priors = dict(zip(PAIR, (saved.users, saved.movies)))
-    arrivals = Scratch(spark)
-    scratch = {key: (Scratch(spark), Scratch(spark)) for key in PAIR}
 
     def apply(batch: DataFrame) -> Update:
-        update, ratings = Update(), arrivals.write(batch)
+        update, ratings = Update(), materialize(batch)
         current = refreshed_model(saved, store)
         partners = current.movies
         for key in PAIR:
-            totals = added = scratch[key][0].write(normal_equations(ratings, partners, [key], saved.rank))
+            totals = added = materialize(normal_equations(ratings, partners, [key], saved.rank))
             if store.version:
                 totals = EQUATIONS[key].merge(added.union(EQUATIONS[key].read(store, added.select(key))))
             anchored = with_prior(totals, priors[key], saved.rank, SAVED_VECTOR_WEIGHT)
-            solved = scratch[key][1].write(solve(anchored, saved.rank))
+            solved = materialize(solve(anchored, saved.rank))
             update.merge |= {EQUATIONS[key]: added, VECTORS[key]: solved}
             if key == "user_id":
                 partners = _overlay(current.users, solved, key)
@@ -149,5 +144,20 @@ def stream_model_refresh(
     return refreshed_model(saved, store).vectors()
 
 
+def _vectors_so_far(steps: DataFrame, rank: int) -> DataFrame:
+    """Each request's vector, from the user's normal equations up to and including its batch."""
+    sums = equation_columns(rank)
+    running = with_preceding(steps, ["batch_id"], ["user_id"], {f"earlier_{name}": name for name in sums})
+    so_far = running.selectExpr(*REQUEST, *(f"{name} + earlier_{name} AS {name}" for name in sums))
+    return solve(so_far.where("n_ratings > 0"), rank).drop("n_ratings")
+
+
+def _seen_so_far(requests: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each request's own movies. The salt spreads a user who comes back very often."""
+    salted = requests.withColumn("salt", block_of("batch_id", blocks=shuffle_partitions(requests.sparkSession)))
+    copies = seen.join(salted.select("user_id", "salt").distinct(), "user_id")
+    return salted.join(copies, ["user_id", "salt"]).where("since <= batch_id").select(*REQUEST, "movie_id")
+
+
 def _overlay(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return old.join(new.select(key), key, "left_anti").union(new.select(key, "features"))

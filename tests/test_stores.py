@@ -56,6 +56,14 @@ def test_scratch_keeps_only_its_latest_table(spark):
     assert not folder.exists()
 
 
+def test_a_scratch_scope_removes_what_was_made_in_it(spark):
+    outside = runtime.materialize(spark.range(1))
+    with runtime.scratch_scope():
+        file = Path(runtime.materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and outside.count() == 1
+
+
 @pytest.mark.parametrize("job", [stores.merge_rating_files, stores.merge_profiles])
 def test_merging_again_changes_nothing(spark, odd_dir, output, job):
     assert {row.change for row in job(spark, odd_dir, output).collect()} >= {"inserted", "updated"}
