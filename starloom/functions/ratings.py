@@ -15,11 +15,21 @@ KINDS = ("user", "movie")
 PAIR = ["user_id", "movie_id"]
 
 
+def both_ends() -> Column:
+    """A generator that turns a row into two of ``kind, id``: its user and its movie."""
+    ends = (F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id")) for kind, key in zip(KINDS, PAIR))
+    return F.inline(F.array(*ends))
+
+
 def on_scale(rating: Column | None = None) -> Column:
     """True for 0.5 to 5 stars, false for other numbers and NaN, null for null."""
     return (F.col("rating") if rating is None else rating).between(MIN_STARS, MAX_STARS)
 
 
+def clip_to_scale(stars: Column) -> Column:
+    return F.least(F.greatest(stars, F.lit(MIN_STARS)), F.lit(MAX_STARS))
+
+
 def liked() -> Column:
     return F.col("rating").between(LIKED_STARS, MAX_STARS)
 

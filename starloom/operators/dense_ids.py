@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.ratings import KINDS
+from starloom.functions.ratings import KINDS, both_ends
 from starloom.operators.model import FactorModel
 from starloom.operators.ranking import with_index
 from starloom.runtime import concurrently, materialize, shared_folder, shuffle_partitions
@@ -18,8 +18,7 @@ MAX_DENSE_ID = 2**31 - 1
 
 def dense_ids(pairs: DataFrame) -> DataFrame:
     """``kind, id, dense_id, n_rows``: users and movies, each numbered from 0 in id order."""
-    ends = (F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in KINDS)
-    ids = pairs.select(F.inline(F.array(*ends))).groupBy("kind", "id").agg(F.count("*").alias("n_rows"))
+    ids = pairs.select(both_ends()).groupBy("kind", "id").agg(F.count("*").alias("n_rows"))
     dense_id = F.when(F.col("index") <= MAX_DENSE_ID, F.col("index").cast("int")).otherwise(
         F.raise_error("more ids than 32 bits can number")
     )

@@ -23,6 +23,7 @@ from starloom.runtime import Scratch, materialize, shuffle_partitions
 N_TREES = 6
 POINTS_PER_CELL = 50_000
 POINTS_PER_LEAF = 1_024
+CUT_ACCURACY = 1_000
 
 
 def nearest_neighbours(points: DataFrame, rank: int, k: int, seed: int = 0) -> DataFrame:
@@ -48,13 +49,14 @@ def _search_forest(points: DataFrame, rank: int, k: int, seed: int) -> DataFrame
     fan_out = math.ceil(n_cells ** (1 / depth))
 
     trees = F.explode(F.sequence(F.lit(0), F.lit(N_TREES - 1))).alias("tree")
-    cells, scratch = points.select("*", trees, F.lit(0).cast("long").alias("cell")), Scratch(spark)
+    cells = points.select("*", trees, F.lit(0).cast("long").alias("cell"))
+    cut_points = F.percentile_approx("along", [step / fan_out for step in range(1, fan_out)], CUT_ACCURACY)
+    child = F.size(F.filter("cuts", lambda cut: cut < F.col("along")))
+    scratch = Scratch(spark)
     for axis in range(depth):
         along = F.array(*(projection("features", rotation[axis]) for rotation in rotations))
         placed = cells.withColumn("along", along[F.col("tree")])
-        quantiles = [step / fan_out for step in range(1, fan_out)]
-        cuts = placed.groupBy("tree", "cell").agg(F.percentile_approx("along", quantiles, 1_000).alias("cuts"))
-        child = F.size(F.filter("cuts", lambda cut: cut < F.col("along")))
+        cuts = placed.groupBy("tree", "cell").agg(cut_points.alias("cuts"))
         cells = placed.join(cuts, ["tree", "cell"]).withColumn("cell", F.col("cell") * fan_out + child)
         cells = scratch.write(cells.drop("along", "cuts"))
 

@@ -33,21 +33,22 @@ def with_preceding(
     its own, and only one total per range passes through a window over the whole group.
     """
     sums, maxima = sums or {}, maxima or {}
-    specs = {name: ("sum", column) for name, column in sums.items()}
-    specs |= {name: ("max", column) for name, column in maxima.items()}
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()))
+    totals = ranged.groupBy(*by, "range").agg(
+        *(F.expr(f"sum({column}) AS {name}") for name, column in sums.items()),
+        *(F.expr(f"max({column}) AS {name}") for name, column in maxima.items()),
     )
-    earlier_ranges, earlier_rows = _earlier(by, ["range"]), _earlier([*by, "range"], order)
-    carried = (
-        ranged.groupBy(*by, "range")
-        .agg(*(F.expr(f"{total}({column}) AS {name}") for name, (total, column) in specs.items()))
-        .selectExpr(*by, "range", *(f"{total}({n}) {earlier_ranges} AS {n}" for n, (total, _) in specs.items()))
+    across, within = _earlier(by, ["range"]), _earlier([*by, "range"], order)
+    carried = totals.selectExpr(
+        *by,
+        "range",
+        *(f"zeroifnull(sum({name}) {across}) AS {name}" for name in sums),
+        *(f"max({name}) {across} AS {name}" for name in maxima),
     )
     return ranged.join(carried, [*by, "range"]).selectExpr(
         *rows.columns,
-        *(f"zeroifnull({name}) + zeroifnull(sum({of}) {earlier_rows}) AS {name}" for name, of in sums.items()),
-        *(f"greatest({name}, max({of}) {earlier_rows}) AS {name}" for name, of in maxima.items()),
+        *(f"{name} + zeroifnull(sum({column}) {within}) AS {name}" for name, column in sums.items()),
+        *(f"greatest({name}, max({column}) {within}) AS {name}" for name, column in maxima.items()),
     )
 
 

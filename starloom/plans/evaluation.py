@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.errors import constant_rmse, error, improvement_pct, rmse, rmse_all_rows
-from starloom.functions.ratings import KINDS, MAX_STARS, MIN_STARS, PAIR, liked, on_scale, utc_month
+from starloom.functions.ratings import KINDS, PAIR, clip_to_scale, liked, on_scale, utc_month
 from starloom.functions.text import genre_names
 from starloom.operators import splits
 from starloom.operators.matching import best_matches
@@ -103,8 +103,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each half star that the saved model predicts, the stars that were really given."""
     score = F.col("prediction")
-    clipped = F.least(F.greatest(score, F.lit(MIN_STARS)), F.lit(MAX_STARS))
-    stars = (F.floor(clipped * 2 + 0.5) / 2).alias("predicted_stars")
+    stars = (F.floor(clip_to_scale(score) * 2 + 0.5) / 2).alias("predicted_stars")
     return _scored(spark, data_dir).groupBy(stars).agg(
         F.count("*").alias("n_rows"),
         F.avg(score).alias("mean_score"),
@@ -199,7 +198,8 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 50) ->
         F.count_if(F.col("position") == 1).alias("n_first"),
         F.avg("position").alias("mean_position"),
     )
-    raters = read_rated(spark, data_dir).groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
+    n_raters = F.count_distinct("user_id").alias("n_raters")
+    raters = read_rated(spark, data_dir).groupBy("movie_id").agg(n_raters)
     movies = read_table(spark, data_dir, "movies").select("movie_id")
     report = movies.join(exposure, "movie_id", "left").join(raters, "movie_id", "left")
     return report.fillna(0, ["n_lists", "n_first", "n_raters"])

@@ -14,7 +14,7 @@ from starloom.operators.dense_ids import dense_ids
 from starloom.operators.pairs import mean_rating, n_rows
 from starloom.runtime import materialize, output_folder
 from starloom.sources.store import Store
-from starloom.sources.tables import read_rated, read_table
+from starloom.sources.tables import read_all_rated, read_rated, read_table
 
 
 def split_three_way(
@@ -64,7 +64,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_id_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number users and movies from 0 for tools that need 32-bit ids, and store the way back."""
-    index = materialize(dense_ids(_rated_pairs(spark, data_dir)))
+    index = materialize(dense_ids(read_all_rated(spark, data_dir)))
     mappings = {f"{kind}_ids": index.where(F.col("kind") == kind) for kind in ("user", "movie")}
     Store(spark, output_folder(spark, output, "dense-ids")).commit(mappings)
     return index
@@ -79,12 +79,7 @@ def dense_core(
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups that no chain of ratings connects; scores across them mean nothing."""
-    return graph.components(_rated_pairs(spark, data_dir))
-
-
-def _rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings, profiles = (read_rated(spark, data_dir, table) for table in ("ratings", "profiles"))
-    return ratings.select(*PAIR).union(profiles.select(*PAIR))
+    return graph.components(read_all_rated(spark, data_dir))
 
 
 def _store_sets(rows: DataFrame, output: str) -> DataFrame:

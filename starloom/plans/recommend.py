@@ -95,7 +95,8 @@ def recommend_profile_lists(spark: SparkSession, data_dir: str, k: int = 50) ->
     model = FactorModel.load(spark, data_dir)
     catalogue, profiles = (read_table(spark, data_dir, table) for table in ("movies", "profiles"))
     requests = profiles.select("batch_id", "user_id").distinct().join(model.users, "user_id")
-    lists = best_matches(requests, listable(model.movies, catalogue), k, profiles.select("batch_id", "movie_id"))
+    in_batch = profiles.select("batch_id", "movie_id")
+    lists = best_matches(requests, listable(model.movies, catalogue), k, exclude=in_batch)
     return lists.join(catalogue, "movie_id").select(
         "batch_id", "user_id", "position", "movie_id", "score", numbered_title().alias("line")
     )

@@ -53,10 +53,7 @@ class Checked:
 
 def kind_of(spark: SparkSession, path: str) -> str:
     """Whether ``path``, a file, folder or glob, holds text, a table of lines or a typed table."""
-    name = Files(spark, path).first_file_name(path)
-    if name is None:
-        raise FileNotFoundError(f"No data files at {path}")
-    if not name.endswith(".parquet"):
+    if not Files(spark, path).is_parquet(path):
         return TEXT
     return LINE_TABLE if "line" in spark.read.parquet(path).columns else TYPED_TABLE
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PARQUET_SUFFIX = ".parquet"
+
 
 class Files:
     """The file system that holds ``location``."""
@@ -22,15 +24,17 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def first_file_name(self, pattern: str) -> str | None:
-        """The name of some data file at or under ``pattern``, skipping markers and checksums."""
+    def is_parquet(self, pattern: str) -> bool:
+        """Whether a file, folder or glob is Parquet, going by its name or its first data file's."""
+        if pattern.rstrip("/").endswith(PARQUET_SUFFIX):
+            return True
         for match in self._system.globStatus(self._path(pattern)) or ():
             found = self._system.listFiles(match.getPath(), True)
             while found.hasNext():
                 name = found.next().getPath().getName()
                 if not name.startswith(("_", ".")):
-                    return name
-        return None
+                    return name.endswith(PARQUET_SUFFIX)
+        raise FileNotFoundError(f"No data files at {pattern}")
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

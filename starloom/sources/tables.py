@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.ratings import on_scale
+from starloom.functions.ratings import PAIR, on_scale
 
 LINES = "file_id bigint, line_no bigint, line string"
 
@@ -37,10 +37,16 @@ def read_rated(spark: SparkSession, data_dir: str, table: str = "ratings") -> Da
     return read_table(spark, data_dir, table).where(on_scale())
 
 
+def read_all_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, movie_id, rating`` of the on-scale rows of ratings and profiles together."""
+    return _ratings_and_profiles(spark, data_dir).where(on_scale())
+
+
 def read_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, movie_id`` of every ratings and profiles row, whatever its stars."""
-    ratings, profiles = (
-        read_table(spark, data_dir, table).select("user_id", "movie_id")
-        for table in ("ratings", "profiles")
-    )
-    return ratings.unionByName(profiles)
+    return _ratings_and_profiles(spark, data_dir).select(*PAIR)
+
+
+def _ratings_and_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings = read_table(spark, data_dir, "ratings").select(*PAIR, "rating")
+    return ratings.union(read_table(spark, data_dir, "profiles").select(*PAIR, "rating"))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starloom.runtime import scratch_scope
 from starloom.sources.delivered import located_lines, number_lines
-from starloom.sources.files import Files
+from starloom.sources.files import PARQUET_SUFFIX, Files
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import LINES, SCHEMAS, table_path
 
@@ -60,7 +60,7 @@ def read_line_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     Pass each batch through :func:`numbered`. No file may be spread over several Parquet files.
     """
     reader, path = _reader(spark, pace), _watched(spark, source)
-    if source.endswith(".parquet"):
+    if source.rstrip("/").endswith(PARQUET_SUFFIX):
         return reader.schema(LINES).parquet(path)
     return located_lines(reader.text(path, lineSep="\n"))
 
@@ -111,7 +111,8 @@ def run(stream: DataFrame, store: Store, apply: Callable[[DataFrame], Update], p
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark ignores a new file whose modification time is over a week behind.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
 
 

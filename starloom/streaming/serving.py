@@ -61,7 +61,8 @@ def stream_model_error(
         days = sums.select("day", "n_rows", "n_scored", rmse, mean_error)
         return Update(replace={ERROR_SUMS.name: sums, "daily_error": days})
 
-    run(read_table_stream(spark, data_dir, "ratings", pace).where(on_scale() & has_time()), store, apply, pace)
+    ratings = read_table_stream(spark, data_dir, "ratings", pace)
+    run(ratings.where(on_scale() & has_time()), store, apply, pace)
     return store.read("daily_error")
 
 
@@ -92,8 +93,8 @@ def stream_profile_recommendations(
             steps = steps.unionByName(equations.read(store, users).withColumn("batch_id", before))
             seen = seen.union(FIRST_SEEN.read(store, users))
         asking = _vectors_so_far(steps, rank).join(requests, REQUEST, "left_semi")
-        excluded = _seen_so_far(requests, seen)
-        update.append["recommendations"] = best_matches(asking, candidates, k, excluded, decimals=TIE_DECIMALS)
+        lists = best_matches(asking, candidates, k, _seen_so_far(requests, seen), decimals=TIE_DECIMALS)
+        update.append["recommendations"] = lists
         return update
 
     run(read_table_stream(spark, data_dir, "profiles", pace), store, apply, pace)
@@ -154,7 +155,8 @@ def _vectors_so_far(steps: DataFrame, rank: int) -> DataFrame:
 
 def _seen_so_far(requests: DataFrame, seen: DataFrame) -> DataFrame:
     """Each request's own movies. The salt spreads a user who comes back very often."""
-    salted = requests.withColumn("salt", block_of("batch_id", blocks=shuffle_partitions(requests.sparkSession)))
+    n_salts = shuffle_partitions(requests.sparkSession)
+    salted = requests.withColumn("salt", block_of("batch_id", blocks=n_salts))
     copies = seen.join(salted.select("user_id", "salt").distinct(), "user_id")
     return salted.join(copies, ["user_id", "salt"]).where("since <= batch_id").select(*REQUEST, "movie_id")
 

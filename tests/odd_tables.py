@@ -57,7 +57,7 @@ def _ratings(rng, users, movies):
 
 def _catalogue(rng, movies):
     titles = [None, "", "(1999)", "Lamp, The (1975)  ", 'Say "Hi" \\ (2001) (0005)', "Years (2001-2003)"]
-    titles += ["Noe\u0308l (2001)", "Noe\u0308l (2001)", "Wide (２００１)", "Newline (1988)\n", " Long " * 2000]
+    titles += ["Noël (2001)", "Noe\u0308l (2001)", "Wide (２００１)", "Newline (1988)\n", " Long " * 2000]
     genres = [None, "", "|", "Drama|Drama|", "drama|Ünusual"]
     return [
         (
@@ -88,7 +88,7 @@ def _profiles(rng, movies):
 
 
 def _tags():
-    texts = ["Cafe\u0301", " cafe\u0301 ", "CAFÉ", None, "", "  ", "\tfun", "a  b", "b", "c", "d", "Z", "e\u0301" * 5000]
+    texts = ["Café", " cafe\u0301 ", "CAFÉ", "e\u0301" * 5000, None, "", "  ", "\tfun", "a  b", *"bcdZ"]
     rows = [(user, 1, text, START) for user, text in enumerate(texts)]
     return [*rows, (1, 1, "Cafe\u0301", None), (3, 60, "b", START), (3, 970, "Жар", None)]
 
@@ -97,7 +97,8 @@ def _rating_lines(rng, ratings):
     usable = [row for row in ratings if row[0] > 0 and row[0] < 10**18 and row[3] and row[3] < 2 * 10**9]
 
     def resent(count, shift):
-        return [f"{u},{m},{rng.choice(['4', '4.0', '2.50'])},{t + shift}" for u, m, _, t in rng.sample(usable, count)]
+        stars = ["4", "4.0", "2.50"]
+        return [f"{u},{m},{rng.choice(stars)},{t + shift}" for u, m, _, t in rng.sample(usable, count)]
 
     broken = [None, "", "\r", RATINGS_HEADER, "1,2,3", "1,2,3,4,5", "1;2;3;4", "1,2,NaN,4", " 1,2,3,4"]
     broken += ["1,2,3.,4", "1,2,.5,4", "1,2,5.5,4", "1,2,3,-4", '"1",2,3,4', f"{10**18},2,3,4", "1,2,3,4\r\r"]

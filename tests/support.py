@@ -14,6 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.expected import expected_sql
+from starloom.functions.ridge import random_vectors
+from starloom.operators.model import FactorModel
 from starloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -27,11 +29,12 @@ ARROW_TYPES = {
 
 @contextmanager
 def session_setting(spark, key, value):
+    before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        spark.conf.set(key, before)
 
 
 def write_table(path, table, rows):
@@ -72,10 +75,6 @@ def run_sql(data_dir, statement):
     return connection.sql(statement).to_arrow_table()
 
 
-def sql_rows(data_dir, statement):
-    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
-
-
 def assert_same_rows(actual, expected, tolerance=1e-8):
     """Equal as multisets, with floating-point values compared up to ``tolerance``."""
 
@@ -130,6 +129,20 @@ def flipped(ratings):
     return [(movie, user, rating) for user, movie, rating in ratings]
 
 
+def brute_force_als(ratings, settings):
+    """User and movie vectors from plain alternation, with the library's random start."""
+    ids = np.array(sorted({user for user, _, _ in ratings}))
+    users = dict(zip(ids.tolist(), random_vectors(ids, settings.rank, settings.seed)))
+    for _ in range(settings.iterations):
+        movies = least_squares(flipped(ratings), users, settings.reg_param)
+        users = least_squares(ratings, movies, settings.reg_param)
+    return users, movies
+
+
+def rmse(errors):
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
 def top(vector, candidates, k, decimals=12):
     """``(position, id, score)`` of the best ``k`` of ``{id: vector}``."""
     scores = {item: float(np.dot(vector, other)) for item, other in candidates.items()}
@@ -141,6 +154,11 @@ def vectors_of(frame):
     return {key: np.array(features) for key, features in rows_of(frame)}
 
 
+def load_vectors(spark, path):
+    model = FactorModel.load(spark, path)
+    return vectors_of(model.users), vectors_of(model.movies)
+
+
 def assert_same_vectors(actual, expected, tolerance=1e-8):
     assert actual.keys() == expected.keys()
     for key, vector in expected.items():

@@ -48,9 +48,16 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
 
 
 def test_every_later_line_is_loaded_or_quarantined_with_a_reason(spark, tmp_path, output):
-    bad = {"": "blank", HEADER: "header", "1,2,3": "field_count", "1,,3,9": "bad_value", "1,2,6,9": "off_scale"}
+    bad = {
+        "": "blank",
+        HEADER: "header",
+        "1,2,3": "field_count",
+        "1,,3,9": "bad_value",
+        "1,2,6,9": "off_scale",
+    }
     source = write_files(tmp_path / "in", a="\n".join([HEADER, "1,2,3.5,9\r", *bad]), b="5,5,5,5\n6,6,1,6")
-    assert_same_rows(rows_of(ingest_ratings(spark, source, output)), [(1, 2, 1, 2, 3.5, 9), (2, 2, 6, 6, 1.0, 6)])
+    loaded = ingest_ratings(spark, source, output)
+    assert_same_rows(rows_of(loaded), [(1, 2, 1, 2, 3.5, 9), (2, 2, 6, 6, 1.0, 6)])
     quarantine = Store(spark, output).read("quarantine")
     assert_same_rows(
         rows_of(quarantine.drop("file")), [(1, number, *item) for number, item in enumerate(bad.items(), 3)]
@@ -67,7 +74,8 @@ def test_strict_mode_fails_before_writing(spark, tmp_path, output, job):
 
 
 def test_training_input_drops_headers_anywhere_and_ignores_times(spark, tmp_path):
-    source = write_files(tmp_path / "in", a=f"\ufeff{HEADER}\r\n1,2,3\r\n{HEADER}\n1,2,4,x,y\n1,2", b="7,8,5,1")
+    concatenated = f"\ufeff{HEADER}\r\n1,2,3\r\n{HEADER}\n1,2,4,x,y\n1,2"
+    source = write_files(tmp_path / "in", a=concatenated, b="7,8,5,1")
     ratings = load_ratings(spark, source)
     assert_same_rows(rows_of(ratings.good), [(1, 2, 3.0), (1, 2, 4.0), (7, 8, 5.0)])
     assert ratings.left_out() == {"field_count": 1}

@@ -11,7 +11,8 @@ from starloom.plans.preparation import dense_id_index
 from starloom.sources import store as store_module
 from starloom.sources.delivered import read_csv
 from starloom.sources.store import MergedTable, Store
-from tests.support import assert_same_rows, rows_of
+from starloom.sources.tables import SCHEMAS
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def test_a_failed_commit_leaves_every_table_as_it_was(spark, output):
@@ -75,24 +76,23 @@ def test_merging_again_changes_nothing(spark, odd_dir, output, job):
 def test_profiles_win_over_stored_ratings_and_leave_the_rest(spark, output):
     stored = [(1, 1, 5.0, 9_000), (1, 2, 5.0, None), (2, 1, 4.0, 7)]
     store = Store(spark, output)
-    store.commit(merge={CURRENT_RATINGS: spark.createDataFrame(stored, "user_id long, movie_id long, rating double, rated_at long")})
-    profiles = spark.createDataFrame(
-        [(1, 2, 1, 1, 1.0), (1, 3, 1, 2, 2.0), (1, 4, 2, 1, None)],
-        "batch_id long, line_no long, user_id long, movie_id long, rating double",
-    )
+    store.commit(merge={CURRENT_RATINGS: spark.createDataFrame(stored, SCHEMAS["ratings"])})
+    handed_in = [(1, 2, 1, 1, 1.0), (1, 3, 1, 2, 2.0), (1, 4, 2, 1, None)]
+    profiles = spark.createDataFrame(handed_in, SCHEMAS["profiles"])
     stores.upsert_profiles(store, profiles, received_at=100)
     assert_same_rows(rows_of(CURRENT_RATINGS.read(store)), [(1, 1, 1.0, 9_001), (1, 2, 2.0, 100), stored[2]])
 
 
 def test_catalogue_upsert_is_repeatable_and_quarantines(spark, odd_dir, output):
     first = rows_of(stores.upsert_catalogue(spark, odd_dir, output).drop("change"))
-    assert_same_rows(rows_of(stores.upsert_catalogue(spark, odd_dir, output)), [(*row, "kept") for row in first])
+    second = rows_of(stores.upsert_catalogue(spark, odd_dir, output))
+    assert_same_rows(second, [(*row, "kept") for row in first])
     assert Store(spark, output).read("quarantine").count() == 8
 
 
 def test_latest_ratings_rerun_replaces_the_table(spark, odd_dir, small_dir, output):
     stores.latest_ratings(spark, small_dir, output)
-    assert stores.latest_ratings(spark, odd_dir, output).count() == stores.latest_ratings(spark, odd_dir).count()
+    assert_matches_sql(stores.latest_ratings(spark, odd_dir, output), odd_dir, "latest_ratings")
 
 
 def test_tuning_sample_reads_back_in_order(spark, odd, odd_dir, output, monkeypatch):

@@ -10,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.jobs import all_jobs
 from starloom.operators import holdout, splits
-from starloom.operators.model import FactorModel
+from starloom.operators.model import MOVIE_TABLE, USER_TABLE, FactorModel
 from starloom.sources import store as store_module
 from starloom.sources.store import Store
 from starloom.sources.tables import read_rated, read_table
-from starloom.streaming import deliveries, serving
+from starloom.streaming import deliveries, ratings, serving
 from starloom.streaming.runner import Pace
 from tests.support import (
     assert_matches_sql,
@@ -113,6 +113,15 @@ def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path, output):
     assert rows_of(Store(spark, output).read("quarantine").drop("file")) == [(1, 3, "bad", "field_count")]
 
 
+def test_a_file_with_an_old_modification_time_is_not_ignored(spark, tmp_path, output):
+    data_dir = stream_folder(tmp_path, {}, "ratings", [[(1, 1, 4.0, 5)]])
+    ratings.stream_latest_ratings(spark, data_dir, output)
+    restored = tmp_path / "ratings.parquet" / "restored.parquet"
+    write_table(restored, "ratings", [(2, 1, 3.0, 5)])
+    os.utime(restored, (1_000_000_000,) * 2)
+    assert ratings.stream_latest_ratings(spark, data_dir, output).count() == 2
+
+
 def test_profile_lists_use_earlier_batches_only(spark, odd, odd_dir, tmp_path, output, monkeypatch):
     catalogue, movies, expected = {row[0] for row in odd["movies"]}, dict(odd["movie_factors"]), []
     for batch, user in {(row[0], row[2]) for row in odd["profiles"]}:
@@ -122,13 +131,13 @@ def test_profile_lists_use_earlier_batches_only(spark, odd, odd_dir, tmp_path, o
             expected += [(batch, user, *entry) for entry in top(vector, unseen, 10, 9)]
     job = serving.stream_profile_recommendations
     assert_same_rows(rows_of(job(spark, odd_dir)), expected)
-    batches = whole_groups(odd["profiles"])
-    data_dir = stream_folder(tmp_path, odd, "profiles", [batches[0], sum(batches[1:3], []), sum(batches[3:], [])])
+    parts = [[row for row in odd["profiles"] if row[0] in batches] for batches in ([1], [2, 3], range(4, 10))]
+    data_dir = stream_folder(tmp_path, odd, "profiles", parts)
     assert_same_rows(rows_of(run_with_stops(job, spark, data_dir, output, monkeypatch)), expected)
 
 
 def test_refresh_improves_held_out_error_and_coverage(spark, medium_dir, tmp_path, output, monkeypatch):
-    tables = {name: rows_of(read_table(spark, medium_dir, name)) for name in ("user_factors", "movie_factors")}
+    tables = {name: rows_of(read_table(spark, medium_dir, name)) for name in (USER_TABLE, MOVIE_TABLE)}
     train = [row for row in rows_of(read_table(spark, medium_dir, "ratings")) if bucket(*row[:2]) < 8]
     thirds = [train[n * len(train) // 3 : (n + 1) * len(train) // 3] for n in range(3)]
     data_dir = stream_folder(tmp_path, tables, "ratings", thirds)
