@@ -19,8 +19,8 @@ def dot(left: str, right: str, rank: int) -> Column:
 
 
 def distance(left: str, right: str, rank: int) -> Column:
-    squares = (f"pow({left}[{dim}] - {right}[{dim}], 2)" for dim in range(rank))
-    return F.sqrt(F.expr(" + ".join(squares)))
+    gaps = (f"({left}[{dim}] - {right}[{dim}])" for dim in range(rank))
+    return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
 
 
 def projection(vector: str, direction: Sequence[float]) -> Column:

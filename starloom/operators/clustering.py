@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import arrays
 from starloom.functions.vectors import distance
 
 MIN_PARTITIONS = 8
@@ -40,22 +43,26 @@ def k_means(points: DataFrame, rank: int, k: int, seed: int) -> DataFrame:
             centres = _fill_up([centre.tolist() for centre in fitted.clusterCenters()], distinct, rank, k)
     finally:
         distinct.unpersist()
-    return _assign(points, centres or [[0.0] * rank], rank).drop("gap")
+    return _assign(points, centres or [[0.0] * rank])
 
 
 def _fill_up(centres: list[list[float]], distinct: DataFrame, rank: int, k: int) -> list[list[float]]:
     """Replace centres that are missing or attract nothing by the worst-served vectors."""
+    worst = F.max(F.struct(distance("features", "centre", rank), "features")).alias("worst")
     while True:
-        worst = F.max(F.struct("gap", "features")).alias("worst")
-        used = _assign(distinct, centres, rank).groupBy("segment").agg(worst).orderBy("segment").collect()
+        assigned = _assign(distinct, centres).withColumn("centre", F.lit(centres)[F.col("segment")])
+        used = assigned.groupBy("segment").agg(worst).orderBy("segment").collect()
         if len(used) == k:
             return centres
         centres = [*(centres[row.segment] for row in used), max(row.worst for row in used).features]
 
 
-def _assign(points: DataFrame, centres: list[list[float]], rank: int) -> DataFrame:
-    """Add the number of the nearest centre as ``segment``, and the distance to it as ``gap``."""
-    gaps = F.array(*(distance("features", f"centres[{number}]", rank) for number in range(len(centres))))
-    measured = points.withColumn("centres", F.lit(centres)).select(*points.columns, gaps.alias("gaps"))
-    segment = (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int")
-    return measured.withColumns({"segment": segment, "gap": F.array_min("gaps")}).drop("gaps")
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the number of the nearest centre as ``segment``, the lowest on ties."""
+
+    def nearest(features: pa.Array) -> pa.Array:
+        vectors = arrays.flat(features).reshape(-1, len(centres[0]))
+        gaps = [np.square(vectors - centre).sum(axis=1) for centre in centres]
+        return pa.array(np.argmin(gaps, axis=0), pa.int32())
+
+    return points.withColumn("segment", F.arrow_udf(nearest, "int")("features"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 from pyspark.ml.recommendation import ALS
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from starloom.functions.ratings import KINDS, both_ends
 from starloom.operators.model import FactorModel
 from starloom.operators.ranking import with_index
-from starloom.runtime import concurrently, materialize, shared_folder, shuffle_partitions
+from starloom.runtime import concurrently, materialize, shared_folder
 
 MAX_DENSE_ID = 2**31 - 1
+MIN_BLOCKS = 8
+RATINGS_PER_BLOCK = 2_000_000
 
 
 def dense_ids(pairs: DataFrame) -> DataFrame:
@@ -39,12 +42,13 @@ def fit_with_mllib(ratings: DataFrame, rank: int, **params: Any) -> FactorModel:
         )
         for kind in KINDS
     }
-    if index.isEmpty():
+    n_ratings = index.where("kind = 'user'").agg(F.sum("n_rows")).first()[0]
+    if not n_ratings:
         nothing = F.lit(None).cast("array<double>").alias("features")
         return FactorModel(*(ids[kind].select(f"{kind}_id", nothing) for kind in KINDS), rank)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    blocks = shuffle_partitions(spark)
+    blocks = max(MIN_BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK))
     estimator = ALS(
         rank=rank, userCol="user", itemCol="movie", numUserBlocks=blocks, numItemBlocks=blocks, **params
     )

@@ -49,20 +49,20 @@ def _search_forest(points: DataFrame, rank: int, k: int, seed: int) -> DataFrame
     fan_out = math.ceil(n_cells ** (1 / depth))
 
     trees = F.explode(F.sequence(F.lit(0), F.lit(N_TREES - 1))).alias("tree")
-    cells = points.select("*", trees, F.lit(0).cast("long").alias("cell"))
+    cells = points.select("*", trees).withColumn("cell", F.col("tree"))
     cut_points = F.percentile_approx("along", [step / fan_out for step in range(1, fan_out)], CUT_ACCURACY)
     child = F.size(F.filter("cuts", lambda cut: cut < F.col("along")))
     scratch = Scratch(spark)
     for axis in range(depth):
         along = F.array(*(projection("features", rotation[axis]) for rotation in rotations))
         placed = cells.withColumn("along", along[F.col("tree")])
-        cuts = placed.groupBy("tree", "cell").agg(cut_points.alias("cuts"))
-        cells = placed.join(cuts, ["tree", "cell"]).withColumn("cell", F.col("cell") * fan_out + child)
+        cuts = placed.groupBy("cell").agg(cut_points.alias("cuts"))
+        cells = placed.join(cuts, "cell").withColumn("cell", F.col("cell") * fan_out + child)
         cells = scratch.write(cells.drop("along", "cuts"))
 
     candidates = (
-        cells.repartition(shuffle_partitions(spark), "tree", "cell")
-        .groupBy("tree", "cell")
+        cells.repartitionById(shuffle_partitions(spark), "cell")
+        .groupBy("cell")
         .applyInArrow(
             lambda cell: _search_cell(cell, rotations, k), "id long, distance double, neighbour long"
         )

@@ -161,9 +161,9 @@ def ranking_metrics(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] =
     pairs = read_rated(spark, data_dir).groupBy(*PAIR).agg(F.bool_or(liked()).alias("liked"))
     pairs = materialize(pairs.withColumn("held_out", splits.split_of() == splits.TEST))
     relevant = pairs.where("held_out AND liked").select(*PAIR)
-    judged = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")).join(model.users, "user_id")
+    users = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")).join(model.users, "user_id")
     lists = best_matches(
-        judged.select("user_id", "features"),
+        users.select("user_id", "features"),
         listable(model.movies, read_table(spark, data_dir, "movies")),
         max(cutoffs),
         exclude=pairs.where("NOT held_out").select(*PAIR),
@@ -187,7 +187,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] =
             F.avg(gain / ideal).alias("ndcg_at_k"),
         )
 
-    means = judged.join(hits, "user_id", "left").agg(F.array(*map(metrics, cutoffs)).alias("rows"))
+    means = users.join(hits, "user_id", "left").agg(F.array(*map(metrics, cutoffs)).alias("rows"))
     return means.select(F.inline("rows"))
 
 

@@ -22,7 +22,7 @@ from starloom.sources.tables import read_seen, read_table, table_path
 log = logging.getLogger(__name__)
 
 LIST_COLUMNS = ["user_id", "position", "movie_id", "title", "score"]
-SHORTLIST_PROBES = 1_000
+SHORTLIST_PROBES = 500
 
 
 def with_titles(lists: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -50,6 +50,17 @@ def recommend_all_users(
     return store_lists(Store(spark, output_folder(spark, output, "recommendations")), lists)
 
 
+def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int, k: int = 50) -> DataFrame:
+    """One user's best unseen movies from the saved model, as numbered title lines."""
+    model, catalogue = FactorModel.load(spark, data_dir), read_table(spark, data_dir, "movies")
+    own = F.col("user_id") == user_id
+    if model.users.where(own).isEmpty():
+        raise ValueError(f"The model does not know user {user_id}; serve their profile instead")
+    seen = read_seen(spark, data_dir).where(own)
+    lists = best_matches(model.users.where(own), listable(model.movies, catalogue), k, exclude=seen)
+    return with_titles(lists, catalogue).withColumn("line", numbered_title()).orderBy("position")
+
+
 def serve_profiles(
     spark: SparkSession,
     model_path: str,

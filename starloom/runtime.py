@@ -59,13 +59,14 @@ class Scratch:
         if (scope := _scope.get()) is not None:
             scope.append(self)
 
-    def write(self, frame: DataFrame) -> DataFrame:
+    def write(self, frame: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+        """Store ``frame`` and return the stored table, in another session if one is given."""
         path = f"{shared_folder(self._spark)}/starloom-scratch/{uuid.uuid4().hex}"
         frame.write.option("parquet.enable.dictionary", False).parquet(path)
         Files(self._spark, path).remove_on_exit(path)
         self.clear()
         self._path = path
-        return self._spark.read.schema(frame.schema).parquet(path)
+        return (read_in or self._spark).read.schema(frame.schema).parquet(path)
 
     def clear(self) -> None:
         if self._path:
@@ -107,7 +108,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value:
+        if inherited.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
             session.conf.set(key, value)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

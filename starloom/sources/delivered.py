@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import lines as layouts
-from starloom.functions.lines import BLANK, HEADER, OFF_SCALE, Layout, parse, without_bom, without_cr
+from starloom.functions.lines import OFF_SCALE, Layout, parse, without_bom, without_cr
 from starloom.functions.ratings import PAIR, on_scale
 from starloom.operators.current import last_titles
 from starloom.operators.ranking import with_index, with_preceding
@@ -45,8 +45,7 @@ class Checked:
         return dict(self.quarantine.groupBy("reason").count().collect())
 
     def fail_if_malformed(self) -> None:
-        """Raise on any bad line but an empty one or a repeated header."""
-        row = self.quarantine.where(~F.col("reason").isin(BLANK, HEADER)).head()
+        row = self.quarantine.head()
         if row:
             raise ValueError(f"Malformed line: {row.asDict()}")
 

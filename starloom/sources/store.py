@@ -23,19 +23,20 @@ from pyspark.sql.types import StructType
 from starloom.runtime import concurrently
 from starloom.sources.files import Files
 
-MAX_PARTS = 16
+PARTS_PER_COMPACTION = 8
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table that is upserted by appending, so that an update costs what it changes.
 
-    ``merge`` reduces any union of its parts to one row per key, in any order and grouping. Reads
-    apply it, and after ``MAX_PARTS`` appends the parts are compacted into one.
+    ``merge`` reduces any union of its parts to one row per key, in any order and grouping; by
+    default all rows stay. Reads apply it. So do commits, whenever enough parts of one generation
+    have piled up, which keeps the parts few without rewriting the whole table each time.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def summed(cls, name: str, *keys: str) -> MergedTable:
@@ -76,12 +77,12 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """The plain Parquet folders that make up ``table``, for use by any other tool."""
-        return [f"{self.path}/{folder}" for folder in self._entry(table)["folders"]]
+        if table not in self:
+            raise FileNotFoundError(f"{self.path} holds no table named {table}")
+        return [f"{self.path}/{folder}" for folder in self._parts(table)]
 
     def read(self, table: str) -> DataFrame:
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        frame = self.spark.read.schema(schema).parquet(*self.folders(table))
-        return frame.select(*schema.names)
+        return self._read_parts(table, self.folders(table))
 
     def commit(
         self,
@@ -96,29 +97,28 @@ class Store:
         Rows to ``merge`` must already be one per key. ``partition_by`` lays the replaced tables
         out in one sub-folder per value of a column.
         """
-        replace, append = dict(replace or {}), dict(append or {})
+        replace = replace or {}
+        frames = {**replace, **(append or {})}
+        kept = {table: self._parts(table) for table in append or {}}
+        n_merges = {table.name: self._n_merges(table.name) + 1 for table in merge or {}}
         for table, rows in (merge or {}).items():
-            if table.name in self and len(self.folders(table.name)) >= MAX_PARTS:
-                replace[table.name] = table.merge(self.read(table.name).unionByName(rows))
-            else:
-                append[table.name] = rows
-        frames = {**replace, **append}
+            frames[table.name], kept[table.name] = self._compacted(table, rows, n_merges[table.name])
         folder = f"{self.version + 1}-{uuid.uuid4().hex[:8]}"
 
         def write(table: str) -> None:
             columns = partition_by if table in replace else None
-            path = f"{self.path}/{folder}/{table}.parquet"
-            frames[table].write.parquet(path, partitionBy=columns)
+            frames[table].write.parquet(f"{self.path}/{folder}/{table}.parquet", partitionBy=columns)
 
         concurrently(self.spark, write, frames)
-        tables = dict(self._state["tables"])
-        for table, frame in frames.items():
-            kept = tables[table]["folders"] if table in append and table in tables else []
-            tables[table] = {
+        written = {
+            table: {
                 "schema": frame.schema.jsonValue(),
-                "folders": [*kept, f"{folder}/{table}.parquet"],
+                "folders": [*kept.get(table, []), f"{folder}/{table}.parquet"],
+                "n_merges": n_merges.get(table, 0),
             }
-        state = {"tables": tables, "notes": {**self.notes, **(notes or {})}}
+            for table, frame in frames.items()
+        }
+        state = {"tables": self._state["tables"] | written, "notes": {**self.notes, **(notes or {})}}
         self._files.create_text(self._version_file(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
         return self
@@ -127,10 +127,26 @@ class Store:
         """Replace one table and return what was stored."""
         return self.commit({table: frame}).read(table)
 
-    def _entry(self, table: str) -> dict:
-        if table not in self:
-            raise FileNotFoundError(f"{self.path} holds no table named {table}")
-        return self._state["tables"][table]
+    def _compacted(self, table: MergedTable, rows: DataFrame, n_merges: int) -> tuple[DataFrame, list[str]]:
+        """The new part and the old ones that stay. Parts fold together like carries in counting."""
+        parts, n_folded = self._parts(table.name), 0
+        while n_merges % PARTS_PER_COMPACTION == 0:
+            n_merges //= PARTS_PER_COMPACTION
+            n_folded += PARTS_PER_COMPACTION - 1
+        if not n_folded:
+            return rows, parts
+        folded = self._read_parts(table.name, self.folders(table.name)[-n_folded:])
+        return table.merge(folded.unionByName(rows)), parts[:-n_folded]
+
+    def _read_parts(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+    def _parts(self, table: str) -> list[str]:
+        return self._state["tables"][table]["folders"] if table in self else []
+
+    def _n_merges(self, table: str) -> int:
+        return self._state["tables"][table]["n_merges"] if table in self else 0
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version}.json"

@@ -21,6 +21,8 @@ def _first_deliveries(ratings: DataFrame) -> DataFrame:
 
 DISTINCT_RATINGS = MergedTable("ratings", _first_deliveries)
 MONTHS = MergedTable.summed("months", "month")
+LATE_RATINGS = MergedTable("late_ratings")
+QUARANTINE = MergedTable("quarantine")
 
 
 def load_arriving_ratings(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -35,7 +37,7 @@ def load_arriving_ratings(spark: SparkSession, source: str, output: str, pace: P
         checked = check_lines(numbered(batch, store, update), RATINGS)
         delivered = checked.good.withColumnRenamed("file_id", "first_file_id")
         update.merge[DISTINCT_RATINGS] = _first_deliveries(delivered)
-        update.append["quarantine"] = checked.quarantine
+        update.merge[QUARANTINE] = checked.quarantine
         return update
 
     run(read_line_stream(spark, source, pace), store, apply, pace)
@@ -65,10 +67,10 @@ def total_arriving_months(
 
         cutoff = F.greatest(newest, "before") - grace_days * SECONDS_PER_DAY
         late = F.coalesce(F.col("rated_at") < cutoff, F.lit(False))
-        judged = lines.join(files, "file_id")
-        update.append["late_ratings"] = judged.where(late).select(*lines.columns)
-        update.append["quarantine"] = checked.quarantine
-        update.merge[MONTHS] = judged.groupBy(utc_month().alias("month")).agg(
+        with_cutoffs = lines.join(files, "file_id")
+        update.merge[LATE_RATINGS] = with_cutoffs.where(late).select(*lines.columns)
+        update.merge[QUARANTINE] = checked.quarantine
+        update.merge[MONTHS] = with_cutoffs.groupBy(utc_month().alias("month")).agg(
             F.count_if(~late).alias("n_on_time"),
             F.count_if(late).alias("n_late"),
             F.sum(F.when(~late, F.col("rating"))).alias("total"),

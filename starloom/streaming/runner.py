@@ -44,7 +44,6 @@ class Update:
     """What one micro-batch changes; the arguments of :meth:`Store.commit`."""
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
-    append: dict[str, DataFrame] = field(default_factory=dict)
     merge: dict[MergedTable, DataFrame] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -95,7 +94,7 @@ def run(stream: DataFrame, store: Store, apply: Callable[[DataFrame], Update], p
         with scratch_scope():
             update = apply(batch)
             notes = {**update.notes, "micro_batch": batch_number}
-            store.commit(update.replace, update.append, update.merge, notes)
+            store.commit(update.replace, merge=update.merge, notes=notes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

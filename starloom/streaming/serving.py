@@ -9,6 +9,7 @@ from starloom.functions.errors import error
 from starloom.functions.ratings import KINDS, PAIR, block_of, has_time, on_scale, utc_day
 from starloom.functions.vectors import TIE_DECIMALS
 from starloom.operators.fold_in import equation_columns, normal_equations, solve, with_prior
+from starloom.operators.joins import salted_join
 from starloom.operators.matching import best_matches
 from starloom.operators.model import MOVIE_TABLE, FactorModel, listable, rank_of, read_factors
 from starloom.operators.ranking import with_preceding
@@ -33,6 +34,7 @@ def _latest(name: str, key: str) -> MergedTable:
 EQUATIONS = {key: MergedTable.summed(f"{kind}_equations", key) for kind, key in zip(KINDS, PAIR)}
 VECTORS = {key: _latest(f"{kind}_vectors", key) for kind, key in zip(KINDS, PAIR)}
 FIRST_SEEN = MergedTable("first_seen", lambda rows: rows.groupBy(*PAIR).agg(F.min("since").alias("since")))
+RECOMMENDATIONS = MergedTable("recommendations")
 ERROR_SUMS = MergedTable.summed("error_sums", "day")
 
 REQUEST = ["batch_id", "user_id"]
@@ -94,11 +96,11 @@ def stream_profile_recommendations(
             seen = seen.union(FIRST_SEEN.read(store, users))
         asking = _vectors_so_far(steps, rank).join(requests, REQUEST, "left_semi")
         lists = best_matches(asking, candidates, k, _seen_so_far(requests, seen), decimals=TIE_DECIMALS)
-        update.append["recommendations"] = lists
+        update.merge[RECOMMENDATIONS] = lists
         return update
 
     run(read_table_stream(spark, data_dir, "profiles", pace), store, apply, pace)
-    return store.read("recommendations")
+    return RECOMMENDATIONS.read(store)
 
 
 def refreshed_model(saved: FactorModel, store: Store) -> FactorModel:
@@ -155,10 +157,9 @@ def _vectors_so_far(steps: DataFrame, rank: int) -> DataFrame:
 
 def _seen_so_far(requests: DataFrame, seen: DataFrame) -> DataFrame:
     """Each request's own movies. The salt spreads a user who comes back very often."""
-    n_salts = shuffle_partitions(requests.sparkSession)
-    salted = requests.withColumn("salt", block_of("batch_id", blocks=n_salts))
-    copies = seen.join(salted.select("user_id", "salt").distinct(), "user_id")
-    return salted.join(copies, ["user_id", "salt"]).where("since <= batch_id").select(*REQUEST, "movie_id")
+    salt = block_of("batch_id", blocks=shuffle_partitions(requests.sparkSession))
+    history = salted_join(requests, seen, "user_id", salt)
+    return history.where("since <= batch_id").select(*REQUEST, "movie_id")
 
 
 def _overlay(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

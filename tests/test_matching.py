@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from starloom.functions.arrays import best_per_row
 from starloom.jobs import all_jobs
 from starloom.operators import matching
-from starloom.plans.recommend import recommend_diverse, recommend_new_users, serve_profiles
+from starloom.plans.recommend import (
+    recommend_all_users,
+    recommend_diverse,
+    recommend_for_user,
+    recommend_new_users,
+    serve_profiles,
+)
 from starloom.sources.store import Store
 from tests.support import assert_matches_sql, assert_same_rows, least_squares, rated, rows_of, top
 
@@ -44,6 +50,15 @@ def test_items_too_many_to_broadcast_give_the_same_lists(spark, odd_dir, monkeyp
     assert_matches_sql(all_jobs()[job](spark, odd_dir), odd_dir, job)
 
 
+def test_one_user_gets_their_precomputed_list_as_lines(spark, odd_dir):
+    user = 2**62
+    expected = rows_of(recommend_all_users(spark, odd_dir).where(f"user_id = {user}").orderBy("position"))
+    lines = [(*row, f"{row[1]:2d}: {row[3] or ''}") for row in expected]
+    assert lines and rows_of(recommend_for_user(spark, odd_dir, user)) == lines
+    with pytest.raises(ValueError, match="does not know user 12345"):
+        recommend_for_user(spark, odd_dir, 12345)
+
+
 def test_diverse_lists_skip_full_genres(spark, odd, odd_dir):
     genres = {movie: set((names or "").split("|")) - {""} for movie, _, names in odd["movies"]}
     seen = {row[:2] for row in odd["ratings"]} | {row[2:4] for row in odd["profiles"]}

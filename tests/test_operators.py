@@ -81,6 +81,7 @@ def test_graph_jobs_accept_no_ratings(spark, empty_dir, job):
 def test_co_ratings_add_up_across_shards_and_chunks(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(co_ratings, "RATINGS_PER_TILE", 200)
     monkeypatch.setattr(co_ratings, "MOVIES_PER_BLOCK", 12)
+    monkeypatch.setattr(co_ratings, "BLOCKS_PER_SALT", 2)
     monkeypatch.setattr(co_rating_tiles, "PRODUCTS_PER_CHUNK", 50)
     monkeypatch.setattr(co_ratings, "NEIGHBOURS_PER_MERGE", 3_000)
     assert_matches_sql(all_jobs()[job](spark, odd_dir), odd_dir, job)

@@ -22,7 +22,7 @@ EXPORT = zip_of(
     ("export/tags.csv", ""),
     ("export/my-tags.csv", b"a\xff\n"),
 )
-CORRUPT = zip_of(("ratings.csv", f"{HEADER}\n1,2,3,4\n"), ("notes.txt", "sound")).replace(b"sound", b"round")
+CORRUPT = zip_of(("ratings.csv", f"{HEADER}\n1,2,3,4\n"), ("notes.txt", "sound")).replace(b"sound", b"hound")
 
 
 def write_files(folder, **files):
@@ -67,8 +67,8 @@ def test_every_later_line_is_loaded_or_quarantined_with_a_reason(spark, tmp_path
 
 @pytest.mark.parametrize("job", [ingest_ratings, ingest_profiles, ingest_catalogue])
 def test_strict_mode_fails_before_writing(spark, tmp_path, output, job):
-    source = write_files(tmp_path / "in", a="header\n\n1;2;3\n")
-    with pytest.raises(ValueError, match="'line_no': 3"):
+    source = write_files(tmp_path / "in", a="header\n1;2;3\n")
+    with pytest.raises(ValueError, match="'line_no': 2, 'line': '1;2;3'"):
         job(spark, source, output, strict=True)
     assert not Path(output).exists()
 

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starloom import runtime
@@ -39,12 +40,12 @@ def test_latest_version_is_found_at_any_count(spark, output):
 
 
 def test_merged_tables_compact_without_changing(spark, output, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    monkeypatch.setattr(store_module, "PARTS_PER_COMPACTION", 2)
     table = MergedTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     store = Store(spark, output)
-    for size in range(1, 5):
+    for size in range(1, 8):
         store.commit(merge={table: spark.range(size).withColumn("n", F.lit(1).cast("long"))})
-        assert len(store.folders("sums")) <= 2
+        assert len(store.folders("sums")) == size.bit_count()
         assert_same_rows(rows_of(table.read(store)), [(key, size - key) for key in range(size)])
 
 
@@ -57,6 +58,13 @@ def test_scratch_keeps_only_its_latest_table(spark):
     assert not folder.exists()
 
 
+def test_the_sibling_session_inherits_what_it_can(spark):
+    SparkSession.builder.config("spark.executor.memory", "3g").config("fs.example.key", "set").getOrCreate()
+    sibling = runtime.fixed_plan_session(spark)
+    assert sibling.conf.get("fs.example.key") == "set"
+    assert sibling.conf.get("spark.sql.adaptive.enabled") != spark.conf.get("spark.sql.adaptive.enabled")
+
+
 def test_a_scratch_scope_removes_what_was_made_in_it(spark):
     outside = runtime.materialize(spark.range(1))
     with runtime.scratch_scope():

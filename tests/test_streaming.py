@@ -49,19 +49,19 @@ def whole_groups(rows):
 def run_with_stops(job, spark, data_dir, output, monkeypatch):
     """Stop once just before the second commit and once just after it, then run to the end."""
     commit = Store.commit
+    monkeypatch.setattr(store_module, "PARTS_PER_COMPACTION", 2)
     for committed in (False, True):
 
-        def stop(store, *args, committed=committed):
+        def stop(store, *args, committed=committed, **kwargs):
             if store.version != 1:
-                return commit(store, *args)
+                return commit(store, *args, **kwargs)
             if committed:
-                commit(store, *args)
+                commit(store, *args, **kwargs)
             raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
             patch.setattr(Store, "commit", stop)
             job(spark, data_dir, output, FILE_BY_FILE)
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     return job(spark, data_dir, output, FILE_BY_FILE)
 
 
