@@ -78,12 +78,11 @@ def _against_shards(
     n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), math.ceil(n_tasks / n_shards))
     shard = block_of(lists.item_key, blocks=n_shards)
     left = _with_excluded(
-        queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))),
+        _copied(queries, "shard", n_shards),
         None if exclude is None else exclude.withColumn("shard", shard),
         lists.item_key,
     ).withColumn("block", block_of(*lists.keys, blocks=n_blocks))
-    right = items.withColumn("shard", shard)
-    right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    right = _copied(items, "block", n_blocks).withColumn("shard", shard)
 
     def match(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = list(lists.match(block, lists.index(shard)))
@@ -97,6 +96,12 @@ def _against_shards(
     return keep_top(partial, lists.list_keys, [score.desc(), F.asc(lists.item_key)], lists.k)
 
 
+def _copied(rows: DataFrame, number: str, n_copies: int) -> DataFrame:
+    """Numbered copies of each row. A small table is spread first, or one task would make them all."""
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
+    return spread.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+
+
 def _with_excluded(queries: DataFrame, exclude: DataFrame | None, item_key: str) -> DataFrame:
     if exclude is None:
         return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))

@@ -1,6 +1,8 @@
 """Streams give the batch result however the rows are cut up, and whenever the job is stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from pathlib import Path
 
@@ -122,6 +124,27 @@ def test_a_file_with_an_old_modification_time_is_not_ignored(spark, tmp_path, ou
     assert ratings.stream_latest_ratings(spark, data_dir, output).count() == 2
 
 
+def test_a_job_with_an_interval_keeps_taking_files_until_stopped(spark, tmp_path, output):
+    data_dir = stream_folder(tmp_path, {}, "ratings", [[(1, 1, 4.0, 5)]])
+    write_table(tmp_path / "next.parquet", "ratings", [(1, 1, 2.0, 6)])
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while Store(spark, output).version < version and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ratings.stream_latest_ratings, spark, data_dir, output, Pace(interval="1 second"))
+        try:
+            wait_for(1)
+            os.link(tmp_path / "next.parquet", tmp_path / "ratings.parquet" / "next.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert rows_of(job.result()) == [(1, 1, 2.0, 6)]
+
+
 def test_profile_lists_use_earlier_batches_only(spark, odd, odd_dir, tmp_path, output, monkeypatch):
     catalogue, movies, expected = {row[0] for row in odd["movies"]}, dict(odd["movie_factors"]), []
     for batch, user in {(row[0], row[2]) for row in odd["profiles"]}:
