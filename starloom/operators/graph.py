@@ -48,10 +48,10 @@ def components(ratings: DataFrame) -> DataFrame:
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min(F.xxhash64("movie_id")).alias("node")))
     links = materialize(ratings.join(anchors, "user_id").select("node", "movie_id").distinct())
-    leaders = _contract(links.select(F.col("node").alias("a"), F.xxhash64("movie_id").alias("b")))
+    leaders = connect(links.select(F.col("node").alias("a"), F.xxhash64("movie_id").alias("b")))
     users = anchors.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "node")
     movies = links.select(F.lit("movie"), "movie_id", F.xxhash64("movie_id")).distinct()
-    nodes = materialize(_relabel(users.union(movies), "node", leaders))
+    nodes = materialize(relabel(users.union(movies), "node", leaders))
     is_user = F.col("kind") == "user"
     sizes = nodes.groupBy("node").agg(
         F.min(F.when(is_user, F.col("id"))).alias("component"),
@@ -61,21 +61,22 @@ def components(ratings: DataFrame) -> DataFrame:
     return nodes.join(sizes, "node").drop("node")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def connect(edges: DataFrame) -> DataFrame:
     """``node, leader``, where connected nodes of the edges ``a, b`` share their leader.
 
     Each batch of edges is reduced to stars around its lowest nodes. A node then merges into the
     lowest centre it has, and the centres that this links are contracted in turn. Even a long path
-    shrinks by a constant share each time.
+    shrinks by a constant share each time, provided that nodes are numbered in no order, as hashes are.
     """
     stars = materialize(edges.mapInArrow(_to_stars, "node long, centre long"))
     leaders = stars.groupBy("node").agg(F.min("centre").alias("leader"))
-    linked = _relabel(stars.join(leaders, "node"), "centre", leaders).where("centre != leader")
+    linked = relabel(stars.join(leaders, "node"), "centre", leaders).where("centre != leader")
     linked = materialize(linked.selectExpr("centre AS a", "leader AS b").distinct())
-    return leaders if linked.isEmpty() else _relabel(leaders, "leader", _contract(linked))
+    return leaders if linked.isEmpty() else relabel(leaders, "leader", connect(linked))
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its leader, if it has one."""
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("relabelled"))
     joined = rows.join(renamed, column, "left")
     return joined.withColumn(column, F.coalesce("relabelled", column)).select(*rows.columns)

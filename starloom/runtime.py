@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 MAX_CONCURRENT_JOBS = 5
+MAX_BROADCAST_ROWS = 200_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
 
@@ -92,6 +95,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Scratch(frame.sparkSession).write(frame)
 
 
+def keeps_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result and free the disk that its steps took.
+
+    Shuffle files go as each step ends, and scratch tables as soon as the result is stored.
+    """
+
+    @wraps(steps)
+    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = frame.sparkSession
+        result, before = Scratch(spark), spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            with scratch_scope():
+                return result.write(steps(frame, *args, **kwargs))
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+    return run
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows`` of them."""
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few computed rows, such as tuning results, as a DataFrame that needs no tasks to read."""
     struct = StructType.fromDDL(schema)
@@ -111,7 +139,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
         if inherited.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
             session.conf.set(key, value)
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    session.conf.set(SHUFFLE_CLEANUP, "true")
     return session
 
 
