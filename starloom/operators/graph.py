@@ -82,14 +82,18 @@ def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("relabelled", column)).select(*rows.columns)
 
 
+def merge_stars(centre: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The lowest node that each can reach, given its ``centre`` so far and two rows of edge ``ends``."""
+    while (apart := centre[ends[0]] != centre[ends[1]]).any():
+        ends = centre[ends[:, apart]]
+        np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+        while (centre[centre] != centre).any():
+            centre = centre[centre]
+    return centre
+
+
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while group := list(islice(batches, BATCHES_PER_CONTRACTION)):
         ends = np.hstack([[arrays.numbers(batch["a"]), arrays.numbers(batch["b"])] for batch in group])
         nodes, ends = np.unique(ends, return_inverse=True)
-        centre = np.arange(len(nodes))
-        while (apart := centre[ends[0]] != centre[ends[1]]).any():
-            ends = centre[ends[:, apart]]
-            np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
-            while (centre[centre] != centre).any():
-                centre = centre[centre]
-        yield pa.record_batch({"node": nodes, "centre": nodes[centre]})
+        yield pa.record_batch({"node": nodes, "centre": nodes[merge_stars(np.arange(len(nodes)), ends)]})
