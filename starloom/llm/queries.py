@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.decontamination import find_leaks
 from starloom.llm.language_model import score_texts
+from starloom.llm.licenses import scan_licenses
 from starloom.llm.pieces import encode_pieces
+from starloom.llm.quality import co_train, score_quality
+from starloom.llm.repeats import find_repeats
+from starloom.llm.simhash import simhash_groups
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.vocabulary import tokenizer_file
 from starloom.runtime import output_folder
@@ -57,3 +62,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard license notices in each document, with their spans and wording differences."""
+    return scan_licenses(read(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the paragraphs and passages of 50 words or more that an earlier one has."""
+    return find_repeats(read(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items in each document, whether copied or given new numbers, names and units."""
+    return find_leaks(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train on the labelled documents, then give each document its quality, toxicity and verdict."""
+    docs = read(spark, data_dir)
+    return score_quality(docs, co_train(docs, read(spark, data_dir, "labels")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, in hex, and its group within three bits."""
+    groups = simhash_groups(read(spark, data_dir), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -26,6 +26,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def identity() -> Column:
+    """A join key for a document. Rows share it only if they repeat both ``doc_id`` and ``text``."""
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until it is not the name of a column of ``frame``."""
     taken = {column.lower() for column in frame.columns}
@@ -62,6 +67,12 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. Sorting is several times faster than ``np.unique`` by hashing."""
+    values = np.sort(values, axis=None)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def hash_all(values: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64)
 
