@@ -8,6 +8,7 @@ winners are then confirmed by a word-for-word comparison, whose differences are
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -25,7 +26,8 @@ from starloom.llm.texts import doc_id, slices, whole_text
 
 CUES = r"(?i)licen[cs]e|copyright|reserved|permission|redistribut|unencumbered|\bcc[ -]?(?:by|0)\b"
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-LEVEL = 6
+# Negative levels leave literals uncoded, so that a size reduction counts matched bytes and nothing else.
+LEVEL = -1
 MIN_REDUCTION, MIN_SIMILARITY = 0.3, 0.8
 FINDING = pa.struct(
     [
@@ -78,61 +80,68 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] | None = N
 
 @dataclass(frozen=True)
 class _Template:
+    """A notice. ``full_saving`` is what its dictionary saves on the notice itself."""
+
     license: str
     words: list[bytes]
     required: list[bytes]
     compressor: zstandard.ZstdCompressor
-
-    def saving(self, block: bytes, plain_size: int) -> int:
-        return plain_size - len(self.compressor.compress(block))
+    full_saving: int
 
 
 class Scanner:
+    """Templates are grouped by their reach, so that a short notice is sought in short blocks."""
+
     def __init__(self, notices: Sequence[tuple[str, str]], cues: str) -> None:
         self._cues, self._plain = re.compile(cues.encode()), _compressor(None)
-        self._templates, self._full_savings = [], []
+        self._by_reach: dict[int, list[_Template]] = {}
         for name, wording in notices:
             words = _words(wording.encode())
             required = [_joined(_words(phrase)) for phrase in re.findall(rb"\{([^}]*)\}", wording.encode())]
-            template = _Template(name, words, required, _compressor(_joined(words)))
-            self._templates.append(template)
-            self._full_savings.append(max(1, template.saving(_joined(words), self._plain_size(_joined(words)))))
-        self._reach = 2 * max((len(_joined(template.words)) for template in self._templates), default=1)
+            notice = _joined(words)
+            compressor = _compressor(notice)
+            saving = len(self._plain.compress(notice)) - len(compressor.compress(notice))
+            templates = self._by_reach.setdefault(2 << len(notice).bit_length(), [])
+            templates.append(_Template(name, words, required, compressor, max(saving, 1)))
 
     def scan(self, text: bytes) -> list[Finding]:
         """The notices in ``text``, in order of position."""
-        candidates = [found for start, end in self._blocks(text) for found in self._scan_block(text, start, end)]
+        cues, candidates = [cue.start() for cue in self._cues.finditer(text)], []
+        for reach, templates in self._by_reach.items():
+            for start, end in _blocks(cues, reach):
+                candidates += self._scan_block(text[start:end], start, templates)
         kept: list[Finding] = []
         for _, finding in sorted(candidates, key=lambda found: (-found[0], found[1].license, found[1].start)):
-            if all(finding.end <= other.start or other.end <= finding.start for other in kept):
-                kept.append(finding)
-        return sorted(kept, key=lambda finding: finding.start)
-
-    def _blocks(self, text: bytes) -> Iterator[tuple[int, int]]:
-        """Ranges of bounded size, such that any notice around a cue lies wholly in one of them."""
-        covered = 0
-        for cue in self._cues.finditer(text):
-            if cue.start() >= covered:
-                covered = cue.start() + self._reach
-                yield max(0, cue.start() - self._reach), covered + self._reach
-
-    def _scan_block(self, text: bytes, start: int, end: int) -> Iterator[tuple[int, Finding]]:
+            place = bisect(kept, finding.start, key=lambda other: other.start)
+            neighbours = kept[max(place - 1, 0) : place + 1]
+            if all(finding.end <= other.start or other.end <= finding.start for other in neighbours):
+                kept.insert(place, finding)
+        return kept
+
+    def _scan_block(self, raw: bytes, offset: int, templates: list[_Template]) -> Iterator[tuple[int, Finding]]:
         """Confirmed winners with their net numbers of matching words, by falling size reduction."""
-        spans, words = [found.span() for found in WORD.finditer(text, start, end)], _words(text[start:end])
+        words = _words(raw)
         block = _joined(words)
-        plain_size = self._plain_size(block)
-        savings = [template.saving(block, plain_size) for template in self._templates]
-        reductions = [saving / full for saving, full in zip(savings, self._full_savings, strict=True)]
-        for reduction, template in sorted(zip(reductions, self._templates, strict=True), key=lambda pair: -pair[0]):
+        size = len(self._plain.compress(block))
+        reductions = [(size - len(t.compressor.compress(block))) / t.full_saving for t in templates]
+        for reduction, template in sorted(zip(reductions, templates, strict=True), key=lambda pair: -pair[0]):
             if reduction < MIN_REDUCTION:
                 break
             if all(phrase in block for phrase in template.required) and (match := _confirm(template, words)):
                 first, stop, similarity, missing, added = match
-                finding = Finding(template.license, spans[first][0], spans[stop - 1][1], reduction, similarity, missing, added)
-                yield len(template.words) - sum(len(phrase.split()) for phrase in missing + added), finding
+                spans = [found.span() for found in WORD.finditer(raw)]
+                start, end = offset + spans[first][0], offset + spans[stop - 1][1]
+                n_matching = len(template.words) - sum(len(phrase.split()) for phrase in missing + added)
+                yield n_matching, Finding(template.license, start, end, reduction, similarity, missing, added)
+
 
-    def _plain_size(self, block: bytes) -> int:
-        return len(self._plain.compress(block))
+def _blocks(cues: list[int], reach: int) -> Iterator[tuple[int, int]]:
+    """Ranges of bounded size, such that all within ``reach`` of a cue lies in one of them."""
+    covered = 0
+    for cue in cues:
+        if cue >= covered:
+            covered = cue + reach
+            yield max(0, cue - reach), covered + reach
 
 
 def _confirm(template: _Template, words: list[bytes]) -> tuple[int, int, float, list[str], list[str]] | None:
@@ -167,5 +176,5 @@ def _joined(words: list[bytes]) -> bytes:
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
     """Fixed parameters keep sizes with and without a dictionary comparable."""
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=1 << 14, min_match=7)
+    parameters = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=1 << 14, min_match=5)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
