@@ -1,22 +1,14 @@
-"""Gap-free 32-bit ids, and through them the ALS estimator of ``pyspark.ml``."""
+"""Gap-free 32-bit ids, for tools that take no others."""
 
 from __future__ import annotations
 
-import math
-from typing import Any
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.ratings import KINDS, both_ends
-from starloom.operators.model import FactorModel
+from starloom.functions.ratings import both_ends
 from starloom.operators.ranking import with_index
-from starloom.runtime import concurrently, materialize, shared_folder
 
 MAX_DENSE_ID = 2**31 - 1
-MIN_BLOCKS = 8
-RATINGS_PER_BLOCK = 2_000_000
 
 
 def dense_ids(pairs: DataFrame) -> DataFrame:
@@ -27,37 +19,3 @@ def dense_ids(pairs: DataFrame) -> DataFrame:
     )
     indexed = with_index(ids, "index", ["id"], by=["kind"])
     return indexed.select("kind", "id", dense_id.alias("dense_id"), "n_rows")
-
-
-def fit_with_mllib(ratings: DataFrame, rank: int, **params: Any) -> FactorModel:
-    """Fit ``pyspark.ml`` ALS with ``params``, and return the vectors under the original ids.
-
-    That estimator keeps all rows of an id in one task, so give it distinct pairs.
-    """
-    spark = ratings.sparkSession
-    index = materialize(dense_ids(ratings))
-    ids = {
-        kind: index.where(F.col("kind") == kind).select(
-            F.col("id").alias(f"{kind}_id"), F.col("dense_id").alias(kind)
-        )
-        for kind in KINDS
-    }
-    n_ratings = index.where("kind = 'user'").agg(F.sum("n_rows")).first()[0]
-    if not n_ratings:
-        nothing = F.lit(None).cast("array<double>").alias("features")
-        return FactorModel(*(ids[kind].select(f"{kind}_id", nothing) for kind in KINDS), rank)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    blocks = max(MIN_BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK))
-    estimator = ALS(
-        rank=rank, userCol="user", itemCol="movie", numUserBlocks=blocks, numItemBlocks=blocks, **params
-    )
-    fitted = estimator.fit(ratings.join(ids["user"], "user_id").join(ids["movie"], "movie_id"))
-
-    def restore(side: tuple[str, DataFrame]) -> DataFrame:
-        kind, factors = side
-        named = factors.withColumnRenamed("id", kind).join(ids[kind], kind)
-        return materialize(named.select(f"{kind}_id", F.col("features").cast("array<double>")))
-
-    sides = zip(KINDS, (fitted.userFactors, fitted.itemFactors))
-    return FactorModel(*concurrently(spark, restore, sides), rank)

@@ -151,6 +151,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def memory_per_task(spark: SparkSession) -> int:
+    """The bytes of an executor's memory that fall to each of its cores."""
+    context = spark.sparkContext
+    size = context.getConf().get("spark.executor.memory", "1g").lower().removesuffix("b")
+    memory = int(size[:-1]) << 10 * ("kmgt".index(size[-1]) + 1) if size[-1].isalpha() else int(size) << 20
+    return memory // int(context.getConf().get("spark.executor.cores", "1"))
+
+
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, under the caller's job group and tags."""
     items = list(items)

@@ -35,7 +35,7 @@ class Checked:
     @property
     def quarantine(self) -> DataFrame:
         """Where each bad line stands, its text and the reason."""
-        places = ("archive_id", "member", "file_id", "file", "line_no", "line")
+        places = ("archive_id", "member", "file_id", "file", "name", "line_no", "line")
         kept = (column for column in places if column in self.rows.columns)
         bad = self.rows.where(F.col("problem").isNotNull())
         return bad.select(*kept, F.col("problem").alias("reason"))
@@ -101,11 +101,7 @@ def load_ratings(spark: SparkSession, path: str) -> Checked:
     if kind == TYPED_TABLE:
         rows = _check_stars(spark.read.schema(SCHEMAS["ratings"]).parquet(path))
     else:
-        lines = (
-            spark.read.text(path, lineSep="\n").toDF("line")
-            if kind == TEXT
-            else spark.read.schema(LINES).parquet(path)
-        )
+        lines = read_lines(spark, path)
         header = without_bom(without_cr(F.col("line"))).eqNullSafe(layouts.RATINGS.header)
         rows = parse(lines.where(~header), layouts.UNTIMED_RATINGS)
     return Checked(rows)
