@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from starloom.functions import arrays
 from starloom.functions.ratings import block_of
 from starloom.functions.vectors import tie_key
+from starloom.operators.pruning import pruned_lists
 from starloom.operators.ranking import keep_top
 from starloom.runtime import materialize, shuffle_partitions
 
@@ -36,6 +37,7 @@ def best_matches(
     exclude: DataFrame | None = None,
     item_key: str = "movie_id",
     decimals: int | None = None,
+    n_exact: int | None = None,
 ) -> DataFrame:
     """The ``k`` best items of each query: its keys, ``position``, ``item_key`` and ``score``.
 
@@ -44,9 +46,11 @@ def best_matches(
         names there is one list per query and ``shelf``.
     :param exclude: ``item_key`` and some of the query keys; those pairs are never listed.
     :param decimals: scores equal to this many decimals tie. Ties go to the lower item.
+    :param n_exact: only this many leading places need be the best, which lets the search stop
+        early. Scores stay true. It takes neither shelves nor ``decimals``.
     """
     keys = [column for column in queries.columns if column != "features"]
-    lists = _Lists(keys, item_key, k, decimals, shelved="shelves" in items.columns)
+    lists = _Lists(keys, item_key, k, decimals, "shelves" in items.columns, n_exact)
     if exclude is not None:
         # Dropping foreign items first bounds every collected set by the items of one task.
         exclude = exclude.join(items.select(item_key), item_key, "left_semi")
@@ -66,8 +70,7 @@ def _against_broadcast(
         for batch in batches:
             yield from lists.match(batch, shared.value)
 
-    spread = queries.repartition(shuffle_partitions(spark), *lists.keys)
-    return _with_excluded(spread, exclude, lists.item_key).mapInArrow(match, lists.schema(queries))
+    return _spread_with_excluded(queries, exclude, lists).mapInArrow(match, lists.schema(queries))
 
 
 def _against_shards(
@@ -102,6 +105,17 @@ def _copied(rows: DataFrame, number: str, n_copies: int) -> DataFrame:
     return spread.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
 
 
+def _spread_with_excluded(queries: DataFrame, exclude: DataFrame | None, lists: _Lists) -> DataFrame:
+    """Queries that share one set of exclusions are salted, so that they need not share a task."""
+    n_tasks = shuffle_partitions(queries.sparkSession)
+    shared_by = lists.keys if exclude is None else exclude.drop(lists.item_key).columns
+    if set(shared_by) == set(lists.keys):
+        return _with_excluded(queries.repartition(n_tasks, *lists.keys), exclude, lists.item_key)
+    salted = queries.withColumn("salt", block_of(*lists.keys, blocks=n_tasks))
+    sets = _with_excluded(salted.select(*shared_by, "salt").distinct(), exclude, lists.item_key)
+    return salted.repartition(n_tasks, *shared_by, "salt").join(sets, [*shared_by, "salt"])
+
+
 def _with_excluded(queries: DataFrame, exclude: DataFrame | None, item_key: str) -> DataFrame:
     if exclude is None:
         return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
@@ -119,6 +133,7 @@ class _Lists:
     k: int
     decimals: int | None
     shelved: bool
+    n_exact: int | None
 
     @property
     def list_keys(self) -> list[str]:
@@ -147,23 +162,29 @@ class _Lists:
             return
         ids, vectors, shelves = items
         features = arrays.matrix(queries["features"])
-        n_excluded = arrays.lengths(queries["excluded"])
-        excluded_rows = np.repeat(np.arange(len(features)), n_excluded)
-        excluded_columns = np.searchsorted(ids, arrays.flat(queries["excluded"]))
-        found = {name: [] for name in shelves}
-        for chunk in arrays.slices(len(features), SCORES_PER_CHUNK // len(ids)):
-            scores = features[chunk] @ vectors
-            hidden = slice(*np.searchsorted(excluded_rows, [chunk.start, chunk.stop]))
-            scores[excluded_rows[hidden] - chunk.start, excluded_columns[hidden]] = -np.inf
-            for name, members in shelves.items():
-                shelf = scores[:, members]
-                rows, columns, positions = arrays.best_per_row(shelf, self.k, self.decimals)
-                listed = rows + chunk.start, positions, ids[members][columns], shelf[rows, columns]
-                found[name].append(listed)
+        excluded_rows = np.repeat(np.arange(len(features)), arrays.lengths(queries["excluded"]))
+        hidden = excluded_rows, np.searchsorted(ids, arrays.flat(queries["excluded"]))
+        if self.n_exact is None:
+            found = self._exact_lists(features, vectors, hidden, shelves)
+        else:
+            found = {None: pruned_lists(features, vectors, hidden, self.k, self.n_exact)}
         for name, chunks in found.items():
-            rows, positions, item_ids, scores = map(np.concatenate, zip(*chunks))
+            rows, positions, places, scores = map(np.concatenate, zip(*chunks))
             columns = {key: pc.take(queries[key], rows) for key in self.keys}
             if self.shelved:
                 columns["shelf"] = pa.repeat(name, len(rows))
-            columns |= {"position": positions, self.item_key: item_ids, "score": scores + 0.0}
+            columns |= {"position": positions, self.item_key: ids[shelves[name]][places], "score": scores + 0.0}
             yield from pa.table(columns).to_batches()
+
+    def _exact_lists(self, features: np.ndarray, vectors: np.ndarray, hidden: tuple, shelves: dict) -> dict:
+        """Per shelf, chunks of rows, positions, places on the shelf and scores."""
+        found = {name: [] for name in shelves}
+        for chunk in arrays.slices(len(features), SCORES_PER_CHUNK // vectors.shape[1]):
+            scores = features[chunk] @ vectors
+            own = slice(*np.searchsorted(hidden[0], [chunk.start, chunk.stop]))
+            scores[hidden[0][own] - chunk.start, hidden[1][own]] = -np.inf
+            for name, members in shelves.items():
+                shelf = scores[:, members]
+                rows, columns, positions = arrays.best_per_row(shelf, self.k, self.decimals)
+                found[name].append((rows + chunk.start, positions, columns, shelf[rows, columns]))
+        return found

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,15 @@ from starloom.operators.fold_in import fold_in
 from starloom.operators.matching import best_matches
 from starloom.operators.model import MOVIE_TABLE, USER_TABLE, FactorModel, listable, rank_of, read_factors
 from starloom.plans.statistics import damped_means
-from starloom.runtime import materialize, output_folder
-from starloom.sources.delivered import identified, load_catalogue, load_profiles
+from starloom.runtime import materialize, output_folder, scratch_scope
+from starloom.sources.delivered import identified, load_catalogue, load_profiles, load_ratings
 from starloom.sources.store import Store
 from starloom.sources.tables import read_seen, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 LIST_COLUMNS = ["user_id", "position", "movie_id", "title", "score"]
-SHORTLIST_PROBES = 500
+EXACT_SHARE = 0.9
 
 
 def with_titles(lists: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -35,13 +36,14 @@ def store_lists(store: Store, lists: DataFrame, **other_tables: DataFrame) -> Da
     return store.commit({"recommendations": by_user, **other_tables}).read("recommendations")
 
 
-def unseen_lists(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+def unseen_lists(spark: SparkSession, data_dir: str, k: int, n_exact: int | None = None) -> DataFrame:
     """Every known user's ``k`` best catalogue movies among those in none of their rows."""
     model = FactorModel.load(spark, data_dir)
     movies = listable(model.movies, read_table(spark, data_dir, "movies"))
-    return best_matches(model.users, movies, k, exclude=read_seen(spark, data_dir))
+    return best_matches(model.users, movies, k, exclude=read_seen(spark, data_dir), n_exact=n_exact)
 
 
+@scratch_scope()
 def recommend_all_users(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 50
 ) -> DataFrame:
@@ -50,17 +52,37 @@ def recommend_all_users(
     return store_lists(Store(spark, output_folder(spark, output, "recommendations")), lists)
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int, k: int = 50) -> DataFrame:
-    """One user's best unseen movies from the saved model, as numbered title lines."""
-    model, catalogue = FactorModel.load(spark, data_dir), read_table(spark, data_dir, "movies")
-    own = F.col("user_id") == user_id
-    if model.users.where(own).isEmpty():
-        raise ValueError(f"The model does not know user {user_id}; serve their profile instead")
-    seen = read_seen(spark, data_dir).where(own)
+def list_for_user(
+    spark: SparkSession,
+    model_path: str,
+    catalogue_path: str,
+    ratings_path: str,
+    profiles_path: str,
+    user_id: int | None,
+    k: int = 50,
+) -> DataFrame:
+    """One user's best movies outside their own history, as numbered title lines.
+
+    The model is only read. A user whom it does not know gets an empty list.
+    """
+    model, catalogue = FactorModel.load(spark, model_path), load_catalogue(spark, catalogue_path)
+    own = F.col("user_id") == F.lit(user_id).cast("bigint")
+    inputs = load_ratings(spark, ratings_path), load_profiles(spark, profiles_path)
+    seen = DataFrame.union(*(identified(checked).select(*PAIR) for checked in inputs)).where(own)
     lists = best_matches(model.users.where(own), listable(model.movies, catalogue), k, exclude=seen)
     return with_titles(lists, catalogue).withColumn("line", numbered_title()).orderBy("position")
 
 
+def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int | None = None, k: int = 50) -> DataFrame:
+    """Print a user's list from the saved model; by default that of the highest known id in ``profiles``."""
+    if user_id is None:
+        known = read_table(spark, data_dir, "profiles").join(read_factors(spark, data_dir, USER_TABLE), "user_id")
+        user_id = known.agg(F.max("user_id")).first()[0]
+    paths = (table_path(data_dir, table) for table in ("movies", "ratings", "profiles"))
+    return list_for_user(spark, data_dir, *paths, user_id, k)
+
+
+@scratch_scope()
 def serve_profiles(
     spark: SparkSession,
     model_path: str,
@@ -178,7 +200,8 @@ def audience_for_movies(spark: SparkSession, data_dir: str, k: int = 50) -> Data
 def explain_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Give each of a user's top movies a reason: the most similar movie that they liked.
 
-    Every liked movie meets only that user's ``k`` recommendations.
+    Every liked movie meets only that user's ``k`` recommendations, in an inner join, of which
+    adaptive execution can split either side.
     """
     model = FactorModel.load(spark, data_dir)
     directions = listable(model.movies, read_table(spark, data_dir, "movies")).select(
@@ -195,43 +218,26 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
     cosine = F.col("cosine")
     ranked = F.struct((-tie_key(cosine)).alias("key"), "liked_id", cosine)
-    return (
-        unseen_lists(spark, data_dir, k)
-        .join(directions, "movie_id")
-        .join(favourites, "user_id", "left")
+    lists = materialize(unseen_lists(spark, data_dir, k).join(directions, "movie_id").drop("score"))
+    reasons = (
+        favourites.join(lists.where(F.isnotnull("direction")), "user_id")
         .withColumn("cosine", dot("direction", "liked_direction", model.rank))
-        .groupBy("user_id", "position", "movie_id")
-        .agg(F.min(F.when(cosine.isNotNull(), ranked)).alias("reason"))
-        .select(
-            "user_id",
-            "position",
-            "movie_id",
-            F.col("reason.liked_id").alias("because_movie_id"),
-            F.col("reason.cosine").alias("similarity"),
-        )
+        .groupBy(*PAIR)
+        .agg(F.min(ranked).alias("reason"))
+    )
+    return lists.join(reasons, PAIR, "left").select(
+        "user_id",
+        "position",
+        "movie_id",
+        F.col("reason.liked_id").alias("because_movie_id"),
+        F.col("reason.cosine").alias("similarity"),
     )
 
 
 def approx_recommend_all(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List every user's best unseen movies from a shortlist instead of the whole catalogue.
+    """List every user's best unseen movies while scoring only part of the catalogue.
 
-    Few movies ever come near the top of a list. Those that do for some probe users form the
-    shortlist; a movie that none of the probes wants is rarely wanted by anyone. Scores are true
-    ones, and a user who has seen too much of the shortlist gets the exact list.
+    The search for a user ends once nine tenths of their list are provably the best, so that share
+    holds for any model and catalogue. The last places are the best of the movies scored by then.
     """
-    model = FactorModel.load(spark, data_dir)
-    movies = listable(model.movies, read_table(spark, data_dir, "movies"))
-    seen = read_seen(spark, data_dir)
-
-    def lists_for(users: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
-        own_rows = seen.distinct().join(users.select("user_id"), "user_id", "left_semi")
-        return best_matches(users, candidates, length, exclude=own_rows)
-
-    probes = model.users.orderBy(F.xxhash64("user_id")).limit(SHORTLIST_PROBES)
-    wanted = lists_for(probes, movies, 2 * k).select("movie_id").distinct()
-    shortlist = materialize(movies.join(wanted, "movie_id", "left_semi"))
-    lists = materialize(best_matches(model.users, shortlist, k, exclude=seen))
-    short = model.users.join(lists.where(F.col("position") == k), "user_id", "left_anti")
-    if short.isEmpty():
-        return lists
-    return lists.join(short, "user_id", "left_anti").union(lists_for(short, movies, k))
+    return unseen_lists(spark, data_dir, k, n_exact=math.ceil(EXACT_SHARE * k))

@@ -55,8 +55,7 @@ def test_one_user_gets_their_precomputed_list_as_lines(spark, odd_dir):
     expected = rows_of(recommend_all_users(spark, odd_dir).where(f"user_id = {user}").orderBy("position"))
     lines = [(*row, f"{row[1]:2d}: {row[3] or ''}") for row in expected]
     assert lines and rows_of(recommend_for_user(spark, odd_dir, user)) == lines
-    with pytest.raises(ValueError, match="does not know user 12345"):
-        recommend_for_user(spark, odd_dir, 12345)
+    assert rows_of(recommend_for_user(spark, odd_dir, 12345)) == []
 
 
 def test_diverse_lists_skip_full_genres(spark, odd, odd_dir):
