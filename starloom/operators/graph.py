@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import arrays
-from starloom.functions.ratings import PAIR
-from starloom.runtime import Scratch, materialize
+from starloom.functions.ratings import KINDS, PAIR, both_ends
+from starloom.runtime import Scratch, broadcast_if_small, materialize
 
 BATCHES_PER_CONTRACTION = 200
 
@@ -20,23 +20,27 @@ BATCHES_PER_CONTRACTION = 200
 def core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame:
     """The largest set of distinct pairs in which all users and movies have the given degrees.
 
-    Ids that fall short are peeled off until none is left, however many passes that takes.
+    Ids that fall short are peeled off until none is left, however many passes that takes. A pass
+    only subtracts their pairs from the degrees of their partners; the pairs are written once.
     """
-    scratch = Scratch(ratings.sparkSession)
-    pairs = scratch.write(ratings.select(*PAIR).distinct())
-    size = pairs.count()
-    while True:
-        users = pairs.groupBy("user_id").agg(F.count("*").alias("user_degree"))
-        movies = pairs.groupBy("movie_id").agg(F.count("*").alias("movie_degree"))
-        pairs = scratch.write(
-            pairs.select(*PAIR)
-            .join(users.where(F.col("user_degree") >= min_movies), "user_id")
-            .join(movies.where(F.col("movie_degree") >= min_users), "movie_id")
-            .select(*PAIR, "user_degree", "movie_degree")
+    pairs, scratch = materialize(ratings.select(*PAIR).distinct()), Scratch(ratings.sparkSession)
+    degrees = scratch.write(pairs.select(both_ends()).groupBy("kind", "id").agg(F.count("*").alias("degree")))
+    short = F.col("degree") < F.when(F.col("kind") == "user", min_movies).otherwise(min_users)
+
+    def side(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"degree AS {kind}_degree")
+
+    while not degrees.where(short).isEmpty():
+        frontier = broadcast_if_small(degrees.where(short))
+        losers = (
+            pairs.join(side(frontier, kind), f"{kind}_id", "left_semi").selectExpr(f"'{other}' kind", f"{other}_id id")
+            for kind, other in (KINDS, KINDS[::-1])
         )
-        size, before = pairs.count(), size
-        if size in (before, 0):
-            return pairs
+        losses = DataFrame.union(*losers).groupBy("kind", "id").count()
+        kept = degrees.where(~short).join(losses, ["kind", "id"], "left")
+        degrees = scratch.write(kept.selectExpr("kind", "id", "degree - zeroifnull(count) AS degree"))
+    both = pairs.join(side(degrees, "user"), "user_id").join(side(degrees, "movie"), "movie_id")
+    return both.select(*PAIR, "user_degree", "movie_degree")
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def connect(edges: DataFrame) -> DataFrame:
     shrinks by a constant share each time, provided that nodes are numbered in no order, as hashes are.
     """
     stars = materialize(edges.mapInArrow(_to_stars, "node long, centre long"))
-    leaders = stars.groupBy("node").agg(F.min("centre").alias("leader"))
+    leaders = materialize(stars.groupBy("node").agg(F.min("centre").alias("leader")))
     linked = relabel(stars.join(leaders, "node"), "centre", leaders).where("centre != leader")
     linked = materialize(linked.selectExpr("centre AS a", "leader AS b").distinct())
     return leaders if linked.isEmpty() else relabel(leaders, "leader", connect(linked))
