@@ -77,7 +77,8 @@ def test_training_input_drops_headers_anywhere_and_ignores_times(spark, tmp_path
     concatenated = f"\ufeff{HEADER}\r\n1,2,3\r\n{HEADER}\n1,2,4,x,y\n1,2"
     source = write_files(tmp_path / "in", a=concatenated, b="7,8,5,1")
     ratings = load_ratings(spark, source)
-    assert_same_rows(rows_of(ratings.good), [(1, 2, 3.0), (1, 2, 4.0), (7, 8, 5.0)])
+    good = ratings.good.select("user_id", "movie_id", "rating")
+    assert_same_rows(rows_of(good), [(1, 2, 3.0), (1, 2, 4.0), (7, 8, 5.0)])
     assert ratings.left_out() == {"field_count": 1}
 
 
