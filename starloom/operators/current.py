@@ -20,7 +20,7 @@ def current_ratings(ratings: DataFrame, *extra: Column) -> DataFrame:
     return pairs.select(*PAIR, "newest.rating", "newest.rated_at", *pairs.columns[3:])
 
 
-CURRENT_RATINGS = MergedTable("ratings", current_ratings)
+CURRENT_RATINGS = MergedTable("ratings", current_ratings, lookup="user_id")
 
 
 def last_titles(movie_lines: DataFrame) -> DataFrame:

@@ -54,8 +54,14 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was written by another run")
 
+    def move(self, path: str, target: str) -> None:
+        """Rename a file or folder to a ``target`` that does not exist yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"{path} could not be moved to {target}")
+
     def remove(self, scratch: str) -> None:
-        """Remove a scratch folder that this application made."""
+        """Remove a folder that this application made."""
         self._system.cancelDeleteOnExit(self._path(scratch))
         self._system.delete(self._path(scratch), True)
 

@@ -2,10 +2,12 @@
 
 A commit writes new Parquet folders, then one small numbered JSON file that lists the folders of
 every table. A run that stops before that file exists leaves the previous version intact, and
-nothing is ever overwritten or deleted::
+nothing is ever overwritten::
 
     output/_versions/3.json
     output/3-9f2c41aa/ratings.parquet/part-...
+
+A run may expire the superseded folders that it wrote itself. Those of other runs are only listed.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from starloom.runtime import concurrently
 from starloom.sources.files import Files
 
 PARTS_PER_COMPACTION = 8
+MAX_LOOKUP_KEYS = 2_000
 
 
 @dataclass(frozen=True)
@@ -33,27 +36,47 @@ class MergedTable:
     ``merge`` reduces any union of its parts to one row per key, in any order and grouping; by
     default all rows stay. Reads apply it. So do commits, whenever enough parts of one generation
     have piled up, which keeps the parts few without rewriting the whole table each time.
+
+    With an integer ``lookup`` column, parts are laid out in its order. A read for few of its values
+    hands them to the scan, which then skips the files, row groups and pages that lack them.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    lookup: str | None = None
 
     @classmethod
-    def summed(cls, name: str, *keys: str) -> MergedTable:
+    def summed(cls, name: str, *keys: str, lookup: str | None = None) -> MergedTable:
         """A table whose columns other than ``keys`` add up."""
 
         def add(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
-        return cls(name, add)
+        return cls(name, add, lookup)
 
     def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with a row of ``matching`` in its columns."""
         rows = store.read(self.name)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = self._narrowed(rows, matching).join(matching, matching.columns, "left_semi").select(*rows.columns)
         return self.merge(rows) if len(store.folders(self.name)) > 1 else rows
 
+    def laid_out(self, rows: DataFrame, compacted: bool) -> DataFrame:
+        """A new part is sorted within its files. A compacted one, being large, is also cut into ranges."""
+        if not self.lookup:
+            return rows
+        if compacted:
+            rows = rows.repartitionByRange(self.lookup, F.xxhash64(*rows.columns))
+        return rows.sortWithinPartitions(self.lookup)
+
+    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.lookup not in matching.columns:
+            return rows
+        keys = matching.select(self.lookup).dropna().distinct().head(MAX_LOOKUP_KEYS + 1)
+        if not 0 < len(keys) <= MAX_LOOKUP_KEYS:
+            return rows
+        return rows.where(f"{self.lookup} IN ({', '.join(str(key) for (key,) in keys)})")
+
 
 class Store:
     """The latest version of the tables under ``path``. One job writes to it at a time."""
@@ -62,10 +85,11 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark, path)
+        self._written: set[str] = set()
         self.version = self._latest_version()
         self._state: dict[str, dict] = {"tables": {}, "notes": {}}
         if self.version:
-            self._state = json.loads(self._files.read_text(self._version_file(self.version)))
+            self._state = self._load(self.version)
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -121,8 +145,23 @@ class Store:
         state = {"tables": self._state["tables"] | written, "notes": {**self.notes, **(notes or {})}}
         self._files.create_text(self._version_file(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
+        self._written |= {f"{folder}/{table}.parquet" for table in frames}
         return self
 
+    def expire(self, keep_versions: int) -> None:
+        """Remove the folders that this object wrote and that none of the latest versions lists."""
+        expired = self._written - self._listed(keep_versions)
+        self._written -= expired
+        in_use = {part.split("/")[0] for part in self._written}
+        for part in expired:
+            folder = part.split("/")[0]
+            self._files.remove(f"{self.path}/{part if folder in in_use else folder}")
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders, of any run, that only older versions list. They are safe to delete."""
+        paths = (f"{self.path}/{part}" for part in self._listed(self.version) - self._listed(keep_versions))
+        return sorted(filter(self._files.exists, paths))
+
     def publish(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace one table and return what was stored."""
         return self.commit({table: frame}).read(table)
@@ -134,9 +173,17 @@ class Store:
             n_merges //= PARTS_PER_COMPACTION
             n_folded += PARTS_PER_COMPACTION - 1
         if not n_folded:
-            return rows, parts
+            return table.laid_out(rows, compacted=False), parts
         folded = self._read_parts(table.name, self.folders(table.name)[-n_folded:])
-        return table.merge(folded.unionByName(rows)), parts[:-n_folded]
+        return table.laid_out(table.merge(folded.unionByName(rows)), compacted=True), parts[:-n_folded]
+
+    def _load(self, version: int) -> dict[str, dict]:
+        return json.loads(self._files.read_text(self._version_file(version)))
+
+    def _listed(self, n_versions: int) -> set[str]:
+        """The parts that the latest ``n_versions``, and at least the very latest, consist of."""
+        versions = range(self.version, max(0, self.version - max(n_versions, 1)), -1)
+        return {part for v in versions for table in self._load(v)["tables"].values() for part in table["folders"]}
 
     def _read_parts(self, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])

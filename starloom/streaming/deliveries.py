@@ -12,7 +12,7 @@ from starloom.runtime import materialize, output_folder
 from starloom.sources.delivered import Checked, check_lines
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import table_path
-from starloom.streaming.runner import CATCH_UP, Pace, Update, numbered, read_line_stream, require_order, run
+from starloom.streaming.runner import CATCH_UP, Pace, Update, in_order, numbered, read_line_stream, run
 
 
 def _first_deliveries(ratings: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def total_arriving_months(
 
     def apply(batch: DataFrame) -> Update:
         update = Update()
-        checked = Checked(materialize(check_lines(numbered(batch, store, update), RATINGS).rows))
-        require_order(checked.rows, "file_id", store, update)
+        rows = materialize(check_lines(numbered(batch, store, update), RATINGS).rows)
+        checked = Checked(in_order(rows, "file_id", store, update, pace))
         lines = checked.good.where(has_time())
         newest = F.lit(store.notes.get("newest_rated_at")).cast("bigint")
         files = lines.groupBy("file_id").agg(F.max("rated_at").alias("newest"))

@@ -43,8 +43,8 @@ def fuse_sessions(spans: DataFrame) -> DataFrame:
 
 
 SESSIONS = MergedTable("sessions", fuse_sessions)
-ACTIVE_WEEKS = MergedTable("active_weeks", lambda weeks: weeks.distinct())
-PERIOD_USERS = MergedTable.summed("period_users", "period", "movie_id")
+ACTIVE_WEEKS = MergedTable("active_weeks", lambda weeks: weeks.distinct(), lookup="user_id")
+PERIOD_USERS = MergedTable.summed("period_users", "period", "movie_id", lookup="period")
 MOVIE_VOTES = MergedTable.summed("movie_votes", "movie_id")
 
 

@@ -29,14 +29,19 @@ from starloom.sources.tables import LINES, SCHEMAS, table_path
 class Pace:
     """By default a job takes all files that have arrived, in one batch, and returns.
 
-    With an ``interval`` such as ``"1 minute"`` it keeps running and looks for more.
+    With an ``interval`` such as ``"1 minute"`` it keeps running and looks for more. As it goes, it
+    removes the folders that it wrote and that its last ``keep_versions`` commits no longer use. A job
+    that needs its input in order fails on a straggler, or with ``set_aside`` stores it as ``out_of_order``.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    keep_versions: int = 3
+    set_aside: bool = False
 
 
 CATCH_UP = Pace()
+OUT_OF_ORDER = MergedTable("out_of_order")
 
 
 @dataclass
@@ -74,15 +79,20 @@ def numbered(batch: DataFrame, store: Store, update: Update) -> DataFrame:
     return lines
 
 
-def require_order(batch: DataFrame, key: str, store: Store, update: Update) -> None:
-    """Fail, rather than give wrong answers, if ``key`` is not above all earlier batches'."""
+def in_order(batch: DataFrame, key: str, store: Store, update: Update, pace: Pace) -> DataFrame:
+    """The rows whose ``key`` is above all earlier batches'. Others would give wrong answers."""
     note = f"last_{key}"
     first, last = batch.agg(F.min(key), F.max(key)).first()
     if first is None:
-        return
-    if note in store.notes and first <= store.notes[note]:
-        raise ValueError(f"{key} {first} arrived after {store.notes[note]}")
-    update.notes[note] = last
+        return batch
+    done = store.notes.get(note, first - 1)
+    update.notes[note] = max(last, done)
+    if first > done:
+        return batch
+    if not pace.set_aside:
+        raise ValueError(f"{key} {first} arrived after {done}; a pace with set_aside goes on without it")
+    update.merge[OUT_OF_ORDER] = batch.where(F.col(key) <= done)
+    return batch.where(F.col(key) > done)
 
 
 def run(stream: DataFrame, store: Store, apply: Callable[[DataFrame], Update], pace: Pace) -> None:
@@ -95,6 +105,7 @@ def run(stream: DataFrame, store: Store, apply: Callable[[DataFrame], Update], p
             update = apply(batch)
             notes = {**update.notes, "micro_batch": batch_number}
             store.commit(update.replace, merge=update.merge, notes=notes)
+        store.expire(pace.keep_versions)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

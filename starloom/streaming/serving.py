@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starloom.operators.ranking import with_preceding
 from starloom.runtime import materialize, output_folder, shuffle_partitions
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import read_table
-from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, require_order, run
+from starloom.streaming.runner import CATCH_UP, Pace, Update, in_order, read_table_stream, run
 
 SAVED_VECTOR_WEIGHT = 2.0
 
@@ -28,12 +30,15 @@ def _latest(name: str, key: str) -> MergedTable:
         features = F.max_by("features", "n_ratings").alias("features")
         return rows.groupBy(key).agg(F.max("n_ratings").alias("n_ratings"), features)
 
-    return MergedTable(name, newest)
+    return MergedTable(name, newest, lookup=key)
 
 
-EQUATIONS = {key: MergedTable.summed(f"{kind}_equations", key) for kind, key in zip(KINDS, PAIR)}
+EQUATIONS = {key: MergedTable.summed(f"{kind}_equations", key, lookup=key) for kind, key in zip(KINDS, PAIR)}
 VECTORS = {key: _latest(f"{kind}_vectors", key) for kind, key in zip(KINDS, PAIR)}
-FIRST_SEEN = MergedTable("first_seen", lambda rows: rows.groupBy(*PAIR).agg(F.min("since").alias("since")))
+FIRST_SEEN = MergedTable(
+    "first_seen", lambda rows: rows.groupBy(*PAIR).agg(F.min("since").alias("since")), lookup="user_id"
+)
+WAITING = {key: f"waiting_for_{other}" for key, other in zip(PAIR, KINDS[::-1])}
 RECOMMENDATIONS = MergedTable("recommendations")
 ERROR_SUMS = MergedTable.summed("error_sums", "day")
 
@@ -82,13 +87,13 @@ def stream_profile_recommendations(
     equations = EQUATIONS["user_id"]
 
     def apply(batch: DataFrame) -> Update:
-        update, rows = Update(), materialize(batch)
-        require_order(rows, "batch_id", store, update)
+        update = Update()
+        rows = in_order(materialize(batch), "batch_id", store, update, pace)
         requests = rows.select(*REQUEST).distinct()
         steps = normal_equations(rows.where(on_scale()), movies, REQUEST, rank)
         steps = materialize(requests.join(steps, REQUEST, "left").fillna(0))
         seen = FIRST_SEEN.merge(rows.withColumnRenamed("batch_id", "since"))
-        update.merge = {equations: equations.merge(steps.drop("batch_id")), FIRST_SEEN: seen}
+        update.merge |= {equations: equations.merge(steps.drop("batch_id")), FIRST_SEEN: seen}
         if "last_batch_id" in store.notes:
             # What is stored acts as one more batch of each user, before all the new ones.
             users, before = requests.select("user_id"), F.lit(store.notes["last_batch_id"])
@@ -121,32 +126,40 @@ def stream_model_refresh(
     This is online ALS. A batch adds its ratings to the normal equations of its users, at the
     current movie vectors, and solves those users; then it does the same for its movies. Old
     ratings are never reread, and a saved vector acts as a prior, so one rating cannot upend it.
-    A rating counts for a side only if the other side has a vector by then.
+    A rating whose partner has no vector yet waits, over batches if need be, and counts once it has.
     """
     store = Store(spark, output_folder(spark, output, "live-model"))
     saved = FactorModel.load(spark, data_dir)
-    priors = dict(zip(PAIR, (saved.users, saved.movies)))
-
-    def apply(batch: DataFrame) -> Update:
-        update, ratings = Update(), materialize(batch)
-        current = refreshed_model(saved, store)
-        partners = current.movies
-        for key in PAIR:
-            totals = added = materialize(normal_equations(ratings, partners, [key], saved.rank))
-            if store.version:
-                totals = EQUATIONS[key].merge(added.union(EQUATIONS[key].read(store, added.select(key))))
-            anchored = with_prior(totals, priors[key], saved.rank, SAVED_VECTOR_WEIGHT)
-            solved = materialize(solve(anchored, saved.rank))
-            update.merge |= {EQUATIONS[key]: added, VECTORS[key]: solved}
-            if key == "user_id":
-                partners = _overlay(current.users, solved, key)
-        return update
-
     ratings = read_table_stream(spark, data_dir, "ratings", pace).where(on_scale())
-    run(ratings.select(*PAIR, "rating"), store, apply, pace)
+    run(ratings.select(*PAIR, "rating"), store, lambda batch: _refresh(materialize(batch), saved, store), pace)
     return refreshed_model(saved, store).vectors()
 
 
+def _refresh(ratings: DataFrame, saved: FactorModel, store: Store) -> Update:
+    """Solve users and movies in turn, until a turn gives no waiting rating its partner."""
+    priors = dict(zip(PAIR, (saved.users, saved.movies)))
+    waiting = {key: ratings.union(store.read(name)) if name in store else ratings for key, name in WAITING.items()}
+    added, solved = {}, {}
+    for key, other in cycle([PAIR, PAIR[::-1]]):
+        partners = priors[other]
+        if store.version:
+            partners = _overlay(partners, VECTORS[other].read(store, waiting[key].select(other)), other)
+        if other in solved:
+            partners = _overlay(partners, solved[other], other)
+        step = materialize(normal_equations(waiting[key], partners, [key], saved.rank))
+        if key in added and step.isEmpty():
+            break
+        waiting[key] = materialize(waiting[key].join(partners, other, "left_anti").select(*ratings.columns))
+        totals = added[key] = materialize(EQUATIONS[key].merge(added[key].union(step))) if key in added else step
+        if store.version:
+            totals = EQUATIONS[key].merge(totals.union(EQUATIONS[key].read(store, totals.select(key))))
+        solved[key] = materialize(solve(with_prior(totals, priors[key], saved.rank, SAVED_VECTOR_WEIGHT), saved.rank))
+    return Update(
+        replace={WAITING[key]: waiting[key] for key in PAIR},
+        merge={table[key]: rows[key] for table, rows in ((EQUATIONS, added), (VECTORS, solved)) for key in PAIR},
+    )
+
+
 def _vectors_so_far(steps: DataFrame, rank: int) -> DataFrame:
     """Each request's vector, from the user's normal equations up to and including its batch."""
     sums = equation_columns(rank)
