@@ -11,7 +11,8 @@ from starloom.functions.ratings import PAIR, has_time, on_scale, whole_division
 from starloom.operators import graph
 from starloom.operators.pairs import n_rows, weighted_pairs
 from starloom.runtime import materialize
-from starloom.sources.tables import read_rated, read_table
+from starloom.sources.gate import audit_input
+from starloom.sources.tables import read_rated, read_table, table_path
 
 MIN_EVIDENCE_MOVIES = 10
 SHARED_MIN_DISPUTED_SHARE = 0.25
@@ -157,6 +158,16 @@ def suspicious_accounts(ratings: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, flags).join(sizes, "user_id")
 
 
+def strict_training_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every input whether a training job in strict mode would accept it. This never fails."""
+    holds = {"ratings": "ratings", "profiles": "profiles", "rating_lines": "ratings", "profile_lines": "profiles"}
+    reports = (
+        audit_input(spark, table_path(data_dir, source), table).select(F.lit(source).alias("source"), "*")
+        for source, table in holds.items()
+    )
+    return reduce(DataFrame.union, reports).drop("file")
+
+
 def detect_rating_manipulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag shared, automated and colluding accounts, whose ratings would distort a model."""
     return suspicious_accounts(read_rated(spark, data_dir))
