@@ -36,10 +36,10 @@ def numbered_title() -> Column:
     return F.format_string("%2d: %s", "position", F.coalesce("title", F.lit("")))
 
 
-def clean_tag() -> Column:
-    """``tag`` without outer spaces, in lower case and in composed Unicode form (NFC)."""
-    lowered = F.lower(F.trim("tag"))
-    beyond_ascii = F.when(F.octet_length("tag") > F.length("tag"), lowered)
+def cleaned(text: str) -> Column:
+    """A column without outer spaces, in lower case and in composed Unicode form (NFC)."""
+    lowered = F.lower(F.trim(text))
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), lowered)
     return F.coalesce(F.arrow_udf(_compose, "string")(beyond_ascii), lowered)
 
 

@@ -26,5 +26,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
+        and function.__annotations__["return"] == "DataFrame"
         and next(iter(inspect.signature(function).parameters)) == "spark"
     }

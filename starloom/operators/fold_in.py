@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import arrays, ridge
@@ -23,12 +23,17 @@ def equation_columns(rank: int) -> list[str]:
     return list(_terms(rank))
 
 
+def equation_sums(rank: int) -> list[Column]:
+    """Aggregates over ``rating`` and ``features``: the count, the moments and the upper Gram matrix."""
+    return [F.expr(f"sum({term})") for term in _terms(rank).values()]
+
+
 def normal_equations(
     ratings: DataFrame, partners: DataFrame, keys: Sequence[str], rank: int
 ) -> DataFrame:
     """Per ``keys``, the sums over the ratings whose partner, an id and ``features``, is known."""
     (partner_key,) = set(partners.columns) - {"features"}
-    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _terms(rank).items())
+    sums = (total.alias(name) for name, total in zip(equation_columns(rank), equation_sums(rank)))
     return ratings.join(partners, partner_key).groupBy(*keys).agg(*sums)
 
 

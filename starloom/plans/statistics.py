@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import PAIR, has_time, liked, utc_month
-from starloom.functions.text import clean_tag, genre_names, release_decade, release_year, title_without_year
+from starloom.functions.text import cleaned, genre_names, release_decade, release_year, title_without_year
 from starloom.functions.vectors import tie_key
 from starloom.operators.current import current_ratings
 from starloom.operators.ranking import keep_top
@@ -108,8 +108,8 @@ def genre_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_votes(tags: DataFrame) -> DataFrame:
     """``movie_id, tag, n_users``: how many users put each cleaned, non-empty tag on each movie."""
-    cleaned = tags.where(F.trim("tag") != "").select(*PAIR, clean_tag().alias("tag"))
-    return cleaned.groupBy("movie_id", "tag").agg(F.count_distinct("user_id").alias("n_users"))
+    tidy = tags.where(F.trim("tag") != "").select(*PAIR, cleaned("tag").alias("tag"))
+    return tidy.groupBy("movie_id", "tag").agg(F.count_distinct("user_id").alias("n_users"))
 
 
 def movie_top_tags(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions import lines as layouts
 from starloom.functions.ratings import PAIR, hash_bucket, on_scale
+from starloom.functions.text import cleaned
 from starloom.operators.current import CURRENT_RATINGS, change_kind, current_ratings, last_titles
+from starloom.operators.graph import connect, relabel
 from starloom.operators.ranking import with_index
-from starloom.runtime import concurrently, materialize, output_folder
+from starloom.runtime import concurrently, materialize, output_folder, scratch_scope
 from starloom.sources.delivered import check_lines, write_csv
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table
@@ -107,6 +109,27 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, output: str | None = No
     return upsert_movie_lines(store, read_table(spark, data_dir, "movie_lines"))
 
 
+@scratch_scope()
+def merge_duplicate_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find movies that the catalogue lists under several ids, and pool their ratings under the lowest.
+
+    Movies match by cleaned title or by an outside id, and matches chain. ``output`` receives the
+    ``id_mapping``, the canonical ``movies`` and the current ``ratings`` under canonical ids, in which
+    movies outside the catalogue keep theirs. The result adds the pooled ratings to the mapping.
+    """
+    catalogue = read_table(spark, data_dir, "movies")
+    mapping = _canonical_ids(catalogue, read_table(spark, data_dir, "links"))
+    ratings = read_table(spark, data_dir, "ratings").join(mapping, "movie_id", "left")
+    ratings = ratings.withColumn("movie_id", F.coalesce("canonical_movie_id", "movie_id"))
+    canonical = catalogue.join(mapping.where("movie_id = canonical_movie_id"), "movie_id", "left_semi")
+    store = Store(spark, output_folder(spark, output, "merged-movies"))
+    store.commit({"id_mapping": mapping, "movies": canonical, "ratings": current_ratings(ratings)})
+    pooled = store.read("ratings").groupBy(F.col("movie_id").alias("canonical_movie_id"))
+    pooled = pooled.agg(F.count("*").alias("n_users"), F.avg("rating").alias("mean_rating"))
+    report = store.read("id_mapping").join(pooled, "canonical_movie_id", "left")
+    return report.select(*mapping.columns, F.zeroifnull("n_users").alias("n_users"), "mean_rating")
+
+
 def export_tuning_sample(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
@@ -136,3 +159,17 @@ def _rating_store(spark: SparkSession, data_dir: str, output: str | None) -> Sto
     if CURRENT_RATINGS.name not in store:
         store.commit(merge={CURRENT_RATINGS: current_ratings(read_table(spark, data_dir, "ratings"))})
     return store
+
+
+def _canonical_ids(catalogue: DataFrame, links: DataFrame) -> DataFrame:
+    """``movie_id, canonical_movie_id, n_members``. Each movie is linked to one holder of each of its marks."""
+    marks = F.array(cleaned("title"), "imdb_id", F.col("tmdb_id").cast("string"))
+    marked = catalogue.join(links, "movie_id", "left").select(F.xxhash64("movie_id").alias("a"), marks.alias("marks"))
+    marked = materialize(marked.select("a", F.posexplode("marks").alias("kind", "mark")).where("mark != ''"))
+    holders = marked.groupBy("kind", "mark").agg(F.min("a").alias("b"))
+    edges = marked.join(materialize(holders), ["kind", "mark"]).where("a != b").select("a", "b")
+    nodes = catalogue.select("movie_id", F.xxhash64("movie_id").alias("group"))
+    grouped = materialize(relabel(nodes, "group", connect(edges)))
+    lowest, size = F.min("movie_id").alias("canonical_movie_id"), F.count("*").alias("n_members")
+    groups = grouped.groupBy("group").agg(lowest, size)
+    return materialize(grouped.join(groups, "group").drop("group"))
