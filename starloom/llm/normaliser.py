@@ -17,6 +17,8 @@ PIECE_TEXT, PIECE_TYPE, USER_DEFINED = 1, 3, 4
 TRAINER_MODEL_TYPE, TRAINER_SPACE_AS_SUFFIX, BPE = 3, 24, 2
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 
+Matches = dict[int, tuple[int, bytes]]
+
 
 class CharacterMap:
     """A compiled character map: a double-array trie of source strings, then their replacements."""
@@ -30,7 +32,7 @@ class CharacterMap:
         self._children = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
         self._values = units & 0x7FFFFFFF
 
-    def longest_matches(self, data: np.ndarray) -> dict[int, tuple[int, bytes]]:
+    def longest_matches(self, data: np.ndarray) -> Matches:
         """The length and replacement of the longest rule at each offset at which one applies.
 
         The trie is descended from all characters at once, one byte per step.
@@ -91,42 +93,50 @@ class Normaliser:
 
         All bytes of a character or replacement point to where its source begins.
         """
-        data, origin = self._replace(text)
+        matches = self._matches(text)
+        data, origin = _replace(text, matches)
+        start = 0
         if self.remove_extra_spaces:
+            while (first := matches.get(start, (1, text[start : start + 1])))[1] == b" ":
+                start += first[0]
             spaces = data == SPACE
             kept = ~(spaces & np.append(True, spaces)[:-1])
             data, origin = data[kept], origin[np.append(kept, True)]
-        if not text or (self.remove_extra_spaces and not len(data)):
+        if start == len(text):
             return b"", origin[-1:]
         normalised = data.tobytes().replace(b" ", SPACE_MARK)
         origin = np.repeat(origin, np.append(np.where(data == SPACE, len(SPACE_MARK), 1), 1))
         if self.add_dummy_space and not self.space_as_suffix:
-            normalised, origin = SPACE_MARK + normalised, np.append(origin[:1].repeat(len(SPACE_MARK)), origin)
+            normalised, origin = SPACE_MARK + normalised, np.insert(origin, 0, [start] * len(SPACE_MARK))
         while self.remove_extra_spaces and normalised.endswith(SPACE_MARK):
             normalised, origin = normalised[: -len(SPACE_MARK)], origin[: -len(SPACE_MARK)]
         if self.add_dummy_space and self.space_as_suffix:
             normalised, origin = normalised + SPACE_MARK, np.append(origin, origin[-1:].repeat(len(SPACE_MARK)))
         return normalised, origin
 
-    def _replace(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each place from left to right, and copy the other characters."""
-        data = np.frombuffer(text, np.uint8)
-        origin = np.arange(len(data) + 1, dtype=np.int32)
-        if not text.isascii():
-            origin[:-1][data & 0xC0 == 0x80] = 0
-            origin = np.maximum.accumulate(origin)
-        matches = self.rules.longest_matches(data)
-        if not matches:
-            return data, origin
-        if self.protected:
+    def _matches(self, text: bytes) -> Matches:
+        matches = self.rules.longest_matches(np.frombuffer(text, np.uint8))
+        if matches and self.protected:
             matches |= {found.start(): (len(found[1]), found[1]) for found in self.protected.finditer(text)}
-        parts, copies, done = [], np.ones(len(origin), np.int64), 0
-        for start, (length, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += text[done:start], replacement
-                done = start + length
-                copies[start], copies[start + 1 : done] = len(replacement), 0
-        return np.frombuffer(b"".join([*parts, text[done:]]), np.uint8), np.repeat(origin, copies)
+        return matches
+
+
+def _replace(text: bytes, matches: Matches) -> tuple[np.ndarray, np.ndarray]:
+    """Apply the longest rule at each place from left to right, and copy the other characters."""
+    data = np.frombuffer(text, np.uint8)
+    origin = np.arange(len(data) + 1, dtype=np.int32)
+    if not text.isascii():
+        origin[:-1][data & 0xC0 == 0x80] = 0
+        origin = np.maximum.accumulate(origin)
+    if not matches:
+        return data, origin
+    parts, copies, done = [], np.ones(len(origin), np.int64), 0
+    for start, (length, replacement) in sorted(matches.items()):
+        if start >= done:
+            parts += text[done:start], replacement
+            done = start + length
+            copies[start], copies[start + 1 : done] = len(replacement), 0
+    return np.frombuffer(b"".join([*parts, text[done:]]), np.uint8), np.repeat(origin, copies)
 
 
 def without_normalisation(model: bytes) -> bytes:
