@@ -35,8 +35,9 @@ class CoTraining:
 
     At most ``max_labels`` labelled documents are used, and each round adds at most
     ``max_pseudo_labels``; both are drawn by hash. Over the rounds, every other document is a
-    candidate once. A view passes on a label from a calibrated probability of ``confidence``, unless
-    the other view is as sure of the opposite. ``attributes`` names the metadata columns, where present.
+    candidate once. A view passes on a label from a calibrated probability of ``confidence``. Seeing no
+    fault may be mere blindness, so that label is not passed to a view that suspects one.
+    ``attributes`` names the metadata columns, where present.
     """
 
     rounds: int = 2
@@ -148,8 +149,7 @@ def _label_array(labels: list[Column]) -> Column:
 def _pseudo_labels(probabilities: Column, confidence: float) -> Column:
     def lesson(student: int, fault: int) -> Column:
         own, other = _pick(probabilities, student, fault), _pick(probabilities, 1 - student, fault)
-        sure_of_fault = (other >= confidence) & (1 - own < confidence)
-        return F.when(sure_of_fault, 1).when((1 - other >= confidence) & (own < confidence), 0)
+        return F.when(other >= confidence, 1).when((1 - other >= confidence) & (own <= 0.5), 0)
 
     return _label_array([lesson(view, fault) for view in VIEWS for fault in range(len(FAULTS))])
 
@@ -233,7 +233,8 @@ def _g_statistic(counts: list[Column], totals: list[int]) -> Column:
     """How surely a feature's holders split otherwise than all examples; null if the effect is small."""
     shares = [total / sum(totals) for total in totals]
     ratios = [F.log((n + share) / (counts[0] + counts[1] + 1) / share) for n, share in zip(counts, shares, strict=True)]
-    return F.when(F.abs(ratios[1] - ratios[0]) >= MIN_LOG_ODDS_RATIO, 2 * (counts[0] * ratios[0] + counts[1] * ratios[1]))
+    statistic = 2 * (counts[0] * ratios[0] + counts[1] * ratios[1])
+    return F.when(F.abs(ratios[1] - ratios[0]) >= MIN_LOG_ODDS_RATIO, statistic)
 
 
 def _label_matrix(labels: pa.ListArray) -> np.ndarray:

@@ -15,6 +15,8 @@ CONTENT, METADATA = 0, 1
 PUNCTUATION = string.punctuation.encode()
 CHARACTER_CLASSES = (string.ascii_uppercase.encode(), string.digits.encode(), PUNCTUATION)
 STEM_BYTES = (4, 6)
+# Shares are taken as if a few plain words were added, so that a tiny page is not extreme by chance.
+DAMPING_WORDS, DAMPING_BYTES = 8, 48
 SHARE_STEPS = 2.0 ** np.arange(-7, 0, 0.5)
 SIZE_STEPS = 2.0 ** np.arange(1, 15)
 
@@ -61,10 +63,13 @@ def _metadata(words: Words, n_distinct: np.ndarray, attributes: pa.ListArray) ->
 
     owners = words.owners()
     stutters = (words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])
-    shares = [count(characters) / n_bytes for characters in CHARACTER_CLASSES]
-    shares += [n_distinct / n_words, n_words / n_bytes, np.bincount(owners[1:][stutters], minlength=len(starts)) / n_words]
+    n_stutters = np.bincount(owners[1:][stutters], minlength=len(starts))
+    shares = [count(characters) / (n_bytes + DAMPING_BYTES) for characters in CHARACTER_CLASSES]
+    shares += [n / (n_words + DAMPING_WORDS) for n in (n_distinct + DAMPING_WORDS, n_stutters)]
+    shares += [(n_words + DAMPING_WORDS) / (n_bytes + DAMPING_BYTES)]
     sizes = [n_words, n_words / count(b"\n")]
-    sides = np.hstack([m[:, None] >= steps for group, steps in ((shares, SHARE_STEPS), (sizes, SIZE_STEPS)) for m in group])
+    sides = [share[:, None] >= SHARE_STEPS for share in shares] + [size[:, None] >= SIZE_STEPS for size in sizes]
+    sides = np.hstack(sides)
     measured = mix((2 * np.arange(1, sides.shape[1] + 1) + sides).astype(np.uint64))
     pages = np.arange(len(starts))
     return (
