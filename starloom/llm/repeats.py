@@ -130,8 +130,7 @@ def _verdicts(texts: DataFrame, rules: RepeatRules) -> DataFrame:
             F.min("rank").alias("first"), F.max("rank").alias("last"), F.any_value("keys").alias("keys")
         )
     )
-    true = F.lit(True)
-    colliding = collisions(nodes.select(F.explode("keys").alias("bucket"), "node", true.alias("probes"), true.alias("indexed")))
+    colliding = collisions(nodes.selectExpr("explode(keys) AS bucket", "node", "true AS probes", "true AS indexed"))
     nodes = nodes.drop("keys")
 
     anchors = sketches.where("node IS NULL").select("rank", F.explode("keys").alias("anchor"))
@@ -144,11 +143,11 @@ def _verdicts(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     cuts = _paragraph_cuts(paragraphs, nodes, _paragraph_leaders(suspects, colliding, rules))
     windows = suspects.drop("nodes").mapInArrow(partial(_shared_windows, rules=rules), "rank long, window long")
     own = _holders(windows, "window").groupBy(F.col("first").alias("rank"))
-    own = own.agg(F.collect_list("window").alias("own"), F.bool_or(F.col("first") < F.col("last")).alias("keeps_window"))
+    own = own.agg(F.collect_list("window").alias("own"), F.expr("bool_or(first < last) AS keeps_window"))
     return (
         leads.join(own, "rank", "left")
         .join(cuts, "rank", "full")
-        .select("rank", "anchors", "own", "paragraphs", F.greatest("keeps_window", "keeps_paragraph").alias("keeps_repeat"))
+        .selectExpr("rank", "anchors", "own", "paragraphs", "greatest(keeps_window, keeps_paragraph) AS keeps_repeat")
     )
 
 
@@ -241,7 +240,8 @@ def _paragraph_texts(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> I
     for part in slices(batches):
         reading = _Reading(part, rules)
         chosen = np.concatenate([reading.paragraphs_among(i, nodes) for i, nodes in enumerate(part["nodes"])])
-        spans = zip(reading.words.starts[reading.firsts[chosen]], reading.words.ends[reading.stops[chosen] - 1], strict=True)
+        starts, ends = reading.words.starts[reading.firsts[chosen]], reading.words.ends[reading.stops[chosen] - 1]
+        spans = zip(starts, ends, strict=True)
         texts = pa.array([reading.words.data[start:end].tobytes() for start, end in spans], pa.binary())
         yield pa.record_batch({"node": reading.nodes[chosen], "text": texts})
 
@@ -264,9 +264,9 @@ def _cut(part: pa.RecordBatch, rules: RepeatRules) -> Iterator[tuple[str | None,
         first, n_words = words.bounds[i], words.bounds[i + 1] - words.bounds[i]
         copied = places[~_among(hashes, part["own"][i])]
         paragraphs = reading.paragraphs_among(i, part["paragraphs"][i])
-        opened = np.bincount(np.append(copied, reading.firsts[paragraphs] - first), minlength=n_words + 1)
-        closed = np.bincount(np.append(copied + rules.min_words, reading.stops[paragraphs] - first), minlength=n_words + 1)
-        gone = np.cumsum(opened - closed) > 0
+        opens = np.append(copied, reading.firsts[paragraphs] - first)
+        closes = np.append(copied + rules.min_words, reading.stops[paragraphs] - first)
+        gone = np.cumsum(np.bincount(opens, minlength=n_words + 1) - np.bincount(closes, minlength=n_words + 1)) > 0
         edges = first + np.flatnonzero(np.diff(gone, prepend=False))
         starts, ends = words.starts[edges[0::2]], words.ends[edges[1::2] - 1]
         spans = list(zip((starts - words.text_starts[i]).tolist(), (ends - words.text_starts[i]).tolist(), strict=True))

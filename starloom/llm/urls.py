@@ -75,8 +75,8 @@ def judge_urls(
         return list_array(passed, offsets - offsets[0])
 
     url = F.col("url").cast("string")
-    keyed = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("url"))
-    keyed = keyed.withColumn("keys", _keys(rules))
+    parts = host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("url")
+    keyed = pages.select("page_id", *parts).withColumn("keys", _keys(rules))
     keyed = keyed.withColumn("passed", may_be_listed(F.transform("keys", lambda key: F.xxhash64(key))))
     hits = F.filter("keys", lambda _, place: F.get("passed", place))
     probed = materialize(keyed.select("page_id", "host", "path", hits.alias("hits")))
@@ -85,7 +85,8 @@ def judge_urls(
     found = possible.select("hits").distinct().withColumn("key", F.explode("hits"))
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     found = found.join(entries.hint("shuffle_hash"), "key").groupBy("hits")
-    found = found.agg(F.max(F.when(F.col("rule").isNotNull(), precedence)).alias("best"), F.bool_or(F.isnull("rule")).alias("listed"))
+    best = F.max(F.when(F.col("rule").isNotNull(), precedence))
+    found = found.agg(best.alias("best"), F.bool_or(F.isnull("rule")).alias("listed"))
     judged = possible.join(broadcast_if_small(materialize(found)), "hits", "left")
     judged = judged.unionByName(probed.where(F.size("hits") == 0), allowMissingColumns=True)
     listed = F.coalesce("listed", F.lit(False))
