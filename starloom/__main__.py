@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from starloom.jobs import all_jobs
+from starloom.jobs import Jobs, all_jobs
 from starloom.operators.als import Settings
 from starloom.operators.search import grid_of
 from starloom.streaming.runner import Pace
@@ -20,11 +20,11 @@ BUILDERS = {"settings": Settings, "grid": grid_of, "pace": Pace}
 SHOWN_ROWS = 50
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with an option per parameter."""
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -39,8 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
