@@ -23,6 +23,7 @@ N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A table of a data folder, as it is."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

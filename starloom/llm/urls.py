@@ -6,6 +6,8 @@ clears most URLs without a shuffle. Only possible hits go on to an exact hash jo
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -103,12 +105,19 @@ def _entries(blocked_urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _keys(rules: DataFrame) -> Column:
-    """The canonical URL, and each pair of a host suffix and a path prefix that has the shape of a rule."""
+    """The canonical URL, and each pair of a host suffix and a path prefix that has the shape of a rule.
+
+    A shape is a number of host labels and a path length, so there are few however long the list is.
+    """
     shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
-    keys = [F.concat(F.lit(URL_KEY), "url")]
-    for n_labels, length in sorted(shapes):
-        keys.append(F.concat(F.lit(RULE_KEY), F.substring_index("host", ".", -n_labels), F.left("path", F.lit(length))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    shapes = F.from_json(F.lit(json.dumps(sorted(shapes))), "array<array<int>>")
+
+    def key(shape: Column) -> Column:
+        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+        return F.concat(F.lit(RULE_KEY), suffix, F.left("path", shape[1]))
+
+    keys = F.array_append(F.transform(shapes, key), F.concat(F.lit(URL_KEY), "url"))
+    return F.array_distinct(F.array_compact(keys))
 
 
 def _part(url: Column, group: int) -> Column:
