@@ -47,18 +47,18 @@ def audience_overlaps(ratings: DataFrame, min_overlap: float, min_users: int) ->
     shared = F.size(F.array_intersect("minima", "other_minima"))
     overlap = shared / F.size(F.array_union("bins", "other_bins"))
     return (
-        _with_both(likely, _sketches(pairs.join(movies, "movie_id", "left_semi")))
+        _with_both(likely, _sketches(pairs, movies))
         .select("movie_id", "other_movie_id", "n_users", "other_n_users", overlap.alias("approx_overlap"))
         .where(F.col("approx_overlap") >= threshold)
     )
 
 
-def _sketches(pairs: DataFrame) -> DataFrame:
+def _sketches(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie, the bins into which its users' hashes fall and the least hash in each."""
     hashed = pairs.select("movie_id", F.xxhash64("user_id").alias("hash"))
     cells = hashed.groupBy("movie_id", F.pmod("hash", F.lit(N_BINS)).alias("bin")).agg(F.min("hash").alias("hash"))
     lists = F.collect_list("bin").alias("bins"), F.collect_list("hash").alias("minima")
-    return materialize(cells.groupBy("movie_id").agg(*lists))
+    return materialize(cells.join(movies, "movie_id", "left_semi").groupBy("movie_id").agg(*lists))
 
 
 def _with_both(candidates: DataFrame, movies: DataFrame) -> DataFrame:

@@ -201,7 +201,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = 10) ->
     """Give each of a user's top movies a reason: the most similar movie that they liked.
 
     Every liked movie meets only that user's ``k`` recommendations, in an inner join, of which
-    adaptive execution can split either side.
+    adaptive execution can split either side. Grouping by a struct keeps it free to: plain keys
+    would make the aggregation rely on the join's partitioning by user.
     """
     model = FactorModel.load(spark, data_dir)
     directions = listable(model.movies, read_table(spark, data_dir, "movies")).select(
@@ -222,8 +223,9 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = 10) ->
     reasons = (
         favourites.join(lists.where(F.isnotnull("direction")), "user_id")
         .withColumn("cosine", dot("direction", "liked_direction", model.rank))
-        .groupBy(*PAIR)
+        .groupBy(F.struct(*PAIR).alias("pair"))
         .agg(F.min(ranked).alias("reason"))
+        .select("pair.*", "reason")
     )
     return lists.join(reasons, PAIR, "left").select(
         "user_id",
