@@ -31,7 +31,7 @@ SLICE_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class CoTraining:
-    """Settings and the bounds of the sample that is fitted on the driver.
+    """Settings and the bounds of the sample that is fitted in memory.
 
     At most ``max_labels`` labelled documents are used, and each round adds at most
     ``max_pseudo_labels``; both are drawn by hash. Over the rounds, every other document is a
