@@ -19,6 +19,7 @@ Tasks reach the folder through ``pyarrow.fs``: a shared mount, HDFS, S3 or GCS.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import simple8b
-from starloom.llm.texts import doc_id, list_array, offsets_of, slices, utf8, whole_text
+from starloom.llm.texts import doc_id, list_array, slices, utf8, whole_text
 from starloom.llm.vocabulary import WordCache, broadcast_model
 from starloom.operators.ranking import with_preceding
 from starloom.runtime import keeps_only_result, materialize, shuffle_partitions
@@ -45,6 +46,12 @@ MAGIC = b"S8B1"
 PREFIX, COUNTS = "<4sI", "<5Q"
 FRAMES = "part long, offset long, file string, n_bytes long, first_doc_id long, n_docs long, n_ids long"
 TEXT_BYTES_PER_FILE = 128 << 20
+# ASCII punctuation but for the apostrophe and brackets, and the letters of Latin-1 in UTF-8.
+TAIL_MARKS = b'!"#$%&*+,-./:;=?@^`|~'
+LATIN_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[^\x97\xb7])+")
+PLAIN_TEXT = re.compile(rb"[A-Za-z\x80-\xff%s]+" % re.escape(TAIL_MARKS))
+
+Encoder = Callable[[list[bytes]], list[bytes]]
 
 
 @dataclass(frozen=True)
@@ -165,8 +172,12 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
 
 
-def _encoder(model: bytes) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts to their ids as bytes, which goes word by word where that is the same."""
+def _encoder(model: bytes) -> Encoder:
+    """A function from texts to their ids as bytes, which reuses the ids of words where it can.
+
+    Words may be encoded on their own if the tokenizer drops white space, and share the ids of their
+    lower-case stem if it also ignores case and splits off punctuation. Probe texts tell which holds.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
@@ -176,13 +187,27 @@ def _encoder(model: bytes) -> Callable[[list[bytes]], list[bytes]]:
         encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    cache = WordCache(encode)
+    stems = WordCache(encode)
 
-    def encode_by_word(texts: list[bytes]) -> list[bytes]:
-        return cache.encode([text.split() for text in texts])
+    def by_stem(words: list[bytes]) -> list[bytes]:
+        return stems.encode([_stem_and_tail(word) for word in words])
 
-    # Tokenizers that keep white space in any form encode some of these differently word by word.
-    words, spaces = ("of", "The", "7", "?!", "'s", "\u0301"), (*" \t\n\v\f\r", "  ")
+    def by_word(cache: WordCache) -> Encoder:
+        return lambda texts: cache.encode([text.split() for text in texts])
+
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(len(token.split()) != 1 or PLAIN_TEXT.fullmatch(token) for token in added):
+        return encode
+    words, spaces = ("of", "The", "Été.", "WORDS!?", "7", ",", "'s", "\u0301"), (*" \t\n\v\f\r", "  ")
     probes = ["".join(parts).encode() for parts in product(words, spaces, words, ("", " "))]
-    spaced_tokens = any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values())
-    return encode if spaced_tokens or encode(probes) != encode_by_word(probes) else encode_by_word
+    probes += [b"word" + bytes([mark]) * n for mark in TAIL_MARKS for n in (1, 3)]
+    expected = encode(probes)
+    shortcuts = by_word(WordCache(by_stem)), by_word(WordCache(encode))
+    return next((shortcut for shortcut in shortcuts if shortcut(probes) == expected), encode)
+
+
+def _stem_and_tail(word: bytes) -> list[bytes]:
+    stem = word.rstrip(TAIL_MARKS)
+    if not stem.isalpha() and not LATIN_LETTERS.fullmatch(stem):
+        return [word]
+    return [stem.lower(), word[len(stem) :]]
