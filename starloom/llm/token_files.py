@@ -27,6 +27,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, product
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,7 @@ FRAMES = "part long, offset long, file string, n_bytes long, first_doc_id long,
 TEXT_BYTES_PER_FILE = 128 << 20
 # ASCII punctuation but for the apostrophe and brackets, and the letters of Latin-1 in UTF-8.
 TAIL_MARKS = b'!"#$%&*+,-./:;=?@^`|~'
+LETTERS = [*ascii_letters, *filter(str.isalpha, map(chr, range(0xC0, 0x100)))]
 LATIN_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[^\x97\xb7])+")
 PLAIN_TEXT = re.compile(rb"[A-Za-z\x80-\xff%s]+" % re.escape(TAIL_MARKS))
 
@@ -187,7 +189,20 @@ def _encoder(model: bytes) -> Encoder:
         encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    stems = WordCache(encode)
+    spelling, segment = {ord(letter): _spelling(tokenizer, letter) for letter in LETTERS}, tokenizer.model.tokenize
+
+    def encode_parts(parts: list[bytes]) -> list[bytes]:
+        """A stem is one pre-token, so it goes straight to the model, which is three times as fast."""
+        plain = list(map(_is_stem, parts))
+        others = iter(encode([part for part, is_stem in zip(parts, plain, strict=True) if not is_stem]))
+        return [
+            array("I", [token.id for token in segment(part.decode().translate(spelling))]).tobytes()
+            if is_stem
+            else next(others)
+            for part, is_stem in zip(parts, plain, strict=True)
+        ]
+
+    stems = WordCache(encode_parts)
 
     def by_stem(words: list[bytes]) -> list[bytes]:
         return stems.encode([_stem_and_tail(word) for word in words])
@@ -201,13 +216,25 @@ def _encoder(model: bytes) -> Encoder:
     words, spaces = ("of", "The", "Été.", "WORDS!?", "7", ",", "'s", "\u0301"), (*" \t\n\v\f\r", "  ")
     probes = ["".join(parts).encode() for parts in product(words, spaces, words, ("", " "))]
     probes += [b"word" + bytes([mark]) * n for mark in TAIL_MARKS for n in (1, 3)]
+    probes += [f"{letter}a{letter}".encode() for letter in LETTERS]
     expected = encode(probes)
     shortcuts = by_word(WordCache(by_stem)), by_word(WordCache(encode))
     return next((shortcut for shortcut in shortcuts if shortcut(probes) == expected), encode)
 
 
+def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+    """A letter as the tokenizer's model gets to see it."""
+    if tokenizer.normalizer:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer:
+        letter = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
+
+
+def _is_stem(part: bytes) -> bool:
+    return part.isalpha() or LATIN_LETTERS.fullmatch(part) is not None
+
+
 def _stem_and_tail(word: bytes) -> list[bytes]:
     stem = word.rstrip(TAIL_MARKS)
-    if not stem.isalpha() and not LATIN_LETTERS.fullmatch(stem):
-        return [word]
-    return [stem.lower(), word[len(stem) :]]
+    return [stem.lower(), word[len(stem) :]] if _is_stem(stem) else [word]

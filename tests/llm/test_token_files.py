@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm import simple8b, vocabulary
 from starloom.llm.queries import WORD_TOKENIZER, export_token_ids, read
-from starloom.llm.token_files import read_token_files, write_token_files
+from starloom.llm.token_files import _encoder, read_token_files, write_token_files
 from starloom.llm.vocabulary import WordCache, tokenizer_file
 from tests.llm.support import documents, in_order, odd_rows
 
@@ -41,6 +41,20 @@ def test_a_full_cache_still_encodes_every_word(monkeypatch):
         assert cache.encode([[b"a", b"b"], [], [b"c", b"a"]]) == [b"AB", b"", b"CA"]
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = tokenizer_file(WORD_TOKENIZER)
+    return _encoder(Path(path).read_bytes()), Tokenizer.from_file(path)
+
+
+@settings(deadline=None, max_examples=300)
+@given(text=st.text(" \n\x1f\u00a0\u0301aAsSéÉßÿ×İΣ'.,!|<>7", max_size=14))
+def test_encoding_by_cached_stems_equals_the_library(encoders, text):
+    cached, library = encoders
+    (ids,) = cached([text.encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_files_hold_the_library_ids_in_id_order(spark, output, name):
     rows, tokenizer = odd_rows(), Tokenizer.from_file(tokenizer_file(name))
