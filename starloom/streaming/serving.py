@@ -146,11 +146,11 @@ def _refresh(ratings: DataFrame, saved: FactorModel, store: Store) -> Update:
             partners = _overlay(partners, VECTORS[other].read(store, waiting[key].select(other)), other)
         if other in solved:
             partners = _overlay(partners, solved[other], other)
-        step = materialize(normal_equations(waiting[key], partners, [key], saved.rank))
-        if key in added and step.isEmpty():
+        if key in added and waiting[key].join(partners, other, "left_semi").isEmpty():
             break
+        step = materialize(normal_equations(waiting[key], partners, [key], saved.rank))
         waiting[key] = materialize(waiting[key].join(partners, other, "left_anti").select(*ratings.columns))
-        totals = added[key] = materialize(EQUATIONS[key].merge(added[key].union(step))) if key in added else step
+        totals = added[key] = EQUATIONS[key].merge(added[key].union(step)) if key in added else step
         if store.version:
             totals = EQUATIONS[key].merge(totals.union(EQUATIONS[key].read(store, totals.select(key))))
         solved[key] = materialize(solve(with_prior(totals, priors[key], saved.rank, SAVED_VECTOR_WEIGHT), saved.rank))
