@@ -26,11 +26,12 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import chain, compress, pairwise, product
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import simple8b
-from starloom.llm.texts import doc_id, list_array, slices, utf8, whole_text
-from starloom.llm.vocabulary import WordCache, broadcast_model
+from starloom.llm.texts import doc_id, list_array, offsets_of, slices, utf8, whole_text
+from starloom.llm.vocabulary import broadcast_model
+from starloom.llm.word_table import WordTable
 from starloom.operators.ranking import with_preceding
 from starloom.runtime import keeps_only_result, materialize, shuffle_partitions
 
@@ -50,8 +52,13 @@ TEXT_BYTES_PER_FILE = 128 << 20
 # ASCII punctuation but for the apostrophe and brackets, and the letters of Latin-1 in UTF-8.
 TAIL_MARKS = b'!"#$%&*+,-./:;=?@^`|~'
 LETTERS = [*ascii_letters, *filter(str.isalpha, map(chr, range(0xC0, 0x100)))]
-LATIN_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[^\x97\xb7])+")
+STEM = r"^(?:[A-Za-z]|\xc3[^\x97\xb7])+$"
 PLAIN_TEXT = re.compile(rb"[A-Za-z\x80-\xff%s]+" % re.escape(TAIL_MARKS))
+SPACE, LETTER, MARK, OTHER = range(4)
+BYTE_KINDS = bytes(
+    SPACE if byte.isspace() else LETTER if byte.isalpha() else MARK if byte in TAIL_MARKS else OTHER
+    for byte in (bytes([code]) for code in range(256))
+)
 
 Encoder = Callable[[list[bytes]], list[bytes]]
 
@@ -189,26 +196,21 @@ def _encoder(model: bytes) -> Encoder:
         encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    spelling, segment = {ord(letter): _spelling(tokenizer, letter) for letter in LETTERS}, tokenizer.model.tokenize
+    def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = encode(words)
+        return np.frombuffer(b"".join(encoded), "<u4"), np.array([len(ids) // 4 for ids in encoded], np.int64)
 
-    def encode_parts(parts: list[bytes]) -> list[bytes]:
-        """A stem is one pre-token, so it goes straight to the model, which is three times as fast."""
-        plain = list(map(_is_stem, parts))
-        others = iter(encode([part for part, is_stem in zip(parts, plain, strict=True) if not is_stem]))
-        return [
-            array("I", [token.id for token in segment(part.decode().translate(spelling))]).tobytes()
-            if is_stem
-            else next(others)
-            for part, is_stem in zip(parts, plain, strict=True)
-        ]
-
-    stems = WordCache(encode_parts)
-
-    def by_stem(words: list[bytes]) -> list[bytes]:
-        return stems.encode([_stem_and_tail(word) for word in words])
+    spell, bare = _speller(tokenizer), Tokenizer(tokenizer.model)
 
-    def by_word(cache: WordCache) -> Encoder:
-        return lambda texts: cache.encode([text.split() for text in texts])
+    def encode_parts(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A stem is one pre-token, so it goes straight to the model, which is three times as fast."""
+        plain = pc.match_substring_regex(pa.array(parts, pa.large_binary()), STEM).to_numpy(zero_copy_only=False)
+        stems = spell(b" ".join(compress(parts, plain.tolist())).decode()).split()
+        of_stems = bare.encode(stems, is_pretokenized=True, add_special_tokens=False)
+        other_ids, other_counts = encode_words(list(compress(parts, (~plain).tolist())))
+        owners = np.append(np.flatnonzero(plain)[of_stems.word_ids], np.flatnonzero(~plain).repeat(other_counts))
+        ids = np.append(np.array(of_stems.ids, "<u4"), other_ids)
+        return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(parts))
 
     added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     if any(len(token.split()) != 1 or PLAIN_TEXT.fullmatch(token) for token in added):
@@ -218,10 +220,51 @@ def _encoder(model: bytes) -> Encoder:
     probes += [b"word" + bytes([mark]) * n for mark in TAIL_MARKS for n in (1, 3)]
     probes += [f"{letter}a{letter}".encode() for letter in LETTERS]
     expected = encode(probes)
-    shortcuts = by_word(WordCache(by_stem)), by_word(WordCache(encode))
+    shortcuts = _by_word(WordTable(encode_parts), cut_stems=True), _by_word(WordTable(encode_words), cut_stems=False)
     return next((shortcut for shortcut in shortcuts if shortcut(probes) == expected), encode)
 
 
+def _by_word(table: WordTable, cut_stems: bool) -> Encoder:
+    def encode(texts: list[bytes]) -> list[bytes]:
+        data = b"\n".join([b"", *texts, b""])
+        starts, ends, is_stem = _parts(data, cut_stems)
+        lowered = is_stem * len(data)
+        ids, offsets = table.encode(data + data.lower(), starts + lowered, ends + lowered)
+        bounds = offsets[np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))]
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+
+    return encode
+
+
+def _parts(data: bytes, cut_stems: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of ``data`` begin and end, and which are stems. White space must enclose it.
+
+    With ``cut_stems``, a word of letters and then any tail marks counts as a stem and a tail.
+    """
+    codes, kinds = np.frombuffer(data, np.uint8), np.frombuffer(bytearray(data).translate(BYTE_KINDS), np.uint8)
+    accented = np.flatnonzero(codes == 0xC3)
+    accented = accented[~np.isin(codes[accented + 1], (0x97, 0xB7))]
+    kinds[accented] = kinds[accented + 1] = LETTER
+    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    runs = np.concatenate([[SPACE], kinds.take(edges), [SPACE, SPACE]], dtype=np.uint8, casting="unsafe")
+    before, run, after, later = runs[:-3], runs[1:-2], runs[2:-1], runs[3:]
+    stem = (run == LETTER) & (before == SPACE) & ((after == SPACE) | (after == MARK) & (later == SPACE)) & cut_stems
+    firsts = np.flatnonzero((run != SPACE) & ((before == SPACE) | np.roll(stem, 1)))
+    lasts = np.flatnonzero((run != SPACE) & ((after == SPACE) | stem))
+    return edges.take(firsts), edges.take(lasts + 1), stem.take(firsts)
+
+
+def _speller(tokenizer: Tokenizer) -> Callable[[str], str]:
+    """A function that replaces every letter in a Latin-1 text by its spelling."""
+    spellings = np.array([_spelling(tokenizer, char) if char in LETTERS else char for char in map(chr, range(256))])
+
+    def spell(text: str) -> str:
+        padded = spellings.take(np.frombuffer(text.encode("latin-1"), np.uint8)).view(np.uint32)
+        return padded[padded != 0].astype("<u4").tobytes().decode("utf-32-le")
+
+    return spell
+
+
 def _spelling(tokenizer: Tokenizer, letter: str) -> str:
     """A letter as the tokenizer's model gets to see it."""
     if tokenizer.normalizer:
@@ -229,12 +272,3 @@ def _spelling(tokenizer: Tokenizer, letter: str) -> str:
     if tokenizer.pre_tokenizer:
         letter = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
     return letter
-
-
-def _is_stem(part: bytes) -> bool:
-    return part.isalpha() or LATIN_LETTERS.fullmatch(part) is not None
-
-
-def _stem_and_tail(word: bytes) -> list[bytes]:
-    stem = word.rstrip(TAIL_MARKS)
-    return [stem.lower(), word[len(stem) :]] if _is_stem(stem) else [word]

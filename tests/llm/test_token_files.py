@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starloom.llm import simple8b, vocabulary
+from starloom.llm import simple8b, vocabulary, word_table
 from starloom.llm.queries import WORD_TOKENIZER, export_token_ids, read
 from starloom.llm.token_files import _encoder, read_token_files, write_token_files
 from starloom.llm.vocabulary import WordCache, tokenizer_file
@@ -41,6 +41,33 @@ def test_a_full_cache_still_encodes_every_word(monkeypatch):
         assert cache.encode([[b"a", b"b"], [], [b"c", b"a"]]) == [b"AB", b"", b"CA"]
 
 
+@pytest.mark.parametrize("limit, value", [("SLOT_BITS", 22), ("SLOT_BITS", 1), ("MAX_WORDS", 2), ("MAX_IDS", 2)])
+def test_the_word_table_tells_all_words_apart_however_full(monkeypatch, limit, value):
+    def byte_values(words):
+        return np.array(list(b"".join(words)), "<u4"), np.array([len(word) for word in words], np.int64)
+
+    monkeypatch.setattr(word_table, limit, value)
+    table = word_table.WordTable(byte_values)
+    words = [b"a", b"a\0", b"\0", b"x" * 8, b"x" * 9, b"x" * 16, b"x" * 17, b"x" * 16 + b"y", b"a"]
+    for batch in (words, [], words[::-1], words):
+        bounds = np.cumsum([0, *map(len, batch)])
+        ids, offsets = table.encode(b"".join(batch), bounds[:-1], bounds[1:])
+        assert (ids.tolist(), offsets.tolist()) == (list(b"".join(batch)), bounds.tolist())
+
+
+def test_the_word_table_encodes_a_word_once():
+    asked = []
+
+    def one_id_each(words):
+        asked.extend(words)
+        return np.ones(len(words), "<u4"), np.ones(len(words), np.int64)
+
+    table = word_table.WordTable(one_id_each)
+    for _ in range(2):
+        table.encode(b"to be to", np.array([0, 3, 6]), np.array([2, 5, 8]))
+    assert asked == [b"to", b"be"]
+
+
 @pytest.fixture(scope="module")
 def encoders():
     path = tokenizer_file(WORD_TOKENIZER)
