@@ -25,6 +25,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, compress, pairwise, product
 from string import ascii_letters
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import simple8b
-from starloom.llm.texts import doc_id, list_array, offsets_of, slices, utf8, whole_text
+from starloom.llm.texts import SLICE_BYTES, doc_id, list_array, offsets_of, slices, utf8, whole_text
 from starloom.llm.vocabulary import broadcast_model
 from starloom.llm.word_table import WordTable
 from starloom.operators.ranking import with_preceding
@@ -49,6 +50,7 @@ MAGIC = b"S8B1"
 PREFIX, COUNTS = "<4sI", "<5Q"
 FRAMES = "part long, offset long, file string, n_bytes long, first_doc_id long, n_docs long, n_ids long"
 TEXT_BYTES_PER_FILE = 128 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # ASCII punctuation but for the apostrophe and brackets, and the letters of Latin-1 in UTF-8.
 TAIL_MARKS = b'!"#$%&*+,-./:;=?@^`|~'
 LETTERS = [*ascii_letters, *filter(str.isalpha, map(chr, range(0xC0, 0x100)))]
@@ -141,7 +143,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     order = F.col("doc_id"), F.xxhash64("text")
     ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-    _with_starts(ordered.mapInArrow(write_file, FRAMES)).write.parquet(f"{folder}/index")
+    with _small_batches(spark):
+        index = _with_starts(ordered.mapInArrow(write_file, FRAMES))
+    index.write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
@@ -177,6 +181,17 @@ def _with_starts(frames: DataFrame) -> DataFrame:
     return with_preceding(materialize(frames), ["part", "offset"], sums={"start": "n_ids"})
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """The JVM and Python each buffer whole Arrow batches outside the heap, and a frame needs only a slice."""
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_BYTES, str(4 * SLICE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, before)
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
 
