@@ -32,12 +32,16 @@ class CharacterMap:
         self._children = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
         self._values = units & 0x7FFFFFFF
 
+    @property
+    def is_empty(self) -> bool:
+        return not len(self._labels)
+
     def longest_matches(self, data: np.ndarray) -> Matches:
         """The length and replacement of the longest rule at each offset at which one applies.
 
         The trie is descended from all characters at once, one byte per step.
         """
-        if not len(self._labels):
+        if self.is_empty:
             return {}
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         nodes, matches, depth = np.full(len(starts), self._children[0]), {}, 0

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import find_leaks
 from starloom.llm.language_model import score_texts
 from starloom.llm.licenses import scan_licenses
+from starloom.llm.negatives import mine_hard_negatives
 from starloom.llm.pieces import encode_pieces
 from starloom.llm.quality import co_train, score_quality
+from starloom.llm.quantisation import quantised
 from starloom.llm.repeats import find_repeats
 from starloom.llm.simhash import simhash_groups
+from starloom.llm.token_counts import chars_within_budget, count_prefixes, tokens_in_prefix
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.vocabulary import tokenizer_file
+from starloom.llm.whitening import fit_whitening
 from starloom.runtime import output_folder
 from starloom.sources.tables import table_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 N_FOLDS, HELD_OUT_FOLD = 7, 2
+CONTEXT_TOKENS = 4_096
+WHITENING_SCALE, WHITENING_ZERO_POINT, N_COMPONENTS = 64, 1_000_000, 32
+ONE_ANCHOR_IN = 100
+HARD_NEGATIVES_SQL = (resources.files(__package__) / "sql" / "hard_negatives.sql").read_text(encoding="utf-8")
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -90,3 +100,47 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, in hex, and its group within three bits."""
     groups = simhash_groups(read(spark, data_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each text's bytes and tokens, whether it overflows the context, and how many of its characters fit."""
+    counted = count_prefixes(read(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    table = F.col("prefix_tokens")
+    over_limit = tokens_in_prefix(table) > CONTEXT_TOKENS
+    fitting = F.when(over_limit, chars_within_budget(table, F.lit(CONTEXT_TOKENS))).otherwise(F.size(table) - 1)
+    answers = {"n_tokens": tokens_in_prefix(table), "over_limit": over_limit, "chars_within_limit": fitting}
+    return counted.withColumns(answers).drop("prefix_tokens")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per usable, quantised embedding and leading component, with its whitened coordinate.
+
+    ``deviation`` is the vector's squared distance from the mean times ``n`` squared, which is a whole
+    number; it is null beyond 64 bits. ``explained`` is the component's share of the variance.
+    """
+    x = quantised("embedding", WHITENING_SCALE, WHITENING_ZERO_POINT).alias("x")
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", x)
+    model = fit_whitening(vectors, N_COMPONENTS, column="x")
+    n = F.lit(model.n).cast("long")
+    distances = F.zip_with("x", F.lit(model.sums).cast("array<long>"), lambda x, total: F.try_multiply(n, x) - total)
+    deviation = F.aggregate(distances, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    coordinates = F.posexplode(model.whitened(F.col("x"))).alias("place", "whitened")
+    return vectors.withColumn("deviation", deviation).select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every hundredth embedding: five positives, with ten hard negatives each."""
+    return training_triples(read(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """What :func:`hard_negatives` returns for any table of ``vec_id, embedding, label``."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % ONE_ANCHOR_IN == 0)
