@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -37,6 +38,30 @@ def as_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary cell per run of ``values``, given where the runs start."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(cells: ArrowColumn, dtype: DTypeLike, rows: np.ndarray | None = None) -> np.ndarray:
+    """The values in binary cells, or in some of them, end to end."""
+    chosen = cells if rows is None else (cells[row] for row in rows)
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in chosen), dtype)
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from zero up in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, of which there is at least one, and the sum of the values of each."""
+    order = np.argsort(keys, kind="stable")
+    starts, _ = runs(keys[order])
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
 def runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal keys starts, and how long it is."""
     is_start = np.ones(len(sorted_keys), dtype=bool)

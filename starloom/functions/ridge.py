@@ -12,16 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.functions.arrays import runs, slices
+from starloom.functions.arrays import slices
 
 CHUNK_VALUES = 1 << 17
 PADDING_GROWTH = 1.25
 
 
 class Pairs(NamedTuple):
-    """Weighted pairs sorted by ``owner``. ``partner`` is a row of the other side's vectors."""
+    """Weighted pairs in runs of ``counts``, one for each of the ``owners``.
 
-    owner: np.ndarray
+    ``partner`` is a row of the other side's vectors.
+    """
+
+    owners: np.ndarray
+    counts: np.ndarray
     partner: np.ndarray
     n: np.ndarray
     rating: np.ndarray
@@ -102,7 +106,8 @@ def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _designs(pairs: Pairs, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Stack the weighted regressions of owners with similar pair counts, padded with zeros."""
-    starts, counts = runs(pairs.owner)
+    counts = pairs.counts.astype(np.int64)
+    starts = np.cumsum(counts) - counts
     size_class = np.ceil(np.log(counts) / np.log(PADDING_GROWTH))
     for size in np.unique(size_class):
         members = np.flatnonzero(size_class == size)
@@ -117,4 +122,4 @@ def _designs(pairs: Pairs, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ..
             reweighted = np.nonzero(weight != 1)
             design[reweighted] *= root[reweighted][:, None, None]
             target = root * pairs.rating[pair]
-            yield pairs.owner[first[:, 0]], design.swapaxes(1, 2), target[:, None], weight.sum(axis=1)
+            yield pairs.owners[members[part]], design.swapaxes(1, 2), target[:, None], weight.sum(axis=1)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,7 +13,7 @@ from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,7 +99,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 def keeps_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame store its result and free the disk that its steps took.
 
-    Shuffle files go as each step ends, and scratch tables as soon as the result is stored.
+    Shuffle files go as each step ends, and scratch tables as soon as the result is stored. The
+    former is a setting of the session: queries that other threads run in it meanwhile also drop
+    their shuffle files when they end, and compute them again if they are run once more.
     """
 
     @wraps(steps)
@@ -127,22 +130,41 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A sibling session without adaptive execution, for long chains of pinned shuffles.
-
-    There is nothing to adapt in such a chain, and planning it anew after each stage is slow.
-    Its shuffle files are released as soon as a query ends, instead of at some later GC.
-    """
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which thus do not touch the caller's other jobs."""
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
             session.conf.set(key, value)
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set(SHUFFLE_CLEANUP, "true")
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A sibling session without adaptive execution, for long chains of pinned shuffles.
+
+    There is nothing to adapt in such a chain, and planning it anew after each stage is slow.
+    Its shuffle files are released as soon as a query ends, instead of at some later GC.
+    """
+    return sibling_session(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_CLEANUP: "true"})
+
+
+def broadcast_with_code(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a small object of this package along with its classes, for use in tasks only.
+
+    A plain broadcast names classes instead of carrying them. A closure carries them, but is pickled
+    anew for every step and unpickled for every task, whereas a worker keeps a broadcast.
+    """
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost is compute rather than bytes.
 
