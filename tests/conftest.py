@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom import runtime
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -53,3 +54,17 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def scratch_sizes(monkeypatch):
+    """The row counts of the scratch tables that a test writes."""
+    sizes, write = [], runtime.Scratch.write
+
+    def counted_write(scratch, rows):
+        stored = write(scratch, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(runtime.Scratch, "write", counted_write)
+    return sizes

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.functions import zips
 from starloom.plans import staging
 from starloom.plans.ingest import ingest_catalogue, ingest_profiles, ingest_ratings
 from starloom.sources import archives
@@ -88,7 +89,7 @@ def test_missing_input_is_named(spark, tmp_path):
 
 
 def test_unpack_gives_lines_of_intact_archives_only(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(archives, "READ_BYTES", 4)
+    monkeypatch.setattr(zips, "READ_BYTES", 4)
     monkeypatch.setattr(archives, "CHARACTERS_PER_BATCH", 10)
     with warnings.catch_warnings(action="ignore"):
         twice = zip_of(("a", "old\n"), ("a", b"\xef\xbb\xbfx\r\n\ny\rz\xff\nend\r"), ("b", ""), ("c/", ""))
