@@ -9,10 +9,11 @@ from starloom.functions import lines as layouts
 from starloom.functions.lines import parse, without_bom, without_cr
 from starloom.functions.ratings import PAIR, whole_division
 from starloom.operators.current import last_titles
-from starloom.runtime import output_folder
-from starloom.sources.delivered import Checked, check_lines, read_lines
+from starloom.runtime import output_folder, scratch_scope
+from starloom.sources.delivered import Checked, CheckedText, check_lines, read_lines
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table, table_path
+from starloom.sources.text import scan_text
 
 LINES_PER_CHUNK = 100_000
 
@@ -28,6 +29,22 @@ def ingest_ratings(spark: SparkSession, source: str, output: str, strict: bool =
     return _store(Store(spark, output), "ratings", ratings, checked, strict)
 
 
+@scratch_scope()
+def import_ratings(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+    """Turn a bulk export of CSV files into a plain ``ratings`` table, and report on each file.
+
+    Unlike :func:`ingest_ratings` this numbers only the bad lines, which go to ``quarantine``, so the
+    good ones stream from their files into the table. Headers are dropped wherever they recur, and
+    a file may lack one. The report, which is stored as ``files``, has ``file_id, file, n_headers,
+    n_good, n_bad``. With ``strict`` a bad line fails the job before anything is written.
+    """
+    checked = CheckedText.of(scan_text(spark, source), layouts.RATINGS)
+    if strict:
+        checked.fail_if_malformed()
+    tables = {"ratings": checked.good, "quarantine": checked.quarantine, "files": checked.files}
+    return Store(spark, output).commit(tables).read("files")
+
+
 def ingest_profiles(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Parse profile files into ``profiles`` and ``quarantine``. Each file becomes a batch."""
     checked = check_lines(read_lines(spark, source), layouts.PROFILES)

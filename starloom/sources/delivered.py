@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import lines as layouts
-from starloom.functions.lines import OFF_SCALE, Layout, parse, without_bom, without_cr
+from starloom.functions.lines import OFF_SCALE, Layout, parse
 from starloom.functions.ratings import PAIR, on_scale
 from starloom.operators.current import last_titles
-from starloom.operators.ranking import with_index, with_preceding
 from starloom.runtime import materialize
 from starloom.sources.files import Files
 from starloom.sources.tables import LINES, SCHEMAS
+from starloom.sources.text import PLACE, Tally, read_numbered, scan_text
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ class Checked:
 
     def left_out(self) -> dict[str, int]:
         """How many rows have each problem."""
-        return dict(self.quarantine.groupBy("reason").count().collect())
+        return dict(self.rows.where(F.col("problem").isNotNull()).groupBy("problem").count().collect())
 
     def fail_if_malformed(self) -> None:
         row = self.quarantine.head()
@@ -50,6 +51,37 @@ class Checked:
             raise ValueError(f"Malformed line: {row.asDict()}")
 
 
+@dataclass(frozen=True)
+class CheckedText(Checked):
+    """Lines of text files, of which only the bad ones ever get a number.
+
+    ``good`` is a bare scan, without a shuffle, a join or a scratch copy. ``lines`` also has the
+    headers, which are marked in ``is_header``, because they count when lines are numbered.
+    """
+
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, located: DataFrame, layout: Layout) -> CheckedText:
+        lines = parse(located, layout).withColumn("is_header", _is_header(layout))
+        return cls(lines.where("NOT is_header").drop(*PLACE, "is_header"), lines)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self._tally.chosen.withColumnRenamed("problem", "reason")
+
+    @property
+    def files(self) -> DataFrame:
+        """``file_id, file, n_headers, n_good, n_bad`` for every file with a line."""
+        counts = (F.expr(f"sum(if(kind = '{kind}', n, 0)) AS n_{kind}") for kind in ("headers", "good", "bad"))
+        return self._tally.kinds.groupBy("file_id", "file").agg(*counts)
+
+    @cached_property
+    def _tally(self) -> Tally:
+        kind = F.expr("CASE WHEN is_header THEN 'headers' WHEN problem IS NULL THEN 'good' ELSE 'bad' END")
+        return Tally(self.lines, kind == "bad", ["line", "problem"], kind)
+
+
 def kind_of(spark: SparkSession, path: str) -> str:
     """Whether ``path``, a file, folder or glob, holds text, a table of lines or a typed table."""
     if not Files(spark, path).is_parquet(path):
@@ -64,30 +96,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if kind_of(spark, path) != TEXT:
         return spark.read.schema(LINES).parquet(path)
-    return number_lines(located_lines(spark.read.text(path, lineSep="\n")))
-
-
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text scan, with the file and the split that each comes from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-
-
-def number_lines(located: DataFrame, first_file_id: int = 1) -> DataFrame:
-    """Give :func:`located_lines` their place in their file, while large files stay split."""
-    lines = materialize(located.withColumn("serial", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file", "split").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-    splits = with_preceding(splits, ["split"], ["file"], sums={"lines_before": "n"})
-    files = with_index(splits.select("file").distinct(), "files_before", ["file"])
-    return lines.join(splits.join(files, "file"), ["file", "split"]).select(
-        (F.col("files_before") + first_file_id).alias("file_id"),
-        "file",
-        (F.col("lines_before") + F.col("serial") - F.col("first") + 1).alias("line_no"),
-        "line",
-    )
+    return read_numbered(spark, path)
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> Checked:
@@ -97,14 +106,12 @@ def check_lines(lines: DataFrame, layout: Layout) -> Checked:
 
 def load_ratings(spark: SparkSession, path: str) -> Checked:
     """``user_id, movie_id, rating`` for training, with headers dropped wherever they recur."""
-    kind = kind_of(spark, path)
-    if kind == TYPED_TABLE:
-        rows = _check_stars(spark.read.schema(SCHEMAS["ratings"]).parquet(path))
-    else:
-        lines = read_lines(spark, path)
-        header = without_bom(without_cr(F.col("line"))).eqNullSafe(layouts.RATINGS.header)
-        rows = parse(lines.where(~header), layouts.UNTIMED_RATINGS)
-    return Checked(rows)
+    kind, layout = kind_of(spark, path), layouts.UNTIMED_RATINGS
+    if kind == TEXT:
+        return CheckedText.of(scan_text(spark, path), layout)
+    if kind == LINE_TABLE:
+        return Checked(parse(read_lines(spark, path).where(~_is_header(layout)), layout))
+    return Checked(_check_stars(spark.read.schema(SCHEMAS["ratings"]).parquet(path)))
 
 
 def load_profiles(spark: SparkSession, path: str) -> Checked:
@@ -133,6 +140,12 @@ def identified(checked: Checked) -> DataFrame:
     return checked.rows.where(F.col("problem").isNull() | (F.col("problem") == OFF_SCALE))
 
 
+def _is_header(layout: Layout) -> Column:
+    """Whether ``line`` is the header, with or without a BOM and a trailing CR."""
+    spellings = [f"{bom}{layout.header}{cr}" for bom in ("", "\ufeff") for cr in ("", "\r")]
+    return F.coalesce(F.col("line").isin(spellings), F.lit(False))
+
+
 def _check_stars(table: DataFrame) -> DataFrame:
     has_ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
     problem = F.when(~has_ids, layouts.BAD_VALUE).when(on_scale(), None).otherwise(OFF_SCALE)

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.runtime import scratch_scope
-from starloom.sources.delivered import located_lines, number_lines
 from starloom.sources.files import PARQUET_SUFFIX, Files
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import LINES, SCHEMAS, table_path
+from starloom.sources.text import located_lines, number_lines, with_serials
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def numbered(batch: DataFrame, store: Store, update: Update) -> DataFrame:
     if "file_id" in batch.columns:
         return batch
     done = store.notes.get("n_files", 0)
-    lines = number_lines(batch, first_file_id=done + 1)
+    lines = number_lines(with_serials(batch), first_file_id=done + 1)
     update.notes["n_files"] = lines.agg(F.max("file_id")).first()[0] or done
     return lines
 
