@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 from starloom.jobs import Jobs, all_jobs
 from starloom.operators.als import Settings
+from starloom.operators.rings import RingRules
 from starloom.operators.search import grid_of
 from starloom.streaming.runner import Pace
 
 # Options of these names are JSON objects of the builder's keyword arguments.
-BUILDERS = {"settings": Settings, "grid": grid_of, "pace": Pace}
+BUILDERS = {"settings": Settings, "grid": grid_of, "pace": Pace, "rules": RingRules}
 SHOWN_ROWS = 50
 
 

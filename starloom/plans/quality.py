@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ratings import PAIR, has_time, on_scale, whole_division
 from starloom.operators import graph
 from starloom.operators.pairs import n_rows, weighted_pairs
+from starloom.operators.rings import find_rings
 from starloom.runtime import materialize
 from starloom.sources.gate import audit_input
 from starloom.sources.tables import read_rated, read_table, table_path
@@ -112,6 +113,7 @@ def suspicious_accounts(ratings: DataFrame) -> DataFrame:
     ``constant_stars`` the one value that it gives to everything
     ``burst``          most movies rated within one clock minute
     ``lockstep``       accounts with exactly the same movies and stars
+    ``ring``           accounts in its ring, which rate the same movies alike within an hour
     ``closed_circle``  accounts in its small group, whose movies nobody else rates
     ================== ====================================================================
     """
@@ -146,6 +148,7 @@ def suspicious_accounts(ratings: DataFrame) -> DataFrame:
         "constant_stars": active.where("lowest = highest").select("user_id", "lowest"),
         "burst": bursts.groupBy("user_id").agg(F.max("movies")),
         "lockstep": active.join(twins, "fingerprint").select("user_id", "count"),
+        "ring": find_rings(ratings).select("user_id", "ring_size"),
         "closed_circle": circles.select("id", "n_users"),
     }
     flags = (

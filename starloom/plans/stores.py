@@ -88,7 +88,7 @@ def latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None
 
 def merge_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert ``rating_lines`` into the store at ``output``; return the whole merged store."""
-    store = _rating_store(spark, data_dir, output)
+    store = rating_store(spark, data_dir, output)
     before = CURRENT_RATINGS.read(store)
     changes = upsert_rating_lines(store, read_table(spark, data_dir, "rating_lines"))
     kept = before.join(changes.select(*PAIR), PAIR, "left_anti")
@@ -97,7 +97,7 @@ def merge_rating_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def merge_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert ``profiles`` into the store at ``output``; return the change log."""
-    store = _rating_store(spark, data_dir, output)
+    store = rating_store(spark, data_dir, output)
     return upsert_profiles(store, read_table(spark, data_dir, "profiles"))
 
 
@@ -153,7 +153,7 @@ def export_tuning_sample(
     return numbered.select((F.col("index") + 2).alias("line_no"), *sample.columns)
 
 
-def _rating_store(spark: SparkSession, data_dir: str, output: str | None) -> Store:
+def rating_store(spark: SparkSession, data_dir: str, output: str | None) -> Store:
     """The store at ``output``, started from the current ratings of the export if it is new."""
     store = Store(spark, output_folder(spark, output, "rating-store"))
     if CURRENT_RATINGS.name not in store:

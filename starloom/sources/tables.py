@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.ratings import PAIR, on_scale
 
 LINES = "file_id bigint, line_no bigint, line string"
+RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 
 SCHEMAS = {
-    "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
+    "ratings": RATINGS,
+    "unscreened_ratings": RATINGS,
     "movies": "movie_id bigint, title string, genres string",
     "links": "movie_id bigint, imdb_id string, tmdb_id bigint",
     "tags": "user_id bigint, movie_id bigint, tag string, tagged_at bigint",

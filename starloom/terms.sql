@@ -78,4 +78,22 @@ last_movie_lines AS (
     SELECT movie_id, title, genres, count(*) OVER (PARTITION BY movie_id) AS n_lines
     FROM good_movie_lines
     QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_id DESC, line_no DESC) = 1
+),
+ring_members AS (
+    WITH RECURSIVE
+    waiting AS (
+        SELECT DISTINCT * FROM unscreened_ratings
+        WHERE rating BETWEEN 0.5 AND 5 AND rated_at BETWEEN 1 AND 4000000000
+    ),
+    linked AS MATERIALIZED (
+        SELECT a.user_id, b.user_id AS other FROM waiting a JOIN waiting b USING (movie_id, rating)
+        WHERE a.user_id <> b.user_id AND abs(a.rated_at - b.rated_at) <= 3600
+        GROUP BY ALL HAVING count(DISTINCT movie_id) >= 5
+    ),
+    reached AS (
+        SELECT user_id, user_id AS start FROM linked
+        UNION SELECT other, start FROM reached JOIN linked USING (user_id) WHERE start < other
+    )
+    SELECT user_id, min(start) AS ring_id, count(*) OVER (PARTITION BY min(start)) AS ring_size
+    FROM reached GROUP BY user_id
 )

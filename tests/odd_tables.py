@@ -32,6 +32,7 @@ def build():
                 2: ["7,9,3", "9,2,1", "", "userId,movieId,rating", '"9",2,1', "9,2,+1"],
             }
         ),
+        "unscreened_ratings": _unscreened(rng, ratings),
     }
 
 
@@ -55,6 +56,22 @@ def _ratings(rng, users, movies):
     return rows
 
 
+def _unscreened(rng, ratings):
+    """A chain of three accounts an hour apart, a pair, and accounts that just miss each rule."""
+
+    def sitting(user, time, movies=range(1, 6), stars=5.0):
+        return [(user, movie, stars, time and time + 7 * movie) for movie in movies]
+
+    start = START + 3000 * DAY
+    rows = sitting(2**62, start) + sitting(-3, start + 3600) + sitting(12, start + 7200) + sitting(13, start + 10801)
+    rows += sitting(14, start, [1, 2, 3, 4, 4, 4]) + sitting(15, start, stars=4.5) + sitting(12, start + 7200)
+    rows += sitting(70, 5, range(20, 27), 0.5) + sitting(71, 9, range(22, 29), 0.5) + [(70, 1, float("nan"), 5)]
+    for user in (80, 81):
+        rows += sitting(user, None) + sitting(user, 0) + sitting(user, start, stars=99.0) + [(user, 1, None, None)]
+    resent = rng.sample(ratings, 90)
+    return rows + [(*row[:3], row[3] and row[3] + place % 3 - 1) for place, row in enumerate(resent)]
+
+
 def _catalogue(rng, movies):
     titles = [None, "", "(1999)", "Lamp, The (1975)  ", 'Say "Hi" \\ (2001) (0005)', "Years (2001-2003)"]
     titles += ["Noël (2001)", "Noe\u0308l (2001)", "Wide (２００１)", "Newline (1988)\n", " Long " * 2000]
