@@ -46,8 +46,7 @@ def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def unpacked(cells: ArrowColumn, dtype: DTypeLike, rows: np.ndarray | None = None) -> np.ndarray:
     """The values in binary cells, or in some of them, end to end."""
-    chosen = cells if rows is None else (cells[row] for row in rows)
-    return np.frombuffer(b"".join(cell.as_buffer() for cell in chosen), dtype)
+    return np.frombuffer(b"".join(numbers(cells) if rows is None else (cells[row].as_buffer() for row in rows)), dtype)
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:

@@ -142,6 +142,12 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``frame`` in a :func:`sibling_session`, so that what is built on it runs with ``settings``."""
+    session = sibling_session(frame.sparkSession, settings)
+    return session.createDataFrame([], frame.schema).limit(0).union(frame)
+
+
 def fixed_plan_session(spark: SparkSession) -> SparkSession:
     """A sibling session without adaptive execution, for long chains of pinned shuffles.
 
