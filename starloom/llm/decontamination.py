@@ -1,51 +1,49 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Texts become templates, in which such words are typed placeholders. Windows of the templates are
-hash-joined, and the windows that put an item at the same place in a document are judged together:
-the item's slot values must have been replaced consistently. Only built-in Spark functions are used.
+Texts become templates, whose windows are hash-joined with those of the benchmark. The windows that
+put an item at the same place in a document are judged together: the item's slot values must have
+been replaced consistently. Only built-in Spark functions are used.
+
+What is looked for are *targets*: the distinct wordings of the items, and their distinct templates,
+as written and in lower case. Windows that many targets have, such as an instruction, are no
+evidence and are never joined, so a window of a document meets only a few targets. A target with
+less than a window of its own is found by its first window or by one token, and compared whole.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.templates import NAME, is_slot, is_telling, with_template
 from starloom.llm.texts import identity, unused_name, whole_text
 from starloom.runtime import broadcast_if_small, keeps_only_result, materialize
 
-TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
-# English words for numbers and for units, and words that open sentences without being names.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen""".split()
-UNIT_WORDS = """mm cm m km ft millimeter centimeter meter metre kilometer kilometre inch inches foot feet
-    yard mile mg g kg lb oz gram kilogram pound ounce ton ml l liter litre gallon cup pint second minute
-    hour day week month year mph kph dollar cent euro usd eur percent degree""".split()
-OPENERS = """After All An And As At Before But By Each Every Find For From How If In It Let On So That The
-    Then There These They This To We What When Where Which While Who Why With You""".split()
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
-MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_PROBES = 5_000_000
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When an item counts as leaked. Tokens are words and numbers; case and punctuation are ignored.
-
-    It does if ``verbatim_tokens`` of it, or all, recur unchanged in windows of ``window`` tokens, or
-    if its template covers ``min_coverage`` of it. Changed slots count only where they reach
-    ``min_consistency``, the share of their replacements that is one to one. Items shorter than a
-    window are matched whole, and those under ``min_tokens`` prove nothing and are not looked for.
+    """When an item counts as leaked. Case and punctuation are ignored.
+
+    An item's own tokens are those outside the windows of ``window`` tokens that occur more than
+    ``max_sharing`` times in the benchmark. It has leaked if ``verbatim_tokens`` of them, or the share
+    ``min_coverage``, recur unchanged. It also has if its template covers that share, including
+    ``min_evidence`` tokens that are neither slots nor function words. That counts only where the
+    share ``min_consistency`` of the replacements is consistent: equal values stay equal, and different
+    names stay different. An item with less than a window of its own, however short, must recur whole.
     """
 
     window: int = 8
     verbatim_tokens: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.85
-    min_tokens: int = 4
+    min_evidence: int = 4
+    max_sharing: int = 10
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -53,10 +51,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``benchmark`` has ``item_id, text``; null texts match nothing, and null ids are not listed.
     ``coverage`` is the largest share of a leaked item, and ``reparameterised`` says that some leak
-    was seen with changed slots. Clean documents have no items and coverage 0.
+    was seen with changed slots; then all items of that template are listed. Clean documents have no
+    items and coverage 0.
     """
-    leaks = broadcast_if_small(_leaks(docs, benchmark, rules))
-    joined = docs.select(identity().alias("document")).join(leaks, "document", "left")
+    joined = docs.select(identity().alias("document")).join(_leaks(docs, benchmark, rules), "document", "left")
     return joined.select(
         "document.doc_id",
         F.col("coverage").isNotNull().alias("contaminated"),
@@ -73,113 +71,161 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return docs.withColumn(key, identity()).join(leaks, key, "left_anti").drop(key)
 
 
-def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by two arrays of equal length: its lower-cased ``tokens`` and its ``template``.
-
-    A name is a capitalised word, and a unit is a sign such as ``%`` or a unit's name after a number.
-    """
-    tokens = F.array_join(F.regexp_extract_all("text", F.lit(TOKEN), 0), " ")
-    rows = rows.withColumn("text", F.concat(F.lit(" "), tokens, F.lit(" ")))
-    template = F.col("text")
-    for placeholder, pattern in (
-        (NUMBER, rf"\p{{N}}[^ ]*+|(?i:{_any_of(NUMBER_WORDS)})"),
-        (UNIT, rf"[%°\p{{Sc}}]|(?<={NUMBER} )(?i:{_any_of(UNIT_WORDS)}s?)"),
-        (NAME, rf"(?=\p{{Lu}}\p{{Ll}})(?!{_any_of(OPENERS)} )[^ ]++"),
-    ):
-        template = F.regexp_replace(template, f" (?:{pattern})(?= )", f" {placeholder}")
-    arrays = {"tokens": F.col("text"), "template": template}
-    return rows.withColumns({name: F.split(F.lower(F.trim(text)), " ") for name, text in arrays.items()}).drop("text")
-
-
 @keeps_only_result
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """``document, item_ids, coverage, reparameterised`` for the contaminated documents."""
-    items = _item_templates(benchmark, rules)
-    widths = sorted({rules.window, *(row.width for row in items.select("width").distinct().collect())})
-    index = materialize(
-        _windows(items, widths)
-        .where(F.size("values") == F.col("width"))
-        .selectExpr("item", "size", "key", "place AS item_place", "values AS item_values", "kinds")
-        .distinct()
+    index = _Index(benchmark, rules)
+    found = _occurrences(index.matches(docs)).join(index.targets, "target")
+    found = found.where(_suffices(F.col("occurrences"), rules)).join(index.variants, "target")
+    consistent = F.filter("occurrences", lambda one: F.col("verbatim") | _is_consistent(one["slots"], rules))
+    found = found.withColumn("occurrences", consistent).where(_suffices(F.col("occurrences"), rules))
+
+    verbatim, coverage = F.col("verbatim"), _n_covered(F.col("occurrences"), "own") / F.size("own")
+    changed = F.max(coverage) > F.max(F.when(verbatim, coverage).otherwise(0))
+    item_ids = F.when(changed, _union(F.col("item_ids"))).otherwise(_union(F.when(verbatim, F.col("item_ids"))))
+    families = found.groupBy("document", "family").agg(
+        item_ids.alias("item_ids"), F.max(coverage).alias("coverage"), changed.alias("changed")
     )
-    keys = broadcast_if_small(materialize(index.select("key").distinct()), MAX_BROADCAST_KEYS)
-    windows = _windows(with_template(docs.select(identity().alias("document"), whole_text())), widths)
-    hits = windows.select("document", "key", "place", "values").join(keys, "key", "left_semi")
-    items_found = _coverage(hits.join(broadcast_if_small(index), "key"), rules)
-    copied = F.col("n_verbatim") >= F.least(F.lit(rules.verbatim_tokens), "size")
-    coverage = F.col("n_covered") / F.col("size")
-    return (
-        items_found.where(copied | (coverage >= rules.min_coverage))
-        .groupBy("document")
-        .agg(
-            F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
-            F.max(coverage).alias("coverage"),
-            F.bool_or(F.col("n_covered") > F.col("n_verbatim")).alias("reparameterised"),
-        )
+    return families.groupBy("document").agg(
+        F.sort_array(_union(F.col("item_ids"))).alias("item_ids"),
+        F.max("coverage").alias("coverage"),
+        F.bool_or("changed").alias("reparameterised"),
     )
 
 
-def _item_templates(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item as written and in lower case, which is what a copy without capitals looks like."""
-    item = F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64(whole_text()).alias("text_hash"))
-    forms = benchmark.select(item.alias("item"), F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"))
-    sized = with_template(forms).withColumn("size", F.size("tokens"))
-    sized = sized.where((F.col("size") >= rules.min_tokens) & (F.get("tokens", 0) != ""))
-    return materialize(sized.withColumn("width", F.least("size", F.lit(rules.window))))
+class _Index:
+    """The benchmark as stored tables.
 
+    ``targets`` has each target's ``own`` and ``telling`` places. ``variants`` lists its items by the
+    ``pattern`` in which their slot values repeat. A *probe* says which stretch of a document to hash
+    where its ``key`` occurs, and a *piece* says where in which target such a hash belongs.
+    """
 
-def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """Add ``place, key, values, kinds`` for every window of each of the ascending ``widths``.
-
-    A window that is mostly slots would match any list of figures, so its key is made of its values.
+    def __init__(self, benchmark: DataFrame, rules: LeakRules) -> None:
+        self._window = window = rules.window
+        items = _items(benchmark)
+        forms = items.drop("item_id", "family").dropDuplicates(["target", "template"])
+        windows = _marked_windows(forms, rules)
+        places = F.when(F.col("common"), F.sequence("place", F.col("place") + window - 1))
+        common = windows.groupBy("target").agg(_union(places).alias("common"))
+        everything = F.sequence(F.lit(0), F.size("words") - 1)
+        own = F.array_except(everything, F.coalesce("common", F.array()))
+        forms = forms.join(common, "target", "left").withColumn("whole", F.size(own) < window)
+        forms = forms.withColumn("own", F.when(F.col("whole"), everything).otherwise(own))
+        forms = forms.withColumn("telling", F.filter("own", lambda place: is_telling(F.get("words", place))))
+        forms = materialize(forms.where(F.col("verbatim") | (F.size("telling") >= rules.min_evidence)))
+
+        partial = windows.where("NOT common").join(forms.where("NOT whole"), "target", "left_semi")
+        partial = partial.selectExpr("key", "0 AS offset", f"{window} AS span", "piece", "target", "place")
+        pieces = materialize(partial.union(_whole_pieces(forms.where("whole"), window)))
+        self._probes = materialize(pieces.select("key", "offset", "span").distinct())
+        self._pieces = materialize(pieces.selectExpr("piece", "target", "place AS item_place").distinct())
+        self.targets = forms.select("target", "verbatim", "own", "telling").dropDuplicates(["target"])
+        first_equal = F.zip_with(
+            "tokens", "words", lambda token, word: F.when(is_slot(word), F.array_position("tokens", token))
+        )
+        variants = items.groupBy("target", "family", first_equal.alias("pattern"))
+        self.variants = variants.agg(F.collect_set("item_id").alias("item_ids"))
+
+    def matches(self, docs: DataFrame) -> DataFrame:
+        """The stretches of documents that are pieces of targets, with their ``values`` and ``kinds``.
+
+        A document's tokens must not be shuffled once per place, so the probes are always broadcast.
+        If they are too many for that, the corpus is scanned once for each part of them.
+        """
+        n_probes, shortest = self._probes.agg(F.count("*"), F.min("span")).first()
+        texts = with_template(docs.select(identity().alias("document"), whole_text()))
+        places, place = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tokens") - 1))), F.col("place")
+        key = F.xxhash64(*(F.get("template", place + step) for step in range(self._window)))
+        if n_probes and shortest < self._window:
+            key = F.explode(F.array(key, F.xxhash64(F.get("tokens", place))))
+        n_parts, pieces = max(1, ceil(n_probes / MAX_BROADCAST_PROBES)), broadcast_if_small(self._pieces)
+
+        def scan(part: int) -> DataFrame:
+            probes = F.broadcast(self._probes.where(F.pmod("key", F.lit(n_parts)) == part))
+            hits = places.withColumn("key", key).join(probes, "key").where("place >= offset")
+            stretches = hits.selectExpr(
+                "document",
+                "place - offset AS start",
+                "slice(tokens, place - offset + 1, span) AS values",
+                "slice(template, place - offset + 1, span) AS kinds",
+            )
+            hashes = F.array(F.xxhash64(F.lit(True), "values"), F.xxhash64(F.lit(False), "kinds"))
+            return stretches.withColumn("piece", F.explode(hashes)).join(pieces, "piece")
+
+        return scan(0) if n_parts == 1 else reduce(DataFrame.union, (materialize(scan(n)) for n in range(n_parts)))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Four rows per item, whose ``words`` are its tokens or its template, as written or in lower case.
+
+    Items are of one ``family`` if they have the same template as written.
     """
-    n_tokens = F.least(F.size("tokens"), F.size("template"))
-    places = F.when(n_tokens >= widths[0], F.sequence(F.lit(0), n_tokens - widths[0]))
-    rows = rows.withColumn("place", F.explode(places))
-    place, span = F.col("place"), F.lit(widths[0])
-    if len(widths) > 1:
-        rows, span = rows.withColumn("span", F.explode(F.lit(widths))), F.col("span")
-        rows = rows.where(place + span <= n_tokens)
-
-    def key(width: int) -> Column:
-        template, tokens = ([F.get(name, place + i) for i in range(width)] for name in ("template", "tokens"))
-        n_slots = reduce(add, (_is_slot(token).cast("int") for token in template))
-        return F.when(n_slots * 3 > 2 * width, F.xxhash64(*tokens)).otherwise(F.xxhash64(*template))
-
-    keys = reduce(lambda rest, width: F.when(span == width, key(width)).otherwise(rest), widths[1:], key(widths[0]))
-    return rows.withColumns(
-        {"key": keys, "values": F.slice("tokens", place + 1, span), "kinds": F.slice("template", place + 1, span)}
+    texts = benchmark.select(F.col("item_id").cast("long"), whole_text()).withColumn("written", F.col("text"))
+    cases = F.posexplode(F.array("written", F.lower("written"))).alias("lowered", "text")
+    forms = with_template(with_template(texts).select("item_id", F.xxhash64("template").alias("family"), cases))
+    forms = forms.withColumn("verbatim", F.explode(F.lit([True, False]))).withColumns(
+        {"words": F.expr("if(verbatim, tokens, template)"), "form": F.expr("if(verbatim, -1, lowered)")}
     )
+    return materialize(forms.where("words[0] != ''").withColumn("target", F.xxhash64("form", "words")))
+
+
+def _marked_windows(forms: DataFrame, rules: LeakRules) -> DataFrame:
+    """``target, place, key, piece`` of every window, and whether it is ``common`` among targets of its form."""
+    last = F.size("words") - rules.window
+    windows = forms.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))).selectExpr(
+        "form",
+        "target",
+        "place",
+        f"xxhash64(slice(template, place + 1, {rules.window})) AS key",
+        f"xxhash64(verbatim, slice(words, place + 1, {rules.window})) AS piece",
+    )
+    windows = materialize(windows)
+    common = (F.count_distinct("target", "place") > rules.max_sharing).alias("common")
+    return windows.join(materialize(windows.groupBy("form", "piece").agg(common)), ["form", "piece"])
 
 
-def _coverage(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """``document, item, size, n_verbatim, n_covered``: the item's tokens found as they are, and in all."""
-    covered = F.sequence("item_place", F.col("item_place") + F.size("values") - 1)
-    slots = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda slot: _is_slot(slot["kinds"]))
-    shift = F.col("place") - F.col("item_place")
-    occurrences = matches.groupBy("document", "item", "size", shift).agg(
-        _union(covered).alias("covered"),
-        _union(F.when(F.col("values") == F.col("item_values"), covered)).alias("verbatim"),
-        _union(slots).alias("slots"),
-    )
-    n_old, n_new = (F.size(F.array_distinct(F.col("slots")[side])) for side in ("item_values", "values"))
-    consistent = F.least(n_old, n_new) >= rules.min_consistency * F.size("slots")
-    return occurrences.groupBy("document", "item", "size").agg(
-        F.size(_union(F.col("verbatim"))).alias("n_verbatim"),
-        F.size(_union(F.when(consistent, F.col("covered")).otherwise(F.col("verbatim")))).alias("n_covered"),
-    )
+def _whole_pieces(forms: DataFrame, window: int) -> DataFrame:
+    """``key, offset, span, piece, target, place``. A target shorter than a window is found by its longest word."""
+    short = F.size("words") < window
+    lengths = F.transform("words", lambda word: F.when(is_slot(word), 0).otherwise(F.length(word)))
+    offset = F.when(short, F.array_position(lengths, F.array_max(lengths)) - 1).otherwise(0).cast("int")
+    key = F.when(short, F.xxhash64(F.get("tokens", offset))).otherwise(F.xxhash64(F.slice("template", 1, window)))
+    return forms.select(key, offset, F.size("words"), F.xxhash64("verbatim", "words"), "target", F.lit(0))
 
 
-def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _occurrences(matches: DataFrame) -> DataFrame:
+    """Per document and target, the ``covered`` places and the ``slots`` of each alignment of the two."""
+    matches = matches.withColumn("places", F.sequence("item_place", F.col("item_place") + F.size("values") - 1))
+    slots = F.filter(F.arrays_zip("places", "kinds", "values"), lambda slot: is_slot(slot["kinds"]))
+    aligned = matches.groupBy("document", "target", F.col("start") - F.col("item_place"))
+    aligned = aligned.agg(_union(F.col("places")).alias("covered"), _union(slots).alias("slots"))
+    return aligned.groupBy("document", "target").agg(F.collect_set(F.struct("covered", "slots")).alias("occurrences"))
+
+
+def _suffices(occurrences: Column, rules: LeakRules) -> Column:
+    n_own = _n_covered(occurrences, "own")
+    covers = n_own / F.size("own") >= rules.min_coverage
+    is_evident = _n_covered(occurrences, "telling") >= rules.min_evidence
+    return F.when(F.col("verbatim"), covers | (n_own >= rules.verbatim_tokens)).otherwise(covers & is_evident)
+
 
+def _n_covered(occurrences: Column, places: str) -> Column:
+    return F.size(F.array_intersect(F.flatten(occurrences["covered"]), F.col(places)))
 
-def _is_slot(token: Column) -> Column:
-    return token.startswith("<")
 
+def _is_consistent(slots: Column, rules: LeakRules) -> Column:
+    """Whether the distinct replacements are hardly more than the distinct old values, and than the new ones."""
 
-def _any_of(words: list[str]) -> str:
-    """An alternation by first letters, which a regex engine rejects sooner than a flat one."""
-    initials = sorted({word[0] for word in words})
-    tails = ("|".join(word[1:] for word in words if word[0] == initial) for initial in initials)
-    return "(?:" + "|".join(f"{initial}(?:{tail})" for initial, tail in zip(initials, tails, strict=True)) + ")"
+    def replacement(slot: Column) -> Column:
+        old = F.get("pattern", slot["places"])
+        new = F.struct(slot["values"], F.when(slot["kinds"] != NAME, old))
+        return F.struct(old.alias("old"), new.alias("new"))
+
+    replacements = F.array_distinct(F.transform(slots, replacement))
+    n_old, n_new = (F.size(F.array_distinct(replacements[side])) for side in ("old", "new"))
+    return F.least(n_old, n_new) >= rules.min_consistency * F.size(replacements)
+
+
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -1,4 +1,9 @@
-from starloom.llm.decontamination import drop_contaminated, find_leaks
+import random
+import re
+from collections import Counter
+
+from starloom.llm import decontamination
+from starloom.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from starloom.llm.queries import benchmark_leaks, read
 from tests.llm.support import CLASHING, documents, in_order, odd_rows, prose
 
@@ -34,17 +39,102 @@ def test_copies_and_consistent_variants_are_caught(spark):
         5: (" ".join(ITEM.split()[3:18]), [1], False),
         6: (" ".join(ITEM.split()[:9]), None, False),
         7: (f"which planet lies closest inward? {ITEM.lower()}", [1, 2], False),
-        8: ("too short " + " ".join(map(str, range(20, 60))), None, False),
+        8: ("too long " + " ".join(map(str, range(20, 60))), None, False),
         9: (" ".join(map(str, range(40))), [5], False),
         10: (prose("unnamed item", 20), [], False),
         11: (f"{prose(0, 50_000)} {variant}", [1], True),
+        12: ("Too short!", [3], False),
     }
     rows = [(i, f"{prose(i, 30)} {text} {prose(-i, 30)}") for i, (text, _, _) in cases.items()]
     found = find_leaks(documents(spark, rows), benchmark(spark)).collect()
     assert {row.doc_id: (row.contaminated, row.item_ids, row.reparameterised) for row in found} == {
         i: (items is not None, items or [], changed) for i, (_, items, changed) in cases.items()
     }
-    assert {row.doc_id for row in found if row.coverage == 1} == {1, 2, 3, 7, 9, 10, 11}
+    assert {row.doc_id for row in found if row.coverage == 1} == {1, 2, 3, 7, 9, 10, 11, 12}
+
+
+def test_short_unspaced_and_arithmetic_items_are_found_and_shared_text_proves_nothing(spark):
+    instruction = "Read the following question carefully and then choose the single best answer from the options below."
+    chinese = "小明有{}个苹果，他给了小红{}个，请问小明还剩下几个苹果？"
+    sums = "What is {} + {} * {} - {} / {} + {}?"
+    shopping = "Ben buys {} red apples and {} ripe pears at the weekly market, so how much fruit does he carry home?"
+    items = [(1, chinese.format(5, 2)), (2, "Define photosynthesis briefly"), (3, sums.format(12, 35, 4, 18, 3, 7))]
+    items += [(4, "Paris is in France"), (5, f"{instruction} Why?")]
+    items += [(100 + i, f"{instruction} {prose(f'question {i}', 9)}") for i in range(300)]
+    items += [(500 + i, shopping.format(i, 1000 + i)) for i in range(40)]
+    cases = {
+        f"今天的作业是{chinese.format(5, 2)}谢谢": ([1], False),
+        chinese.format(40, 13): ([1], True),
+        "define Photosynthesis, briefly": ([2], False),
+        "Define respiration briefly": ([], False),
+        sums.format(5, 5, 91, 60, 2, 11): ([3], True),
+        "What is 12 * 35 + 4 / 18 - 3 * 7?": ([], False),
+        "Paris is in France": ([4], False),
+        "Bob is in Leeds": ([], False),
+        instruction: ([], False),
+        f"{instruction} Why?": ([5], False),
+        f"{instruction} {prose('question 7', 9)}": ([107], False),
+        prose("question 8", 9): ([108], False),
+        shopping.format(17, 1017): ([517], False),
+        shopping.format(77, 88): (list(range(500, 540)), True),
+    }
+    docs = documents(spark, [(i, f"{prose(i, 9)} {text} {prose(-i, 9)}") for i, text in enumerate(cases)])
+    found = sorted(find_leaks(docs, benchmark(spark, items)).collect())
+    assert {text: (row.item_ids, row.reparameterised) for text, row in zip(cases, found, strict=True)} == cases
+    index = decontamination._Index(benchmark(spark, items), LeakRules())
+    assert index.matches(documents(spark, [(1, instruction)])).isEmpty()
+
+
+def plain_coverage(item, text, rules):
+    """The share of a leaked item, or 0, by trying each of its forms at every place of the text."""
+
+    def template(words):
+        return ["#number" if word.isdigit() else "#name" if word.istitle() else word for word in words]
+
+    old, new, best = item.lower().split(), text.lower().split(), 0
+    window = min(rules.window, len(old))
+    forms = [(old, new), *((template(words), template(text.split())) for words in (item.split(), old))]
+    for wanted, offered in forms:
+        covered = set()
+        for shift in range(-len(old), len(new)):
+            starts = range(max(0, -shift), len(old) - window + 1)
+            equal = (i for i in starts if wanted[i : i + window] == offered[i + shift : i + shift + window])
+            places = {i + step for i in equal for step in range(window)}
+            slots = {(old[i], new[i + shift], wanted[i]) for i in places if wanted[i].startswith("#")}
+            n_old, n_new = len({slot[0] for slot in slots}), len({slot[slot[2] == "#name" :] for slot in slots})
+            if min(n_old, n_new) >= rules.min_consistency * len(slots):
+                covered |= places
+        covers = len(covered) / len(old) >= rules.min_coverage
+        evident = sum(not wanted[i].startswith("#") for i in covered) >= rules.min_evidence
+        if covers or len(covered) >= rules.verbatim_tokens if wanted is old else covers and evident:
+            best = max(best, len(covered) / len(old))
+    return best
+
+
+def test_templates_and_slots_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_PROBES", 120)
+    rng, rules, names = random.Random(0), LeakRules(window=5, verbatim_tokens=8), ["Ada", "Ben", "Cem"]
+
+    def word(kind):
+        if kind == "word":
+            return "".join(rng.choices("bcdfghjk", k=6))
+        return rng.choice(names) if kind == "name" else str(rng.randint(1, 4))
+
+    def copy_of(item):
+        renamed = dict(zip([*names, *"1234"], [*rng.sample(names, 3), *rng.choices("56789", k=4)], strict=True))
+        words = item.split() if rng.random() < 0.3 else [renamed.get(old, old) for old in item.split()]
+        for place in rng.sample(range(len(words)), rng.randint(0, 2)):
+            words[place] = word("name" if words[place] in names else "number" if words[place].isdigit() else "word")
+        return " ".join([word("word"), *words[rng.choice([0, 0, 3]) :], word("name")])
+
+    items = [" ".join(map(word, rng.choices(["word", "name", "number"], [3, 1, 1], k=size))) for size in range(2, 22)]
+    texts = [copy_of(rng.choice(items)) for _ in range(300)]
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))), rules)
+    assert not re.search("Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
+    for row in (rows := found.collect()):
+        coverages = [plain_coverage(item, texts[row.doc_id], rules) for item in items]
+        assert (row.item_ids, row.coverage) == ([i for i, share in enumerate(coverages) if share], max(coverages))
+    assert min(Counter((row.contaminated, row.reparameterised) for row in rows).values()) > 40
 
 
 def test_the_filter_leaves_odd_rows_alone(spark):
