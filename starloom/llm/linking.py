@@ -18,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import connect, merge_stars, relabel
@@ -85,8 +85,8 @@ def _unsettled(large: DataFrame, tile_size: int) -> DataFrame:
     the bucket where it finds the other.
     """
     cells = large.groupBy("bucket", "label").agg(F.count_if("probes").alias("n"), F.count_if("indexed").alias("m"))
-    cells = cells.withColumn("weight", F.sum("m").over(Window.partitionBy("label")))
-    buckets = cells.groupBy("bucket").agg(
+    weights = materialize(large.groupBy("label").agg(F.count_if("indexed").alias("weight")))
+    buckets = cells.join(weights, "label").groupBy("bucket").agg(
         F.max(F.struct("weight", "label", "n")).alias("main"), F.sum("n").alias("n"), F.sum("m").alias("m")
     )
     return buckets.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from math import ceil, log
 
 import numpy as np
@@ -11,11 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import arrays
 from starloom.llm.linking import PairTest
-from starloom.llm.texts import GOLDEN, Words, distinct, gram_hashes, mix, runs_of, slices, utf8
+from starloom.llm.texts import GOLDEN, Words, distinct, gram_hashes, hash_order, mix, numbered, runs_of, slices, utf8
+from starloom.runtime import shuffle_partitions
 
 BITMAP_BITS = 512
 ROUNDING = 1e-9
+MEMBERS_PER_RANGE, BATCHES_PER_SENDER = 1_000_000, 8
+MEMBER = np.dtype([("bucket", "i8"), ("node", "i8")])
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,50 @@ class Banding:
         return keys.view(np.int64)
 
 
+def shared_buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
+    """``bucket, node`` of the buckets in which different nodes meet, from a stored table of ``node, keys``.
+
+    Nearly all buckets have one member, so members travel packed, to tasks that each hold a range of
+    keys, and only those that meet become rows. A sender that sees a bucket shared already sends its
+    range one member only, so even a huge bucket puts no more than one per sender into a task.
+    """
+    n_ranges = max(shuffle_partitions(sketches.sparkSession), sketches.count() * banding.n_bands // MEMBERS_PER_RANGE)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while group := list(islice(batches, BATCHES_PER_SENDER)):
+            table = pa.Table.from_batches(group)
+            members = _distinct_members(arrays.flat(table["keys"]), table["node"].to_numpy().repeat(banding.n_bands))
+            firsts, sizes = arrays.runs(members["bucket"])
+            ranges = ((members["bucket"][firsts].view(np.uint64) >> 32) * n_ranges >> 32).astype(np.int32)
+            starts, _ = arrays.runs(ranges)
+            yield pa.record_batch({"range": ranges[starts], "members": arrays.packed(members[firsts], starts)})
+            if len(shared := members[np.repeat(sizes > 1, sizes)]):
+                anywhere = np.int32([np.bitwise_xor.reduce(members["bucket"][firsts]) % n_ranges])
+                yield pa.record_batch({"range": anywhere, "members": arrays.packed(shared, starts[:1])})
+
+    def meet(parcels: pa.Table) -> pa.Table:
+        members = arrays.unpacked(parcels["members"], MEMBER)
+        members = _distinct_members(members["bucket"], members["node"])
+        _, sizes = arrays.runs(members["bucket"])
+        return pa.table({name: members[name][np.repeat(sizes > 1, sizes)] for name in MEMBER.names})
+
+    parcels = sketches.select("node", "keys").mapInArrow(send, "range int, members binary")
+    ranges = parcels.repartitionById(n_ranges, "range").groupBy("range")
+    return ranges.applyInArrow(meet, "bucket long, node long").distinct()
+
+
+def _distinct_members(buckets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The distinct pairs, as ``MEMBER`` records in the unsigned order of their buckets."""
+    order = hash_order(buckets.view(np.uint64))
+    members = np.column_stack([buckets[order], nodes[order]]).view(MEMBER).ravel()
+    _, sizes = arrays.runs(members["bucket"])
+    kept = np.repeat(sizes == 1, sizes)
+    crowded = np.flatnonzero(~kept)
+    pairs = mix(members["bucket"][crowded].view(np.uint64)) + members["node"][crowded].view(np.uint64)
+    kept[crowded[numbered(pairs)[1]]] = True
+    return members[kept]
+
+
 def jaccard_test(rows: pa.Table, shingle_words: int, similarity: float) -> PairTest:
     """An exact test on the shingle sets of ``rows["text"]``.
 

@@ -1,7 +1,8 @@
 """Removing long paragraphs and passages that an earlier document already has.
 
 Paragraphs, which are lines, are matched by MinHash bands, verified by exact Jaccard similarity and
-clustered into components. The earliest document of a component keeps its paragraphs.
+clustered into components, whatever their length. The earliest document of a component keeps its
+paragraphs, and the others lose their long ones.
 
 That alone misses a passage pasted into the middle of different paragraphs, or across short ones.
 So every window of ``min_words`` words also has an anchor, its least half-length hash (winnowing).
@@ -19,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.llm.linking import Comparison, collisions, link_collisions
-from starloom.llm.minhash import Banding, jaccard_test, too_original
+from starloom.llm.minhash import Banding, jaccard_test, shared_buckets, too_original
 from starloom.llm.texts import (
     Words,
     distinct,
@@ -40,16 +42,17 @@ from starloom.llm.texts import (
 from starloom.runtime import keeps_only_result, materialize
 
 TILE_SIZE = 512
+SKETCHES = "rank long, node long, long boolean, keys array<long>"
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-CUT = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("spans", pa.list_(SPAN))])
-CUT_DDL = "text string, n_words long, spans array<struct<start: int, end: int>>"
+CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "paragraph_words": pa.int64(), "spans": pa.list_(SPAN)})
+CUT_DDL = "text string, n_words long, paragraph_words long, spans array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """What counts as a repeat. Words lie between ASCII white space, and the case of A-Z is ignored.
 
-    Paragraphs and passages under ``min_words`` are left alone. Paragraphs are alike from a Jaccard
+    Paragraphs and passages under ``min_words`` are never cut. Paragraphs are alike from a Jaccard
     ``similarity`` of their shingles; the bands find a pair right at that limit with probability
     ``recall``, and closer pairs more surely.
     """
@@ -64,14 +67,20 @@ class RepeatRules:
         if not 1 <= self.shingle_words <= self.min_words:
             raise ValueError("A shingle must have between 1 and min_words words")
 
+    @property
+    def banding(self) -> Banding:
+        return Banding.tuned(self.similarity, self.recall, self.max_hashes)
 
-def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
-    """``doc_id, shares_text, removed_words, removed_spans, text`` per document.
 
-    ``shares_text`` is true for every holder of a repeat, also the one that keeps it. The spans are
-    byte ranges of the original text, and ``text`` is what remains. Earlier means a smaller id, and
-    documents without one come last. Repeats within a document stay, and so do those between rows
-    with the same id.
+def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
+    """``doc_id, shares_text, removed_words, removed_spans, text`` per document, and three counts.
+
+    ``shares_text`` is true for every holder of a long repeat, also the one that keeps it. The spans
+    are byte ranges of the original text, and ``text`` is what remains. Of the removed words,
+    ``paragraph_words`` went with paragraphs, and ``window_words`` only by exact windows.
+    ``known_paragraphs`` counts those of a shingle or more whose component an earlier document has.
+    Earlier means a smaller id, and documents without one come last. Repeats within a document stay,
+    and so do those between rows with the same id.
     """
     marked = _with_cuts(docs.select(doc_id(), whole_text()), rules, "cut")
     return marked.select(
@@ -80,18 +89,21 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFra
         F.col("cut.n_words").alias("removed_words"),
         F.col("cut.spans").alias("removed_spans"),
         F.coalesce("cut.text", "text").alias("text"),
+        F.col("cut.paragraph_words"),
+        F.expr("cut.n_words - cut.paragraph_words AS window_words"),
+        F.col("cut.known_paragraphs"),
     )
 
 
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """``docs`` with the repeats of ``find_repeats`` cut out, and without those that were nothing else.
 
-    A column ``n_chars`` follows the new text. Other texts, null ones too, are returned as they are.
+    An integer column ``n_chars`` follows the new text. Other texts, null ones too, are returned as they are.
     """
     cut = unused_name(docs, "cut")
     remainder = F.col(cut)["text"]
     changes = {"text": F.coalesce(remainder, "text")}
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, IntegralType):
         changes["n_chars"] = F.coalesce(F.length(remainder).cast(docs.schema["n_chars"].dataType), "n_chars")
     return _with_cuts(docs, rules, cut).where(~remainder.eqNullSafe("")).withColumns(changes).drop(cut)
 
@@ -102,7 +114,7 @@ def _rank() -> Column:
 
 
 def _with_cuts(docs: DataFrame, rules: RepeatRules, name: str) -> DataFrame:
-    """Add a struct of ``shares_text, text, n_words, spans``, whose text is null if nothing is cut."""
+    """Add a struct of ``CUT`` with ``shares_text, known_paragraphs``, whose text is null if nothing is cut."""
     rank, verdict = unused_name(docs, f"{name}_rank"), unused_name(docs, f"{name}_verdict")
     verdicts = _verdicts(docs.select(_rank().alias("rank"), whole_text()), rules)
     verdicts = verdicts.select(F.col("rank").alias(rank), F.struct("*").alias(verdict))
@@ -114,24 +126,22 @@ def _with_cuts(docs: DataFrame, rules: RepeatRules, name: str) -> DataFrame:
         return pa.array([made for part in parts for made in _cut(part, rules)], CUT)
 
     facts = F.col(verdict)
-    made = cut(F.when(facts.isNotNull(), whole_text()), facts["anchors"], facts["own"], facts["paragraphs"])
+    suspect = (F.size(facts["anchors"]) > 0) | (F.size(facts["paragraphs"]) > 0)
+    made = cut(F.when(suspect, whole_text()), facts["anchors"], facts["own"], facts["paragraphs"])
     joined = docs.withColumn(rank, _rank()).join(verdicts, rank, "left").withColumn(name, made)
     shares_text = F.coalesce(facts["keeps_repeat"], F.lit(False)) | (F.col(name)["n_words"] > 0)
-    return joined.withColumn(name, F.col(name).withField("shares_text", shares_text)).drop(rank, verdict)
+    marked = F.col(name).withField("shares_text", shares_text).withField("known_paragraphs", F.zeroifnull(facts["n"]))
+    return joined.withColumn(name, marked).drop(rank, verdict)
 
 
 @keeps_only_result
 def _verdicts(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     """Per document with a match: its shared ``anchors``, its ``own`` windows and the ``paragraphs`` to cut."""
-    sketches = materialize(texts.mapInArrow(partial(_sketches, rules=rules), "rank long, node long, keys array<long>"))
+    sketches = materialize(texts.mapInArrow(partial(_sketches, rules=rules), SKETCHES))
     paragraphs = sketches.where("node IS NOT NULL")
-    nodes = materialize(
-        paragraphs.groupBy("node").agg(
-            F.min("rank").alias("first"), F.max("rank").alias("last"), F.any_value("keys").alias("keys")
-        )
-    )
-    colliding = collisions(nodes.selectExpr("explode(keys) AS bucket", "node", "true AS probes", "true AS indexed"))
-    nodes = nodes.drop("keys")
+    members = materialize(shared_buckets(paragraphs, rules.banding))
+    colliding = collisions(members.withColumns({"probes": F.lit(True), "indexed": F.lit(True)}))
+    nodes = materialize(_holders(paragraphs, "node", "long"))
 
     anchors = sketches.where("node IS NULL").select("rank", F.explode("keys").alias("anchor"))
     shared = materialize(_holders(anchors, "anchor").where("first < last").select("anchor"))
@@ -147,12 +157,12 @@ def _verdicts(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     return (
         leads.join(own, "rank", "left")
         .join(cuts, "rank", "full")
-        .selectExpr("rank", "anchors", "own", "paragraphs", "greatest(keeps_window, keeps_paragraph) AS keeps_repeat")
+        .selectExpr("rank", "anchors", "own", "paragraphs", "n", "greatest(keeps_window, keeps_paragraph) keeps_repeat")
     )
 
 
-def _holders(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+def _holders(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
 
 
 def _paragraph_leaders(suspects: DataFrame, colliding: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -166,30 +176,33 @@ def _paragraph_leaders(suspects: DataFrame, colliding: DataFrame, rules: RepeatR
 
 
 def _paragraph_cuts(paragraphs: DataFrame, nodes: DataFrame, leaders: DataFrame) -> DataFrame:
-    """``rank, paragraphs, keeps_paragraph`` for the holders of components that span documents."""
+    """``rank, paragraphs, n, keeps_paragraph`` for the holders of components that span documents."""
     repeated = nodes.join(leaders, "node", "left").where("leader IS NOT NULL OR first < last")
-    repeated = materialize(repeated.select("node", "first", "last", F.coalesce("leader", "node").alias("label")))
-    components = repeated.groupBy("label").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
-    keepers = repeated.join(materialize(components.where("keeper < last").drop("last")), "label")
-    kept = F.col("rank") == F.col("keeper")
+    repeated = materialize(repeated.withColumn("label", F.coalesce("leader", "node")))
+    components = repeated.groupBy("label").agg(F.min("first").alias("keeper"), F.expr("max(if(long, last, NULL)) cut"))
+    keepers = repeated.join(materialize(components), "label").select("node", "keeper", F.expr("keeper < cut AS cuts"))
     return (
-        paragraphs.join(keepers.select("node", "keeper"), "node")
+        paragraphs.join(keepers, "node")
         .groupBy("rank")
-        .agg(F.collect_set(F.when(~kept, F.col("node"))).alias("paragraphs"), F.bool_or(kept).alias("keeps_paragraph"))
+        .agg(
+            F.expr("collect_set(node) FILTER (WHERE long AND rank != keeper) AS paragraphs"),
+            F.expr("count_if(rank != keeper) AS n"),
+            F.expr("bool_or(cuts AND rank = keeper) AS keeps_paragraph"),
+        )
     )
 
 
 class _Reading:
-    """The long paragraphs and the windows of some texts. Places count words across all the texts."""
+    """The paragraphs that have a shingle, and the windows, of some texts. Places count words across all the texts."""
 
     def __init__(self, part: pa.RecordBatch, rules: RepeatRules) -> None:
         self.texts, self.rules = utf8(part["text"]), rules
         self.words = Words.of(self.texts)
         self.hashes = self.words.hashes()
         breaks = np.append(0, np.searchsorted(self.words.starts, np.flatnonzero(self.words.data == ord("\n"))))
-        long = np.diff(breaks) >= rules.min_words
-        self.firsts, self.stops = breaks[:-1][long], breaks[1:][long]
-        spans = zip(self.firsts, self.stops, strict=True)
+        has_shingle = np.diff(breaks) >= rules.shingle_words
+        self.firsts, self.stops = breaks[:-1][has_shingle], breaks[1:][has_shingle]
+        spans = zip(self.firsts.tolist(), self.stops.tolist(), strict=True)
         self.nodes = hash_all(self.hashes[first:stop] for first, stop in spans).view(np.int64)
         self.paragraph_bounds = np.searchsorted(self.firsts, self.words.bounds)
 
@@ -214,8 +227,7 @@ class _Reading:
         sizes = self.stops - self.firsts - rules.shingle_words + 1
         starts = offsets_of(sizes)
         places = np.arange(starts[-1]) + np.repeat(self.firsts - starts[:-1], sizes)
-        banding = Banding.tuned(rules.similarity, rules.recall, rules.max_hashes)
-        return banding.keys(gram_hashes(self.hashes, rules.shingle_words)[places], starts[:-1])
+        return rules.banding.keys(gram_hashes(self.hashes, rules.shingle_words)[places], starts[:-1])
 
     def _per_text(self, values: np.ndarray) -> list[np.ndarray]:
         bounds, values = self.words.bounds, values.view(np.int64)
@@ -224,16 +236,18 @@ class _Reading:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
-    """A row of band keys per long paragraph, and a row of anchors, without a node, per text."""
+    """A row of band keys per paragraph, and a row of anchors, without a node, per text."""
     for part in slices(batches):
         reading, ranks = _Reading(part, rules), part["rank"].to_numpy()
         bands = reading.band_keys()
         keys = list_array(bands.ravel(), np.arange(len(bands) + 1) * bands.shape[1])
         holders = np.repeat(ranks, np.diff(reading.paragraph_bounds))
-        yield pa.record_batch({"rank": holders, "node": reading.nodes, "keys": keys})
+        long = reading.stops - reading.firsts >= rules.min_words
+        yield pa.record_batch({"rank": holders, "node": reading.nodes, "long": long, "keys": keys})
         anchors = [distinct(text) for text in reading.anchors()]
         keys = list_array(np.concatenate(anchors), offsets_of([len(text) for text in anchors]))
-        yield pa.record_batch({"rank": ranks, "node": pa.nulls(len(ranks), pa.int64()), "keys": keys})
+        no_node = pa.nulls(len(ranks), pa.int64())
+        yield pa.record_batch({"rank": ranks, "node": no_node, "long": np.ones(len(ranks), bool), "keys": keys})
 
 
 def _paragraph_texts(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
@@ -253,13 +267,13 @@ def _shared_windows(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> It
         yield pa.record_batch({"rank": ranks, "window": np.concatenate(windows)})
 
 
-def _cut(part: pa.RecordBatch, rules: RepeatRules) -> Iterator[tuple[str | None, int, list[tuple[int, int]]]]:
-    """Per text what remains, or None if all does, and the number of words and the spans that go."""
+def _cut(part: pa.RecordBatch, rules: RepeatRules) -> Iterator[tuple[str | None, int, int, list[tuple[int, int]]]]:
+    """Per text what remains, or None if all does, how many words go in all and with paragraphs, and their spans."""
     reading = _Reading(part, rules)
     words = reading.words
     for i, (places, hashes) in enumerate(reading.shared_windows(part["anchors"])):
         if not reading.texts[i]:
-            yield None, 0, []
+            yield None, 0, 0, []
             continue
         first, n_words = words.bounds[i], words.bounds[i + 1] - words.bounds[i]
         copied = places[~_among(hashes, part["own"][i])]
@@ -270,7 +284,8 @@ def _cut(part: pa.RecordBatch, rules: RepeatRules) -> Iterator[tuple[str | None,
         edges = first + np.flatnonzero(np.diff(gone, prepend=False))
         starts, ends = words.starts[edges[0::2]], words.ends[edges[1::2] - 1]
         spans = list(zip((starts - words.text_starts[i]).tolist(), (ends - words.text_starts[i]).tolist(), strict=True))
-        yield _without(reading.texts[i], spans) if spans else None, int(gone.sum()), spans
+        paragraph_words = int((closes - opens)[len(copied) :].sum())
+        yield _without(reading.texts[i], spans) if spans else None, int(gone.sum()), paragraph_words, spans
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> str:

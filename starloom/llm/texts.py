@@ -73,6 +73,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes. A plain sort with the places in the low bits beats ``np.argsort``."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    return order[np.argsort(ordered, kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, the place at which each first occurs, and the number of the one at each place."""
+    order = hash_order(hashes)
+    ordered = hashes[order]
+    is_first = np.append(True, ordered[1:] != ordered[:-1])[: len(hashes)]
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], order[is_first], numbers
+
+
 def hash_all(values: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64)
 

@@ -9,12 +9,12 @@ from tests.llm.support import CLASHING, components, documents, edited, in_order,
 
 
 def plain_remainders(rows):
-    """The words left in each text, by comparing all windows and all pairs of long paragraphs."""
+    """The words left in each text, by comparing all windows and all pairs of paragraphs."""
     lines = {i: [tuple(line.split()) for line in text.encode().lower().split(b"\n")] for i, text in sorted(rows)}
     holders = {}
     for i, paragraphs in lines.items():
         for paragraph in paragraphs:
-            if len(paragraph) >= 50:
+            if len(paragraph) >= 5:
                 holders.setdefault(paragraph, i)
     paragraphs = list(holders)
     sets = [{hash(p[k : k + 5]) for k in range(len(p) - 4)} for p in paragraphs]
@@ -27,7 +27,7 @@ def plain_remainders(rows):
     first_seen, remainders = {}, {}
     for i, paragraphs in lines.items():
         words = [word for paragraph in paragraphs for word in paragraph]
-        gone = [keepers.get(paragraph, i) != i for paragraph in paragraphs for _ in paragraph]
+        gone = [len(paragraph) >= 50 and keepers[paragraph] != i for paragraph in paragraphs for _ in paragraph]
         for k in range(len(words) - 49):
             if first_seen.setdefault(tuple(words[k : k + 50]), i) != i:
                 gone[k : k + 50] = [True] * 50
@@ -47,7 +47,7 @@ def test_what_goes_and_what_stays(spark):
         (1, f"{passage}\n{paragraph}\n{short}"),
         (2, f"before {passage.replace(' ', chr(10), 9)} after"),
         (3, f"head\n{reworded}\ntail"),
-        (4, f"unique {short} end"),
+        (4, f"{prose(4, 20)} {short} end"),
         (5, f"{prose(5, 80)}\n{prose(5, 80)}"),
         (6, f"é {passage} {prose(6, 40)}"),
         (None, f"{passage} {prose('unnamed', 40)}"),
@@ -57,6 +57,20 @@ def test_what_goes_and_what_stays(spark):
     assert {i: row.text for i, row in found.items()} == dict(rows) | changed
     assert {i for i, row in found.items() if row.shares_text} == {1, 2, 3, 6, None}
     assert (found[6].removed_words, found[6].removed_spans) == (50, [(3, 3 + len(passage.encode()))])
+    assert [(found[i].paragraph_words, found[i].window_words) for i in (2, 3)] == [(0, 50), (200, 0)]
+
+
+def test_short_paragraphs_are_clustered_too_but_never_cut(spark):
+    short, line = prose("short", 48), prose("line", 6)
+    rows = [(1, f"{short}\n{line}"), (2, f"mine\n{short} and two"), (3, f"{line}\nmine\nnew {short}")]
+    docs = documents(spark, rows).withColumn("n_chars", F.array(F.lit(1)))
+    found = sorted(find_repeats(docs).collect())
+    assert [(row.shares_text, row.paragraph_words, row.known_paragraphs) for row in found] == [
+        (True, 0, 0),
+        (True, 50, 1),
+        (False, 0, 2),
+    ]
+    assert sorted(remove_repeats(docs).select("doc_id", "text", "n_chars").collect())[1] == (2, "mine", [1])
 
 
 def test_crowded_buckets_equal_brute_force(spark, monkeypatch):
