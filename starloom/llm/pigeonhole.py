@@ -66,13 +66,13 @@ def bucket_members(nodes: DataFrame, max_distance: int, n_partitions: int | None
 
     sizes = [1 << len(piece) for piece in pieces]
     histograms = iter(np.split(_summed(nodes, count_values, sum(sizes)) / max(n_nodes, 1), np.cumsum(sizes)[:-1]))
-    plan = nodes.sparkSession.sparkContext.broadcast(
-        [Partition(bits, [_by_distance(next(histograms), max_distance) for _ in _pieces(bits)]) for bits in groups]
-    )
+    shares = ([_by_distance(next(histograms), max_distance) for _ in _pieces(bits)] for bits in groups)
+    plan = nodes.sparkSession.sparkContext.broadcast(list(zip(groups, shares, strict=True)))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partitions = [Partition(*fields) for fields in plan.value]
         for batch in batches:
-            yield from _members(batch["node"].to_numpy().view(np.uint64), plan.value, n_nodes)
+            yield from _members(batch["node"].to_numpy().view(np.uint64), partitions, n_nodes)
 
     return nodes.mapInArrow(expand, MEMBERS)
 

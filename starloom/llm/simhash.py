@@ -15,10 +15,11 @@ from starloom.llm.linking import Comparison, PairTest, collisions, link_collisio
 from starloom.llm.pigeonhole import N_BITS, bucket_members
 from starloom.llm.texts import identity, slices, unused_name, utf8, whole_text
 from starloom.operators.graph import relabel
-from starloom.runtime import keeps_only_result, materialize
+from starloom.runtime import broadcast_if_small, keeps_only_result, materialize
 
 SEED = 42
 TILE_SIZE = 1024
+MAX_BROADCAST_DOCUMENTS = 1_000_000
 
 
 def simhash_groups(
@@ -37,12 +38,21 @@ def simhash_groups(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row of each group of ``simhash_groups``: that with the smallest id, ids before nulls.
 
-    Among equal ids the text's hash decides, and of rows that also repeat the text one stays.
+    Among equal ids the text's hash decides, and of rows that also repeat the text one stays. Only the
+    documents that go or repeat are joined with the texts, which are not shuffled while those are few.
     """
     key = unused_name(docs, "document")
     grouped = _grouped(docs, shingle_words, max_distance, None)
-    keepers = grouped.where(F.col("document") == F.col("keeper")).select(F.col("document").alias(key))
-    kept = docs.withColumn(key, identity()).dropDuplicates([key]).join(keepers.distinct(), key, "left_semi")
+    fates = grouped.groupBy("document").agg(F.expr("bool_and(document = keeper) AS stays"), F.count("*").alias("n"))
+    fates = materialize(fates.where("NOT stays OR n > 1"))
+
+    def joined(chosen: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(chosen.select(F.col("document").alias(key)), MAX_BROADCAST_DOCUMENTS)
+        return docs.withColumn(key, identity()).join(keys, key, how)
+
+    kept, repeated = joined(fates, "left_anti"), fates.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(joined(repeated, "left_semi").dropDuplicates([key]))
     return kept.drop(key)
 
 

@@ -183,7 +183,10 @@ def _with_starts(frames: DataFrame) -> DataFrame:
 
 @contextmanager
 def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """The JVM and Python each buffer whole Arrow batches outside the heap, and a frame needs only a slice."""
+    """The JVM and Python each buffer whole Arrow batches outside the heap, and a frame needs only a slice.
+
+    The size is a setting of the session, so queries that other threads start meanwhile get small batches too.
+    """
     before = spark.conf.get(ARROW_BATCH_BYTES)
     spark.conf.set(ARROW_BATCH_BYTES, str(4 * SLICE_BYTES))
     try:
