@@ -3,6 +3,9 @@
 For each fault there is one classifier on a page's content and one on its metadata. Each round they
 label a fresh share of the unlabelled corpus, and what one view is sure of becomes training data for
 the other. Both views are calibrated on held-out true labels, and so is their combination.
+
+Every feature that tells something about a fault takes part, however many there are. A Bloom filter
+knows them, and they are hashed into a weight vector of fixed size, so the model stays small.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.bloom import BlockedBloomFilter
 from starloom.llm.logistic import SparseRows, fit_logistic, sigmoid
 from starloom.llm.texts import doc_id, list_array, offsets_of, runs_of, slices, unused_name, whole_text
 from starloom.llm.views import CONTENT, METADATA, Features, features_of
@@ -27,6 +31,8 @@ HELD_OUT_EVERY = 5
 MIN_LOG_ODDS_RATIO = 1.5
 WEIGHT_PULL, CALIBRATION_PULL = 0.1, 2.0
 SLICE_BYTES = 2 << 20
+N_WEIGHTS = 1 << 20
+FILTER_BITS_PER_FEATURE, MAX_FILTER_BYTES = 128, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -44,16 +50,16 @@ class CoTraining:
     confidence: float = 0.98
     max_labels: int = 20_000
     max_pseudo_labels: int = 5_000
-    max_features: int = 20_000
     attributes: Sequence[str] = ("source", "lang")
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Per fault, calibrated ``weights`` of the sorted ``features`` and the ``mixtures`` of the two views."""
+    """Per fault, the calibrated ``weights`` of the sorted ``slots`` in use, and the ``mixtures`` of the two views."""
 
     attributes: Sequence[str]
-    features: np.ndarray
+    telling: BlockedBloomFilter
+    slots: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
     mixtures: np.ndarray
@@ -69,7 +75,9 @@ class QualityModel:
         return predict(whole_text(), _attribute_hashes(docs, self.attributes))
 
     def _predict(self, texts: pa.Array, attributes: pa.Array) -> np.ndarray:
-        pages, columns = _known(features_of(texts, attributes), self.features)
+        pages, slots = _slots(features_of(texts, attributes), self.telling)
+        in_use = np.isin(slots, self.slots, kind="table")
+        pages, columns = pages[in_use], np.searchsorted(self.slots, slots[in_use])
         logits = np.empty((len(texts), len(VIEWS) + 1, len(FAULTS)))
         for fault, mixture in enumerate(self.mixtures):
             for view in VIEWS:
@@ -169,33 +177,35 @@ def _examples(pages: DataFrame, drawn: DataFrame, held_out: Column) -> DataFrame
 def _fit(examples: DataFrame, settings: CoTraining) -> QualityModel:
     spark = examples.sparkSession
     examples = examples.repartition(min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
-    features = _telling_features(examples.where(~F.col("held_out")), settings.max_features)
+    features = materialize(_telling_features(examples.where(~F.col("held_out"))))
+    telling = BlockedBloomFilter.of(features, FILTER_BITS_PER_FEATURE, MAX_FILTER_BYTES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE_BYTES):
-            pages, columns = _known(features_of(part["text"], part["attributes"]), features)
-            ones = list_array(columns.astype(np.int32), offsets_of(np.bincount(pages, minlength=len(part))))
+            pages, slots = _slots(features_of(part["text"], part["attributes"]), telling)
+            ones = list_array(slots, offsets_of(np.bincount(pages, minlength=len(part))))
             yield part.select(["doc_id", "labels", "held_out"]).append_column("ones", ones)
 
     schema = "doc_id long, labels array<int>, held_out boolean, ones array<int>"
     sample = examples.mapInArrow(encode, schema).toArrow().sort_by("doc_id")
     ones, held_out = sample["ones"].combine_chunks(), sample["held_out"].to_numpy().astype(bool)
-    rows, columns = np.arange(len(ones)).repeat(np.diff(ones.offsets)), ones.flatten().to_numpy()
+    slots = np.flatnonzero(np.bincount(ones.flatten().to_numpy()))
+    rows, columns = np.arange(len(ones)).repeat(np.diff(ones.offsets)), np.searchsorted(slots, ones.flatten())
     labels = _label_matrix(sample["labels"].combine_chunks())
 
-    weights, intercepts = np.zeros((len(VIEWS), len(FAULTS), len(features))), np.zeros((len(VIEWS), len(FAULTS)))
+    weights, intercepts = np.zeros((len(VIEWS), len(FAULTS), len(slots))), np.zeros((len(VIEWS), len(FAULTS)))
     logits = np.zeros((len(ones), len(VIEWS), len(FAULTS)))
     for view, fault in np.ndindex(intercepts.shape):
-        in_view = features[columns] & 1 == view
-        inputs = SparseRows(rows[in_view], columns[in_view], (len(ones), len(features)))
+        in_view = slots[columns] & 1 == view
+        inputs = SparseRows(rows[in_view], columns[in_view], (len(ones), len(slots)))
         targets, labelled = labels[:, view, fault], labels[:, view, fault] != UNLABELLED
-        fitted = fit_logistic(inputs, targets, labelled & ~held_out, np.zeros(len(features) + 1), WEIGHT_PULL)
+        fitted = fit_logistic(inputs, targets, labelled & ~held_out, np.zeros(len(slots) + 1), WEIGHT_PULL)
         raw = inputs @ fitted[:-1] + fitted[-1]
         slope, shift = fit_logistic(raw[:, None], targets, labelled & held_out, np.array([1, 0]), CALIBRATION_PULL)
         weights[view, fault], intercepts[view, fault] = slope * fitted[:-1], slope * fitted[-1] + shift
         logits[:, view, fault] = slope * raw + shift
     mixtures = [_mixture(logits[held_out, :, fault], labels[held_out, CONTENT, fault]) for fault in range(len(FAULTS))]
-    return QualityModel(settings.attributes, features, weights, intercepts, np.array(mixtures))
+    return QualityModel(settings.attributes, telling, slots, weights, intercepts, np.array(mixtures))
 
 
 def _mixture(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -204,8 +214,8 @@ def _mixture(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return fit_logistic(logits, targets, targets != UNLABELLED, np.array([1, 1, -base_rate]), CALIBRATION_PULL)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The sorted features that go strongly with or against some fault, by a likelihood-ratio test."""
+def _telling_features(examples: DataFrame) -> DataFrame:
+    """The ``hash`` of the features that go strongly with or against some fault, by a likelihood-ratio test."""
     names = [f"n_{fault}_{label}" for fault in FAULTS for label in (0, 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +235,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         totals = [1 + sum(n for labels, n in tallies if labels[place] == label) for label in (0, 1)]
         statistic = _g_statistic([F.col(f"n_{FAULTS[fault]}_{label}") for label in (0, 1)], totals)
         evidence.append(F.when(F.col("feature").bitwiseAND(1) == view, statistic / log(sum(totals))))
-    telling = counts.select("feature", F.greatest(*evidence).alias("evidence")).where("evidence >= 2")
-    return np.sort(telling.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()["feature"].to_numpy())
+    return counts.where(F.greatest(*evidence) >= 2).select(F.col("feature").alias("hash"))
 
 
 def _g_statistic(counts: list[Column], totals: list[int]) -> Column:
@@ -241,8 +250,7 @@ def _label_matrix(labels: pa.ListArray) -> np.ndarray:
     return labels.flatten().to_numpy().reshape(-1, len(VIEWS), len(FAULTS))
 
 
-def _known(found: Features, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The page and the place in ``features`` of each found feature that is among them."""
-    places = np.searchsorted(features, found.hashes)
-    known = (np.searchsorted(features, found.hashes, side="right") > places)[found.index]
-    return found.pages[known], places[found.index[known]]
+def _slots(found: Features, telling: BlockedBloomFilter) -> tuple[np.ndarray, np.ndarray]:
+    """The page and the weight slot of each telling feature. Like a hash, a slot has its view in the lowest bit."""
+    kept = telling.may_contain(found.hashes)[found.index]
+    return found.pages[kept], (found.hashes[found.index[kept]] % N_WEIGHTS).astype(np.int32)

@@ -1,9 +1,18 @@
+import string
+from math import log
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from starloom.llm import quality
+from starloom.llm.logistic import SparseRows, fit_logistic, sigmoid
 from starloom.llm.quality import CoTraining, co_train, keep_good, score_quality
 from starloom.llm.queries import read
+from starloom.llm.texts import GOLDEN
+from starloom.llm.views import CONTENT, METADATA, features_of
 from tests.llm.support import CLASHING, documents, in_order, odd_rows, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -38,6 +47,65 @@ def test_one_view_teaches_the_other(spark):
     assert alone.content_quality > 0.5 > taught.content_quality
 
 
+def plain_features(text):
+    """Content features word by word, and the metadata features of the text on its own."""
+    found = set()
+    for word in text.encode().split():
+        core = word.lower().strip(string.punctuation.encode())
+        for number, form in enumerate([core, core[:4], core[:6], word[-2:]]):
+            found.add(((xxh3_64_intdigest(form) + number * int(GOLDEN)) * 2 + 2**63) % 2**64 - 2**63)
+    alone = features_of(pa.array([text]), pa.array([[]], pa.list_(pa.int64()))).hashes.tolist()
+    return found | {feature for feature in alone if feature & 1 == METADATA}
+
+
+def test_scores_equal_summing_the_weights_of_each_text(spark, medium_dir, model):
+    docs = read(spark, medium_dir).select("doc_id", "text").where("doc_id % 10 = 0")
+    columns = {slot: column for column, slot in enumerate(model.slots.tolist())}
+    for row in score_quality(docs, model).join(docs, "doc_id").collect():
+        features = np.array(sorted(plain_features(row.text)))
+        slots = (features[model.telling.may_contain(features)] % quality.N_WEIGHTS).tolist()
+        views = sum((model.weights[..., columns[slot]] for slot in slots if slot in columns), model.intercepts)
+        low_quality, toxic = sigmoid((views.T * model.mixtures[:, :2]).sum(axis=1) + model.mixtures[:, 2])
+        expected = 1 - low_quality, toxic, 1 - sigmoid(views[CONTENT, 0])
+        assert (row.quality, row.toxicity, row.content_quality) == pytest.approx(expected, abs=1e-9)
+
+
+def test_every_telling_feature_is_selected_however_many_there_are(spark):
+    texts = [f"{prose(i, 20)} {prose('bad', 15_000 if i < 12 else 3 * (i % 5))}" for i in range(48)]
+    rows = [(text, [], [int(i < 12), -1] * 2) for i, text in enumerate(texts)]
+    examples = spark.createDataFrame(rows, "text string, attributes array<long>, labels array<int>")
+    held, shares, expected = [plain_features(text) for text in texts], (37 / 50, 13 / 50), set()
+    for feature in set().union(*held):
+        counts = [sum(feature in features for features in part) for part in (held[12:], held[:12])]
+        ratios = [log((n + share) / (sum(counts) + 1) / share) for n, share in zip(counts, shares, strict=True)]
+        if abs(ratios[1] - ratios[0]) >= quality.MIN_LOG_ODDS_RATIO and np.dot(counts, ratios) >= log(50):
+            expected.add(feature)
+    assert {row.hash for row in quality._telling_features(examples).collect()} == expected
+    assert len(expected) > 30_000
+
+
+def test_the_fit_comes_close_to_newtons_method():
+    rng = np.random.default_rng(0)
+    inputs = np.column_stack([rng.random((400, 12)) < 0.3, np.ones(400)])
+    targets, used = rng.random(400) < sigmoid(inputs @ rng.normal(size=13)), np.arange(400) % 5 > 0
+    best = np.zeros(13)
+    for _ in range(20):
+        p = sigmoid(inputs @ best)
+        curvature = inputs.T * (used * p * (1 - p)) @ inputs + 0.1 * np.eye(13)
+        best -= np.linalg.solve(curvature, inputs.T @ (used * (p - targets)) + 0.1 * best)
+    sparse = SparseRows(*np.nonzero(inputs[:, :-1]), (400, 12))
+    assert fit_logistic(sparse, targets, used, np.zeros(13), 0.1) == pytest.approx(best, abs=0.01)
+
+
+def test_repeated_labels_count_once_and_the_worse_one_wins(spark):
+    docs = documents(spark, [(i, f"{prose(i, 20)} {'jackpot' * (i % 2)}") for i in range(100)])
+    plain = [(i, 1 - i % 2, 0) for i in range(100)]
+    muddled = plain * 2 + [(i, 1, None) for i in range(100)]
+    labels = (spark.createDataFrame(rows, LABELS) for rows in (plain, muddled))
+    first, second = (co_train(docs, given, CoTraining(rounds=0)) for given in labels)
+    assert first.weights.size and np.array_equal(first.weights, second.weights)
+
+
 def test_odd_rows_are_scored_and_filtered_alike(spark, model):
     docs = documents(spark, odd_rows()).withColumn("source", F.lit(None).cast("string"))
     scored = score_quality(docs, model).collect()
