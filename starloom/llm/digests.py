@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.texts import (
     GOLDEN,
+    distinct,
     doc_id,
-    hash_all,
     mix,
     offsets_of,
     runs_of,
@@ -29,7 +29,7 @@ from starloom.llm.texts import (
     whole_text,
 )
 
-WINDOW = 32
+WINDOW, SHORT_WINDOW = 32, 4
 MIN_VOTES = 8
 N_CLASSES = 1000
 # Windows in lower classes are padding or rules, which unrelated texts have in common.
@@ -65,7 +65,8 @@ def fingerprint_documents(docs: DataFrame, ranks: np.ndarray | None = None) -> D
 def digest(text: Column, ranks: np.ndarray) -> Column:
     """The binary digest of a text, of about 6% of its size and at least 256 bytes.
 
-    A text without features, such as a null, empty or very short one, has itself as its one feature.
+    In a text too short or too plain for any feature, every run of ``SHORT_WINDOW`` bytes is one. A null
+    text is empty, and its one feature is the empty run.
     """
 
     @F.arrow_udf("binary")
@@ -137,12 +138,21 @@ def _features(texts: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.nda
     for eight_bytes in sliding_window_view(data, WINDOW)[places].view("<u8").T:
         hashes = mix(hashes + eight_bytes)
     bare = np.flatnonzero(np.bincount(owners, minlength=len(texts)) == 0)
-    owners, hashes = np.append(owners, bare), np.append(hashes, hash_all(texts[i] for i in bare))
+    short = [_short_features(texts[number]) for number in bare]
+    owners = np.append(owners, np.repeat(bare, [len(features) for features in short]))
+    hashes = np.concatenate([hashes, *short])
     kept = np.sort(np.unique(hashes + owners.astype(np.uint64) * GOLDEN, return_index=True)[1])
     kept = kept[np.argsort(owners[kept], kind="stable")]
     return owners[kept], hashes[kept]
 
 
+def _short_features(text: bytes) -> np.ndarray:
+    """The text is framed by a byte that UTF-8 lacks, so that its ends count as much as its middle."""
+    frame = b"\xff" * (SHORT_WINDOW - 1)
+    runs = sliding_window_view(np.frombuffer(frame + text + frame, np.uint8), SHORT_WINDOW)
+    return mix(distinct(runs.copy().view(f"<u{SHORT_WINDOW}")).astype(np.uint64) + GOLDEN)
+
+
 def _entropy_classes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts laid out a window apart, the class of the window at each byte, and the texts' offsets.
 

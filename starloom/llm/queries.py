@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import find_leaks
+from starloom.llm.digests import fingerprint_documents
 from starloom.llm.language_model import score_texts
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.negatives import mine_hard_negatives
@@ -18,14 +19,22 @@ from starloom.llm.repeats import find_repeats
 from starloom.llm.simhash import simhash_groups
 from starloom.llm.token_counts import chars_within_budget, count_prefixes, tokens_in_prefix
 from starloom.llm.token_files import read_token_files, write_token_files
+from starloom.llm.urls import ALLOW, BLOCK, judge_urls
 from starloom.llm.vocabulary import tokenizer_file
 from starloom.llm.whitening import fit_whitening
-from starloom.runtime import output_folder
+from starloom.runtime import output_folder, small_frame
 from starloom.sources.tables import table_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 N_FOLDS, HELD_OUT_FOLD = 7, 2
+URL_RULES = [
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+]
 CONTEXT_TOKENS = 4_096
 WHITENING_SCALE, WHITENING_ZERO_POINT, N_COMPONENTS = 64, 1_000_000, 32
 ONE_ANCHOR_IN = 100
@@ -75,6 +84,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str) -> DataFrame:
+    """Allow or block every page by the standard rules and by ``block_list``: text files with a URL per line."""
+    return judge_pages(read(spark, data_dir, "pages"), spark.read.text(block_list).toDF("url"))
+
+
+def judge_pages(pages: DataFrame, blocked_urls: DataFrame) -> DataFrame:
+    """What :func:`url_verdicts` returns for any tables of ``page_id, url`` and of ``url``."""
+    rules = small_frame(pages.sparkSession, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, blocked_urls, rules)
+
+
+def similarity_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest of the byte windows that are improbable in this corpus, in hex."""
+    return fingerprint_documents(read(spark, data_dir)).select("doc_id", F.lower(F.hex("digest")).alias("fingerprint"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard license notices in each document, with their spans and wording differences."""
     return scan_licenses(read(spark, data_dir))

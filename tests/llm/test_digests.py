@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm import digests
 from starloom.llm.digests import compare_digests, entropy_ranks, fingerprint_documents, likeness, make_digests
+from starloom.llm.queries import read, similarity_digests
+from starloom.llm.texts import mix
 from tests.llm.support import documents, in_order, odd_rows, prose
 
 
@@ -38,10 +40,60 @@ def test_likeness_follows_the_shared_part(ranks, n_words):
     text, other = prose(1, n_words).encode(), prose(2, n_words).encode()
     mixes = [text[: len(text) * k // 3] + other[len(other) * k // 3 :] for k in range(4)]
     whole, *made = make_digests([text, *mixes], ranks)
-    assert [compare_digests(whole, mix) for mix in made] == pytest.approx([0, 1 / 3, 2 / 3, 1], abs=0.17)
+    assert [compare_digests(whole, other) for other in made] == pytest.approx([0, 1 / 3, 2 / 3, 1], abs=0.17)
     assert compare_digests(whole, made[1]) == pytest.approx(compare_digests(made[1], whole))
 
 
+def plain_filters(text, ranks):
+    """The bit numbers of each filter, by letting every run of windows vote and inserting one feature at a time."""
+    size, (_, classes, (start,)) = digests.WINDOW, digests._entropy_classes([text])
+    classes = classes[start : start + len(text) - size + 1]
+    rarity = {place: ranks[number] for place, number in enumerate(classes) if number >= digests.MIN_CLASS}
+    runs = ([i for i in range(first, first + size) if i in rarity] for first in range(1 - size, len(text)))
+    votes = Counter(min(run, key=rarity.get) for run in runs if run)
+    features = dict.fromkeys(text[i : i + size] for i in sorted(votes) if votes[i] >= digests.MIN_VOTES)
+    filters = []
+    for number, feature in enumerate(features):
+        if number % digests.FEATURES_PER_FILTER == 0:
+            filters.append(set())
+        hashed = np.zeros(1, np.uint64)
+        for eight_bytes in np.frombuffer(feature, "<u8"):
+            hashed = mix(hashed + eight_bytes)
+        filters[-1] |= {int(hashed[0]) >> 11 * k & 2047 for k in range(digests.BITS_PER_FEATURE)}
+    return filters
+
+
+def plain_likeness(first, second):
+    def shared(a, b):
+        most, expected = min(len(a), len(b)), len(a) * len(b) / 2048
+        chance = min(expected + 3 * (expected * (1 - len(a) / 2048) * (1 - len(b) / 2048)) ** 0.5, most - 1)
+        return most * max(len(a & b) - chance, 0) / (most - chance)
+
+    best = [max(shared(a, b) for b in others) for own, others in ((first, second), (second, first)) for a in own]
+    return sum(best) / sum(map(len, first + second))
+
+
+def test_features_filters_and_likeness_equal_brute_force(ranks):
+    body = prose(1, 1500)
+    texts = [text.encode() for text in (body, f"{body[:5000]}{'-' * 300}{prose(2, 400)}{body[:900]}", prose(3, 12))]
+    made, expected = make_digests(texts, ranks), [plain_filters(text, ranks) for text in texts]
+    for digest, filters in zip(made, expected, strict=True):
+        bits = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, digests.FILTER_BITS)
+        assert [set(np.flatnonzero(row)) for row in bits] == filters
+        assert compare_digests(made[0], digest) == pytest.approx(plain_likeness(expected[0], filters))
+
+
+def test_texts_too_short_for_a_window_are_compared_too(ranks):
+    text, changed, other = b"thirty bytes of ordinary text.", b"thirty bytes of ordinery text.", b"something else"
+    made = make_digests([text, changed, other], ranks)
+    assert 0.8 < compare_digests(made[0], made[1]) < 1 and compare_digests(made[0], made[2]) < 0.05
+
+
+def test_equal_texts_of_the_corpus_have_equal_fingerprints(spark, small_dir):
+    rows = similarity_digests(spark, small_dir).join(read(spark, small_dir), "doc_id").collect()
+    assert len({(row.text, row.fingerprint) for row in rows}) == len({row.text for row in rows}) < len(rows)
+
+
 def test_filters_are_chained_and_survive_a_shift(ranks):
     text = prose(3, 3000).encode()
     whole, shifted = make_digests([text, b"a new opening " + text], ranks)
