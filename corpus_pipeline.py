@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``documents``.
 The data folder also holds ``labels`` and ``benchmark``, and ``TOKENIZER_DIR`` names the tokenizers.
+Every stage reads texts of any length whole, turns an empty table into an empty table, and ignores
+further columns whatever their names; the filters pass them on.
 """
 
 from __future__ import annotations
@@ -14,33 +16,49 @@ from starloom.llm.quality import co_train, keep_good
 from starloom.llm.queries import PIECE_MODEL, read
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.simhash import drop_near_copies
+from starloom.llm.texts import SLICE_BYTES
+from starloom.llm.token_files import ARROW_BATCH_BYTES
 from starloom.llm.vocabulary import tokenizer_file
-from starloom.runtime import Scratch, scratch_scope
+from starloom.runtime import Scratch, scratch_scope, with_settings
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier finds poor or toxic, and null or blank texts."""
+    """Drop what the co-trained classifier finds poor or toxic, and null or blank texts.
+
+    Repeated rows share their verdict. Without usable labels, only texts without words go.
+    """
     return keep_good(docs, co_train(docs, read(spark, data_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of SimHashes within three bits."""
+    """Keep one row, that with the smallest id, of each group of SimHashes within three bits.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts form one group.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long paragraphs and passages that an earlier document has, and drop what is left empty."""
+    """Cut long paragraphs and passages that an earlier document has, and drop what is left empty.
+
+    Null ids come last, rows with the same id do not cut each other, and null or empty texts stay as they are.
+    """
     return remove_repeats(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with all their repeats. Null or empty texts hold none."""
     return drop_contaminated(docs, read(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, the SentencePiece ``ids``, and their byte spans as ``starts`` and ``ends``."""
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    """``doc_id``, the SentencePiece ``ids``, and their byte spans as ``starts`` and ``ends``.
+
+    Every row gives one, with empty arrays for a null or empty text. Texts reach Python in small
+    batches, which leaves the executors' memory to the word cache.
+    """
+    small_batches = with_settings(docs, {ARROW_BATCH_BYTES: str(4 * SLICE_BYTES)})
+    return encode_pieces(small_batches, tokenizer_file(PIECE_MODEL))
 
 
 STAGES = [
