@@ -1,4 +1,8 @@
-"""A smoothed n-gram model as a weighted automaton with failure arcs (Allauzen et al., 2003)."""
+"""A smoothed n-gram model as a weighted automaton with failure arcs (Allauzen et al., 2003).
+
+Smoothing is by Witten and Bell (1991): a history mixes its own counts with one imagined count per
+distinct follower, spread like the predictions of its shorter suffix.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from starloom.llm.texts import hash_order, mix, offsets_of
+
 ROOT = 0
 LANE = 256
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """How much a history trusts its shorter suffix.
-
-    A history seen ``c`` times mixes its own counts with ``strength * (c + 1) ** growth`` imagined
-    ones, spread like the predictions of the suffix. This is Witten-Bell smoothing with the number
-    of distinct followers given by Heaps' law, so the model needs nothing but n-gram counts.
-    """
-
-    strength: float = 20.0
-    growth: float = 0.75
-
-    def imagined(self, counts: np.ndarray) -> np.ndarray:
-        return self.strength * (counts + 1.0) ** self.growth
-
-
 @dataclass(frozen=True)
 class Ngrams:
     """Distinct n-grams of one order. ``prefixes`` and ``suffixes`` index those of the order below."""
 
     counts: np.ndarray
+    followers: np.ndarray
     last_words: np.ndarray
     prefixes: np.ndarray
     suffixes: np.ndarray
@@ -44,7 +35,7 @@ class BackoffAutomaton:
     n-grams of order ``k + 1``, where unigram ``i`` is word ``i``. All weights are log10.
     """
 
-    def __init__(self, levels: Sequence[Ngrams], word_probabilities: np.ndarray, smoothing: Smoothing) -> None:
+    def __init__(self, levels: Sequence[Ngrams], word_probabilities: np.ndarray) -> None:
         self._order, self._n_words = len(levels), len(word_probabilities)
         labels, weights, targets = [], [], []
         failures, failure_weights = [np.array([ROOT])], [np.zeros(1)]
@@ -52,11 +43,11 @@ class BackoffAutomaton:
         for order, grams in enumerate(levels, 1):
             if order > 1:
                 seen = levels[order - 2].counts[grams.prefixes]
-                imagined = smoothing.imagined(seen)
+                imagined = np.maximum(levels[order - 2].followers, 1)[grams.prefixes]
                 probabilities = (grams.counts + imagined * probabilities[grams.suffixes]) / (seen + imagined)
             states = states_below + grams.suffixes
             if order < self._order:
-                imagined = smoothing.imagined(grams.counts)
+                imagined = np.maximum(grams.followers, 1)
                 failures.append(states)
                 failure_weights.append(np.log10(imagined / (grams.counts + imagined)))
                 states = first_state + np.arange(len(states))
@@ -65,10 +56,8 @@ class BackoffAutomaton:
             weights.append(np.log10(probabilities[has_arc]))
             targets.append(states[has_arc])
             states_below, first_state = first_state, first_state + len(states)
-        labels = np.concatenate(labels)
-        by_label = np.argsort(labels)
-        self._labels = labels[by_label]
-        self._weights, self._targets = np.concatenate(weights)[by_label], np.concatenate(targets)[by_label]
+        self._arcs = _ArcTable(np.concatenate(labels))
+        self._weights, self._targets = np.concatenate(weights), np.concatenate(targets)
         self._failures, self._failure_weights = np.concatenate(failures), np.concatenate(failure_weights)
 
     def traverse(self, words: np.ndarray) -> np.ndarray:
@@ -92,10 +81,27 @@ class BackoffAutomaton:
         weights, lanes = np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
             here = states[lanes]
-            wanted = here * self._n_words + words[lanes]
-            arcs = np.searchsorted(self._labels, wanted).clip(max=len(self._labels) - 1)
-            found = self._labels[arcs] == wanted
+            arcs, found = self._arcs.find(here * self._n_words + words[lanes])
             weights[lanes] += np.where(found, self._weights[arcs], self._failure_weights[here])
             states[lanes] = np.where(found, self._targets[arcs], self._failures[here])
             lanes = lanes[~found]
         return weights
+
+
+class _ArcTable:
+    """Finds arcs by their labels. Scrambled labels are sorted, so their leading bits say where to start."""
+
+    def __init__(self, labels: np.ndarray) -> None:
+        keys, n_bits = mix(labels.view(np.uint64)), len(labels).bit_length()
+        order = hash_order(keys)
+        self._keys, self._arcs = np.append(keys[order], ~np.uint64(0)), np.append(order, 0)
+        self._shift = np.uint64(64 - n_bits)
+        self._starts = offsets_of(np.bincount((self._keys >> self._shift).view(np.int64))).astype(np.int32)
+
+    def find(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An arc for each label, and whether it is the label's."""
+        wanted = mix(labels.view(np.uint64))
+        places = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.int64)
+        while (behind := self._keys[places] < wanted).any():
+            places += behind
+        return self._arcs[places], self._keys[places] == wanted

@@ -1,26 +1,30 @@
 """Scoring a corpus with an n-gram model learned from it, without the model ever being in one place.
 
-The corpus is cut into blocks. Each block sends its distinct n-grams with their local counts to
-hash buckets, which answer with the counts over all blocks. The block then builds the part of the
-backoff automaton that its own texts can reach, and walks it. A frequent n-gram thus travels once
-per block, and no task holds more than a block or a bucket. N-grams are told apart by 64-bit hashes.
+The corpus is cut into blocks. Each block asks for the corpus-wide counts of its distinct n-grams
+(``totals``), builds the part of the backoff automaton that its own texts can reach, and walks it.
+No task holds more than a block or a bucket. N-grams are told apart by 64-bit hashes.
+
+Smoothing also needs the number of distinct followers of each history. So the longest n-grams are
+counted first, and each is credited to one block, which adds it to its history in the next exchange.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
-from starloom.llm.texts import Words, doc_id, gram_hashes, hash_all, offsets_of, slices, utf8, whole_text
+from starloom.llm.automaton import BackoffAutomaton, Ngrams
+from starloom.llm.texts import Words, doc_id, gram_hashes, hash_all, numbered, offsets_of, slices, utf8, whole_text
+from starloom.llm.totals import REQUESTS, Network, compact, expand, read_answers
 from starloom.runtime import keeps_only_result, materialize, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
@@ -30,16 +34,12 @@ BEGIN, END = b"<text begin>", b"<text end>"
 
 BLOCKS = """block long, doc_ids array<long>, trains array<boolean>, sizes array<long>, vocabulary binary,
     codes binary, n_tokens long, train_tokens long, train_texts long"""
-REQUESTS = "bucket long, block long, keys binary, counts binary"
-ANSWERS = "bucket long, block long, counts binary, n_seen long"
 SCORES = """doc_id long, in_training boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
 
 
 @keeps_only_result
-def score_texts(
-    docs: DataFrame, learn_from: Column | None = None, order: int = 3, smoothing: Smoothing = Smoothing()
-) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column | None = None, order: int = 3) -> DataFrame:
     """Learn from the rows for which ``learn_from`` is true (by default all) and score every row.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark, which is
@@ -55,19 +55,18 @@ def score_texts(
     blocks = materialize(texts.mapInArrow(_to_blocks, BLOCKS))
     totals = blocks.agg(*(F.zeroifnull(F.sum(name)) for name in ("n_tokens", "train_tokens", "train_texts")))
     n_tokens, train_tokens, train_texts = totals.first()
-    n_buckets = max(shuffle_partitions(docs.sparkSession), n_tokens // TOKENS_PER_BUCKET)
-
-    answers = []
-    for n in range(1, order + 1):
-        requests = blocks.mapInArrow(partial(_requests, n=n, n_buckets=n_buckets), REQUESTS)
-        answers.append(materialize(requests.groupBy("bucket").applyInArrow(_answers, ANSWERS)))
-    n_types = answers[0].agg(F.zeroifnull(F.sum("n_seen"))).first()[0] - (train_texts > 0)
-    counts = reduce(DataFrame.union, (frame.withColumn("n", F.lit(n)) for n, frame in enumerate(answers, 1)))
+    network = Network.of(max(shuffle_partitions(docs.sparkSession), n_tokens // TOKENS_PER_BUCKET))
 
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return _scores(next(_Block.read(block)), answered, order, smoothing, train_tokens, n_types)
+    def beside(answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+        both = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
+        return both.applyInArrow(lambda row, answered: step(next(_Block.read(row)), answered), schema)
 
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, SCORES)
+    answers = {order: materialize(network.answer(blocks.mapInArrow(partial(_ask_longest, network, order), REQUESTS)))}
+    for n in range(order - 1, 0, -1):
+        answers[n] = materialize(network.answer(beside(answers[n + 1], partial(_ask_histories, network, n), REQUESTS)))
+    n_types = answers[1].agg(F.zeroifnull(F.sum("n_credited"))).first()[0] - (train_texts > 0)
+    totals = reduce(DataFrame.union, (frame.withColumn("n", F.lit(n)) for n, frame in answers.items()))
+    return beside(totals, partial(_scores, order, train_tokens, n_types), SCORES)
 
 
 @dataclass(frozen=True)
@@ -93,16 +92,28 @@ class _Block:
                 rows["trains"][i].values.to_numpy(zero_copy_only=False),
                 rows["sizes"][i].values.to_numpy(),
                 np.frombuffer(rows["vocabulary"][i].as_py(), np.uint64),
-                _expand(rows["codes"][i].as_py(), np.int32),
+                expand(rows["codes"][i].as_py())[0],
             )
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct keys, the places at which an n-gram ends, and its key's index for each."""
+    def ngrams(self, n: int) -> _Grams:
         depth = np.arange(len(self.codes)) - np.repeat(offsets_of(self.sizes)[:-1], self.sizes)
         places = np.flatnonzero(depth >= n - 1)
-        keys = gram_hashes(self.vocabulary[self.codes], n)[places - (n - 1)]
-        keys, index = np.unique(keys, return_inverse=True)
-        return keys, places, index
+        keys, firsts, numbers = numbered(gram_hashes(self.vocabulary[self.codes], n)[places - (n - 1)])
+        ending_at = np.full(len(self.codes), -1)
+        ending_at[places] = numbers
+        return _Grams(keys, places[firsts], ending_at)
+
+    def counts(self, grams: _Grams) -> np.ndarray:
+        """How often each n-gram occurs in the block's training texts."""
+        return np.bincount(grams.ending_at[np.repeat(self.trains, self.sizes)] + 1, minlength=len(grams.keys) + 1)[1:]
+
+
+class _Grams(NamedTuple):
+    """A block's sorted distinct n-grams, a place at which each ends, and the one that ends at each place or -1."""
+
+    keys: np.ndarray
+    examples: np.ndarray
+    ending_at: np.ndarray
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +131,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "trains": [trains],
                 "sizes": [sizes],
                 "vocabulary": [hash_all([BEGIN, END, *words.vocabulary]).tobytes()],
-                "codes": [_compact(codes)],
+                "codes": [compact(codes[None])],
                 "n_tokens": [len(codes)],
                 "train_tokens": [int((sizes - 1)[trains].sum())],
                 "train_texts": [int(trains.sum())],
@@ -128,51 +139,31 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _requests(batches: Iterator[pa.RecordBatch], n: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Buckets are ranges of keys, so a block's answers in bucket order line up with its sorted keys."""
+def _ask_longest(network: Network, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in _Block.read(batch)):
-        keys, places, index = block.ngrams(n)
-        if not len(keys):
-            continue
-        counts = np.bincount(index[np.repeat(block.trains, block.sizes)[places]], minlength=len(keys))
-        buckets, firsts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
-        yield pa.record_batch(
-            {
-                "bucket": buckets.astype(np.int64),
-                "block": np.full(len(buckets), block.number),
-                "keys": [_compact(np.diff(run, prepend=np.uint64(0))) for run in np.split(keys, firsts[1:])],
-                "counts": [_compact(run) for run in np.split(counts, firsts[1:])],
-            }
-        )
+        grams = block.ngrams(n)
+        yield from network.ask(block.number, grams.keys, block.counts(grams)[None]).to_batches()
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    """The total count of every requested key. The first row also says how many keys were seen."""
-    asked = [np.cumsum(_expand(cell, np.uint64)) for cell in requests["keys"].to_pylist()]
-    keys, index = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, index, np.concatenate([_expand(cell, np.int64) for cell in requests["counts"].to_pylist()]))
-    runs = np.split(totals[index], offsets_of([len(run) for run in asked])[1:-1])
-    return pa.table(
-        {
-            "bucket": requests["bucket"],
-            "block": requests["block"],
-            "counts": [_compact(run) for run in runs],
-            "n_seen": [int(np.count_nonzero(totals))] + [0] * (len(runs) - 1),
-        }
-    )
+def _ask_histories(network: Network, n: int, block: _Block, longer_answers: pa.Table) -> pa.Table:
+    """Ask for the counts of the n-grams, and for their followers, of which the block reports those credited to it."""
+    grams, longer = block.ngrams(n), block.ngrams(n + 1)
+    credited = longer.examples[np.flatnonzero(read_answers(longer_answers, 1)[0])]
+    followers = np.bincount(grams.ending_at[credited - 1], minlength=len(grams.keys))
+    return network.ask(block.number, grams.keys, np.stack([block.counts(grams), followers]))
 
 
-def _scores(
-    block: _Block, answers: pa.Table, order: int, smoothing: Smoothing, train_tokens: int, n_types: int
-) -> pa.Table:
-    cells: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(order)]
-    for answer in answers.sort_by("bucket").to_pylist():
-        cells[answer["n"] - 1].append(_expand(answer["counts"], np.int64))
-    levels, words = _levels(block, [np.concatenate(level) for level in cells])
+def _scores(order: int, train_tokens: int, n_types: int, block: _Block, answers: pa.Table) -> pa.Table:
+    levels, words, below = [], None, np.zeros(len(block.codes), np.int64)
+    for n in range(1, order + 1):
+        _, counts, followers = read_answers(answers.filter(pc.equal(answers["n"], n)), 3)
+        _, examples, ending_at = block.ngrams(n)
+        words = ending_at if words is None else words
+        levels.append(Ngrams(counts, followers, words[examples], below[examples - 1], below[examples]))
+        below = ending_at
     word_counts = levels[0].counts
     base = (word_counts + 1) / (train_tokens + n_types + 1)
-    weights = BackoffAutomaton(levels, base, smoothing).traverse(words)
+    weights = BackoffAutomaton(levels, base).traverse(words)
     begins = offsets_of(block.sizes)[:-1]
 
     def per_text(values: np.ndarray) -> np.ndarray:
@@ -190,27 +181,3 @@ def _scores(
             "score": per_text(weights),
         }
     )
-
-
-def _levels(block: _Block, counts: list[np.ndarray]) -> tuple[list[Ngrams], np.ndarray]:
-    """The block's n-grams of each order with their corpus counts, and its tokens as unigram numbers."""
-    levels, words = [], None
-    below = np.zeros(len(block.codes), np.int64)
-    for n, level_counts in enumerate(counts, 1):
-        keys, places, index = block.ngrams(n)
-        words = index if words is None else words
-        example = np.empty(len(keys), np.int64)
-        example[index] = places
-        levels.append(Ngrams(level_counts, words[example], below[example - 1], below[example]))
-        below[places] = index
-    return levels, words
-
-
-def _compact(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, in which their leading zeros line up."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def _expand(cell: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()

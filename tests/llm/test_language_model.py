@@ -2,19 +2,21 @@ from collections import Counter
 from math import log10
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.automaton import Smoothing
+from starloom.llm import language_model, totals
 from starloom.llm.language_model import score_texts
 from starloom.llm.queries import language_model_scores, read
+from starloom.llm.totals import Network
 from tests.llm.support import documents, edited, odd_rows, prose
 
 BEGIN, END = "begin", "end"
 
 
 class PlainModel:
-    """The same smoothing by recursion over plain counts, with no automaton."""
+    """Witten-Bell smoothing by recursion over plain counts, with no automaton."""
 
     def __init__(self, texts, order):
         self.order, self.counts = order, Counter()
@@ -22,6 +24,7 @@ class PlainModel:
             for n in range(1, order + 1):
                 self.counts.update(zip(*(tokens[i:] for i in range(n)), strict=False))
         words = [n for gram, n in self.counts.items() if len(gram) == 1 and gram != (BEGIN,)]
+        self.followers = Counter(gram[:-1] for gram in self.counts)
         self.n_tokens, self.n_types = sum(words), len(words)
 
     @staticmethod
@@ -31,9 +34,8 @@ class PlainModel:
     def probability(self, gram):
         if len(gram) == 1:
             return (self.counts[gram] + 1) / (self.n_tokens + self.n_types + 1)
-        seen = self.counts[gram[:-1]]
-        imagined = Smoothing().imagined(seen)
-        return (self.counts[gram] + imagined * self.probability(gram[1:])) / (seen + imagined)
+        seen, followers, shorter = self.counts[gram[:-1]], self.followers[gram[:-1]], self.probability(gram[1:])
+        return (self.counts[gram] + followers * shorter) / (seen + followers) if seen else shorter
 
     def row(self, text):
         tokens = self.tokens(text)
@@ -56,6 +58,25 @@ def test_the_automaton_equals_plain_backoff(spark, order):
     assert_scores(scored.collect(), rows, PlainModel([text for i, text in rows if i and i % 3], order))
 
 
+@pytest.mark.parametrize("max_fan", [2, 256])
+def test_many_blocks_and_relays_change_nothing(spark, monkeypatch, max_fan):
+    monkeypatch.setattr(totals, "MAX_FAN", max_fan)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(language_model, "TOKENS_PER_BUCKET", 250)
+    rows = [(i, edited(prose(1, 60), 15, i)) for i in range(1, 31)] + [(31, "x" * 600), (32, None)]
+    scored = score_texts(documents(spark, rows), learn_from=F.col("doc_id") % 3 != 0)
+    assert_scores(scored.collect(), rows, PlainModel([text for i, text in rows if i % 3], 3))
+
+
+@pytest.mark.parametrize("n_buckets", [100, 100_000, 10_000_000])
+def test_a_block_asks_in_few_rows_however_many_buckets_there_are(n_buckets):
+    keys = np.sort(np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64))
+    network = Network.of(n_buckets)
+    requests = network.ask(7, keys, np.ones((1, len(keys)), np.int64))
+    assert network.fan**network.n_hops >= n_buckets
+    assert len(requests) <= totals.MAX_FAN and requests.nbytes < 8 * len(keys)
+
+
 def test_next_word_probabilities_add_up_to_one():
     model = PlainModel(["a b a c", "a b b", ""], 3)
     for history in [(BEGIN,), (b"a", b"b"), (b"c", b"c")]:
