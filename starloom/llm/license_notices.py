@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of
     the {%s} as published by the Free Software Foundation, either {version %s} of the License, or (at
     your option) any later version."""
@@ -20,6 +22,10 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+NUMBERED_LICENSES = {"Apache-2.0": "Apache License", "MPL-2.0": "Mozilla Public License"}
+# Licenses that are recognised by their SPDX tag alone.
+OTHER_IDENTIFIERS = ("0BSD", "BSL-1.0", "EPL-1.0", "EPL-2.0", "LGPL-2.0", "MIT-0", "Zlib")
 BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are
     permitted provided that the following conditions are met: 1. Redistributions of source code must
     retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -60,7 +66,18 @@ def standard_notices() -> list[tuple[str, str]]:
     ]
     for spdx, (name, version) in GNU_LICENSES.items():
         notices += (spdx, GNU_HEADER % (name, version)), (spdx, f"under the {{{name}, version {version}}}")
-    for code, name in CREATIVE_COMMONS.items():
-        notices.append((f"CC-{code}-4.0", f"under {{CC {code} 4.0}}"))
-        notices.append((f"CC-{code}-4.0", f"under a {{Creative Commons {name} 4.0}} International License"))
-    return notices
+        notices += [(spdx, f"{{{name} {wording}}}") for wording in _version_wordings(version)]
+    for spdx, name in NUMBERED_LICENSES.items():
+        notices += [(spdx, f"{{{name} {wording}}}") for wording in _version_wordings(spdx.rpartition("-")[2])]
+    for (code, name), version in product(CREATIVE_COMMONS.items(), CREATIVE_COMMONS_VERSIONS):
+        notices.append((f"CC-{code}-{version}", f"{{CC {code} {version}}}"))
+        notices.append((f"CC-{code}-{version}", f"{{Creative Commons {name} {version}}}"))
+    names = dict.fromkeys([*(name for name, _ in notices), *OTHER_IDENTIFIERS])
+    return notices + [(name, f"{{SPDX-License-Identifier: {name}}}") for name in names]
+
+
+def _version_wordings(version: str) -> list[str]:
+    """The ways to write a version after a license's name, in which 2 and 2.0 are the same."""
+    short = version.removesuffix(".0")
+    numbers = [short] if "." in short else [short, f"{short}.0"]
+    return [numbers[-1], *(f"{prefix}{number}" for prefix in ("version ", "v") for number in numbers)]

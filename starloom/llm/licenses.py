@@ -11,7 +11,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,10 +24,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.llm.license_notices import standard_notices
 from starloom.llm.texts import doc_id, slices, whole_text
 
-CUES = r"(?i)licen[cs]e|copyright|reserved|permission|redistribut|unencumbered|\bcc[ -]?(?:by|0)\b"
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+CUES = r"(?i)licen[cs]e|copyright|reserved|permission|redistribut|unencumbered|creative\W+commons|\bcc[ -]?(?:by|0)\b"
+# A version such as 2.1 is one word.
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+(?:(?<=[0-9])\.[0-9]+)*")
+REST_OF_WORD = re.compile(rb"\S{0,32}")
 # Negative levels leave literals uncoded, so that a size reduction counts matched bytes and nothing else.
 LEVEL = -1
+# The compressor seeks no matches in the last bytes of a dictionary or block, so both are padded, differently.
+# A block's padding compresses, or else the cost of having any match at all would hide a short notice.
+DICTIONARY_PADDING, BLOCK_PADDING = bytes(range(1, 13)), bytes(48)
 MIN_REDUCTION, MIN_SIMILARITY = 0.3, 0.8
 FINDING = pa.struct(
     [
@@ -41,6 +46,8 @@ FINDING = pa.struct(
     ]
 )
 
+_Match = tuple[int, int, float, list[str], list[str]]
+
 
 class Finding(NamedTuple):
     license: str
@@ -59,7 +66,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] | None = N
     match the regular expression ``cues``. Case, punctuation and line breaks are ignored. A finding
     has the byte span, the share of the notice's size that compression saved, the ``similarity`` of
     the wording, and the phrases that are ``missing`` from it or ``added``. Where notices overlap,
-    the one with the most matching words wins, then the first by name. Nothing is shuffled.
+    the one with the most matching words wins, then the first by name. A notice that recurs is found
+    each time. Nothing is shuffled.
     """
     notices = list(standard_notices() if notices is None else notices)
     if uncued := [name for name, wording in notices if not re.search(cues, wording)]:
@@ -100,7 +108,7 @@ class Scanner:
             required = [_joined(_words(phrase)) for phrase in re.findall(rb"\{([^}]*)\}", wording.encode())]
             notice = _joined(words)
             compressor = _compressor(notice)
-            saving = len(self._plain.compress(notice)) - len(compressor.compress(notice))
+            saving = _size(self._plain, notice) - _size(compressor, notice)
             templates = self._by_reach.setdefault(2 << len(notice).bit_length(), [])
             templates.append(_Template(name, words, required, compressor, max(saving, 1)))
 
@@ -108,7 +116,7 @@ class Scanner:
         """The notices in ``text``, in order of position."""
         cues, candidates = [cue.start() for cue in self._cues.finditer(text)], []
         for reach, templates in self._by_reach.items():
-            for start, end in _blocks(cues, reach):
+            for start, end in _blocks(text, cues, reach):
                 candidates += self._scan_block(text[start:end], start, templates)
         kept: list[Finding] = []
         for _, finding in sorted(candidates, key=lambda found: (-found[0], found[1].license, found[1].start)):
@@ -120,34 +128,51 @@ class Scanner:
 
     def _scan_block(self, raw: bytes, offset: int, templates: list[_Template]) -> Iterator[tuple[int, Finding]]:
         """Confirmed winners with their net numbers of matching words, by falling size reduction."""
-        words = _words(raw)
-        block = _joined(words)
-        size = len(self._plain.compress(block))
-        reductions = [(size - len(t.compressor.compress(block))) / t.full_saving for t in templates]
-        for reduction, template in sorted(zip(reductions, templates, strict=True), key=lambda pair: -pair[0]):
+        words, spans = _words(raw), None
+        ranked = zip(self._reductions(words, templates), templates, strict=True)
+        for reduction, template in sorted(ranked, key=lambda pair: -pair[0]):
             if reduction < MIN_REDUCTION:
                 break
-            if all(phrase in block for phrase in template.required) and (match := _confirm(template, words)):
-                first, stop, similarity, missing, added = match
-                spans = [found.span() for found in WORD.finditer(raw)]
+            for first, stop, similarity, missing, added in self._occurrences(template, words):
+                spans = spans or [found.span() for found in WORD.finditer(raw)]
                 start, end = offset + spans[first][0], offset + spans[stop - 1][1]
+                (own_reduction,) = self._reductions(words[first:stop], [template])
                 n_matching = len(template.words) - sum(len(phrase.split()) for phrase in missing + added)
-                yield n_matching, Finding(template.license, start, end, reduction, similarity, missing, added)
+                yield n_matching, Finding(template.license, start, end, own_reduction, similarity, missing, added)
+
+    def _occurrences(self, template: _Template, words: list[bytes]) -> Iterator[_Match]:
+        """Confirm the notice around its longest exact run, and go on to either side while that still compresses."""
+        pending = [(0, len(words))]
+        while pending:
+            first, stop = pending.pop()
+            part = words[first:stop]
+            if not _has_required(template, part) or self._reductions(part, [template])[0] < MIN_REDUCTION:
+                continue
+            run = SequenceMatcher(None, part, template.words, autojunk=False).find_longest_match()
+            start, end, *wording = _confirm(template, part, run) or (run.a, run.a + run.size)
+            if wording:
+                yield first + start, first + end, *wording
+            if run.size:
+                pending += (first, first + start), (first + end, stop)
+
+    def _reductions(self, words: list[bytes], templates: list[_Template]) -> list[float]:
+        block = _joined(words)
+        size = _size(self._plain, block)
+        return [(size - _size(template.compressor, block)) / template.full_saving for template in templates]
 
 
-def _blocks(cues: list[int], reach: int) -> Iterator[tuple[int, int]]:
-    """Ranges of bounded size, such that all within ``reach`` of a cue lies in one of them."""
+def _blocks(text: bytes, cues: list[int], reach: int) -> Iterator[tuple[int, int]]:
+    """Ranges of bounded size, such that all within ``reach`` of a cue lies in one. They end after a whole word."""
     covered = 0
     for cue in cues:
         if cue >= covered:
             covered = cue + reach
-            yield max(0, cue - reach), covered + reach
+            yield max(0, cue - reach), REST_OF_WORD.match(text, min(covered + reach, len(text))).end()
 
 
-def _confirm(template: _Template, words: list[bytes]) -> tuple[int, int, float, list[str], list[str]] | None:
-    """The range of words, similarity and differences of the notice around its longest exact run."""
+def _confirm(template: _Template, words: list[bytes], run: Match) -> _Match | None:
+    """The range of words, similarity and differences of the notice around an exact ``run`` of it."""
     wanted = template.words
-    run = SequenceMatcher(None, words, wanted, autojunk=False).find_longest_match()
     slack = int(len(wanted) * (1 / MIN_SIMILARITY - 1)) + 1
     offset = max(0, run.a - run.b - slack)
     nearby = words[offset : run.a - run.b + len(wanted) + slack]
@@ -159,12 +184,17 @@ def _confirm(template: _Template, words: list[bytes]) -> tuple[int, int, float,
     missing = [wanted[first:stop] for kind, _, _, first, stop in edits if kind != "equal" and first < stop]
     added = [nearby[first:stop] for kind, first, stop, _, _ in edits if kind != "equal" and start < first < stop < end]
     similarity = (len(wanted) - sum(map(len, missing))) / (len(wanted) + sum(map(len, added)))
-    if similarity < MIN_SIMILARITY or not all(phrase in _joined(nearby[start:end]) for phrase in template.required):
+    if similarity < MIN_SIMILARITY or not _has_required(template, nearby[start:end]):
         return None
     phrases = ([b" ".join(phrase).decode(errors="replace") for phrase in side] for side in (missing, added))
     return offset + start, offset + end, similarity, *phrases
 
 
+def _has_required(template: _Template, words: list[bytes]) -> bool:
+    joined = _joined(words)
+    return all(phrase in joined for phrase in template.required)
+
+
 def _words(text: bytes) -> list[bytes]:
     return WORD.findall(text.lower().replace(b"licence", b"license"))
 
@@ -173,8 +203,12 @@ def _joined(words: list[bytes]) -> bytes:
     return b" ".join([b"", *words, b""])
 
 
+def _size(compressor: zstandard.ZstdCompressor, block: bytes) -> int:
+    return len(compressor.compress(block + BLOCK_PADDING))
+
+
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
     """Fixed parameters keep sizes with and without a dictionary comparable."""
-    raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=1 << 14, min_match=5)
+    raw = dictionary and zstandard.ZstdCompressionDict(dictionary + DICTIONARY_PADDING, zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=1 << 14, min_match=4)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)

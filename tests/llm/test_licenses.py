@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 
 from starloom.llm.license_notices import MIT_GRANT, standard_notices
@@ -41,12 +44,60 @@ def test_changed_wording_is_reported(scan):
 
 @pytest.mark.parametrize(
     "text",
-    ["Bring your driving licence.", "under the GNU General Public License, version 9", "under CC BY-XY 4.0"],
+    [
+        "Bring your driving licence.",
+        "under the GNU General Public License, version 9",
+        "under the GNU General Public License, version 2.1",
+        "under CC BY-XY 4.0",
+    ],
 )
 def test_near_misses_are_not_confirmed(scan, text):
     assert scan(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("Licensed under the Apache License 2.0", "Apache-2.0"),
+        ("Photo: CC BY-SA 3.0", "CC-BY-SA-3.0"),
+        ("GNU General Public License v3.", "GPL-3.0"),
+    ],
+)
+def test_common_short_forms(scan, text, name):
+    assert [finding.license for finding in scan(text)] == [name]
+
+
+@pytest.mark.parametrize(("notice", "count"), [(MIT_GRANT, 2), (MIT_GRANT, 15), ("under the MIT License", 10)])
+def test_every_repeat_of_a_notice_is_a_finding(scan, notice, count):
+    assert [finding.license for finding in scan("\n".join([plain(notice)] * count))] == ["MIT"] * count
+
+
+def plain_findings(text):
+    """Every verbatim notice by a search for each in the whole text, the longest first where they overlap."""
+    found = []
+    for name, wording in standard_notices():
+        words = [re.escape(word) for word in re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", wording.lower())]
+        pattern = r"\b" + r"\W+".join(words) + r"\b(?!\.[0-9])"
+        found += [(-len(words), name, *match.span()) for match in re.finditer(pattern, text.lower())]
+    kept = []
+    for _, name, start, end in sorted(found):
+        if all(end <= other[0] or other[1] <= start for other in kept):
+            kept.append((start, end, name))
+    return sorted(kept)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_compression_loses_nothing_that_a_plain_search_finds(scan, seed):
+    rng, parts = random.Random(seed), []
+    for _, wording in rng.choices(standard_notices(), k=25):
+        filler = prose(rng.random(), rng.choice([0, 1, 5, 60])).replace("é", "e")
+        parts += [plain(wording), "|"] * rng.choice([1, 1, 3]) + [filler]
+    text = " ".join(parts)
+    assert [(finding.start, finding.end, finding.license) for finding in scan(text)] == plain_findings(text)
+
+
 def test_several_notices_far_into_a_text(scan):
     found = scan(prose(1, 30_000) + " license " * 500 + "\n".join(LINES))
     assert [finding.license for finding in found] == list(LINES.values())
