@@ -1,3 +1,9 @@
+import os
+import subprocess
+import sys
+from itertools import combinations
+from pathlib import Path
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -33,6 +39,15 @@ def test_no_copy_or_benchmark_item_is_left(spark, small_dir, stages):
     assert not any(item.text in text for item in read(spark, small_dir, "benchmark").collect() for text in texts)
 
 
+def test_no_near_copies_are_left(stages):
+    def n_near_copies(rows):
+        texts = [(row.text or "").lower().split() for row in rows]
+        sets = [set(zip(*(words[i:] for i in range(5)), strict=False)) for words in texts if len(words) >= 50]
+        return sum(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(sets, 2) if not a.isdisjoint(b))
+
+    assert n_near_copies(stages["quality"]) > n_near_copies(stages["decontamination"]) == 0
+
+
 def test_the_last_stage_encodes_all_that_was_kept(stages):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = sorted(library.encode(row.text) for row in stages["decontamination"])
@@ -44,3 +59,19 @@ def test_a_run_on_empty_tables(spark, small_dir, tmp_path):
         read(spark, small_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert (encoded.columns, encoded.count()) == (["doc_id", "ids", "starts", "ends"], 0)
+
+
+def test_a_run_on_workers_that_cannot_import_the_package(small_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from pyspark.sql import SparkSession
+import corpus_pipeline
+settings = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": 2, "spark.checkpoint.dir": {str(tmp_path)!r}}}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+print(corpus_pipeline.run(spark, {small_dir!r}).count())
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-3_000:]
+    assert int(done.stdout.split()[-1]) > 100
