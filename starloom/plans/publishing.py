@@ -14,16 +14,27 @@ from starloom.functions.vectors import TIE_DECIMALS
 from starloom.operators.fold_in import fold_in
 from starloom.operators.matching import best_matches
 from starloom.operators.model import MOVIE_TABLE, USER_TABLE, FactorModel, listable
-from starloom.plans.recommend import store_lists, with_titles
+from starloom.plans.recommend import LIST_COLUMNS, store_lists, with_titles
 from starloom.runtime import concurrently, materialize, output_folder, scratch_scope
 from starloom.sources.delivered import check_lines, identified, load_catalogue, load_profiles, load_ratings, read_lines
 from starloom.sources.files import Files
-from starloom.sources.store import Store
+from starloom.sources.lookups import page_filter
+from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import read_table, table_path
 
 MANIFEST = "model.json"
 HISTORY = [*PAIR, "rating"]
 CHANGES = "user_id bigint, movie_id bigint, old_position int, new_position int"
+DELIVERED = MergedTable("delivered", lookup="user_id")
+
+
+def _latest_refreshes(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("base", "version", "features", "list"), "version").alias("latest")
+    return rows.groupBy("user_id").agg(latest).select("user_id", "latest.*")
+
+
+# A user's refitted vector and whole list, which stand in for their rows of the ``recommendations`` named in ``base``.
+REFRESHED = MergedTable("refreshed", _latest_refreshes, lookup="user_id")
 
 
 def export_to_folder(spark: SparkSession, model_path: str, folder: str, overwrite: bool = False) -> DataFrame:
@@ -72,6 +83,17 @@ def read_export(spark: SparkSession, folder: str) -> FactorModel:
     return FactorModel(read_table(spark, folder, USER_TABLE), read_table(spark, folder, MOVIE_TABLE), rank)
 
 
+def served_lists(store: Store, users: DataFrame | None = None) -> DataFrame:
+    """The lists to serve, to everyone or to the ``user_id`` of ``users``: as stored, or as last refreshed."""
+    lists = store.read("recommendations").select(*LIST_COLUMNS)
+    if users is not None:
+        lists = lists.where(page_filter(users)).join(users, "user_id", "left_semi")
+    if REFRESHED.name not in store:
+        return lists
+    refreshed = REFRESHED.read(store, users).where(F.col("base") == _base_of(store))
+    return _overlay(lists, refreshed.select("user_id", F.inline_outer("list"))).where("movie_id IS NOT NULL")
+
+
 @scratch_scope()
 def refresh_lists(
     spark: SparkSession,
@@ -86,9 +108,10 @@ def refresh_lists(
     """Take in new ratings files, refit the users they touch, update their lists and return the changes.
 
     ``lists_path`` holds the ``recommendations`` of ``k`` movies each, which are first made from the
-    saved model if it is empty. One commit then updates them and stores the refitted ``user_vectors``,
-    the ``changes``, the ``delivered`` ratings and the ``quarantine``. Files that were applied before,
-    going by name and content, are skipped. A touched user without a usable rating keeps their vector.
+    saved model if it is empty. One commit then adds the new lists and vectors of the touched users
+    alone, as ``refreshed``, with the ``changes``, the ``delivered`` ratings and the ``quarantine``.
+    Read the outcome with :func:`served_lists`. Files that were applied before, going by name and
+    content, are skipped. A touched user without a usable rating keeps their saved vector.
     """
     model, catalogue = FactorModel.load(spark, model_path), load_catalogue(spark, catalogue_path)
     inputs = load_ratings(spark, ratings_path), load_profiles(spark, profiles_path)
@@ -107,26 +130,20 @@ def refresh_lists(
     checked = check_lines(lines, RATINGS)
     delivered = materialize(checked.good.select(*HISTORY))
     touched = materialize(delivered.select("user_id").distinct())
-    if "delivered" in store:
-        history = history.union(store.read("delivered"))
-    history = materialize(history.join(touched, "user_id", "left_semi").union(delivered))
+    if DELIVERED.name in store:
+        history = history.union(DELIVERED.read(store, touched))
+    history = materialize(history.where(page_filter(touched)).join(touched, "user_id", "left_semi").union(delivered))
 
     vectors = materialize(fold_in(history.where(on_scale()), model.movies, "user_id", model.rank).drop("n_ratings"))
-    if "user_vectors" in store:
-        vectors = _overlay(store.read("user_vectors"), vectors)
-    served = _overlay(model.users, vectors).join(touched, "user_id", "left_semi")
-    old, new = store.read("recommendations"), materialize(lists_of(served, history))
+    new = materialize(lists_of(_overlay(model.users.join(touched, "user_id", "left_semi"), vectors), history))
+    lists = new.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(*LIST_COLUMNS[1:]))).alias("list"))
+    stamped = touched.withColumns({"base": F.lit(_base_of(store)), "version": F.lit(store.version + 1)})
+    refreshed = stamped.join(vectors, "user_id", "left").join(lists, "user_id", "left")
+    quarantine = checked.quarantine.select("name", "line_no", "line", "reason")
     store.commit(
-        replace={
-            "recommendations": old.join(touched, "user_id", "left_anti").select(*new.columns).union(new),
-            "user_vectors": vectors,
-            "changes": _changes(old.join(touched, "user_id", "left_semi"), new),
-        },
-        append={
-            "delivered": delivered,
-            "applied_files": new_files,
-            "quarantine": checked.quarantine.select("name", "line_no", "line", "reason"),
-        },
+        replace={"changes": _changes(served_lists(store, touched), new)},
+        append={"applied_files": new_files, "quarantine": quarantine},
+        merge={REFRESHED: refreshed, DELIVERED: delivered},
     )
     return store.read("changes")
 
@@ -147,6 +164,11 @@ def _unapplied(lines: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     return lines.join(files, "name", "left_semi"), files
 
 
+def _base_of(store: Store) -> str:
+    """The commit that stored the ``recommendations``. A later one voids all earlier refreshes."""
+    return store.folders("recommendations")[0].split("/")[-2]
+
+
 def _overlay(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, "user_id", "left_anti").unionByName(new)
 

@@ -24,9 +24,9 @@ from pyspark.sql.types import StructType
 
 from starloom.runtime import concurrently
 from starloom.sources.files import Files
+from starloom.sources.lookups import files_holding, note_key_ranges, page_filter
 
 PARTS_PER_COMPACTION = 8
-MAX_LOOKUP_KEYS = 2_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,8 @@ class MergedTable:
     default all rows stay. Reads apply it. So do commits, whenever enough parts of one generation
     have piled up, which keeps the parts few without rewriting the whole table each time.
 
-    With an integer ``lookup`` column, parts are laid out in its order. A read for few of its values
-    hands them to the scan, which then skips the files, row groups and pages that lack them.
+    With an integer ``lookup`` column, parts are laid out in its order. A read for some of its values
+    then skips the files of compacted parts that lack them.
     """
 
     name: str
@@ -56,9 +56,13 @@ class MergedTable:
 
     def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with a row of ``matching`` in its columns."""
-        rows = store.read(self.name)
+        if matching is not None and self.lookup in matching.columns:
+            keys = matching.select(self.lookup)
+            rows = store.read(self.name, files_holding(store.folders(self.name), keys)).where(page_filter(keys))
+        else:
+            rows = store.read(self.name)
         if matching is not None:
-            rows = self._narrowed(rows, matching).join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return self.merge(rows) if len(store.folders(self.name)) > 1 else rows
 
     def laid_out(self, rows: DataFrame, compacted: bool) -> DataFrame:
@@ -69,14 +73,6 @@ class MergedTable:
             rows = rows.repartitionByRange(self.lookup, F.xxhash64(*rows.columns))
         return rows.sortWithinPartitions(self.lookup)
 
-    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        if self.lookup not in matching.columns:
-            return rows
-        keys = matching.select(self.lookup).dropna().distinct().head(MAX_LOOKUP_KEYS + 1)
-        if not 0 < len(keys) <= MAX_LOOKUP_KEYS:
-            return rows
-        return rows.where(f"{self.lookup} IN ({', '.join(str(key) for (key,) in keys)})")
-
 
 class Store:
     """The latest version of the tables under ``path``. One job writes to it at a time."""
@@ -105,8 +101,11 @@ class Store:
             raise FileNotFoundError(f"{self.path} holds no table named {table}")
         return [f"{self.path}/{folder}" for folder in self._parts(table)]
 
-    def read(self, table: str) -> DataFrame:
-        return self._read_parts(table, self.folders(table))
+    def read(self, table: str, paths: list[str] | None = None) -> DataFrame:
+        """The table, or some of its folders and files."""
+        paths = self.folders(table) if paths is None else paths
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def commit(
         self,
@@ -128,10 +127,13 @@ class Store:
         for table, rows in (merge or {}).items():
             frames[table.name], kept[table.name] = self._compacted(table, rows, n_merges[table.name])
         folder = f"{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        ranged = {table.name: table.lookup for table in merge or {} if n_merges[table.name] % PARTS_PER_COMPACTION == 0}
 
         def write(table: str) -> None:
-            columns = partition_by if table in replace else None
-            frames[table].write.parquet(f"{self.path}/{folder}/{table}.parquet", partitionBy=columns)
+            path = f"{self.path}/{folder}/{table}.parquet"
+            frames[table].write.parquet(path, partitionBy=partition_by if table in replace else None)
+            if ranged.get(table):
+                note_key_ranges(self.spark, path, ranged[table])
 
         concurrently(self.spark, write, frames)
         written = {
@@ -174,7 +176,7 @@ class Store:
             n_folded += PARTS_PER_COMPACTION - 1
         if not n_folded:
             return table.laid_out(rows, compacted=False), parts
-        folded = self._read_parts(table.name, self.folders(table.name)[-n_folded:])
+        folded = self.read(table.name, self.folders(table.name)[-n_folded:])
         return table.laid_out(table.merge(folded.unionByName(rows)), compacted=True), parts[:-n_folded]
 
     def _load(self, version: int) -> dict[str, dict]:
@@ -185,10 +187,6 @@ class Store:
         versions = range(self.version, max(0, self.version - max(n_versions, 1)), -1)
         return {part for v in versions for table in self._load(v)["tables"].values() for part in table["folders"]}
 
-    def _read_parts(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
-
     def _parts(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if table in self else []
 

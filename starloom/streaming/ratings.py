@@ -10,7 +10,7 @@ from starloom.operators.current import CURRENT_RATINGS, current_ratings
 from starloom.operators.ranking import keep_top
 from starloom.runtime import materialize, output_folder
 from starloom.sources.store import MergedTable, Store
-from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, run
+from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, run, with_state_on_disk
 
 SESSION_GAP_SECONDS = 1_800
 CHART_WEEKS = 4
@@ -43,7 +43,6 @@ def fuse_sessions(spans: DataFrame) -> DataFrame:
 
 
 SESSIONS = MergedTable("sessions", fuse_sessions)
-ACTIVE_WEEKS = MergedTable("active_weeks", lambda weeks: weeks.distinct(), lookup="user_id")
 PERIOD_USERS = MergedTable.summed("period_users", "period", "movie_id", lookup="period")
 MOVIE_VOTES = MergedTable.summed("movie_votes", "movie_id")
 
@@ -110,19 +109,11 @@ def stream_trending_movies(
     """Keep ``chart``: for every four weeks, starting weekly, the movies rated by most users.
 
     A batch adds only the users who are new to a movie's period, and recharts only those periods.
+    Who is new is told by Spark's keyed state, so a batch reads nothing of other users.
     """
     store = Store(spark, output_folder(spark, output, "trending"))
 
-    def periods(weeks: DataFrame) -> DataFrame:
-        first = F.col("week") - (CHART_WEEKS - 1)
-        return weeks.select(*PAIR, F.explode(F.sequence(first, "week")).alias("period"))
-
-    def apply(batch: DataFrame) -> Update:
-        weeks = materialize(batch.distinct())
-        entrants = periods(weeks).distinct()
-        if store.version:
-            known = ACTIVE_WEEKS.read(store, matching=weeks.select(*PAIR))
-            entrants = entrants.join(periods(known), [*PAIR, "period"], "left_anti")
+    def apply(entrants: DataFrame) -> Update:
         added = materialize(entrants.groupBy("period", "movie_id").agg(F.count("*").alias("n_users")))
         counts, touched = added, added.select("period").distinct()
         if store.version:
@@ -132,9 +123,10 @@ def stream_trending_movies(
         chart = top.select(start, "position", "movie_id", "n_users")
         if store.version:
             chart = chart.union(store.read("chart").join(touched.select(start), "period_start", "left_anti"))
-        return Update(replace={"chart": chart}, merge={ACTIVE_WEEKS: weeks, PERIOD_USERS: added})
+        return Update(replace={"chart": chart}, merge={PERIOD_USERS: added})
 
-    week = whole_division("rated_at", DAYS_PER_WEEK * SECONDS_PER_DAY).cast("int").alias("week")
-    ratings = read_table_stream(spark, data_dir, "ratings", pace).where(on_scale() & has_time())
-    run(ratings.select(*PAIR, week), store, apply, pace)
+    week = whole_division("rated_at", DAYS_PER_WEEK * SECONDS_PER_DAY).cast("int")
+    period = F.explode(F.sequence(week - (CHART_WEEKS - 1), week)).alias("period")
+    ratings = read_table_stream(with_state_on_disk(spark), data_dir, "ratings", pace).where(on_scale() & has_time())
+    run(ratings.select(*PAIR, period).dropDuplicates(), store, apply, pace)
     return store.read("chart")

@@ -33,12 +33,19 @@ def _latest(name: str, key: str) -> MergedTable:
     return MergedTable(name, newest, lookup=key)
 
 
+def _still_waiting(rows: DataFrame) -> DataFrame:
+    """``n`` counts the copies of a rating. Taking them up appends as many with a minus sign."""
+    return rows.groupBy(*PAIR, "rating").agg(F.sum("n").alias("n")).where("n != 0")
+
+
 EQUATIONS = {key: MergedTable.summed(f"{kind}_equations", key, lookup=key) for kind, key in zip(KINDS, PAIR)}
 VECTORS = {key: _latest(f"{kind}_vectors", key) for kind, key in zip(KINDS, PAIR)}
 FIRST_SEEN = MergedTable(
     "first_seen", lambda rows: rows.groupBy(*PAIR).agg(F.min("since").alias("since")), lookup="user_id"
 )
-WAITING = {key: f"waiting_for_{other}" for key, other in zip(PAIR, KINDS[::-1])}
+WAITING = {
+    key: MergedTable(f"waiting_for_{kind}", _still_waiting, lookup=f"{kind}_id") for key, kind in zip(PAIR, KINDS[::-1])
+}
 RECOMMENDATIONS = MergedTable("recommendations")
 ERROR_SUMS = MergedTable.summed("error_sums", "day")
 
@@ -136,11 +143,20 @@ def stream_model_refresh(
 
 
 def _refresh(ratings: DataFrame, saved: FactorModel, store: Store) -> Update:
-    """Solve users and movies in turn, until a turn gives no waiting rating its partner."""
+    """Solve users and movies in turn, until a turn gives no waiting rating its partner.
+
+    Of the ratings that wait in the store, only those whose partner has just been solved are read.
+    """
     priors = dict(zip(PAIR, (saved.users, saved.movies)))
-    waiting = {key: ratings.union(store.read(name)) if name in store else ratings for key, name in WAITING.items()}
+    counted = ratings.withColumn("n", F.lit(1).cast("long"))
+    waiting, recalled = dict.fromkeys(PAIR, ratings), dict.fromkeys(PAIR, counted.limit(0))
     added, solved = {}, {}
     for key, other in cycle([PAIR, PAIR[::-1]]):
+        if store.version and other in solved:
+            due = WAITING[key].read(store, solved[other].select(other)).join(recalled[key], other, "left_anti")
+            due = materialize(due.select(*counted.columns))
+            copies = due.withColumn("n", F.expr("explode(sequence(1L, n))")).drop("n")
+            waiting[key], recalled[key] = waiting[key].union(copies), recalled[key].union(due)
         partners = priors[other]
         if store.version:
             partners = _overlay(partners, VECTORS[other].read(store, waiting[key].select(other)), other)
@@ -154,10 +170,12 @@ def _refresh(ratings: DataFrame, saved: FactorModel, store: Store) -> Update:
         if store.version:
             totals = EQUATIONS[key].merge(totals.union(EQUATIONS[key].read(store, totals.select(key))))
         solved[key] = materialize(solve(with_prior(totals, priors[key], saved.rank, SAVED_VECTOR_WEIGHT), saved.rank))
-    return Update(
-        replace={WAITING[key]: waiting[key] for key in PAIR},
-        merge={table[key]: rows[key] for table, rows in ((EQUATIONS, added), (VECTORS, solved)) for key in PAIR},
-    )
+    moves = {
+        key: _still_waiting(waiting[key].selectExpr("*", "1L AS n").union(recalled[key].withColumn("n", -F.col("n"))))
+        for key in PAIR
+    }
+    changes = (EQUATIONS, added), (VECTORS, solved), (WAITING, moves)
+    return Update(merge={table[key]: rows[key] for table, rows in changes for key in PAIR})
 
 
 def _vectors_so_far(steps: DataFrame, rank: int) -> DataFrame:

@@ -42,6 +42,22 @@ def test_a_small_batch_reads_only_the_state_of_its_keys(spark, output, monkeypat
     assert scan.metrics().apply("numOutputRows").value() < 400_000 / 10
 
 
+def test_a_batch_of_many_users_reads_only_the_files_that_hold_them(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_COMPACTION", 2)
+    store = Store(spark, output)
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "40"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        for movie in range(2):
+            rows = spark.range(200_000).selectExpr("id user_id", f"{movie}L movie_id", "3D rating", "1L rated_at")
+            store.commit(merge={CURRENT_RATINGS: rows})
+    users = spark.range(6_000).selectExpr("id + 60000 * (id div 2000) AS user_id")
+    found = CURRENT_RATINGS.read(store, users)
+    assert found.count() == 12_000 and len(found.inputFiles()) <= 6 < 40 == len(store.read("ratings").inputFiles())
+    assert CURRENT_RATINGS.read(store, users.selectExpr("-1 - user_id AS user_id")).inputFiles() == []
+
+
 def test_a_stream_keeps_a_bounded_number_of_folders(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_COMPACTION", 2)
     data_dir = stream_folder(tmp_path, {}, "ratings", [[(user, 1, 4.0, 5)] for user in range(8)])
@@ -72,9 +88,10 @@ def test_a_rating_waits_until_its_movie_has_a_vector(spark, tmp_path, output):
     parts = [[(2, 20, 5.0, 1), (2, 30, 4.0, 1), (9, 90, 3.0, 1)], [(1, 20, 4.0, 2)]]
     data_dir = stream_folder(tmp_path, tables, "ratings", parts)
     vectors = serving.stream_model_refresh(spark, data_dir, output, FILE_BY_FILE)
-    found = {row.id: row.features for row in vectors.collect()}
+    found, store = {row.id: row.features for row in vectors.collect()}, Store(spark, output)
     assert found.keys() == {1, 2, 10, 20, 30} and found[2][0] > 0 and found[30][0] > 0
-    assert rows_of(Store(spark, output).read("waiting_for_movie")) == [(9, 90, 3.0)]
+    assert rows_of(serving.WAITING["user_id"].read(store)) == [(9, 90, 3.0, 1)]
+    assert {row.user_id for row in spark.read.parquet(store.folders("waiting_for_movie")[-1]).collect()} == {2}
 
 
 def test_peeling_a_long_chain_writes_the_pairs_once(spark, monkeypatch):
