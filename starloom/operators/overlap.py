@@ -1,21 +1,24 @@
 """Pairs of movies with largely the same audience, from sketches of fixed size.
 
-MinHash bands propose the pairs, whole signatures discard the hopeless ones, and finer one-permutation
-sketches (Li, Owen and Zhang, 2012) estimate the rest. All of them are minima, which pre-aggregate
-under any skew, and no step pairs up the movies of a user.
+Pairs that agree in several MinHash bands are proposed, whole signatures discard the hopeless ones, and
+finer one-permutation sketches (Li, Owen and Zhang, 2012) estimate the rest. All of them are minima,
+which pre-aggregate under any skew. A large bucket of a band is cut into tiles that spread over tasks.
 """
 
 from __future__ import annotations
 
-from math import ceil, log
+from itertools import count
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import PAIR
+from starloom.operators.joins import salted_join
 from starloom.runtime import materialize
 
-ROWS_PER_BAND = 2
+ROWS_PER_BAND, MIN_AGREEING_BANDS = 2, 2
+PAIRS_PER_TILE = 10_000
 RECALL = 0.995
 N_BINS = 4_096
 # An estimate from that many bins has a standard error below 0.008.
@@ -27,7 +30,7 @@ def audience_overlaps(ratings: DataFrame, min_overlap: float, min_users: int) ->
 
     Bands are tuned to propose a pair at ``min_overlap`` with probability ``RECALL``.
     """
-    n_bands = ceil(log(1 - RECALL) / log(1 - min(min_overlap, 0.9) ** ROWS_PER_BAND))
+    n_bands = _n_bands(min(min_overlap, 0.9) ** ROWS_PER_BAND)
     pairs = materialize(ratings.select(*PAIR).distinct())
     minima = ", ".join(f"min(hash({seed}, user_id))" for seed in range(n_bands * ROWS_PER_BAND))
     movies = pairs.groupBy("movie_id").agg(F.count("*").alias("n_users"), F.expr(f"array({minima}) signature"))
@@ -36,11 +39,13 @@ def audience_overlaps(ratings: DataFrame, min_overlap: float, min_users: int) ->
     band = F.xxhash64("band", F.slice("signature", F.col("band") * ROWS_PER_BAND + 1, ROWS_PER_BAND))
     bands = movies.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
     bands = bands.select(band.alias("key"), "movie_id", "n_users")
+    bands = materialize(bands.join(bands.groupBy("key").count().where("count > 1"), "key"))
+    tile = F.pmod(F.xxhash64("movie_id"), F.least("count", F.ceil(F.pow("count", 2) / PAIRS_PER_TILE)))
     threshold = min_overlap - OVERLAP_MARGIN
     sizes_allow = F.least("n_users", "other_n_users") >= threshold * F.greatest("n_users", "other_n_users")
-    proposed = bands.join(_as_other(bands).withColumnRenamed("other_key", "key"), "key")
+    proposed = salted_join(bands, _as_other(bands).withColumnRenamed("other_key", "key"), "key", tile)
     proposed = proposed.where((F.col("movie_id") < F.col("other_movie_id")) & sizes_allow)
-    proposed = proposed.select("movie_id", "other_movie_id").distinct()
+    proposed = proposed.groupBy("movie_id", "other_movie_id").count().where(F.col("count") >= MIN_AGREEING_BANDS)
 
     agreeing = F.size(F.array_intersect("signature", "other_signature")) / F.size("signature")
     likely = _with_both(proposed, movies).where(agreeing >= min_overlap / 2).drop("signature", "other_signature")
@@ -53,6 +58,15 @@ def audience_overlaps(ratings: DataFrame, min_overlap: float, min_users: int) ->
     )
 
 
+def _n_bands(agreement: float) -> int:
+    """How many bands propose a pair often enough, if each agrees with the given probability."""
+
+    def missed(n: int) -> float:
+        return sum(comb(n, k) * agreement**k * (1 - agreement) ** (n - k) for k in range(MIN_AGREEING_BANDS))
+
+    return next(n for n in count(MIN_AGREEING_BANDS) if missed(n) <= 1 - RECALL)
+
+
 def _sketches(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie, the bins into which its users' hashes fall and the least hash in each."""
     hashed = pairs.select("movie_id", F.xxhash64("user_id").alias("hash"))
