@@ -2,7 +2,8 @@
 
 The rows are dealt into shards of bounded size, each packed once into an R-tree. Blocks of anchors
 meet the trees in a cogroup, first for their positives and then for the negatives in each positive's
-window of scores. Only the best few of a shard become rows, and Spark merges those.
+window of scores. A block goes through a *grove* of trees one by one, pruning each by what it has
+found so far. Only the best few of a grove become rows, and Spark merges those.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from starloom.runtime import keeps_only_result, materialize
 
 VALUES_PER_SHARD = VALUES_PER_BLOCK = 1 << 22
 MIN_ROWS_PER_SHARD = 1_024
+MAX_TREES_PER_GROVE = 16
 QUEUE_CELLS = 1 << 20
 
 
@@ -96,22 +98,23 @@ class _Forest:
         size = F.size("vector") + 2
         totals = F.count("*"), F.sum(size), F.sum(F.when(F.col("is_anchor"), size))
         n_rows, n_values, n_anchor_values = rows.agg(*map(F.zeroifnull, totals)).first()
-        to_fill_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_SHARD)
-        self._n_shards = max(2, to_fill_cores, ceil(n_values / VALUES_PER_SHARD))
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(2, min(n_cores, n_rows // MIN_ROWS_PER_SHARD), ceil(n_values / VALUES_PER_SHARD))
         self._n_blocks = max(1, ceil(n_anchor_values / VALUES_PER_BLOCK))
-        sharded = rows.select(block_of("serial", blocks=self._n_shards).alias("shard"), "id", "label", "vector")
-        shards = sharded.repartitionById(self._n_shards, "shard").groupBy("shard")
+        self._n_groves = min(n_shards, max(2, ceil(n_cores / self._n_blocks), ceil(n_shards / MAX_TREES_PER_GROVE)))
+        sharded = rows.select(block_of("serial", blocks=n_shards).alias("shard"), "id", "label", "vector")
+        shards = sharded.repartitionById(n_shards, "shard").groupBy("shard")
         self._trees = materialize(shards.applyInArrow(_pack, "shard int, tree binary"))
 
     def best(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """``serial, window, position, match, score``: the ``k`` best rows in each of an anchor's ``windows``."""
-        n_shards, n_cells = self._n_shards, self._n_shards * self._n_blocks
-        first = block_of("serial", blocks=self._n_blocks) * n_shards
-        asking = anchors.withColumn("cell", F.explode(F.sequence(first, first + n_shards - 1)))
-        trees = self._trees.withColumn("cell", F.explode(F.sequence("shard", F.lit(n_cells - 1), F.lit(n_shards))))
+        n_groves, n_cells = self._n_groves, self._n_groves * self._n_blocks
+        first = block_of("serial", blocks=self._n_blocks) * n_groves
+        asking = anchors.withColumn("cell", F.explode(F.sequence(first, first + n_groves - 1)))
+        trees = self._trees.selectExpr("tree", f"explode(sequence(shard % {n_groves}, {n_cells - 1}, {n_groves})) cell")
         asking, trees = (side.repartitionById(n_cells, "cell").groupBy("cell") for side in (asking, trees))
         found = asking.cogroup(trees).applyInArrow(
-            lambda block, shard: _search(block, shard, k, same_label), "serial long, window int, match long, score long"
+            lambda block, grove: _search(block, grove, k, same_label), "serial long, window int, match long, score long"
         )
         return keep_top(found, ["serial", "window"], [F.desc("score"), F.asc("match")], k)
 
@@ -123,20 +126,23 @@ def _pack(shard: pa.Table) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], "tree": [pickle.dumps(vars(tree), protocol=5)]})
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, same_label: bool) -> pa.Table:
-    if not block.num_rows or not shard.num_rows:
+def _search(block: pa.Table, grove: pa.Table, k: int, same_label: bool) -> pa.Table:
+    if not block.num_rows or not grove.num_rows:
         return pa.table({})
-    tree, found = RTree(**pickle.loads(shard["tree"][0].as_buffer())), []
-    for part in arrays.slices(block.num_rows, QUEUE_CELLS // len(tree.spans)):
+    trees, found = [RTree(**pickle.loads(cell.as_buffer())) for cell in grove["tree"]], []
+    dimension = max(tree.vectors.shape[1] for tree in trees)
+    for part in arrays.slices(block.num_rows, QUEUE_CELLS // len(trees[0].spans)):
         anchors = block[part]
         windows, n_windows = pc.list_flatten(anchors["windows"]), arrays.lengths(anchors["windows"])
         lows, highs = (
             _padded(arrays.numbers(pc.struct_field(windows, side)), n_windows, n_windows.max(), closed)
             for side, closed in (("low", UNBOUNDED), ("high", -UNBOUNDED))
         )
-        vectors = _padded(arrays.flat(anchors["vector"]), arrays.lengths(anchors["vector"]), tree.vectors.shape[1], 0)
+        vectors = _padded(arrays.flat(anchors["vector"]), arrays.lengths(anchors["vector"]), dimension, 0)
         queries = Queries(arrays.numbers(anchors["id"]), arrays.numbers(anchors["label"]), vectors, lows, highs)
-        matches = Search(tree, queries, k, same_label).run()
+        matches = None
+        for tree in trees:
+            matches = Search(tree, queries, k, same_label).run(matches)
         rows, places = np.divmod(matches.slots, lows.shape[1])
         columns = {"serial": anchors["serial"].take(rows), "window": places.astype(np.int32)}
         found.append(pa.table(columns | {"match": matches.ids, "score": matches.scores}))

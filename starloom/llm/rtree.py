@@ -80,16 +80,17 @@ class Search:
 
     def __init__(self, tree: RTree, queries: Queries, k: int, same_label: bool) -> None:
         self._tree, self._queries, self._k, self._same_label = tree, queries, k, same_label
-        number = _exact_type(queries.vectors, np.maximum(-tree.lows[-1, 1:], tree.highs[-1, 1:]))
-        self._vectors, self._ceilings = queries.vectors.astype(number), queries.highs.astype(number)
+        vectors = queries.vectors[:, : tree.vectors.shape[1]]
+        number = _exact_type(vectors, np.maximum(-tree.lows[-1, 1:], tree.highs[-1, 1:]))
+        self._vectors, self._ceilings = vectors.astype(number), queries.highs.astype(number)
         self._floors = queries.lows.astype(number)
         self._queue = np.full((len(self._vectors), len(tree.spans)), -UNBOUNDED, number)
         self._lowest = np.zeros_like(self._queue)
         self.n_scored = 0
 
-    def run(self) -> Matches:
-        """Matches by slot, then falling score, then id."""
-        tree, best = self._tree, Matches(*np.empty((3, 0), np.int64))
+    def run(self, earlier: Matches | None = None) -> Matches:
+        """Matches by slot, then falling score, then id. Those ``earlier`` ones of other trees compete, and prune."""
+        tree, best = self._tree, self._keep_best([earlier or Matches(*np.empty((3, 0), np.int64))])
         self._enqueue(np.arange(len(self._queue)), slice(len(tree.spans) - 1, None))
         n_taken = 1
         while (taken := self._take(n_taken)).size:

@@ -55,8 +55,8 @@ def plain_triples(rows, rules):
 def test_ties_repeats_and_odd_rows_equal_brute_force(spark, monkeypatch, scale):
     for module, name, value in [(rtree, "LEAF_SIZE", 4), (rtree, "FANOUT", 3), (negatives, "QUEUE_CELLS", 300)]:
         monkeypatch.setattr(module, name, value)
-    monkeypatch.setattr(negatives, "VALUES_PER_SHARD", 700)
-    monkeypatch.setattr(negatives, "VALUES_PER_BLOCK", 130)
+    monkeypatch.setattr(negatives, "VALUES_PER_SHARD", 200)
+    monkeypatch.setattr(negatives, "VALUES_PER_BLOCK", 70)
     rng = np.random.default_rng(0)
     rows = [(i, (rng.integers(-4, 5, 3) / 4).tolist(), int(rng.integers(3))) for i in range(240)]
     rows += [(i, [0.5, 0.25, 0.5], 1) for i in range(240, 360)] + rows[:11] + ODD_ROWS
