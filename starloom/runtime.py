@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 import tempfile
 import uuid
@@ -25,6 +26,7 @@ R = TypeVar("R")
 
 MAX_CONCURRENT_JOBS = 5
 MAX_BROADCAST_ROWS = 200_000
+SETTLED_OBJECTS = 10_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
@@ -152,9 +154,12 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     """A sibling session without adaptive execution, for long chains of pinned shuffles.
 
     There is nothing to adapt in such a chain, and planning it anew after each stage is slow.
-    Its shuffle files are released as soon as a query ends, instead of at some later GC.
+    Its few, large rows gain nothing from generated code or from compression in the cache. Its
+    shuffle files are released as soon as a query ends, instead of at some later GC.
     """
-    return sibling_session(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_CLEANUP: "true"})
+    needless = ("adaptive.enabled", "codegen.wholeStage", "exchange.reuse", "inMemoryColumnarStorage.compressed")
+    settings = {f"spark.sql.{name}": "false" for name in needless}
+    return sibling_session(spark, settings | {SHUFFLE_CLEANUP: "true", "spark.sql.ui.explainMode": "simple"})
 
 
 def broadcast_with_code(spark: SparkSession, value: T) -> Broadcast[T]:
@@ -166,6 +171,15 @@ def broadcast_with_code(spark: SparkSession, value: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
 
 
+def settle_worker() -> None:
+    """Spare a Python worker's imports from the full garbage collection that Spark runs after each task.
+
+    That takes as long as a short task itself. It is done once per worker, so nothing piles up.
+    """
+    if gc.get_freeze_count() < SETTLED_OBJECTS:
+        gc.freeze()
+
+
 class _Pickled(bytes):
     def __reduce__(self) -> tuple:
         return pickle.loads, (bytes(self),)
