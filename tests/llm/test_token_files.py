@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from starloom.llm import simple8b, vocabulary, word_table
 from starloom.llm.queries import WORD_TOKENIZER, export_token_ids, read
@@ -93,6 +94,14 @@ def test_files_hold_the_library_ids_in_id_order(spark, output, name):
     assert [row.start for row in stored] == np.cumsum([0] + [row.n_tokens for row in stored[:-1]]).tolist()
 
 
+def test_equal_ids_follow_the_hashes_of_their_texts(spark, output):
+    texts, path = [f"text number {n}" for n in range(30)], tokenizer_file(WORD_TOKENIZER)
+    write_token_files(documents(spark, [(5, text) for text in texts]), output, path, end_id=1)
+    texts.sort(key=lambda text: int.from_bytes(xxh64_digest(text.encode(), seed=42), signed=True))
+    expected = [[*one.ids, 1] for one in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [row.ids for row in read_token_files(spark, output).orderBy("start").collect()] == expected
+
+
 def test_unlisted_files_are_ignored_and_damage_is_noticed(spark, output):
     write_token_files(documents(spark, [(1, "some text")]), output, tokenizer_file(WORD_TOKENIZER), end_id=1)
     (file,) = Path(output).glob("*.s8b")

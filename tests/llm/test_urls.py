@@ -1,8 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.bloom import BlockedBloomFilter
+from starloom.llm.queries import URL_RULES, read, url_verdicts
 from starloom.llm.urls import judge_urls
 from tests.llm.support import in_order
 
@@ -51,6 +54,27 @@ def test_verdicts_are_exact_even_behind_a_saturated_filter(spark, max_filter_byt
     assert judged == in_order((i, *case[1:]) for i, case in cases)
 
 
+def test_the_pages_get_the_verdicts_of_trying_every_rule(spark, medium_dir, tmp_path):
+    urls = dict(read(spark, medium_dir, "pages").select("page_id", "url").collect())
+    parts = {page: re.search(r"://([^/?#]*)([^?#]*)\??([^#]*)", url).groups() for page, url in urls.items()}
+
+    def canonical(host, path, query):
+        parameters = sorted(pair for pair in query.split("&") if pair and not pair.startswith(("utm_", "ref=")))
+        return host.lower().removeprefix("www."), path.rstrip("/"), *parameters
+
+    listed = {canonical(*url) for page, url in parts.items() if page % 3 == 0}
+    lines = [f"ftp://WWW.{host}:80{path}/?gclid=1&{'&'.join(rest[::-1])}" for host, path, *rest in listed]
+    (tmp_path / "list.txt").write_text("\n".join([*lines, *(f"{line}&withdrawn" for line in lines)]))
+    expected = []
+    for page, (host, path, query) in parts.items():
+        host, is_listed = host.lower(), canonical(host, path, query) in listed
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        by_list = ["block" if is_listed else "allow"]
+        *rule, verdict = max(fitting, key=lambda rule: len(rule[0] + rule[1]), default=by_list)
+        expected.append((page, host, path, "".join(rule) or None, is_listed, verdict))
+    assert in_order(url_verdicts(spark, medium_dir, str(tmp_path / "list.txt")).collect()) == in_order(expected)
+
+
 def test_empty_tables(spark):
     assert judge(spark, []) == []
     assert judge(spark, [(1, "http://a.org/")], [], []) == [(1, "a.org", "/", None, False, "allow")]
