@@ -9,9 +9,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import wraps
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -202,10 +202,15 @@ def memory_per_task(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run independent Spark actions side by side, under the caller's job group and tags."""
+    """Run independent Spark actions side by side, under the caller's job group, tags and scratch scope."""
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of steps that do not depend on one another, run :func:`concurrently`."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections import defaultdict
 from contextlib import contextmanager
+from functools import partial
 from hashlib import md5
 from pathlib import Path
 
@@ -86,9 +87,8 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert list(got) == [
-                pytest.approx(value, abs=tolerance) if isinstance(value, float) else value for value in wanted
-            ]
+            close = partial(pytest.approx, abs=tolerance, nan_ok=True)
+            assert list(got) == [close(value) if isinstance(value, float) else value for value in wanted]
 
 
 def assert_matches_sql(frame, data_dir, job):
