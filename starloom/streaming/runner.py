@@ -60,7 +60,10 @@ class Update:
 
 
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep keyed state outside the heap, and checkpoint only what a batch changed."""
+    """A session whose streams keep keyed state outside the heap, and checkpoint only what a batch changed.
+
+    Such a stream is not among the ``streams`` of the caller's session.
+    """
     return sibling_session(spark, ROCKSDB_STATE)
 
 
