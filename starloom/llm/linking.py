@@ -126,7 +126,10 @@ def _with_payloads(rows: DataFrame, comparison: Comparison) -> DataFrame:
 
 
 def _links(tiles: DataFrame, comparison: Comparison) -> DataFrame:
-    """Edges ``a, b`` between labels that connect all that the tiles find alike."""
+    """Edges ``a, b`` between labels that connect all that the tiles find alike.
+
+    They are stored, since a second Python step in the same tasks would double the executors' workers.
+    """
     prepare = comparison.prepare
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +139,7 @@ def _links(tiles: DataFrame, comparison: Comparison) -> DataFrame:
     rows = tiles.select("bucket", "tile", "label", "probes", "indexed", *payload)
     rows = rows.repartition(shuffle_partitions(rows.sparkSession), "bucket", "tile")
     rows = rows.sortWithinPartitions("bucket", "tile", F.desc("probes"), "indexed")
-    return rows.mapInArrow(search, "a long, b long")
+    return materialize(rows.mapInArrow(search, "a long, b long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
