@@ -27,6 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Repeated rows share their verdict. Without usable labels, only texts without words go.
     """
+    docs = _in_small_batches(docs)
     return keep_good(docs, co_train(docs, read(spark, data_dir, "labels")))
 
 
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null ids come last, and of repeated rows one stays. Null and empty texts form one group.
     """
-    return drop_near_copies(docs, shingle_words=3, max_distance=3)
+    return drop_near_copies(_in_small_batches(docs), shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Null ids come last, rows with the same id do not cut each other, and null or empty texts stay as they are.
     """
-    return remove_repeats(docs)
+    return remove_repeats(_in_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,11 +55,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, the SentencePiece ``ids``, and their byte spans as ``starts`` and ``ends``.
 
-    Every row gives one, with empty arrays for a null or empty text. Texts reach Python in small
-    batches, which leaves the executors' memory to the word cache.
+    Every row gives one, with empty arrays for a null or empty text.
     """
-    small_batches = with_settings(docs, {ARROW_BATCH_BYTES: str(4 * SLICE_BYTES)})
-    return encode_pieces(small_batches, tokenizer_file(PIECE_MODEL))
+    return encode_pieces(_in_small_batches(docs), tokenizer_file(PIECE_MODEL))
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """The JVM and the Python workers keep the memory of their largest Arrow batches through all later stages."""
+    return with_settings(docs, {ARROW_BATCH_BYTES: str(4 * SLICE_BYTES)})
 
 
 STAGES = [
