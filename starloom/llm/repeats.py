@@ -127,7 +127,9 @@ def _with_cuts(docs: DataFrame, rules: RepeatRules, name: str) -> DataFrame:
 
     facts = F.col(verdict)
     suspect = (F.size(facts["anchors"]) > 0) | (F.size(facts["paragraphs"]) > 0)
-    made = cut(F.when(suspect, whole_text()), facts["anchors"], facts["own"], facts["paragraphs"])
+    # The mark keeps the optimizer from running the function a second time for a filter on its result.
+    once = cut.asNondeterministic()
+    made = once(F.when(suspect, whole_text()), facts["anchors"], facts["own"], facts["paragraphs"])
     joined = docs.withColumn(rank, _rank()).join(verdicts, rank, "left").withColumn(name, made)
     shares_text = F.coalesce(facts["keeps_repeat"], F.lit(False)) | (F.col(name)["n_words"] > 0)
     marked = F.col(name).withField("shares_text", shares_text).withField("known_paragraphs", F.zeroifnull(facts["n"]))

@@ -90,6 +90,7 @@ def test_the_filter_keeps_other_columns_and_odd_rows(spark):
     docs = documents(spark, [*rows, (20, prose(7, 60)), (21, prose(7, 60) + "\nmine")])
     kept = remove_repeats(docs.withColumn("n_chars", F.length("text").cast("long")))
     assert kept.columns == ["doc_id", "text", *CLASHING, "n_chars"]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     expected = [(i, text, "mine", None if text is None else len(text)) for i, text in [*rows, (21, "mine")]]
     assert in_order(kept.select("doc_id", "text", "cut", "n_chars").collect()) == in_order(expected)
 
