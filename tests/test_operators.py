@@ -87,6 +87,23 @@ def test_co_ratings_add_up_across_shards_and_chunks(spark, odd_dir, monkeypatch,
     assert_matches_sql(all_jobs()[job](spark, odd_dir), odd_dir, job)
 
 
+@pytest.mark.parametrize("cells_per_product", [1e-9, 8, 1e9], ids=["one by one", "mixed", "as matrices"])
+def test_co_rating_sums_equal_a_count_over_every_user(spark, monkeypatch, cells_per_product):
+    monkeypatch.setattr(co_rating_tiles, "CELLS_PER_PRODUCT", cells_per_product)
+    monkeypatch.setattr(co_rating_tiles, "PRODUCTS_PER_CHUNK", 20)
+    stars = {user: {movie: (user * movie) % 7 / 2 for movie in range(0, 30, user)} for user in range(1, 25)}
+    rows = [(user, movie, value) for user, own in stars.items() for movie, value in own.items()]
+    powers = {"n": (0, 0), "x": (1, 0), "y": (0, 1), "xy": (1, 1)}
+    expected = [
+        (a, b, *(float(sum(x**p * y**q for x, y in shared)) for p, q in powers.values()))
+        for b in range(30)
+        for a in range(b)
+        if len(shared := [(own[a], own[b]) for own in stars.values() if a in own and b in own]) > 1
+    ]
+    values = spark.createDataFrame(rows, "user_id long, movie_id long, value double")
+    assert_same_rows(rows_of(co_ratings.CoRatings(values, min_users=2).sums(powers, above=1)), expected)
+
+
 def test_audit_sees_disorder_across_chunks(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(ingest, "LINES_PER_CHUNK", 3)
     assert_matches_sql(ingest.audit_rating_files(spark, odd_dir), odd_dir, "audit_rating_files")
