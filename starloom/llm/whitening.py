@@ -12,15 +12,17 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import arrays
 from starloom.llm.eigenpairs import leading_eigenpairs, precision
-from starloom.runtime import materialize, scratch_scope
+from starloom.runtime import materialize, scratch_scope, small_frame
+from starloom.sources.store import Store
 
 VALUES_PER_BLOCK = 1 << 16
 BLOCKS = "dimension long, n long, sums array<double>, dtype string, entries binary"
+COMPONENTS = "component int, variance double, direction array<double>"
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,29 @@ def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding") -> D
     return vectors.withColumn(column, model.whitened(F.col(column)))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Commit ``model`` as the newest version at ``path``, so that later embeddings get the same coordinates."""
+    rows = zip(range(1, len(model.variances) + 1), model.variances, model.components.T, strict=True)
+    notes = {"n": model.n, "sums": model.sums.tolist(), "remainder": model.remainder.tolist()}
+    notes |= {"total_variance": model.total_variance, "identity_error": model.identity_error}
+    Store(spark, path).commit({"components": small_frame(spark, rows, COMPONENTS)}, notes=notes)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that was last saved at ``path``, bit for bit."""
+    store = Store(spark, path)
+    stored, notes = store.read("components").toArrow().sort_by("component"), store.notes
+    return Whitening(
+        n=notes["n"],
+        sums=np.array(notes["sums"]),
+        remainder=np.array(notes["remainder"]),
+        components=arrays.flat(stored["direction"]).reshape(stored.num_rows, len(notes["sums"])).T,
+        variances=arrays.numbers(stored["variance"]),
+        total_variance=notes["total_variance"],
+        identity_error=notes["identity_error"],
+    )
+
+
 def _identity_error(blocks: DataFrame, model: Whitening) -> float:
     def moments(block: np.ndarray) -> np.ndarray:
         whitened = model.transform(block)

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.llm.eigenpairs import leading_eigenpairs, minres
 from starloom.llm.queries import whitened_embeddings
-from starloom.llm.whitening import fit_whitening, whiten
+from starloom.llm.whitening import fit_whitening, load_whitening, save_whitening, whiten
 
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE = [(-1, None), (-2, []), (-3, [1.0, None, 2.0]), (-4, [np.nan] * 3), (-5, [np.inf, 0.0, 0.0]), (-6, [1.0])]
@@ -85,6 +85,27 @@ def test_tied_variances_are_whitened_too(spark):
     assert model.explained == pytest.approx([0.25] * 3) and model.identity_error < 1e-12
 
 
+def test_many_dimensions_take_corrections_over_the_stored_blocks(spark):
+    points = np.random.default_rng(2).normal(size=(300, 96)) @ symmetric(0.5 ** np.arange(96))
+    model = fit_whitening(vectors_of(spark, list(enumerate(points.tolist()))), n_components=2)
+    covariance = np.cov(points.T, bias=True)
+    np.testing.assert_allclose(model.variances, np.linalg.eigvalsh(covariance)[:-3:-1], rtol=1e-12)
+    np.testing.assert_allclose(covariance @ model.components, model.components * model.variances, atol=1e-13)
+
+
+def test_a_saved_model_whitens_later_vectors_alike(spark, output):
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, output)
+    points = np.random.default_rng(3).normal(size=(30, 3)) * [3, 2, 1]
+    for rows in ([], list(enumerate(points[:20].tolist()))):
+        model = fit_whitening(vectors_of(spark, rows), n_components=2)
+        save_whitening(spark, model, output)
+        np.testing.assert_equal(vars(load_whitening(spark, output)), vars(model))
+    later = whiten(vectors_of(spark, list(enumerate(points[20:].tolist()))), load_whitening(spark, output))
+    found = [row.embedding for row in later.orderBy("vec_id").collect()]
+    np.testing.assert_allclose(found, model.transform(points[20:]), atol=1e-12)
+
+
 @pytest.mark.parametrize("rows", [[], UNUSABLE[:5], [(i, [0.1, 7.3]) for i in range(7)]])
 def test_without_variance_there_are_no_components(spark, tmp_path, rows):
     vectors_of(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
