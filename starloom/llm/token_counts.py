@@ -10,7 +10,7 @@ truncation and budgets are plain column expressions.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
 
@@ -62,6 +62,26 @@ def chars_within_budget(table: Column, max_tokens: Column) -> Column:
     return F.zeroifnull(F.size(table) - F.nullifzero(from_end)).cast("int")
 
 
+def compare_budgets(counted: DataFrame, budgets: Iterable[int]) -> DataFrame:
+    """What cutting every text to each of ``budgets`` would leave, from the tables of :func:`count_prefixes` alone.
+
+    The result is ``max_tokens, n_documents, n_cut, n_tokens, tokens_kept, n_chars, chars_kept``, with a row per
+    distinct budget, or none for an empty table. Repeated rows count repeatedly, and other columns are ignored.
+    """
+    table, budget = F.col("prefix_tokens"), F.explode(F.lit(sorted(set(budgets))).cast("array<int>"))
+    asked = counted.select(table, budget.alias("max_tokens"))
+    fits, n_chars = tokens_in_prefix(table) <= F.col("max_tokens"), F.size(table) - 1
+    asked = asked.withColumn("kept", F.when(fits, n_chars).otherwise(chars_within_budget(table, F.col("max_tokens"))))
+    return asked.groupBy("max_tokens").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if(F.col("kept") < n_chars).alias("n_cut"),
+        F.sum(tokens_in_prefix(table)).alias("n_tokens"),
+        F.sum(tokens_in_prefix(table, F.col("kept"))).alias("tokens_kept"),
+        F.sum(n_chars).alias("n_chars"),
+        F.sum("kept").alias("chars_kept"),
+    )
+
+
 def truncate_to_budget(docs: DataFrame, model_path: str, max_tokens: int) -> DataFrame:
     """``docs`` with each text cut to its longest prefix of at most ``max_tokens``. Null texts stay null."""
     model = broadcast_model(docs.sparkSession, model_path)

@@ -12,6 +12,7 @@ from starloom.llm.queries import PIECE_MODEL, read, token_counts
 from starloom.llm.token_counts import (
     PrefixCounter,
     chars_within_budget,
+    compare_budgets,
     count_prefixes,
     tokens_in_prefix,
     truncate_to_budget,
@@ -82,6 +83,20 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark, path, library):
     assert in_order(cut.select("doc_id", "text").collect()) == in_order(expected)
 
 
+def test_budgets_compare_as_cutting_and_encoding_again_would(spark, path, library):
+    texts = [None, "", "Internationalization requires  understanding 𝔘", *["one two three four five"] * 2]
+    tables = [encode_every_prefix(library, text or "") for text in texts]
+
+    def outcome(budget):
+        cuts = [(table, max(size for size, n in enumerate(table) if n <= budget)) for table in tables]
+        facts = [(1, size < len(table) - 1, table[-1], table[size], len(table) - 1, size) for table, size in cuts]
+        return budget, *map(sum, zip(*facts))
+
+    counted = count_prefixes(documents(spark, list(enumerate(texts))), path).withColumn("max_tokens", F.lit("mine"))
+    assert sorted(compare_budgets(counted, [3, 0, 5, 3, 99]).collect()) == [outcome(n) for n in (0, 3, 5, 99)]
+    assert compare_budgets(counted.limit(0), [3]).collect() == []
+
+
 def test_a_model_that_rewrites_its_input_is_refused(spark, library, tmp_path):
     squeezes_spaces = bytes([MODEL_NORMALIZER << 3 | 2, 2, REMOVE_EXTRA_SPACES << 3, 1])
     (tmp_path / "model").write_bytes(library.serialized_model_proto() + squeezes_spaces)
