@@ -1,5 +1,8 @@
 """Rings of accounts that rate in lockstep, found exactly and without pairing up whole crowds.
 
+Matches outside crowds are simply counted (``coincidences``), which settles most links. What follows is only
+for the accounts that their ratings in crowds could give a further link.
+
 Time is cut into slots as long as the allowed gap, and a *window* is two slots of one movie and
 rating. Ratings that match share a window, so accounts are compared only there. Crowded windows are
 tamed in two ways, neither of which loses a link:
@@ -20,7 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.ratings import has_time, on_scale, whole_division
+from starloom.functions.ratings import PAIR, has_time, on_scale, whole_division
+from starloom.operators.coincidences import count_matches
 from starloom.operators.graph import connect, relabel
 from starloom.operators.joins import salted_join
 from starloom.operators.ranking import keep_top
@@ -51,6 +55,36 @@ def find_rings(ratings: DataFrame, rules: RingRules = RingRules()) -> DataFrame:
 
     A ring is named after its lowest account. Rows off the scale or without a time match nothing.
     """
+    ratings = ratings.where(on_scale() & has_time()).dropna(subset=PAIR)
+    counts = materialize(count_matches(ratings, rules.max_gap, MAX_QUIET_CROWD, at_least=min(2, rules.min_movies)))
+    linked = counts.where((F.col("one") != F.col("other")) & (F.col("n_movies") >= rules.min_movies))
+    links = linked.select(F.xxhash64("one").alias("a"), F.xxhash64("other").alias("b"))
+    accounts = linked.select(F.explode(F.array("one", "other")).alias("user_id"))
+    suspects = materialize(_suspects(counts, rules))
+    if not suspects.isEmpty():
+        groups = _groups(ratings.join(suspects, "user_id", "left_semi"), rules)
+        links = links.union(groups.select(F.xxhash64("user_id"), "node"))
+        accounts = accounts.union(groups.select("user_id"))
+    accounts = accounts.distinct().withColumn("node", F.xxhash64("user_id"))
+    members = materialize(relabel(accounts, "node", connect(links)))
+    rings = members.groupBy("node").agg(F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size"))
+    return members.join(materialize(rings.where("ring_size > 1")), "node").drop("node")
+
+
+def _suspects(counts: DataFrame, rules: RingRules) -> DataFrame:
+    """The accounts whose movies in crowds, with their most matches with anyone elsewhere, are enough for a link.
+
+    ``counts`` leaves out single matches, so everyone is granted one.
+    """
+    in_crowds = F.col("one") == F.col("other")
+    ends = counts.withColumn("user_id", F.explode(F.array("one", "other")))
+    crowded, quiet = (F.max(F.when(kind, F.col("n_movies"))) for kind in (in_crowds, ~in_crowds))
+    most = ends.groupBy("user_id").agg((crowded + F.greatest(quiet, F.lit(1))).alias("most"))
+    return most.where(F.col("most") >= rules.min_movies).select("user_id")
+
+
+def _groups(ratings: DataFrame, rules: RingRules) -> DataFrame:
+    """``user_id, node``, where the accounts that chains of links connect share the hash of one of them as node."""
     visits = _visits(ratings, rules)
     active = visits.where("NOT sits_out").withColumn("label", F.col("node"))
     accounts = visits.select("user_id", "node").distinct()
@@ -63,9 +97,7 @@ def find_rings(ratings: DataFrame, rules: RingRules = RingRules()) -> DataFrame:
     certain = F.col("n_movies") >= rules.min_movies
     links = pairs.where(certain).selectExpr("one.label AS a", "other.label AS b")
     links = links.union(_verified(pairs.where(~certain), visits, rules))
-    members = materialize(relabel(accounts, "node", connect(links)))
-    rings = members.groupBy("node").agg(F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size"))
-    return members.join(materialize(rings.where("ring_size > 1")), "node").drop("node")
+    return materialize(relabel(accounts, "node", connect(links)))
 
 
 def _visits(ratings: DataFrame, rules: RingRules) -> DataFrame:
@@ -75,7 +107,7 @@ def _visits(ratings: DataFrame, rules: RingRules) -> DataFrame:
     and ``n_unseen``: the number of movies of the visits that they sit out.
     """
     slot = whole_division("rated_at", rules.max_gap).alias("slot")
-    slots = ratings.where(on_scale() & has_time()).groupBy("user_id", "movie_id", "rating", slot)
+    slots = ratings.groupBy("user_id", "movie_id", "rating", slot)
     slots = materialize(slots.agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last")))
     windows = F.array(*(F.struct("movie_id", "rating", (F.col("slot") - back).alias("slot")) for back in (0, 1)))
     visits = slots.select("user_id", F.explode(windows).alias("window"), "first", "last")
