@@ -9,7 +9,7 @@ from starloom.functions.ratings import PAIR, has_time, liked, utc_month
 from starloom.functions.text import cleaned, genre_names, release_decade, release_year, title_without_year
 from starloom.functions.vectors import tie_key
 from starloom.operators.current import current_ratings
-from starloom.operators.ranking import keep_top
+from starloom.operators.ranking import keep_top, with_index
 from starloom.runtime import materialize, output_folder
 from starloom.sources.store import Store
 from starloom.sources.tables import read_rated, read_table
@@ -78,7 +78,8 @@ def genre_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break ratings down by genre and release decade; null marks a total.
 
     A movie is placed in its cells before it meets its ratings, and only once in the totals over
-    genres, which a plain cube would count once per genre.
+    genres, which a plain cube would count once per genre. Cells are numbered, so that those a user has rated in
+    are bits in a few words instead of a row each.
     """
     genres = F.when(F.size(genre_names()) > 0, genre_names()).otherwise(F.array(F.lit(UNKNOWN)))
     decade = F.coalesce(release_decade(), F.lit(UNKNOWN))
@@ -95,14 +96,14 @@ def genre_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_movies"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
-    audiences = (
-        ratings.select(*PAIR)
-        .distinct()
-        .join(cells, "movie_id")
-        .groupBy("cell.genre", "cell.decade")
-        .agg(F.count_distinct("user_id").alias("n_users"))
-        .select(F.struct("genre", "decade").alias("cell"), "n_users")
-    )
+    numbers = with_index(cells.select("cell").distinct(), "number", ["cell"])
+    numbers = materialize(numbers.selectExpr("cell", "number div 64 AS word", "int(number % 64) AS bit"))
+    masks = cells.join(numbers, "cell").groupBy("movie_id", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+    masks = materialize(masks.groupBy("movie_id").agg(F.collect_list(F.struct("word", "mask")).alias("masks")))
+    reached = ratings.join(masks, "movie_id").select("user_id", F.inline("masks"))
+    reached = reached.groupBy("user_id", "word").agg(F.bit_or("mask").alias("mask"))
+    bits = reached.select("word", "mask", F.explode(F.lit(list(range(64)))).alias("bit")).where("getbit(mask, bit) = 1")
+    audiences = bits.groupBy("word", "bit").agg(F.count("*").alias("n_users")).join(numbers, ["word", "bit"])
     return volumes.join(audiences, "cell").select("cell.*", "n_ratings", "n_users", "n_movies", "mean_rating")
 
 
