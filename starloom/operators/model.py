@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.ratings import KINDS, PAIR
 from starloom.functions.vectors import dot
+from starloom.runtime import broadcast_if_small, materialize
 from starloom.sources.files import Files
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table, table_path
@@ -95,6 +96,17 @@ class FactorModel:
         joined = pairs.join(users, "user_id", how).join(movies, "movie_id", how)
         return joined.select(*pairs.columns, *extras, prediction)
 
+    def predict_apart(self, pairs: DataFrame, busy: DataFrame) -> DataFrame:
+        """:meth:`predict` for all rows, in which those of the few stored ``busy`` users are not gathered by user.
+
+        Their vectors go to every task instead.
+        """
+        busy = broadcast_if_small(busy)
+        vectors = broadcast_if_small(materialize(self.users.join(busy, "user_id", "left_semi")))
+        others = self.predict(pairs.join(busy, "user_id", "left_anti"), keep_unknown=True)
+        own = replace(self, users=vectors).predict(pairs.join(busy, "user_id", "left_semi"), keep_unknown=True)
+        return others.unionByName(own)
+
     def vectors(self) -> DataFrame:
         """Both sides as one table of ``kind, id, features``."""
         users, movies = (

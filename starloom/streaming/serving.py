@@ -21,6 +21,7 @@ from starloom.sources.tables import read_table
 from starloom.streaming.runner import CATCH_UP, Pace, Update, in_order, read_table_stream, run
 
 SAVED_VECTOR_WEIGHT = 2.0
+MAX_ROWS_PER_USER = 50_000
 
 
 def _latest(name: str, key: str) -> MergedTable:
@@ -57,13 +58,15 @@ def stream_model_error(
 ) -> DataFrame:
     """Score arriving ratings with the saved model and keep its ``daily_error``.
 
-    Scoring happens within the batch, where Spark can split a hot user's share of the join.
+    Scoring happens within the batch, and a very busy user's rows are scored in the tasks that read them.
     """
     store = Store(spark, output_folder(spark, output, "model-error"))
     model = FactorModel.load(spark, data_dir)
 
     def apply(batch: DataFrame) -> Update:
-        sums = model.predict(batch, keep_unknown=True).groupBy(utc_day().alias("day")).agg(
+        busy = materialize(batch.groupBy("user_id").count().where(F.col("count") > MAX_ROWS_PER_USER).drop("count"))
+        scored = model.predict(batch, keep_unknown=True) if busy.isEmpty() else model.predict_apart(batch, busy)
+        sums = scored.groupBy(utc_day().alias("day")).agg(
             F.count("*").alias("n_rows"),
             F.count("prediction").alias("n_scored"),
             F.sum(error() * error()).alias("squared"),
