@@ -1,9 +1,12 @@
 """What a fit sends and holds stays small, without changing the model."""
 
+import math
+
 import numpy as np
 import pytest
 
 from starloom.functions import ridge
+from starloom.functions.ratings import block_of
 from starloom.operators import als
 from starloom.operators.als import Settings
 from tests.support import rated
@@ -13,7 +16,10 @@ from tests.test_als import assert_fitted, pairs_of
 def test_blocks_of_many_pieces_equal_brute_force(spark, odd, odd_dir, monkeypatch):
     monkeypatch.setattr(als, "PAIRS_PER_PIECE", 60)
     pairs, settings = pairs_of(spark, odd_dir), Settings(3, 0.05, 2)
-    assert als.RatingMatrix(pairs).blocks("user_id").count() > pairs.count() / 70
+    matrix = als.RatingMatrix(pairs)
+    n_pieces = matrix.grid.n_blocks * math.ceil(pairs.count() / matrix.grid.n_blocks / 60)
+    filled = pairs.select(block_of("user_id", blocks=n_pieces)).distinct().count()
+    assert matrix.blocks("user_id").count() == filled > 10 * matrix.grid.n_blocks
     assert_fitted(als.fit(pairs, settings), rated(odd["ratings"]), settings)
 
 
