@@ -77,12 +77,12 @@ def _to_buckets(matches: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     buckets = (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)) % np.uint64(n_buckets)
     order = np.argsort(arrays.narrowed(buckets), kind="stable")
     starts, _ = arrays.runs(buckets[order])
-    cells = arrays.packed(matches[order], starts)
+    cells = arrays.packed_by_byte(matches[order], starts)
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), "matches": cells})
 
 
 def _count(bucket: pa.Table, at_least: int) -> pa.Table:
-    matches = arrays.unpacked(bucket["matches"], MATCH)
+    matches = arrays.unpacked_by_byte(bucket["matches"], MATCH)
     matches = matches[np.lexsort([matches[name] for name in MATCH.names[::-1]])]
     one, other, movie = (matches[name] for name in MATCH.names)
     new_pair = np.append(True, (one[1:] != one[:-1]) | (other[1:] != other[:-1]))

@@ -1,5 +1,8 @@
 """Chance matches between accounts never become rows."""
 
+import numpy as np
+import pyarrow as pa
+
 from starloom.operators import coincidences, rings
 from starloom.operators.rings import find_rings
 from starloom.sources.tables import SCHEMAS
@@ -14,3 +17,10 @@ def test_ordinary_traffic_stores_next_to_nothing(spark, scratch_sizes, monkeypat
     ratings = spark.range(6_000).selectExpr(*columns).union(spark.createDataFrame(pair, SCHEMAS["ratings"]))
     assert sorted(rows_of(find_rings(ratings))) == [(-2, -2, 2), (-1, -2, 2)]
     assert max(scratch_sizes) < 300
+
+
+def test_a_match_compresses_to_a_few_bytes():
+    rng, n = np.random.default_rng(0), 50_000
+    one, other, movie = rng.integers(60_000, size=(3, n))
+    cells = coincidences._to_buckets(coincidences._as_matches(one, other, np.sort(movie % 100)), 2)["matches"]
+    assert sum(len(pa.compress(cell.as_buffer(), "lz4")) for cell in cells) < 5 * n
