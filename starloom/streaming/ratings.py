@@ -10,12 +10,13 @@ from starloom.operators.current import CURRENT_RATINGS, current_ratings
 from starloom.operators.ranking import keep_top
 from starloom.runtime import materialize, output_folder
 from starloom.sources.store import MergedTable, Store
-from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, run, with_state_on_disk
+from starloom.streaming.runner import CATCH_UP, Pace, Update, read_table_stream, run
 
 SESSION_GAP_SECONDS = 1_800
 CHART_WEEKS = 4
 CHART_LENGTH = 10
 DAYS_PER_WEEK = 7
+PERIODS_PER_WORD = 64
 
 
 def fuse_sessions(spans: DataFrame) -> DataFrame:
@@ -42,7 +43,34 @@ def fuse_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
+def period_words(ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id, word, periods``: the chart periods of each rating as bits of one word, or rarely two.
+
+    A period has the bit of its last week.
+    """
+    week = whole_division("rated_at", DAYS_PER_WEEK * SECONDS_PER_DAY).cast("int")
+    first, last = (whole_division(week + ahead, PERIODS_PER_WORD).cast("int") for ahead in (0, CHART_WEEKS - 1))
+    words = ratings.select(*PAIR, week.alias("week"), F.explode(F.sequence(first, last)).alias("word"))
+    bits, shift = f"{2**CHART_WEEKS - 1}L", f"(week - word * {PERIODS_PER_WORD})"
+    periods = F.expr(f"if({shift} < 0, shiftright({bits}, -{shift}), shiftleft({bits}, {shift}))")
+    return words.select(*PAIR, "word", periods.alias("periods"))
+
+
+def unite_periods(words: DataFrame) -> DataFrame:
+    return words.groupBy(*PAIR, "word").agg(F.bit_or("periods").alias("periods"))
+
+
+def users_per_period(words: DataFrame) -> DataFrame:
+    """``period, movie_id, n_users`` from words that share no bit for a pair. Equal words are unpacked once."""
+    alike = words.groupBy("movie_id", "word", "periods").count()
+    bits = alike.withColumn("bit", F.explode(F.lit(list(range(PERIODS_PER_WORD)))))
+    period = F.col("word") * PERIODS_PER_WORD + F.col("bit") - (CHART_WEEKS - 1)
+    counted = bits.where("getbit(periods, bit) = 1").groupBy(period.alias("period"), "movie_id")
+    return counted.agg(F.sum("count").alias("n_users"))
+
+
 SESSIONS = MergedTable("sessions", fuse_sessions)
+COUNTED_PERIODS = MergedTable("counted_periods", unite_periods, lookup="user_id")
 PERIOD_USERS = MergedTable.summed("period_users", "period", "movie_id", lookup="period")
 MOVIE_VOTES = MergedTable.summed("movie_votes", "movie_id")
 
@@ -109,12 +137,18 @@ def stream_trending_movies(
     """Keep ``chart``: for every four weeks, starting weekly, the movies rated by most users.
 
     A batch adds only the users who are new to a movie's period, and recharts only those periods.
-    Who is new is told by Spark's keyed state, so a batch reads nothing of other users.
+    Who is new is told by the stored bits of the periods in which a user has counted for a movie.
     """
     store = Store(spark, output_folder(spark, output, "trending"))
 
-    def apply(entrants: DataFrame) -> Update:
-        added = materialize(entrants.groupBy("period", "movie_id").agg(F.count("*").alias("n_users")))
+    def apply(batch: DataFrame) -> Update:
+        entrants = materialize(unite_periods(period_words(batch)))
+        if store.version:
+            stored = COUNTED_PERIODS.read(store, matching=entrants.drop("periods"))
+            both = entrants.join(stored.withColumnRenamed("periods", "counted"), [*PAIR, "word"], "left")
+            new = both.select(*PAIR, "word", F.expr("periods & ~zeroifnull(counted)").alias("periods"))
+            entrants = materialize(new.where("periods != 0"))
+        added = materialize(users_per_period(entrants))
         counts, touched = added, added.select("period").distinct()
         if store.version:
             counts = PERIOD_USERS.merge(PERIOD_USERS.read(store, matching=touched).union(added))
@@ -123,10 +157,7 @@ def stream_trending_movies(
         chart = top.select(start, "position", "movie_id", "n_users")
         if store.version:
             chart = chart.union(store.read("chart").join(touched.select(start), "period_start", "left_anti"))
-        return Update(replace={"chart": chart}, merge={PERIOD_USERS: added})
+        return Update(replace={"chart": chart}, merge={PERIOD_USERS: added, COUNTED_PERIODS: entrants})
 
-    week = whole_division("rated_at", DAYS_PER_WEEK * SECONDS_PER_DAY).cast("int")
-    period = F.explode(F.sequence(week - (CHART_WEEKS - 1), week)).alias("period")
-    ratings = read_table_stream(with_state_on_disk(spark), data_dir, "ratings", pace).where(on_scale() & has_time())
-    run(ratings.select(*PAIR, period).dropDuplicates(), store, apply, pace)
+    run(read_table_stream(spark, data_dir, "ratings", pace).where(on_scale() & has_time()), store, apply, pace)
     return store.read("chart")

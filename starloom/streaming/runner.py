@@ -4,8 +4,7 @@ A job folds each micro-batch into a :class:`Store` with one commit that also rec
 number. Spark replays a batch that was cut short; if its commit had gone through, the replay is
 skipped. The Spark checkpoint lies inside the store, so the two cannot get separated.
 
-No job may drop a row for being late, so there are no watermarks. State that only tells new rows
-from old ones lives in Spark's state store. State that other jobs read lives in the store's tables.
+No job may drop a row for being late, so there are no watermarks. State lives in the store's tables.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starloom.runtime import scratch_scope, sibling_session
+from starloom.runtime import scratch_scope
 from starloom.sources.files import PARQUET_SUFFIX, Files
 from starloom.sources.store import MergedTable, Store
 from starloom.sources.tables import LINES, SCHEMAS, table_path
@@ -41,12 +40,6 @@ class Pace:
 
 
 CATCH_UP = Pace()
-STATE_STORE = "spark.sql.streaming.stateStore"
-ROCKSDB_STATE = {
-    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 OUT_OF_ORDER = MergedTable("out_of_order")
 
 
@@ -59,14 +52,6 @@ class Update:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep keyed state outside the heap, and checkpoint only what a batch changed.
-
-    Such a stream is not among the ``streams`` of the caller's session.
-    """
-    return sibling_session(spark, ROCKSDB_STATE)
-
-
 def read_table_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files of a table as they arrive."""
     return _reader(spark, pace).schema(SCHEMAS[table]).parquet(_watched(spark, table_path(data_dir, table)))
