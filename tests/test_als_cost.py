@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.functions import ridge
 from starloom.functions.ratings import block_of
-from starloom.operators import als
+from starloom.operators import als, als_blocks
 from starloom.operators.als import Settings
 from tests.support import rated
 from tests.test_als import assert_fitted, pairs_of
@@ -41,3 +42,12 @@ def test_many_systems_are_solved_without_a_library_call_each(monkeypatch, rank):
     expected = np.linalg.solve(gram + 0.001 * np.eye(rank), moment[..., None])[..., 0]
     monkeypatch.delattr(np.linalg, "solve")
     assert ridge.solve_equations(gram, moment, penalty).vectors == pytest.approx(expected, rel=1e-8, abs=1e-7)
+
+
+def test_a_dealt_pair_compresses_to_a_few_bytes():
+    rng, n = np.random.default_rng(0), 50_000
+    users, movies = np.sort(rng.integers(10**6, size=n)), rng.integers(6_000, size=n)
+    columns = {"user_id": users, "movie_id": movies, "user_id_piece": users % 2, "movie_id_piece": movies % 2}
+    batch = pa.record_batch(columns | {"n": np.ones(n, int), "rating": rng.integers(1, 11, size=n) / 2})
+    dealt = als_blocks.deal_pairs([np.zeros(0, int)] * 2, 2, iter([batch]))
+    assert sum(len(pa.compress(cell.as_buffer(), "lz4")) for rows in dealt for cell in rows["arrays"]) < 2 * 9 * n
