@@ -10,6 +10,7 @@ from starloom.functions import ridge
 from starloom.functions.ratings import block_of
 from starloom.operators import als, als_blocks
 from starloom.operators.als import Settings
+from starloom.operators.routing import Grid, Post, receive
 from tests.support import rated
 from tests.test_als import assert_fitted, pairs_of
 
@@ -51,3 +52,12 @@ def test_a_dealt_pair_compresses_to_a_few_bytes():
     batch = pa.record_batch(columns | {"n": np.ones(n, int), "rating": rng.integers(1, 11, size=n) / 2})
     dealt = als_blocks.deal_pairs([np.zeros(0, int)] * 2, 2, iter([batch]))
     assert sum(len(pa.compress(cell.as_buffer(), "lz4")) for rows in dealt for cell in rows["arrays"]) < 2 * 9 * n
+
+
+@pytest.mark.parametrize("n", [1, 5_000])
+def test_vectors_travel_bit_for_bit_in_fewer_bytes(n):
+    values = np.random.default_rng(0).normal(0.3, 0.4, (n, 12))
+    values[0, :5] = np.nan, -np.inf, -0.0, 5e-324, 1e308
+    sent = Grid(2, 1).send(0, [Post("vectors", False, np.arange(n), values, np.arange(n), np.ones(n, int))])
+    assert receive(sent, "vectors", (12,))[1].tobytes() == values.tobytes()
+    assert len(pa.compress(sent["payload"][0].as_buffer(), "lz4")) < 0.9 * values.nbytes + 100
