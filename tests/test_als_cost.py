@@ -1,6 +1,7 @@
 """What a fit sends and holds stays small, without changing the model."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -61,3 +62,18 @@ def test_vectors_travel_bit_for_bit_in_fewer_bytes(n):
     sent = Grid(2, 1).send(0, [Post("vectors", False, np.arange(n), values, np.arange(n), np.ones(n, int))])
     assert receive(sent, "vectors", (12,))[1].tobytes() == values.tobytes()
     assert len(pa.compress(sent["payload"][0].as_buffer(), "lz4")) < 0.9 * values.nbytes + 100
+
+
+def test_a_task_holds_no_second_copy_of_its_block():
+    rng, n = np.random.default_rng(0), 200_000
+    columns = {"user_id": np.arange(n) // 100, "movie_id": rng.integers(500, size=n), "n": np.ones(n, int)}
+    columns |= {"user_id_piece": np.zeros(n, int), "movie_id_piece": np.zeros(n, int), "rating": np.ones(n)}
+    to_users, _ = als_blocks.deal_pairs([np.zeros(0, int), np.arange(500)], 1, iter([pa.record_batch(columns)]))
+    rows = als_blocks.index_piece(pa.Table.from_batches([to_users]), 1)
+    tracemalloc.start()
+    try:
+        block = als_blocks.Block(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert block.ids.tolist() == list(range(2_000)) and peak < rows.nbytes / 10
